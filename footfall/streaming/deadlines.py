@@ -1,0 +1,114 @@
+"""Event-time deadlines per key, with the caller's own rules for events and for expiry."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from footfall.functions.time import floor_div
+from footfall.operators.joins import look_up
+from footfall.session import cached, empty_frame
+from footfall.sinks.batch_log import BatchLog
+from footfall.streaming.handover import Handover, furthest
+from footfall.streaming.runner import Run, each_batch
+
+START = "start"
+CANCEL = "cancel"
+
+
+@dataclass(frozen=True)
+class DeadlineRule:
+    """What sets a deadline, what calls it off, and what happens when it passes.
+
+    Attributes:
+        keys: The columns that tie events together.
+        timeout_ms: The time from an event to the deadline that it starts.
+        on_event: An event's action: ``START``, ``CANCEL`` or null. Each start sets a deadline of its
+            own. A cancellation clears all of the key's deadlines running at its time, both ends
+            included, whether it arrives before or after their events.
+        on_deadline: Turns the events whose deadline has passed into any number of output rows. It
+            gets their columns and ``deadline_ms``.
+    """
+
+    keys: Sequence[str]
+    timeout_ms: int
+    on_event: Column
+    on_deadline: Callable[[DataFrame], DataFrame]
+
+
+def fire_deadlines(events: DataFrame, run: Run, rule: DeadlineRule) -> DataFrame:
+    """Append the output of every missed deadline to ``final``, and return all of it so far.
+
+    A deadline fires when event time has passed it by the run's maximum delay, or when the input
+    ends. Pending deadlines are stored as rows, so a key may have any number of them.
+    """
+    spark = events.sparkSession
+    run.pin(spark, keys=list(rule.keys), timeout_ms=rule.timeout_ms)
+    no_events = empty_frame(spark, events.schema)
+    no_deadlines = _started(no_events, rule)
+    cancellation_schema = no_events.select(*rule.keys, "time_ms").schema
+    final = BatchLog(spark, run.path("final"), rule.on_deadline(no_deadlines).schema)
+    handover = Handover(spark, run)
+
+    def unsettled(rows: DataFrame, time: str, batch_id: int) -> DataFrame:
+        settled = handover.note_before(batch_id).get("settled_before")
+        return rows if settled is None else rows.where(F.col(time) >= settled)
+
+    def pending_before(batch_id: int) -> DataFrame:
+        stored = handover.rows_before(batch_id, "deadlines", no_deadlines.schema)
+        return unsettled(stored, "deadline_ms", batch_id)
+
+    def take_batch(rows: DataFrame, batch_id: int) -> None:
+        settled = handover.note_before(batch_id).get("settled_before")
+        with cached(unsettled(rows, "time_ms", batch_id)) as batch:
+            known = handover.rows_before(batch_id, "cancellations", cancellation_schema)
+            new = batch.where(rule.on_event == CANCEL).select(*cancellation_schema.names)
+            both = unsettled(known, "time_ms", batch_id).union(new).distinct()
+            cancellations = handover.leave_rows(batch_id, "cancellations", both)
+            deadlines = pending_before(batch_id).unionByName(_started(batch, rule))
+            pending = handover.leave_rows(
+                batch_id, "deadlines", _not_cancelled(deadlines, cancellations, rule)
+            )
+            if run.max_delay_ms is not None:
+                reached = batch.agg(F.max("time_ms") - run.max_delay_ms).first()[0]
+                settled = furthest(settled, reached)
+        if settled is None:
+            final.write_nothing(batch_id)
+        else:
+            final.write(rule.on_deadline(pending.where(F.col("deadline_ms") < settled)), batch_id)
+        handover.leave_note(batch_id, settled_before=settled)
+
+    run.execute(spark, results=each_batch(events.where(rule.on_event.isNotNull()), take_batch))
+    if run.finishes:
+        last_batch = handover.next_batch_id()
+        final.write(rule.on_deadline(pending_before(last_batch)), last_batch)
+    return final.read()
+
+
+def _started(events: DataFrame, rule: DeadlineRule) -> DataFrame:
+    starts = events.where(rule.on_event == START)
+    return starts.withColumn("deadline_ms", F.col("time_ms") + rule.timeout_ms)
+
+
+def _not_cancelled(deadlines: DataFrame, cancellations: DataFrame, rule: DeadlineRule) -> DataFrame:
+    """Check each deadline with one lookup instead of pairing it with the key's cancellations.
+
+    In stretches as long as the timeout, a deadline runs from inside one into the next. Only the
+    last cancellation of the one and the first of the next can decide.
+    """
+    time, stretch = F.col("time_ms"), floor_div(F.col("time_ms"), rule.timeout_ms)
+    nearest = (
+        cancellations.withColumn("stretch", F.explode(F.array(stretch, stretch - 1)))
+        .groupBy(*rule.keys, "stretch")
+        .agg(
+            F.max(F.when(F.col("stretch") == stretch, time)).alias("last_in_own"),
+            F.min(F.when(F.col("stretch") < stretch, time)).alias("first_in_next"),
+        )
+    )
+    cancelled = (F.col("last_in_own") >= time) | (F.col("first_in_next") <= F.col("deadline_ms"))
+    located = deadlines.withColumn("stretch", stretch)
+    checked = look_up(located, nearest, [*rule.keys, "stretch"], "left")
+    return checked.where(~cancelled.eqNullSafe(True)).select(*deadlines.columns)
