@@ -1 +1,4 @@
 """Models learned from the feeds: forecasts, scores, segments and suggestions."""
+
+# 2024-03-04 00:00 UTC in epoch seconds. The predictive reports learn from what lies before it.
+DEFAULT_CUT_TS = 1_709_510_400
