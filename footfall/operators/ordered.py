@@ -11,13 +11,15 @@ several times, so pass a scan, or something cached or materialized.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 SLICES_PER_PARTITION = 4
-MAX_SLICES = 32_768
+MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 16
 
 _HELPERS = ("_slice", "_continued_key", "_carried")
@@ -80,25 +82,31 @@ def with_previous(
 def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, bool]:
     """Add each row's ``_slice``, and ``_continued_key`` if its key goes on in the next slice."""
     key = F.struct(*keys) if keys else F.lit(0)
-    place = F.struct(key.alias("key"), F.struct(*order).alias("position"))
-    cuts, cut_count = _choose_cuts(rows.select(place.alias("place")))
-    own = rows.withColumn("_carried", F.lit(False))
-    if not cut_count:
-        return own.withColumn("_slice", F.lit(0)), False
-    # A binary search for the number of cuts at or before the row.
-    steps = F.lit([1 << bit for bit in reversed(range(cut_count.bit_length()))])
-    number = F.aggregate(
-        steps,
-        F.lit(0),
-        lambda low, step: F.when(F.get(cuts, low + step - 1) <= place, low + step).otherwise(low),
-    )
-    next_key = F.get(cuts, F.col("_slice"))["key"]
-    sliced = own.withColumn("_slice", number)
+    place = F.struct(key.alias("_key"), *order)
+    places = rows.select(place.alias("place"))
+    cuts = _choose_cuts(places)
+    sliced = rows.withColumns({"_carried": F.lit(False), "_slice": F.lit(0)})
+    if not cuts:
+        return sliced, False
+
+    # A binary search for the number of cuts at or before the row, one bit of it per step. Unlike a
+    # loop in a lambda function, these steps are compiled.
+    number, place_type = F.col("_slice"), places.schema["place"].dataType
+    sliced = sliced.withColumn("_place", place)
+    for bit in reversed(range(len(cuts).bit_length())):
+        middles = _array_literal(cuts[2**bit - 1 :: 2 ** (bit + 1)], place_type)
+        is_past_middle = F.get(middles, number) <= F.col("_place")
+        sliced = sliced.withColumn("_slice", 2 * number + F.when(is_past_middle, 1).otherwise(0))
+    # Filters do not pass a generator, so none of them gets the whole search inlined.
+    sliced = sliced.withColumn("_slice", F.explode(F.array(number))).drop("_place")
+
+    cut_keys = _array_literal([cut["_key"] for cut in cuts], place_type["_key"].dataType)
+    next_key = F.get(cut_keys, number)
     return sliced.withColumn("_continued_key", F.when(next_key == key, next_key)), True
 
 
-def _choose_cuts(places: DataFrame) -> tuple[Column, int]:
-    """Where large keys are cut, as a sorted array literal of about MAX_SLICES places at most."""
+def _choose_cuts(places: DataFrame) -> list[dict]:
+    """The places at which large keys are cut, in order: about MAX_SLICES of them at most."""
     partitions = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sample_size = min(partitions * SLICES_PER_PARTITION, MAX_SLICES) * SAMPLES_PER_SLICE
     fraction = min(1.0, sample_size / max(places.count(), 1))
@@ -106,11 +114,13 @@ def _choose_cuts(places: DataFrame) -> tuple[Column, int]:
 
     def follows_full_slice(place: Column, index: Column) -> Column:
         one_slice_back = F.get("all", index - SAMPLES_PER_SLICE)
-        return (index % SAMPLES_PER_SLICE == 0) & (one_slice_back["key"] == place["key"])
+        return (index % SAMPLES_PER_SLICE == 0) & (one_slice_back["_key"] == place["_key"])
+
+    return json.loads(sample.select(F.to_json(F.filter("all", follows_full_slice))).first()[0])
+
 
-    cuts = sample.select(F.filter("all", follows_full_slice).alias("cuts"))
-    text, count = cuts.select(F.to_json("cuts"), F.size("cuts")).first()
-    return F.from_json(F.lit(text), cuts.schema["cuts"].dataType), count
+def _array_literal(values: list, element_type: DataType) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), ArrayType(element_type))
 
 
 def _continuing(sliced: DataFrame) -> DataFrame:

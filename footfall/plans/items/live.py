@@ -37,18 +37,18 @@ def run_hot_items(
     events, quarantine = typed_stream(spark, source, SHOP_LINES, run)
     counts = sliding_counts(views(events), windows, ["item_id"], run.max_delay_ms)
 
-    def rank_again(leaders: DataFrame, updated: DataFrame) -> DataFrame:
-        challengers = top_n(updated, ["window_end"], "item_id", n)
-        both = leaders.unionByName(challengers).groupBy("window_end", "item_id")
-        return top_n(both.agg(F.max("cnt").alias("cnt")), ["window_end"], "item_id", n)
+    def rank(candidates: DataFrame) -> DataFrame:
+        return top_n(candidates, ["window_end"], "item_id", n)
+
+    def rank_again(leaders: DataFrame, challengers: DataFrame) -> DataFrame:
+        both = leaders.unionByName(challengers)
+        return rank(both.groupBy("window_end", "item_id").agg(F.max("cnt").alias("cnt")))
+
+    def announce(ranking: DataFrame) -> None:
+        print_reports(leaderboards(ranking, "item_id"))
 
     results = WindowResults(
-        spark,
-        run,
-        ITEM_RANKING_SCHEMA,
-        windows.size_ms,
-        rank_again,
-        announce=lambda ranking: print_reports(leaderboards(ranking, "item_id")),
+        spark, run, ITEM_RANKING_SCHEMA, rank_again, condense=rank, announce=announce
     )
     return results.consume(counts, quarantine=quarantine)
 

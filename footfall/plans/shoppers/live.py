@@ -11,7 +11,7 @@ from footfall.sinks.tables import Partitioning, Table
 from footfall.sources.feeds import BEHAVIOR_EVENTS
 from footfall.streaming.deadlines import CANCEL, START, DeadlineRule, fire_deadlines
 from footfall.streaming.runner import Run, append_to_folder, each_batch
-from footfall.streaming.state import first_seen, with_event_time
+from footfall.streaming.state import mark_first_seen, with_event_time
 
 _EVENT = ["user_id", "item_id", "category_id", "behavior", "ts"]
 _EVENT_SCHEMA = "user_id BIGINT, item_id BIGINT, category_id INT, behavior STRING, ts BIGINT"
@@ -26,7 +26,8 @@ def run_dedupe(events: DataFrame, run: Run) -> DataFrame:
     spark = events.sparkSession
     by_date = Partitioning("event_date", utc_date(F.col("ts") * SECOND))
     clean = Table(spark, run.path("events"), _EVENT_SCHEMA, by_date)
-    new = first_seen(with_event_time(shop_events(events), run.max_delay_ms), "event_time", *_EVENT)
+    timed = with_event_time(shop_events(events), run.max_delay_ms)
+    new = mark_first_seen(timed, "event_time", *_EVENT).where("is_new")
 
     def take_batch(rows: DataFrame, batch_id: int) -> None:
         clean.add_load(rows, f"batch-{batch_id}")

@@ -15,7 +15,7 @@ from footfall.sinks.tables import Partitioning, Table, replace_windows
 from footfall.sources.feeds import ACCESS_EVENTS, BEHAVIOR_EVENTS
 from footfall.streaming.results import WindowResults
 from footfall.streaming.runner import Run
-from footfall.streaming.state import time_window, window_end, with_event_time
+from footfall.streaming.state import newest_time, time_window, window_end, with_event_time
 
 # 2^14 registers or samples give a standard error of about 0.8%.
 SKETCH_LOG_SIZE = 14
@@ -35,11 +35,11 @@ def run_visitor_estimates(events: DataFrame, run: Run, size_ms: int = HOUR) -> D
     totals = (
         with_event_time(views(events), run.max_delay_ms)
         .groupBy(time_window(Windows.tumbling(size_ms)))
-        .agg(F.count("*").alias("pv"), estimate.alias("uv_estimate"))
-        .select(window_end(), "pv", "uv_estimate")
+        .agg(F.count("*").alias("pv"), estimate.alias("uv_estimate"), newest_time())
+        .select(window_end(), "pv", "uv_estimate", "time_ms")
     )
     schema = "window_end BIGINT, pv BIGINT, uv_estimate BIGINT"
-    return WindowResults(spark, run, schema, size_ms, replace_windows).consume(totals)
+    return WindowResults(spark, run, schema, replace_windows).consume(totals)
 
 
 def store_visitor_summaries(events: DataFrame, path: str, load: str) -> DataFrame:

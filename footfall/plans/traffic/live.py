@@ -13,9 +13,15 @@ from footfall.sources.feeds import BEHAVIOR_LINES
 from footfall.sources.formats import SHOP_LINES
 from footfall.sources.text import TextFiles, restore_text_files
 from footfall.streaming.lines import typed_stream
-from footfall.streaming.results import WindowResults, add_up
+from footfall.streaming.results import WindowResults, add_up, sum_by_window
 from footfall.streaming.runner import Run
-from footfall.streaming.state import first_seen, time_window, window_end, with_event_time
+from footfall.streaming.state import (
+    mark_first_seen,
+    newest_time,
+    time_window,
+    window_end,
+    with_event_time,
+)
 
 
 def run_page_views(
@@ -30,10 +36,10 @@ def run_page_views(
     totals = (
         with_event_time(views(events), run.max_delay_ms)
         .groupBy(time_window(Windows.tumbling(size_ms)))
-        .agg(F.count("*").alias("pv"))
-        .select(window_end(), "pv")
+        .agg(F.count("*").alias("pv"), newest_time())
+        .select(window_end(), "pv", "time_ms")
     )
-    results = WindowResults(spark, run, "window_end BIGINT, pv BIGINT", size_ms, replace_windows)
+    results = WindowResults(spark, run, "window_end BIGINT, pv BIGINT", replace_windows)
     return results.consume(totals, quarantine=quarantine)
 
 
@@ -47,9 +53,10 @@ def run_unique_visitors(
     run.pin(spark, size_ms=size_ms)
     events, quarantine = typed_stream(spark, source, SHOP_LINES, run)
     timed = with_event_time(views(events), run.max_delay_ms)
-    newcomers = first_seen(timed, time_window(Windows.tumbling(size_ms)), "user_id")
-    increments = newcomers.select(window_end(), F.lit(1).alias("uv"))
-    results = WindowResults(spark, run, "window_end BIGINT, uv BIGINT", size_ms, add_up)
+    visitors = mark_first_seen(timed, time_window(Windows.tumbling(size_ms)), "user_id")
+    increments = visitors.select(window_end(), F.col("is_new").cast("int").alias("uv"), "time_ms")
+    schema = "window_end BIGINT, uv BIGINT"
+    results = WindowResults(spark, run, schema, add_up, condense=sum_by_window)
     return results.consume(increments, quarantine=quarantine)
 
 

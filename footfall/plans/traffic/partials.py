@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.time import HOUR, hour_end
@@ -10,9 +12,9 @@ from footfall.operators.events import filled, views
 from footfall.operators.ordered import with_running
 from footfall.session import materialize
 from footfall.sources.feeds import BEHAVIOR_EVENTS, VIEW_COUNT_PARTIALS, VISITOR_SETS
-from footfall.streaming.results import WindowResults, add_up
+from footfall.streaming.results import WindowResults, add_up, sum_by_window
 from footfall.streaming.runner import Run
-from footfall.streaming.state import first_seen, with_event_time
+from footfall.streaming.state import mark_first_seen, with_event_time
 
 DEFAULT_SALTS = 10
 
@@ -35,11 +37,8 @@ def split_into_partials(events: DataFrame, salts: int = DEFAULT_SALTS) -> DataFr
 
 def run_merge_view_counts(partials: DataFrame, run: Run) -> DataFrame:
     """Add up a stream of partial counts per hour, each message once, and return the final rows."""
-    timed = _timed_by_hour(filled(partials, "cnt"), run)
-    messages = first_seen(timed, "event_time", "window_end", "partial_no", "cnt")
-    increments = messages.select("window_end", F.col("cnt").alias("pv"), F.lit(1).alias("messages"))
-    schema = "window_end BIGINT, pv BIGINT, messages BIGINT"
-    return WindowResults(partials.sparkSession, run, schema, HOUR, add_up).consume(increments)
+    measures = {"pv": F.col("cnt"), "messages": F.lit(1)}
+    return _add_up_distinct(filled(partials, "cnt"), run, ["partial_no", "cnt"], measures)
 
 
 def run_merge_visitor_sets(sets: DataFrame, run: Run) -> DataFrame:
@@ -48,14 +47,24 @@ def run_merge_visitor_sets(sets: DataFrame, run: Run) -> DataFrame:
     The sets are taken apart into one state row per hour and user, so no task holds their union.
     """
     members = sets.select("window_end", F.explode_outer("users").alias("user_id"))
-    newcomers = first_seen(_timed_by_hour(members, run), "event_time", "window_end", "user_id")
-    increments = newcomers.select("window_end", F.isnotnull("user_id").cast("int").alias("uv"))
-    schema = "window_end BIGINT, uv BIGINT"
-    return WindowResults(sets.sparkSession, run, schema, HOUR, add_up).consume(increments)
+    return _add_up_distinct(members, run, ["user_id"], {"uv": F.isnotnull("user_id").cast("int")})
 
 
-def _timed_by_hour(messages: DataFrame, run: Run) -> DataFrame:
-    return with_event_time(filled(messages, "window_end"), run.max_delay_ms, "window_end", HOUR)
+def _add_up_distinct(
+    rows: DataFrame, run: Run, identity: Sequence[str], measures: Mapping[str, Column]
+) -> DataFrame:
+    """Sum ``measures`` per hour over the rows that differ in their ``identity`` columns."""
+    # A message shows only that its hour has begun.
+    begun = filled(rows, "window_end").withColumn("time_ms", F.col("window_end") - HOUR)
+    timed = with_event_time(begun, run.max_delay_ms, "window_end", ahead_ms=HOUR)
+    increments = mark_first_seen(timed, "event_time", "window_end", *identity).select(
+        "window_end",
+        "time_ms",
+        *[F.when(F.col("is_new"), value).otherwise(0).alias(name) for name, value in measures.items()],
+    )
+    schema = ", ".join(f"{name} BIGINT" for name in ["window_end", *measures])
+    results = WindowResults(rows.sparkSession, run, schema, add_up, condense=sum_by_window)
+    return results.consume(increments)
 
 
 def running_totals(partials: DataFrame) -> DataFrame:

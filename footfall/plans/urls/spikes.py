@@ -49,14 +49,10 @@ def run_url_spikes(requests: DataFrame, run: Run, rule: SpikeRule = SpikeRule())
         both = stored.unionByName(updated).groupBy("window_end", "url")
         return both.agg(*[F.max(name).alias(name) for name in parts])
 
-    alerts = WindowResults(
-        spark,
-        run,
-        _SCHEMA,
-        rule.period_ms,
-        keep_highest,
-        finalize=lambda periods: periods.where(rule.exceeds_earlier_rate()),
-    )
+    def spiking(periods: DataFrame) -> DataFrame:
+        return periods.where(rule.exceeds_earlier_rate())
+
+    alerts = WindowResults(spark, run, _SCHEMA, keep_highest, finalize=spiking)
     return alerts.consume(counts.where(F.col("cnt") >= rule.min_requests))
 
 

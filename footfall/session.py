@@ -15,18 +15,23 @@ from pyspark.sql.types import StructType
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 500_000
 
+_SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression costs each micro-batch up to a second.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     app_name: str = "footfall",
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start a session in UTC without the web UI. Sizing is left to ``spark-submit``."""
+    """Start a session without the web UI. Sizing is left to ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name)
     if master is not None:
         builder = builder.master(master)
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return builder.config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -38,9 +38,10 @@ class LineFormat:
         fields = [F.get("_fields", index) for index in range(self.field_count)]
         values = [value.alias(name) for name, value in self.read_fields(fields).items()]
         split = F.split("raw_line", self.separator, self.field_count + 1)
+        read = lines.withColumn("_fields", split).withColumn("_typed", F.struct(*values))
         # Filters do not pass a generator, so they cannot each bring their own copy of the parsing.
-        typed = lines.withColumn("_fields", split).select("*", F.inline(F.array(F.struct(*values))))
-        return typed.withColumn("reason", self.find_fault(fields)).drop("_fields")
+        typed = read.select("*", F.inline(F.array("_typed")))
+        return typed.withColumn("reason", self.find_fault(fields)).drop("_fields", "_typed")
 
 
 def valid_rows(parsed: DataFrame) -> DataFrame:

@@ -16,11 +16,26 @@ from footfall.sinks.text import print_rows
 from footfall.streaming.handover import Handover, furthest
 from footfall.streaming.runner import Run, each_batch
 
+Transform = Callable[[DataFrame], DataFrame]
 
-def add_up(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """A merge rule for increments: every column but ``window_end`` is summed."""
-    totals = [F.sum(name).alias(name) for name in stored.columns if name != "window_end"]
-    return stored.unionByName(changes).groupBy("window_end").agg(*totals)
+
+def sum_by_window(increments: DataFrame) -> DataFrame:
+    """One row per ``window_end``, with the sum of every other column and the newest ``time_ms``."""
+    totals = [
+        (F.max(name) if name == "time_ms" else F.sum(name)).alias(name)
+        for name in increments.columns
+        if name != "window_end"
+    ]
+    return increments.groupBy("window_end").agg(*totals)
+
+
+def add_up(stored: DataFrame, increments: DataFrame) -> DataFrame:
+    """A merge rule: the increments are added to their windows' totals."""
+    return sum_by_window(stored.unionByName(increments))
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 class WindowResults:
@@ -30,9 +45,10 @@ class WindowResults:
     once: when event time has passed its end by the run's maximum delay, or at the end of input.
 
     Args:
-        schema: The columns of both tables, among them ``window_end``.
-        size_ms: The length of a window. Event time is known to have reached the newest one's start.
+        schema: The columns of both tables, among them ``window_end``. Updates also carry
+            ``time_ms``, the newest event time behind them.
         combine: Gives the new rows of the touched dates from their stored and updated rows.
+        condense: Cuts a batch's updates down to what ``combine`` needs, before they are cached.
         finalize: Chooses what is published from a window's last current rows.
         announce: Prints published rows if the run asks for the console.
     """
@@ -42,17 +58,18 @@ class WindowResults:
         spark: SparkSession,
         run: Run,
         schema: str,
-        size_ms: int,
         combine: Combine,
-        finalize: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        *,
+        condense: Transform = _unchanged,
+        finalize: Transform = _unchanged,
         announce: Callable[[DataFrame], None] = print_rows,
     ) -> None:
         self.current = Table(spark, run.path("current"), schema, by_window_date())
         self.final = BatchLog(spark, run.path("final"), schema)
         self._spark = spark
         self._run = run
-        self._size_ms = size_ms
         self._combine = combine
+        self._condense = condense
         self._finalize = finalize
         self._announce = announce
         self._handover = Handover(spark, run)
@@ -70,12 +87,11 @@ class WindowResults:
         final_before = final_until = self._handover.note_before(batch_id).get("final_until")
         if final_before is not None:
             updates = updates.where(F.col("window_end") > final_before)
-        with cached(updates):
+        with cached(self._condense(updates)) as changes:
             # This action also commits the state store when the merge is skipped as a replay.
-            newest_end = updates.agg(F.max("window_end")).first()[0]
-            self.current.merge(updates, self._combine, f"batch-{batch_id}")
-        if newest_end is not None and self._run.max_delay_ms is not None:
-            reached = newest_end - self._size_ms
+            reached = changes.agg(F.max("time_ms")).first()[0]
+            self.current.merge(changes.drop("time_ms"), self._combine, f"batch-{batch_id}")
+        if reached is not None and self._run.max_delay_ms is not None:
             final_until = furthest(final_before, reached - self._run.max_delay_ms)
         if final_until == final_before:
             self.final.write_nothing(batch_id)

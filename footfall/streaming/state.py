@@ -38,15 +38,23 @@ def window_end() -> Column:
     return F.unix_millis("window.end").alias("window_end")
 
 
-def first_seen(stream: DataFrame, *keys: Column | str) -> DataFrame:
-    """Each combination of ``keys`` once, in the micro-batch in which it first occurs.
+def newest_time() -> Column:
+    """An aggregate that shows how far event time has come in a group."""
+    return F.max("time_ms").alias("time_ms")
+
+
+def mark_first_seen(stream: DataFrame, *keys: Column | str) -> DataFrame:
+    """A micro-batch's distinct ``keys``, with their newest ``time_ms`` and the flag ``is_new``.
 
     ``dropDuplicates`` would send all copies of a row to one task. An aggregate merges them before
     the shuffle. A key is new while the first and last batch that saw it are the same.
     """
-    stamped = stream.withColumn("batch_time", F.current_timestamp())
     is_new = F.min("batch_time") == F.max("batch_time")
-    return stamped.groupBy(*keys).agg(is_new.alias("is_new")).where("is_new").drop("is_new")
+    return (
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*keys)
+        .agg(is_new.alias("is_new"), newest_time())
+    )
 
 
 def sliding_counts(
@@ -82,6 +90,6 @@ def sliding_counts(
     counted = (
         with_event_time(in_bundles, max_delay_ms, "window_end", bundles.size_ms)
         .groupBy("event_time", *keys)
-        .agg(F.array(*[counts_of_window(start) for start in starts]).alias("counts"))
+        .agg(F.array(*map(counts_of_window, starts)).alias("counts"), newest_time())
     )
-    return counted.select(*keys, F.inline("counts")).where(F.col(next(iter(parts))) > 0)
+    return counted.select(*keys, "time_ms", F.inline("counts")).where(F.col(next(iter(parts))) > 0)
