@@ -3,7 +3,8 @@
 Every vector belongs to the cell of its nearest pivot. A search of its own cell shows how close its
 neighbours are at worst, and it then visits only the cells whose border lies within that distance.
 See Lu, Shen, Chen and Ooi, "Efficient processing of k nearest neighbor joins using MapReduce", VLDB
-2012. The saving depends on the vectors forming clusters, as learned vectors do.
+2012. The saving depends on the vectors forming clusters; without any, the arithmetic is quadratic,
+though still spread evenly over tasks of bounded size.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from footfall.operators.joins import look_up
 from footfall.operators.ranking import DEFAULT_TOP, top_n
 from footfall.session import materialize
 
-MAX_PIVOTS = 16_384
+MAX_PIVOTS = 4096
 # Similarities are rounded to this many digits, so that ties do not depend on how work is divided.
 DIGITS = 6
 
@@ -46,7 +47,8 @@ def _best(candidates: DataFrame, k: int) -> DataFrame:
 
 
 def _choose_pivots(vectors: DataFrame) -> np.ndarray:
-    count = min(math.ceil(4 * math.sqrt(vectors.count())), MAX_PIVOTS)
+    """Cells are kept large, since sending a vector to one costs as much as many comparisons."""
+    count = min(math.ceil(math.sqrt(vectors.count()) / 8), MAX_PIVOTS)
     chosen = vectors.orderBy(F.xxhash64("id")).limit(count).collect()
     return np.unique(np.array([row.vector for row in chosen], dtype=np.float64), axis=0)
 
@@ -83,17 +85,22 @@ def _search(visitors: DataFrame, members: DataFrame, k: int, block: int) -> Data
     def compare(asking: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
         if asking.empty or offered.empty:
             return pd.DataFrame()
-        offered = offered.sort_values("id")
-        ids, other_ids = asking["id"].to_numpy(), offered["id"].to_numpy()
         left, right = (np.stack(side["vector"]).astype(np.float64) for side in (asking, offered))
-        similarity = np.round(left @ right.T, digits)
-        similarity[ids[:, None] == other_ids] = -np.inf
-        best = np.argsort(-similarity, axis=1, kind="stable")[:, :k]
-        scores = np.take_along_axis(similarity, best, axis=1)
-        row, place = np.nonzero(scores >= asking["bar"].to_numpy()[:, None])
-        return pd.DataFrame(
-            {"id": ids[row], "other_id": other_ids[best[row, place]], "similarity": scores[row, place]}
+        similarity, bars = left @ right.T, asking["bar"].to_numpy()
+        if len(right) > k:
+            # One of the k + 1 best may be the visitor itself.
+            bars = np.maximum(bars, np.partition(similarity, -k - 1, axis=1)[:, -k - 1])
+        row, column = np.nonzero(similarity >= bars[:, None] - 10.0**-digits)
+        pairs = pd.DataFrame(
+            {
+                "id": asking["id"].to_numpy()[row],
+                "other_id": offered["id"].to_numpy()[column],
+                "similarity": np.round(similarity[row, column], digits),
+            }
         )
+        pairs = pairs[pairs["id"] != pairs["other_id"]]
+        best_first = pairs.sort_values(["similarity", "other_id"], ascending=[False, True])
+        return best_first.groupby("id").head(k)
 
     def blocks_per_cell(rows: DataFrame, side: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / block).alias(f"{side}_blocks"))

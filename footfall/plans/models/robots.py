@@ -54,8 +54,9 @@ def without_robots(requests: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def _describe_clients(requests: DataFrame) -> DataFrame:
+    """Pace is measured per login name, so that people behind one gateway do not add up to a robot."""
     timed = web_requests(requests, "ip")
-    minutes = timed.groupBy("ip", floor_div(F.col("time_ms"), MINUTE)).agg(
+    minutes = timed.groupBy("ip", "user_id", floor_div(F.col("time_ms"), MINUTE)).agg(
         F.count("*").alias("requests"),
         F.count_if(~is_asset(page_of(F.col("url")))).alias("pages"),
         F.count_if(~is_get()).alias("non_gets"),
@@ -63,12 +64,9 @@ def _describe_clients(requests: DataFrame) -> DataFrame:
     pace = minutes.groupBy("ip").agg(
         *[F.sum(name).alias(name) for name in ("requests", "pages", "non_gets")],
         F.max("requests").alias("busiest_minute"),
-        F.count("*").alias("active_minutes"),
+        (F.count("*") / F.count_distinct(F.struct("user_id"))).alias("active_minutes"),
     )
-    variety = timed.groupBy("ip").agg(
-        F.count_distinct("url").alias("urls"), F.count_distinct("user_id").alias("names")
-    )
-    return pace.join(variety, "ip")
+    return pace.join(timed.groupBy("ip").agg(F.count_distinct("url").alias("urls")), "ip")
 
 
 def _signals(clients: DataFrame) -> dict[str, tuple[Column, float]]:
@@ -83,11 +81,9 @@ def _signals(clients: DataFrame) -> dict[str, tuple[Column, float]]:
         share = min(max(usual_share or 0.0, 0.01), 0.99)
         return (F.col(count) - share * requests) / F.sqrt(requests * share * (1 - share) + 1)
 
-    # A shared gateway is active for long as well, but its time divides among many logins.
-    minutes_per_name = F.col("active_minutes") / F.greatest("names", F.lit(1))
     return {
         "fast_bursts": (F.log("busiest_minute"), 0.3),
-        "always_on": (F.log1p(minutes_per_name), 0.3),
+        "always_on": (F.log1p("active_minutes"), 0.3),
         "never_returns": (F.log(requests / (requests - F.col("urls") + 5)), 0.3),
         "skips_assets": (surprise("pages", usual_pages), 1.0),
         "unusual_methods": (surprise("non_gets", usual_non_gets), 1.0),

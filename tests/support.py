@@ -8,6 +8,8 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 _LONG, _TEXT = pa.int64(), pa.string()
 _LINES = {"arrival_no": _LONG, "raw_line": _TEXT}
@@ -56,6 +58,13 @@ T0 = 1_704_067_200
 T0_MS = T0 * 1000
 
 
+def frame(spark, rows, schema):
+    """A DataFrame of the given tuples. Going through Arrow spares every action a Python worker."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields))
+
+
 def write_parquet(path, feed, rows):
     columns = FEED_COLUMNS[feed]
     records = [dict(zip(columns, row, strict=True)) for row in rows]
