@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a ``table`` with one row per key. A null key matches a null key.
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a ``table`` with one or a few rows per key. A null key matches a null key.
 
     Adaptive execution measures the table, broadcasts it if it is small, and otherwise splits hot
     keys over several tasks. It can only do so when both sides come straight from a shuffle, which a

@@ -1,10 +1,9 @@
-"""Exact nearest neighbours among unit vectors, without comparing all pairs.
+"""Nearest neighbours among unit vectors, without comparing all pairs.
 
-Every vector belongs to the cell of its nearest pivot. A search of its own cell shows how close its
-neighbours are at worst, and it then visits only the cells whose border lies within that distance.
-See Lu, Shen, Chen and Ooi, "Efficient processing of k nearest neighbor joins using MapReduce", VLDB
-2012. The saving depends on the vectors forming clusters; without any, the arithmetic is quadratic,
-though still spread evenly over tasks of bounded size.
+Space is divided into cells around random pivots, several times over with different pivots. A vector
+is compared with all vectors that share one of its cells. This is approximate: a true neighbour is
+missed if every division happens to part the two. A crowded cell is cut into tiles that different
+tasks work through, so no member of it is ever left out.
 """
 
 from __future__ import annotations
@@ -13,111 +12,119 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import look_up
 from footfall.operators.ranking import DEFAULT_TOP, top_n
-from footfall.session import materialize
+from footfall.session import materialize, shuffle_partitions
 
-MAX_PIVOTS = 4096
+MAX_CELLS = 16_384
 # Similarities are rounded to this many digits, so that ties do not depend on how work is divided.
 DIGITS = 6
 
+# More than rounding and single precision can move a similarity.
+_SLACK = 1e-5
+_PRODUCTS_AT_ONCE = 500_000
 
-def nearest_neighbours(vectors: DataFrame, k: int = DEFAULT_TOP, block: int = 2048) -> DataFrame:
+
+def nearest_neighbours(
+    vectors: DataFrame,
+    k: int = DEFAULT_TOP,
+    divisions: int = 8,
+    cell_size: int = 512,
+    tile_size: int = 8192,
+) -> DataFrame:
     """``id``, ``rk``, ``other_id`` and cosine ``similarity`` of each ``vector``'s ``k`` nearest.
 
-    A task compares about ``block`` vectors with as many others at most, however crowded a cell is.
+    Args:
+        divisions: How often space is divided. More divisions miss fewer neighbours.
+        cell_size: The average number of vectors per cell. With no more vectors than this in all,
+            the result is exact.
+        tile_size: A task compares about this many vectors with as many others at a time.
     """
     vectors = materialize(vectors.select("id", "vector"))
-    pivots = _choose_pivots(vectors)
-    members = materialize(_route(vectors.withColumn("bar", F.lit(-2.0)), pivots, to_own_cell=True))
-    at_home = materialize(_best(_search(members, members, k, block), k))
-    bars = at_home.where(F.col("rk") == k).select("id", F.col("similarity").alias("bar"))
-    travellers = vectors.join(bars, "id", "left").fillna({"bar": -2.0})
-    away = _search(materialize(_route(travellers, pivots, to_own_cell=False)), members, k, block)
-    return _best(at_home.drop("rk").unionByName(away), k)
-
-
-def _best(candidates: DataFrame, k: int) -> DataFrame:
-    ranked = top_n(candidates, ["id"], "other_id", k, score="similarity")
+    cells = min(math.ceil(vectors.count() / cell_size), MAX_CELLS)
+    if cells > 1:
+        members = materialize(_assign_cells(vectors, cells, divisions))
+    else:
+        members = vectors.withColumn("cell", F.lit(0))
+    pairs = _best_in_tiles(_cut_into_tiles(members, tile_size), k)
+    once = pairs.groupBy("id", "other_id").agg(F.max("similarity").alias("similarity"))
+    ranked = top_n(once, ["id"], "other_id", k, score="similarity")
     return ranked.select("id", "rk", "other_id", "similarity")
 
 
-def _choose_pivots(vectors: DataFrame) -> np.ndarray:
-    """Cells are kept large, since sending a vector to one costs as much as many comparisons."""
-    count = min(math.ceil(math.sqrt(vectors.count()) / 8), MAX_PIVOTS)
-    chosen = vectors.orderBy(F.xxhash64("id")).limit(count).collect()
-    return np.unique(np.array([row.vector for row in chosen], dtype=np.float64), axis=0)
-
-
-def _route(vectors: DataFrame, pivots: np.ndarray, to_own_cell: bool) -> DataFrame:
-    """Add the vector's own ``cell``, or one row per other cell that may hold a match for ``bar``."""
-    rows_at_once, slack = 256, 10.0 ** (1 - DIGITS)
+def _assign_cells(vectors: DataFrame, cells: int, divisions: int) -> DataFrame:
+    """One row per vector and division, with the ``cell`` of the nearest of its pivots."""
+    chosen = vectors.orderBy(F.xxhash64("id")).limit(cells * divisions).collect()
+    pivots = np.array([row.vector for row in chosen], dtype=np.float32)
 
-    def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), rows_at_once):
-                rows = batch.iloc[start : start + rows_at_once]
-                closeness = np.stack(rows["vector"]) @ pivots.T
-                own = closeness.argmax(axis=1)
-                if to_own_cell:
-                    yield rows.assign(cell=own)
-                    continue
-                # The border with another cell lies lead / gap away, on the plane between the pivots.
-                lead = closeness.max(axis=1, keepdims=True) - closeness
-                gap = np.sqrt(np.maximum(2 - 2 * pivots[own] @ pivots.T, 0) + slack)
-                radius = np.sqrt(np.maximum(2 - 2 * rows["bar"].to_numpy(), 0) + slack)
-                in_reach = lead <= gap * radius[:, None]
-                in_reach[np.arange(len(rows)), own] = False
-                visitor, cell = np.nonzero(in_reach)
-                yield rows.iloc[visitor].assign(cell=cell)
-
-    return vectors.mapInPandas(route, vectors.withColumn("cell", F.lit(0)).schema)
-
-
-def _search(visitors: DataFrame, members: DataFrame, k: int, block: int) -> DataFrame:
-    """Each visitor's ``k`` best members per block of its cell, if they reach its ``bar``."""
-    digits = DIGITS
-
-    def compare(asking: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
-        if asking.empty or offered.empty:
-            return pd.DataFrame()
-        left, right = (np.stack(side["vector"]).astype(np.float64) for side in (asking, offered))
-        similarity, bars = left @ right.T, asking["bar"].to_numpy()
-        if len(right) > k:
-            # One of the k + 1 best may be the visitor itself.
-            bars = np.maximum(bars, np.partition(similarity, -k - 1, axis=1)[:, -k - 1])
-        row, column = np.nonzero(similarity >= bars[:, None] - 10.0**-digits)
-        pairs = pd.DataFrame(
-            {
-                "id": asking["id"].to_numpy()[row],
-                "other_id": offered["id"].to_numpy()[column],
-                "similarity": np.round(similarity[row, column], digits),
-            }
-        )
-        pairs = pairs[pairs["id"] != pairs["other_id"]]
-        best_first = pairs.sort_values(["similarity", "other_id"], ascending=[False, True])
-        return best_first.groupby("id").head(k)
-
-    def blocks_per_cell(rows: DataFrame, side: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / block).alias(f"{side}_blocks"))
-
-    grid = blocks_per_cell(visitors, "visitor").join(blocks_per_cell(members, "member"), "cell")
-
-    def tiled(rows: DataFrame, side: str, other_side: str) -> DataFrame:
-        own_block = F.pmod(F.xxhash64("id"), F.col(f"{side}_blocks"))
-        other_block = F.explode(F.sequence(F.lit(0), F.col(f"{other_side}_blocks") - 1))
-        return look_up(rows, grid, ["cell"]).select(
-            *[F.col(name).alias(name) for name in rows.columns],
-            own_block.alias(side),
-            other_block.alias(other_side),
-        )
-
-    tile = ["cell", "visitor", "member"]
-    asking = tiled(visitors, "visitor", "member").groupBy(*tile)
-    offered = tiled(members, "member", "visitor").groupBy(*tile)
-    schema = "id BIGINT, other_id BIGINT, similarity DOUBLE"
-    return asking.cogroup(offered).applyInPandas(compare, schema)
+            for rows in pa.table(batch).to_batches(_PRODUCTS_AT_ONCE // cells):
+                points = rows["vector"].flatten().to_numpy().reshape(len(rows), -1)
+                for first in range(0, len(pivots), cells):
+                    nearest = (points @ pivots[first : first + cells].T).argmax(axis=1)
+                    yield rows.append_column("cell", pa.array(first + nearest, pa.int32()))
+
+    return vectors.mapInArrow(assign, "id BIGINT, vector ARRAY<FLOAT>, cell INT")
+
+
+def _cut_into_tiles(members: DataFrame, tile_size: int) -> DataFrame:
+    """Lay a grid over each cell. A vector asks along its row and is offered down its column."""
+    grids = members.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("width"))
+    own = F.pmod(F.xxhash64("id"), "width")
+    lines = F.sequence(F.lit(0), F.col("width") - 1)
+    tiles = F.array_union(
+        F.transform(lines, lambda line: F.struct(own.alias("row"), line.alias("column"))),
+        F.transform(lines, lambda line: F.struct(line.alias("row"), own.alias("column"))),
+    )
+    return (
+        look_up(members, grids, ["cell"])
+        .select("*", F.inline(tiles))
+        .withColumns({"asks": F.col("row") == own, "is_offered": F.col("column") == own})
+    )
+
+
+def _best_in_tiles(tiles: DataFrame, k: int) -> DataFrame:
+    """For each asking vector of each tile, the ``k`` most similar ones offered there."""
+
+    def best_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Single precision finds the few pairs that matter, and double precision scores them."""
+        # A vector may also find itself, so one more is kept.
+        rough, keep = left @ right.T, min(k + 1, len(right))
+        # Each of that many groups has a vector at least this good, which is cheaper than sorting.
+        bars = np.min([group.max(axis=1) for group in np.array_split(rough, keep, axis=1)], axis=0)
+        row, column = np.divmod(np.flatnonzero(rough >= bars[:, None] - _SLACK), len(right))
+        exact = np.einsum("ij,ij->i", left[row], right[column], dtype=np.float64).round(DIGITS)
+        order = np.lexsort((column, -exact, row))
+        best = order[np.arange(len(row)) - np.searchsorted(row, row) < keep]
+        return row[best], column[best], exact[best]
+
+    def compare(tile: pa.Table) -> pa.Table:
+        schema = pa.schema({"id": pa.int64(), "other_id": pa.int64(), "similarity": pa.float64()})
+        found = [schema.empty_table()]
+        asking, offered = tile.filter(tile["asks"]), tile.filter(tile["is_offered"]).sort_by("id")
+        if len(asking) and len(offered):
+            left, right = (
+                pc.list_flatten(side["vector"]).to_numpy().reshape(len(side), -1)
+                for side in (asking, offered)
+            )
+            step = max(_PRODUCTS_AT_ONCE // len(right), 1)
+            for start in range(0, len(left), step):
+                row, column, similarity = best_pairs(left[start : start + step], right)
+                ids = [asking["id"].take(start + row), offered["id"].take(column)]
+                found.append(pa.table([*ids, similarity], schema=schema))
+        return pa.concat_tables(found)
+
+    # Tiles are small in bytes but heavy in arithmetic, so their partitions must not be merged.
+    key = ["cell", "row", "column"]
+    return (
+        tiles.repartition(shuffle_partitions(tiles.sparkSession), *key)
+        .groupBy(*key)
+        .applyInArrow(compare, "id BIGINT, other_id BIGINT, similarity DOUBLE")
+        .where(F.col("id") != F.col("other_id"))
+    )

@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
+from footfall.session import shuffle_partitions
+
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 16
@@ -91,8 +93,8 @@ def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[
 
     # A binary search for the number of cuts at or before the row, one bit of it per step. Unlike a
     # loop in a lambda function, these steps are compiled.
-    number, place_type = F.col("_slice"), places.schema["place"].dataType
-    sliced = sliced.withColumn("_place", place)
+    number, place_type = F.col("_slice"), places.schema.toNullable()["place"].dataType
+    sliced = sliced.withColumn("_place", place.cast(place_type))
     for bit in reversed(range(len(cuts).bit_length())):
         middles = _array_literal(cuts[2**bit - 1 :: 2 ** (bit + 1)], place_type)
         is_past_middle = F.get(middles, number) <= F.col("_place")
@@ -107,9 +109,8 @@ def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[
 
 def _choose_cuts(places: DataFrame) -> list[dict]:
     """The places at which large keys are cut, in order: about MAX_SLICES of them at most."""
-    partitions = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample_size = min(partitions * SLICES_PER_PARTITION, MAX_SLICES) * SAMPLES_PER_SLICE
-    fraction = min(1.0, sample_size / max(places.count(), 1))
+    slices = min(shuffle_partitions(places.sparkSession) * SLICES_PER_PARTITION, MAX_SLICES)
+    fraction = min(1.0, slices * SAMPLES_PER_SLICE / max(places.count(), 1))
     sample = places.sample(fraction, seed=0).agg(F.sort_array(F.collect_list("place")).alias("all"))
 
     def follows_full_slice(place: Column, index: Column) -> Column:

@@ -19,7 +19,9 @@ from footfall.sinks.text import write_reports
 from footfall.sources.feeds import BEHAVIOR_EVENTS
 
 
-def rank_items(events: DataFrame, windows: Windows = ITEM_WINDOWS, n: int = DEFAULT_TOP) -> DataFrame:
+def rank_items(
+    events: DataFrame, windows: Windows = ITEM_WINDOWS, n: int = DEFAULT_TOP
+) -> DataFrame:
     """The ``n`` most viewed items of every window."""
     return sliding_top_n(views(events, "item_id"), windows, "item_id", n)
 

@@ -89,7 +89,7 @@ def compare_first_and_full_rankings(
 
 
 def closed_window_traffic(events: DataFrame, size_ms: int = HOURS.size_ms) -> DataFrame:
-    """Views ``pv`` and visitors ``uv`` before each window closed, and the views ``dropped`` after."""
+    """Views ``pv`` and visitors ``uv`` before each window closed, and views ``dropped`` after."""
     marked = shop_events(events).select(
         "arrival_no", "time_ms", "user_id", behavior_is("pv").alias("is_view")
     )

@@ -20,7 +20,7 @@ def score_shoppers(
     """Per user known before the cut: ``score``, the chance of a purchase in the 24 hours after it.
 
     A logistic regression learns from the last ``training_days`` before the cut, each described by
-    the days before it. ``bought`` is the true outcome, for evaluation; it plays no part in training.
+    the days before it. ``bought`` is the true outcome, which is there for evaluation only.
     """
     if not 0 < training_days < history_days:
         raise ValueError("training_days must be positive and leave some history before them")
@@ -40,7 +40,7 @@ def score_shoppers(
 
 
 def _snapshots(events: DataFrame, cut_ts: int, history_days: int, training_days: int) -> DataFrame:
-    """Per user and ``target_day`` (0 starts at the cut): earlier activity, and that day's outcome."""
+    """Per user and ``target_day`` (0 starts at the cut): earlier activity and the outcome."""
     day, target = F.col("day"), F.col("target_day")
     days_from_cut = floor_div(F.col("time_ms") - cut_ts * SECOND, DAY)
     daily = (

@@ -1,8 +1,8 @@
 """Personal item suggestions from each user's taste in categories.
 
 The model says that a user's next item comes from one of their own categories, in proportion to how
-many items they viewed there, or from the whole shop; and within either, by popularity. It is learned
-by counting, and its best items can be found exactly without scoring every item for every user.
+many items they viewed there, or from the whole shop; and within either, by popularity. It is
+learned by counting, and its best items are found exactly without scoring every item for every user.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.events import views
 from footfall.operators.joins import look_up
+from footfall.operators.ordered import with_running
 from footfall.operators.ranking import rank_all, top_n
 from footfall.plans.models import DEFAULT_CUT_TS
 from footfall.session import materialize
@@ -24,8 +25,8 @@ def recommend_items(
     """Each user's ``n`` best items among those that others, but not they, viewed before the cut.
 
     Items stand on *shelves* in order of popularity: their category's, and the null shelf of the
-    whole shop. A user's best unseen items on a shelf lie within its first ``n`` places plus as many
-    as the user has seen there, so nothing further back can make the list.
+    whole shop. Along a shelf a user's scores only fall, so nothing behind the first ``n`` places
+    that the user has not seen can make the list.
 
     Args:
         shop_weight: How many viewed items the taste of the whole shop counts for.
@@ -35,32 +36,36 @@ def recommend_items(
         past.groupBy("user_id", "item_id").agg(F.min("category_id").alias("category_id"))
     )
     shop_term = shop_weight / max(seen.count(), 1)
-    items = materialize(_describe_items(seen))
-    shelved = _on_shelves(items)
-    shelves = shelved.groupBy("shelf").agg(F.sum("viewers").alias("shelf_viewers"))
-    places = rank_all(shelved, ["shelf"], "item_id", score="viewers")
-
-    tastes = (
-        _on_shelves(look_up(seen.drop("category_id"), items, ["item_id"]))
-        .groupBy("user_id", "shelf")
-        .agg(F.count("*").alias("seen"))
-    )
+    on_shelves = F.explode(F.array_distinct(F.array("category_id", F.lit(None)))).alias("shelf")
+    shelved = _describe_items(seen).select("item_id", "viewers", on_shelves)
+    places = materialize(rank_all(shelved, ["shelf"], "item_id", score="viewers"))
+    shelves = places.groupBy("shelf").agg(F.sum("viewers").alias("shelf_viewers"))
+
+    seen_places = look_up(seen, places, ["item_id"]).select("user_id", "shelf", "rk")
+    tastes = look_up(_first_unseen_places(seen_places, n), shelves, ["shelf"])
     own_term = F.when(F.isnull("shelf"), 0.0).otherwise(F.col("seen") / F.col("shelf_viewers"))
-    wanted = look_up(tastes, shelves, ["shelf"]).select(
-        "user_id",
-        "shelf",
-        (own_term + shop_term).alias("weight"),
-        F.explode(F.sequence(F.lit(1), F.col("seen") + n)).alias("rk"),
-    )
-    candidates = look_up(wanted, places, ["shelf", "rk"]).select(
-        "user_id", "item_id", (F.col("weight") * F.col("viewers")).alias("score")
+    wanted = tastes.select(
+        "user_id", "shelf", (own_term + shop_term).alias("weight"), F.explode("unseen").alias("rk")
     )
-    unseen = (
-        candidates.join(seen, ["user_id", "item_id"], "left_anti")
+    scores = (
+        look_up(wanted, places, ["shelf", "rk"])
         .groupBy("user_id", "item_id")
-        .agg(F.max("score").alias("score"))
+        .agg(F.max(F.col("weight") * F.col("viewers")).alias("score"))
     )
-    return top_n(unseen, ["user_id"], "item_id", n, score="score").select("user_id", "rk", "item_id")
+    best = top_n(scores, ["user_id"], "item_id", n, score="score")
+    return best.select("user_id", "rk", "item_id")
+
+
+def _first_unseen_places(seen_places: DataFrame, n: int) -> DataFrame:
+    """Per user and shelf: how many places were ``seen``, and the first ``n`` ``unseen`` ones.
+
+    The k-th unseen place is k, moved back by each seen place with fewer than k gaps before it.
+    """
+    group = ["user_id", "shelf"]
+    numbered = with_running(materialize(seen_places), group, ["rk"], F.sum, {"nth": F.lit(1)})
+    gaps_before = F.col("rk") - F.col("nth")
+    unseen = F.array(*[k + F.count_if(gaps_before < k) for k in range(1, n + 1)])
+    return numbered.groupBy(*group).agg(F.count("*").alias("seen"), unseen.alias("unseen"))
 
 
 def _describe_items(seen: DataFrame) -> DataFrame:
@@ -75,11 +80,6 @@ def _describe_items(seen: DataFrame) -> DataFrame:
     )
 
 
-def _on_shelves(rows: DataFrame) -> DataFrame:
-    shelves = F.array_distinct(F.array("category_id", F.lit(None)))
-    return rows.withColumn("shelf", F.explode(shelves)).drop("category_id")
-
-
 def item_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten items per user that they have not viewed yet, learned from the views before the cut."""
     return recommend_items(BEHAVIOR_EVENTS.read(spark, data_dir), DEFAULT_CUT_TS)

@@ -54,7 +54,7 @@ def without_robots(requests: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def _describe_clients(requests: DataFrame) -> DataFrame:
-    """Pace is measured per login name, so that people behind one gateway do not add up to a robot."""
+    """Pace is measured per login name, so people behind one gateway do not add up to a robot."""
     timed = web_requests(requests, "ip")
     minutes = timed.groupBy("ip", "user_id", floor_div(F.col("time_ms"), MINUTE)).agg(
         F.count("*").alias("requests"),
@@ -96,7 +96,7 @@ def anomalous_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hot_urls_without_robots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most requested URLs of each sliding window, counting only clients that look human."""
+    """The five most requested URLs of each sliding window, from clients that look human."""
     requests = ACCESS_EVENTS.read(spark, data_dir)
     human = without_robots(gets(requests, "url"), score_clients(requests))
     return sliding_top_n(human, URL_WINDOWS, "url")

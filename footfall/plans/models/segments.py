@@ -17,7 +17,7 @@ _MAX_ATTEMPTS = 10
 def segment_users(events: DataFrame, segments: int = 4) -> DataFrame:
     """Each user's counts per behavior and their ``segment``, numbered from least to most active.
 
-    K-means runs on the logarithms of the counts, so that a crawler does not get a segment to itself.
+    K-means runs on the logarithms of the counts, so that no crawler gets a segment to itself.
     Users with equal counts are one weighted point, which leaves far fewer points than users.
     """
     features = array_to_vector(F.array(*[F.log1p(name) for name in BEHAVIOR_COUNTS]))

@@ -1,6 +1,7 @@
 -- The carts that were not bought within an hour.
 WITH used AS (
-    SELECT * FROM behavior_events WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND ts IS NOT NULL
+    SELECT * FROM behavior_events
+    WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND ts IS NOT NULL
 )
 SELECT arrival_no, user_id, item_id, ts + 3600 AS deadline_ts
 FROM used AS cart

@@ -1,6 +1,7 @@
 -- Each item's chance of leading to a purchase within 20 steps.
 WITH RECURSIVE used AS (
-    SELECT * FROM behavior_events WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND ts IS NOT NULL
+    SELECT * FROM behavior_events
+    WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND ts IS NOT NULL
 ),
 followed AS (
     SELECT item_id, behavior, lead(ts) OVER history - ts <= 1800 AS goes_on,

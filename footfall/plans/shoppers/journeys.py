@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.time import SECOND, floor_div
-from footfall.operators.events import behavior_is, filled, shop_events
+from footfall.operators.events import behavior_is, count_behaviors, filled, shop_events
 from footfall.operators.joins import look_up
 from footfall.operators.ordered import with_running
 from footfall.operators.sessions import SESSION_GAP_MS, fragments, stretch, with_session_start
@@ -68,23 +68,36 @@ def attribute_purchases(events: DataFrame, windows: Windows = ITEM_WINDOWS) -> D
 
     Views and purchases run through one ordered scan per user and item, so they are never paired up.
     """
-    is_buy = behavior_is("buy").alias("is_buy")
-    steps = filled(events.where(behavior_is("pv", "buy")), *_PAIR, "ts")
+    steps = filled(events.where(behavior_is("pv", "buy")), *_PAIR, "ts").select(
+        *_PAIR, "ts", behavior_is("buy").alias("is_buy"), "arrival_no"
+    )
     view = {"view": F.when(~F.col("is_buy"), F.struct("ts", "arrival_no"))}
-    order = ["ts", "is_buy", "arrival_no"]
-    scanned = with_running(steps.select(*_PAIR, "ts", is_buy, "arrival_no"), _PAIR, order, F.max, view)
-    latest_ended = windows.first_end(F.col("ts") * SECOND) - windows.slide_ms
-    purchases = scanned.where("is_buy").withColumn("window_end", latest_ended)
-    return look_up(purchases, rank_items(events, windows), ["window_end", "item_id"], "left").select(
+    scanned = with_running(steps, _PAIR, ["ts", "is_buy", "arrival_no"], F.max, view)
+    return _with_hot_rank(scanned.where("is_buy"), events, windows).select(
         "arrival_no",
         *_PAIR,
         "ts",
         F.col("view.arrival_no").alias("view_arrival_no"),
         (F.col("ts") - F.col("view.ts")).alias("seconds_to_buy"),
-        F.col("rk").alias("hot_rk"),
+        "hot_rk",
     )
 
 
+def compare_ranks(events: DataFrame, windows: Windows = ITEM_WINDOWS) -> DataFrame:
+    """The events and ``buys_per_view`` of items while they held each ``hot_rk``, or none."""
+    ranked = _with_hot_rank(filled(events, "item_id", "ts"), events, windows)
+    totals = ranked.groupBy("hot_rk").agg(*count_behaviors())
+    return totals.withColumn("buys_per_view", F.try_divide("buys", "pv"))
+
+
+def _with_hot_rank(rows: DataFrame, events: DataFrame, windows: Windows) -> DataFrame:
+    """Add ``hot_rk``: the item's rank in the last window that had ended by the row's ``ts``."""
+    last_ended = windows.first_end(F.col("ts") * SECOND) - windows.slide_ms
+    ranking = rank_items(events, windows).withColumnRenamed("rk", "hot_rk")
+    located = rows.withColumn("window_end", last_ended)
+    return look_up(located, ranking, ["window_end", "item_id"], "left")
+
+
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shopper's events cut into sessions after 30 idle minutes, and summarised."""
     return summarize_sessions(BEHAVIOR_EVENTS.read(spark, data_dir))
@@ -98,3 +111,8 @@ def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase linked to the buyer's last view of the item and to its leaderboard rank."""
     return attribute_purchases(BEHAVIOR_EVENTS.read(spark, data_dir))
+
+
+def conversion_by_hot_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether hot items also sell: purchases per view at each leaderboard rank and off it."""
+    return compare_ranks(BEHAVIOR_EVENTS.read(spark, data_dir))

@@ -1,21 +1,33 @@
-"""Streaming jobs on single shop events: retries, abandoned carts, and views that led to buys."""
+"""Streaming jobs on single shop events: retries, abandoned carts, and views that led to buys.
+
+Removing retries and pairing events both need a memory of earlier events. Under a maximum delay that
+is Spark's state store. Without one the store would grow into a second copy of the whole feed, so
+the memory is then a table, of which a batch reads only the dates that it touches.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.time import HOUR, SECOND, floor_div, utc_date
-from footfall.operators.events import behavior_is, shop_events
+from footfall.functions.time import DAY, HOUR, SECOND, floor_div, floor_to, utc_date
+from footfall.operators.events import behavior_is, filled, shop_events
+from footfall.operators.joins import look_up
+from footfall.sinks.batch_log import BatchLog
 from footfall.sinks.tables import Partitioning, Table
 from footfall.sources.feeds import BEHAVIOR_EVENTS
 from footfall.streaming.deadlines import CANCEL, START, DeadlineRule, fire_deadlines
 from footfall.streaming.runner import Run, append_to_folder, each_batch
 from footfall.streaming.state import mark_first_seen, with_event_time
 
-_EVENT = ["user_id", "item_id", "category_id", "behavior", "ts"]
-_EVENT_SCHEMA = "user_id BIGINT, item_id BIGINT, category_id INT, behavior STRING, ts BIGINT"
 _PAIR = ["user_id", "item_id"]
+_EVENT = [*_PAIR, "category_id", "behavior", "ts"]
+_EVENT_SCHEMA = "user_id BIGINT, item_id BIGINT, category_id INT, behavior STRING, ts BIGINT"
+_STEP_SCHEMA = "arrival_no BIGINT, user_id BIGINT, item_id BIGINT, time_ms BIGINT, is_buy BOOLEAN"
+_MATCH_SCHEMA = (
+    "buy_arrival_no BIGINT, view_arrival_no BIGINT, user_id BIGINT, item_id BIGINT,"
+    " seconds_between BIGINT"
+)
 
 
 def run_dedupe(events: DataFrame, run: Run) -> DataFrame:
@@ -24,19 +36,27 @@ def run_dedupe(events: DataFrame, run: Run) -> DataFrame:
     Rows without a time cannot be placed, and go to ``quarantine``.
     """
     spark = events.sparkSession
+    run.pin(spark, has_max_delay=run.max_delay_ms is not None)
     by_date = Partitioning("event_date", utc_date(F.col("ts") * SECOND))
     clean = Table(spark, run.path("events"), _EVENT_SCHEMA, by_date)
-    timed = with_event_time(shop_events(events), run.max_delay_ms)
-    new = mark_first_seen(timed, "event_time", *_EVENT).where("is_new")
-
-    def take_batch(rows: DataFrame, batch_id: int) -> None:
-        clean.add_load(rows, f"batch-{batch_id}")
 
-    run.execute(
-        spark,
-        results=each_batch(new, take_batch, mode="update"),
-        quarantine=append_to_folder(events.where(F.isnull("ts")), run.path("quarantine")),
-    )
+    def append(rows: DataFrame, batch_id: int) -> None:
+        clean.add_load(rows, str(batch_id))
+
+    def append_unless_stored(rows: DataFrame, batch_id: int) -> None:
+        stored = clean.read_other_loads(clean.partitions_of(rows), str(batch_id))
+        append(look_up(rows.distinct(), stored, _EVENT, "left_anti"), batch_id)
+
+    if run.max_delay_ms is None:
+        results = each_batch(filled(events, "ts").select(*_EVENT), append_unless_stored)
+    else:
+        # Spark's watermark starts at 1970. Older events are judged as if they were from then.
+        dated = shop_events(events).withColumn("time_ms", F.greatest("time_ms", F.lit(1)))
+        timed = with_event_time(dated, run.max_delay_ms)
+        new = mark_first_seen(timed, "event_time", *_EVENT).where("is_new")
+        results = each_batch(new, append, mode="update")
+    quarantine = append_to_folder(events.where(F.isnull("ts")), run.path("quarantine"))
+    run.execute(spark, results=results, quarantine=quarantine)
     return clean.read()
 
 
@@ -55,42 +75,66 @@ def run_abandoned_carts(events: DataFrame, run: Run, timeout_ms: int = HOUR) ->
 
 
 def run_view_purchase_pairs(
-    events: DataFrame, run: Run, within_ms: int = HOUR, salts: int = 4
+    events: DataFrame, run: Run, within_ms: int = HOUR, salts: int = 8
 ) -> DataFrame:
     """Append each purchase with each view that led to it in time to ``pairs``, and return those.
 
-    The join key holds a stretch of time and a salt besides user and item. A busy pair's views are
-    then spread over many state rows and tasks, and a purchase only meets views near its own time.
+    Either event may arrive first. More ``salts`` spread one busy user and item over more tasks.
     """
     spark = events.sparkSession
-    run.pin(spark, within_ms=within_ms, salts=salts)
-    keys = [*_PAIR, "stretch", "salt"]
-    stretch = floor_div(F.col("time_ms"), within_ms)
+    run.pin(spark, within_ms=within_ms, salts=salts, has_max_delay=run.max_delay_ms is not None)
+    time = F.col("time_ms")
+    by_date = Partitioning("event_date", utc_date(time))
+    history = Table(spark, run.path("history"), _STEP_SCHEMA, by_date)
+    pairs = BatchLog(spark, run.path("pairs"), _MATCH_SCHEMA)
+    steps = shop_events(events.where(behavior_is("pv", "buy")), *_PAIR).select(
+        "arrival_no", *_PAIR, "time_ms", behavior_is("buy").alias("is_buy")
+    )
 
-    def side(behavior: str) -> DataFrame:
-        chosen = shop_events(events.where(behavior_is(behavior)), *_PAIR)
-        return with_event_time(chosen, run.max_delay_ms)
+    def match(with_purchases: DataFrame, with_views: DataFrame) -> DataFrame:
+        bought = with_event_time(with_purchases.where("is_buy"), run.max_delay_ms)
+        viewed = with_event_time(with_views.where(~F.col("is_buy")), run.max_delay_ms)
+        return _match(bought, viewed, within_ms, salts)
 
-    viewed = side("pv").withColumns({"stretch": stretch, "salt": F.pmod("arrival_no", F.lit(salts))})
-    bought = (
-        side("buy")
-        .withColumn("stretch", F.explode(F.array(stretch - 1, stretch)))
-        .withColumn("salt", F.explode(F.lit(list(range(salts))).cast("array<bigint>")))
+    def match_with_history(new: DataFrame, batch_id: int) -> None:
+        reach = F.sequence(floor_to(time - within_ms, DAY), time + within_ms, F.lit(DAY))
+        dates = history.partitions_of(new.select(F.explode(reach).alias("time_ms")))
+        old = history.read_other_loads(dates, str(batch_id))
+        pairs.write(match(new, new.unionByName(old)).union(match(old, new)), batch_id)
+        history.add_load(new, str(batch_id))
+
+    if run.max_delay_ms is None:
+        run.execute(spark, results=each_batch(steps, match_with_history))
+    else:
+        run.execute(spark, results=each_batch(match(steps, steps), pairs.write))
+    return pairs.read()
+
+
+def _match(bought: DataFrame, viewed: DataFrame, within_ms: int, salts: int) -> DataFrame:
+    """An interval join of two tables or two streams.
+
+    Its key holds a stretch of time and a salt besides user and item. A purchase thus only meets
+    views near its own time, and a busy pair's views are spread over many tasks.
+    """
+    stretch = floor_div(F.col("time_ms"), within_ms)
+    view = viewed.withColumns(
+        {"stretch": stretch, "salt": F.pmod(F.hash("arrival_no"), F.lit(salts))}
+    ).alias("view")
+    buy = (
+        bought.withColumn("stretch", F.explode(F.array(stretch - 1, stretch)))
+        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
+        .alias("buy")
     )
-    view = viewed.select(*keys, "arrival_no", "event_time").alias("view")
-    buy = bought.select(*keys, "arrival_no", "event_time").alias("buy")
     view_time, buy_time = F.col("view.event_time"), F.col("buy.event_time")
     in_time = buy_time.between(view_time, view_time + F.expr(f"INTERVAL {within_ms} MILLISECONDS"))
-    same_key = [F.col(f"buy.{key}") == F.col(f"view.{key}") for key in keys]
-    pairs = buy.join(view, [*same_key, in_time]).select(
+    same_key = [F.col(f"buy.{key}") == F.col(f"view.{key}") for key in (*_PAIR, "stretch", "salt")]
+    return buy.join(view, [*same_key, in_time]).select(
         F.col("buy.arrival_no").alias("buy_arrival_no"),
         F.col("view.arrival_no").alias("view_arrival_no"),
         "buy.user_id",
         "buy.item_id",
         (F.unix_seconds(buy_time) - F.unix_seconds(view_time)).alias("seconds_between"),
     )
-    run.execute(spark, results=append_to_folder(pairs, run.path("pairs")))
-    return spark.read.schema(pairs.schema).parquet(run.path("pairs"))
 
 
 def stream_dedupe_behavior(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.urls import page_of, path_prefix, path_segments
@@ -10,26 +10,48 @@ from footfall.operators.events import filled, is_get, page_loads
 from footfall.operators.graphs import page_rank, shortest_hops
 from footfall.operators.joins import look_up
 from footfall.operators.ordered import with_previous
+from footfall.operators.ranking import DEFAULT_TOP, top_n
 from footfall.operators.sessions import SESSION_GAP_MS, fragments, stitch
 from footfall.sources.feeds import ACCESS_EVENTS
 
 HOME_PAGE = "/"
 
+_IN_TIME_ORDER = ["time_ms", "arrival_no"]
+
 
 def count_moves(requests: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """How often a client went straight from one page to another. A reload is no move."""
-    loads = with_previous(
-        page_loads(requests), ["ip"], ["time_ms", "arrival_no"], F.struct("page", "time_ms")
-    )
+    load = F.struct("page", "time_ms")
+    loads = with_previous(page_loads(requests), ["ip"], _IN_TIME_ORDER, load)
     before = F.col("previous")[0]
-    is_move = (before["page"] != F.col("page")) & (F.col("time_ms") - before["time_ms"] <= gap_ms)
     return (
-        loads.where(is_move)
+        loads.where(_is_move(before, load, gap_ms))
         .groupBy(before["page"].alias("from_page"), F.col("page").alias("to_page"))
         .agg(F.count("*").alias("moves"))
     )
 
 
+def rank_routes(
+    requests: DataFrame, n: int = DEFAULT_TOP, gap_ms: int = SESSION_GAP_MS
+) -> DataFrame:
+    """Per page, the ``n`` pairs of consecutive moves by which the most ``clients`` reached it."""
+    load = F.struct("page", "time_ms")
+    loads = with_previous(page_loads(requests), ["ip"], _IN_TIME_ORDER, load, reach=2)
+    first, second = F.col("previous")[1], F.col("previous")[0]
+    route = F.struct(first["page"].alias("first_page"), second["page"].alias("second_page"))
+    routes = (
+        loads.where(_is_move(first, second, gap_ms) & _is_move(second, load, gap_ms))
+        .groupBy("page", route.alias("route"))
+        .agg(F.count_distinct("ip").alias("clients"))
+    )
+    ranked = top_n(routes, ["page"], "route", n, score="clients")
+    return ranked.select("page", "rk", "route.*", "clients")
+
+
+def _is_move(before: Column, after: Column, gap_ms: int) -> Column:
+    return (before["page"] != after["page"]) & (after["time_ms"] - before["time_ms"] <= gap_ms)
+
+
 def _move_graph(requests: DataFrame) -> DataFrame:
     return count_moves(requests).toDF("source", "target", "weight")
 
@@ -98,6 +120,11 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return look_up(moves, leaving, ["from_page"]).select(*moves.columns, share)
 
 
+def routes_to_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each page, the five two-step routes by which most clients arrive there."""
+    return rank_routes(ACCESS_EVENTS.read(spark, data_dir))
+
+
 def landing_page_bounces(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each page, how many visits start there, end there and leave at once."""
     return entries_and_exits(ACCESS_EVENTS.read(spark, data_dir))

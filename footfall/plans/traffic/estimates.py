@@ -98,13 +98,15 @@ def estimate_sliding_clients(requests: DataFrame, windows: Windows = URL_WINDOWS
         clients_so_far = F.hll_union_agg("clients").over(so_far).alias("clients")
         return F.struct(end.alias("window_end"), requests_so_far, clients_so_far)
 
-    head, tail = part(pane + slide, pane.asc()), part(F.when(pane > block, pane + size), pane.desc())
+    head = part(pane + slide, pane.asc())
+    tail = part(F.when(pane > block, pane + size), pane.desc())
     parts = grid.join(panes, "pane", "left").select(F.array(head, tail).alias("parts"))
     return (
         filled(parts.select(F.inline("parts")), "window_end", "requests")
         .groupBy("window_end")
         .agg(*merged)
-        .select("window_end", "requests", F.hll_sketch_estimate("clients").alias("clients_estimate"))
+        .withColumn("clients_estimate", F.hll_sketch_estimate("clients"))
+        .drop("clients")
     )
 
 
@@ -129,10 +131,11 @@ def find_heavy_items(events: DataFrame, share: float = 0.005, margin: float = 0.
 
 def estimate_audience_overlap(events: DataFrame, categories: int = 20) -> DataFrame:
     """For each pair of the most viewed categories, the estimated users in both and in either."""
+    users = F.theta_sketch_agg("user_id", SKETCH_LOG_SIZE).alias("users")
     busiest = (
         filled(events.where(behavior_is("pv")), "user_id", "category_id")
         .groupBy("category_id")
-        .agg(F.count("*").alias("pv"), F.theta_sketch_agg("user_id", SKETCH_LOG_SIZE).alias("users"))
+        .agg(F.count("*").alias("pv"), users)
         .orderBy(F.desc("pv"), "category_id")
         .limit(categories)
         .agg(F.collect_list(F.struct("category_id", "users")).alias("audiences"))
@@ -165,7 +168,7 @@ def approx_visitor_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_sliding_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different clients used the site in the last ten minutes, every five seconds."""
+    """About how many clients used the site in the last ten minutes, every five seconds."""
     return estimate_sliding_clients(ACCESS_EVENTS.read(spark, data_dir))
 
 

@@ -57,11 +57,9 @@ def _add_up_distinct(
     # A message shows only that its hour has begun.
     begun = filled(rows, "window_end").withColumn("time_ms", F.col("window_end") - HOUR)
     timed = with_event_time(begun, run.max_delay_ms, "window_end", ahead_ms=HOUR)
-    increments = mark_first_seen(timed, "event_time", "window_end", *identity).select(
-        "window_end",
-        "time_ms",
-        *[F.when(F.col("is_new"), value).otherwise(0).alias(name) for name, value in measures.items()],
-    )
+    if_new = [(value * F.col("is_new").cast("int")).alias(name) for name, value in measures.items()]
+    distinct = mark_first_seen(timed, "event_time", "window_end", *identity)
+    increments = distinct.select("window_end", "time_ms", *if_new)
     schema = ", ".join(f"{name} BIGINT" for name in ["window_end", *measures])
     results = WindowResults(rows.sparkSession, run, schema, add_up, condense=sum_by_window)
     return results.consume(increments)

@@ -1,8 +1,8 @@
 """Every ready-made job under one roof.
 
-Each is a function of ``(spark, data_dir)`` that reads the stored feeds in ``data_dir`` with the usual
-settings and returns a DataFrame. Its module holds the general form, which takes DataFrames, output
-paths and parameters.
+Each is a function of ``(spark, data_dir)`` that reads the stored feeds in ``data_dir`` with the
+usual settings and returns a DataFrame. Its module holds the general form, which takes DataFrames,
+output paths and parameters.
 """
 
 from footfall.plans.ingest.loading import (
@@ -50,7 +50,12 @@ from footfall.plans.shoppers.affinity import (
     frequent_category_sets,
     item_purchase_chance,
 )
-from footfall.plans.shoppers.journeys import conversion_funnel, purchase_attribution, user_sessions
+from footfall.plans.shoppers.journeys import (
+    conversion_by_hot_rank,
+    conversion_funnel,
+    purchase_attribution,
+    user_sessions,
+)
 from footfall.plans.shoppers.live import (
     custom_keyed_timeouts,
     stream_dedupe_behavior,
@@ -64,6 +69,7 @@ from footfall.plans.site.navigation import (
     landing_page_bounces,
     page_importance,
     page_transitions,
+    routes_to_pages,
     url_tree_traffic,
 )
 from footfall.plans.traffic.audience import (
@@ -109,6 +115,7 @@ __all__ = [
     "category_traffic_forecast",
     "click_depth",
     "co_viewed_items",
+    "conversion_by_hot_rank",
     "conversion_funnel",
     "custom_keyed_timeouts",
     "custom_row_ranking",
@@ -153,6 +160,7 @@ __all__ = [
     "purchase_attribution",
     "purchase_propensity",
     "retention_cohorts",
+    "routes_to_pages",
     "running_window_sum",
     "salted_traffic_partials",
     "similar_item_vectors",

@@ -12,7 +12,7 @@ from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from footfall.files import Files
 from footfall.functions.time import HOUR, floor_to, utc_date
@@ -81,10 +81,12 @@ class Table:
         """The stored rows, of all partitions or of the given ones."""
         if partitions is None:
             return self.scan().select(*self._schema.names)
-        folders = [self._folder(name) for name in self._stored(partitions)]
-        if not folders:
-            return empty_frame(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
+        return self._read_folders(partitions, self._schema)
+
+    def read_other_loads(self, partitions: Collection[str], load: str) -> DataFrame:
+        """The rows that other loads have added to ``partitions``, which a rerun finds unchanged."""
+        with_load = StructType([*self._schema, StructField("load", StringType())])
+        return self._read_folders(partitions, with_load).where(F.col("load") != load).drop("load")
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that ``rows`` fall in."""
@@ -133,6 +135,13 @@ class Table:
         """Whether a merge under this id has run to its end."""
         return self._files.exists(self._receipt(change_id))
 
+    def _read_folders(self, partitions: Collection[str], schema: StructType) -> DataFrame:
+        folders = [self._folder(name) for name in self._stored(partitions)]
+        if not folders:
+            return empty_frame(self._spark, schema)
+        reader = self._spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*schema.names)
+
     def _undo_unfinished_merge(self) -> None:
         started = self._files.read_note(self._last_merge)
         if started is not None and not self.has_merged(started["change_id"]):

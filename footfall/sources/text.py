@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.session import broadcast_if_small, materialize
+from footfall.session import broadcast_if_small, materialize, shuffle_partitions
 
 # Spark pads the numbers in its file names to five digits; longer ones would sort wrongly.
 _MAX_ORDERED_FILES = 100_000
@@ -70,8 +70,7 @@ def number_lines(lines: DataFrame, lines_before: int = 0) -> DataFrame:
 def restore_text_files(lines: DataFrame, path: str, keep_order: bool = False) -> TextFiles:
     """Write archived lines back to text files, so that a job can take them in again."""
     if keep_order:
-        partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        files = min(partitions, _MAX_ORDERED_FILES)
+        files = min(shuffle_partitions(lines.sparkSession), _MAX_ORDERED_FILES)
         lines = lines.repartitionByRange(files, "arrival_no").sortWithinPartitions("arrival_no")
     lines.select("raw_line").write.text(path, lineSep="\n")
     return TextFiles(path, line_break="\n")

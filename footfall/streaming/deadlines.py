@@ -26,8 +26,8 @@ class DeadlineRule:
     Attributes:
         keys: The columns that tie events together.
         timeout_ms: The time from an event to the deadline that it starts.
-        on_event: An event's action: ``START``, ``CANCEL`` or null. Each start sets a deadline of its
-            own. A cancellation clears all of the key's deadlines running at its time, both ends
+        on_event: An event's action: ``START``, ``CANCEL`` or null. Each start sets a deadline of
+            its own. A cancellation clears all of the key's deadlines running at its time, both ends
             included, whether it arrives before or after their events.
         on_deadline: Turns the events whose deadline has passed into any number of output rows. It
             gets their columns and ``deadline_ms``.

@@ -34,8 +34,8 @@ class Run:
         end_of_input: Whether no more input is expected, so that windows still open are emitted
             before the job returns. If more comes after all, the next run corrects them.
         max_delay_ms: For jobs that count late rows: how long after its end a window becomes final
-            and its state is freed. By default nothing is final before the end of input, so no row
-            is ever too late.
+            and its state is freed. Rows that come later, or from before 1970, may be left out. By
+            default nothing is final before the end of input, so no row is ever too late.
         console: Also print results as they are published.
     """
 

@@ -9,6 +9,7 @@ import random
 
 from tests.support import T0, T0_MS
 
+BEHAVIOR_SHARES = {"pv": 65, "cart": 12, "fav": 5, "buy": 12, "PV": 2, " pv": 2, "": 2}
 URLS = [
     "/a", "/A", "/a/", "//a//b", "/a/b?x=1", "/a/b#top", "/a/b/c", "?only=query", "no-slash", "",
     "/café", "/café", "/～", "/\U0001f600", "/100%s", "/s.css", "/s.JS?v=2",
@@ -30,8 +31,9 @@ BROKEN_LOG_LINES = [
     *[
         f"h - - {time} +0000 GET /a"
         for time in (
-            "29/02/2023:00:00:00", "31/04/2024:00:00:00", "1/1/2024:00:00:00", "01/01/2024:24:00:00",
-            "01/01/2024:00:00:60", "00/01/2024:00:00:00", "01/Jan/2024:00:00:00", "01/01/24:00:00:00",
+            "29/02/2023:00:00:00", "31/04/2024:00:00:00", "00/01/2024:00:00:00",
+            "01/01/2024:24:00:00", "01/01/2024:00:00:60", "1/1/2024:00:00:00",
+            "01/Jan/2024:00:00:00", "01/01/24:00:00:00",
         )
     ],
 ]
@@ -50,6 +52,7 @@ def feeds(seed):
     log_lines = [_log_line(rng, *row) for row in web if None not in row]
     hours = [T0_MS + 3_600_000 * hour for hour in (1, 1, 1, 2, 3, 25)] + [None]
     user_lists = [None, [], [None], [1, 1, 2], [2, 3, None], list(range(40))]
+    amounts = [None, 0, 5, 7]
     updates = [
         (
             _sometimes_null(rng, rng.choice(URLS[:14])),
@@ -60,7 +63,7 @@ def feeds(seed):
         for _ in range(300)
     ]
     sets = [(rng.choice(hours), rng.randrange(10), rng.choice(user_lists)) for _ in range(30)]
-    counts = [(rng.choice(hours), rng.randrange(2), rng.choice([None, 0, 5, 7])) for _ in range(200)]
+    counts = [(rng.choice(hours), rng.randrange(2), rng.choice(amounts)) for _ in range(200)]
     return {
         "behavior_events": _numbered(rng, shop),
         "access_events": _numbered(rng, web),
@@ -78,7 +81,7 @@ def _shop_events(rng):
         now += rng.choices([0, 300, 1800, 3600, 86_400 * 3], [850, 100, 25, 18, 7])[0]
         ts = now + rng.choices([0, 1, -1, 150, -300, -3600, -90_000], [50, 10, 10, 15, 8, 5, 2])[0]
         item = _with_hot(rng, 1, range(-2, 14))
-        behavior = rng.choices(["pv", "cart", "fav", "buy", "PV", " pv", ""], [65, 12, 5, 12, 2, 2, 2])
+        behavior = rng.choices(list(BEHAVIOR_SHARES), list(BEHAVIOR_SHARES.values()))
         row = (_with_hot(rng, 7, range(12)), item, item % 3 + rng.choice([0, 0, 9]), *behavior, ts)
         rows.append(tuple(_sometimes_null(rng, value) for value in row))
     rows += [(3, 2, 1, "pv", -1), (3, 4, 1, "pv", 0), (None, None, None, "pv", 86_400)]

@@ -149,7 +149,7 @@ def assert_same(result, expected):
     """Equal columns, types and rows. Only floating-point values may differ, in the last digits."""
     actual = result.toArrow()
     assert actual.column_names == expected.column_names
-    assert [field.type.id for field in actual.schema] == [field.type.id for field in expected.schema]
+    assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert actual.num_rows == expected.num_rows
     for row, wanted in zip(rows_of(actual), rows_of(expected), strict=True):
         assert row == tuple(

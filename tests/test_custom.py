@@ -38,7 +38,8 @@ def test_row_rules_may_use_a_pandas_udf(words):
         keys={"key": F.col("loud")},
         time_ms=F.col("at"),
     )
-    assert rows_of(rank_windows(words, rules, Windows(10, 10))) == [(10, 1, "A", 3), (10, 2, "B", 1)]
+    ranking = rank_windows(words, rules, Windows(10, 10))
+    assert rows_of(ranking) == [(10, 1, "A", 3), (10, 2, "B", 1)]
 
 
 def test_an_aggregate_may_see_single_events_of_sliding_windows(words, by_word):

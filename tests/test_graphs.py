@@ -21,8 +21,10 @@ EDGES = "source BIGINT, target BIGINT, weight BIGINT"
 
 
 def groups_of(labelled):
-    by_label = itertools.groupby(sorted(rows_of(labelled), key=lambda row: row[1]), lambda row: row[1])
-    return sorted([node for node, _ in rows] for _, rows in by_label)
+    groups = {}
+    for node, label in rows_of(labelled):
+        groups.setdefault(label, []).append(node)
+    return sorted(groups.values())
 
 
 @pytest.fixture(scope="module")
@@ -47,10 +49,18 @@ def test_page_rank_with_dead_ends(spark, steps):
     assert [score for _, score in result] == pytest.approx(scores.tolist(), rel=1e-12)
 
 
-def test_hops_follow_shortcuts_and_direction(spark):
-    edges = [(node, node + 1, 1) for node in range(14)] + [(0, 3, 1), (9, 0, 1), (20, 0, 1)]
-    hops = shortest_hops(frame(spark, edges, EDGES), frame(spark, [(0,)], "node BIGINT"))
-    assert rows_of(hops) == [(0, 0), (1, 1), (2, 2)] + [(node, node - 2) for node in range(3, 15)]
+def test_hops_through_long_corridors_junctions_and_circles(spark):
+    links = [(node, node + 1) for node in range(500)] + [(0, 3), (9, 0), (40, 300), (420, 100)]
+    links += [(600, 0), (700, 701), (701, 702), (702, 700), (702, 250), (702, 703)]
+    expected, queue = {0: 0}, [0]
+    for node in queue:
+        for source, target in links:
+            if source == node and target not in expected:
+                expected[target] = expected[node] + 1
+                queue.append(target)
+    edges = frame(spark, [(*link, 1) for link in links], EDGES)
+    hops = shortest_hops(edges, frame(spark, [(0,)], "node BIGINT"))
+    assert rows_of(hops) == sorted(expected.items())
 
 
 def test_components_of_long_chains_and_a_star(spark):
@@ -73,19 +83,33 @@ def test_nodes_are_embedded_next_to_their_own_group(cliques):
     assert all(node // 8 == other // 8 for node, _, other, _ in nearest)
 
 
-@pytest.mark.parametrize("count", [1, 3, 1500])
-def test_neighbours_are_exact_even_among_many_copies(spark, count):
+def neighbours_and_truth(spark, count, **options):
+    """Search clustered vectors, of which a third are copies of one."""
     rng = np.random.default_rng(0)
-    points = rng.normal(size=(12, 4))[rng.integers(12, size=count)] + rng.normal(size=(count, 4)) / 3
+    centres = rng.normal(size=(12, 16))
+    points = centres[rng.integers(12, size=count)] + rng.normal(size=(count, 16)) / 2
     points[::3] = points[0]
     points = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)
     similarity = np.round(points.astype(np.float64) @ points.astype(np.float64).T, 6)
     np.fill_diagonal(similarity, -np.inf)
     best = np.argsort(-similarity, axis=1, kind="stable")[:, : min(5, count - 1)]
-
-    vectors = frame(spark, list(enumerate(points.tolist())), "id BIGINT, vector ARRAY<FLOAT>")
-    assert rows_of(nearest_neighbours(vectors, block=200)) == [
+    truth = [
         (own, rank, other, similarity[own, other])
         for own in range(count)
         for rank, other in enumerate(best[own], start=1)
     ]
+    vectors = frame(spark, list(enumerate(points.tolist())), "id BIGINT, vector ARRAY<FLOAT>")
+    return rows_of(nearest_neighbours(vectors, **options)), truth
+
+
+@pytest.mark.parametrize("count", [1, 3, 500])
+def test_neighbours_within_a_cell_are_exact_however_it_is_tiled(spark, count):
+    found, truth = neighbours_and_truth(spark, count, tile_size=100)
+    assert found == truth
+
+
+def test_neighbours_across_cells_are_nearly_all_found(spark):
+    found, truth = neighbours_and_truth(spark, 3000, cell_size=100)
+    assert [row[:2] for row in found] == [row[:2] for row in truth]
+    missed = {row[::2] for row in truth} - {row[::2] for row in found}
+    assert len(missed) < 0.02 * len(truth)

@@ -48,7 +48,9 @@ def test_malformed_lines_can_be_dropped(spark, tmp_path, shop_files):
 def test_a_rerun_adds_no_rows_but_another_load_does(spark, tmp_path, shop_files):
     def load(name):
         output = str(tmp_path / "out")
-        table = load_lines(spark, shop_files, SHOP_LINES, output, load=name, on_malformed="quarantine")
+        table = load_lines(
+            spark, shop_files, SHOP_LINES, output, load=name, on_malformed="quarantine"
+        )
         return table.count(), read_quarantine(spark, f"{output}/quarantine").count()
 
     assert [load("monday"), load("monday"), load("tuesday")] == [(2, 1), (2, 1), (4, 2)]

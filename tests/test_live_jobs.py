@@ -97,7 +97,12 @@ def test_the_changelog_retracts_only_what_changed(on_lines):
     step = on_lines(run_hot_items_sql, windows=Windows.tumbling(HOUR), n=2)
     step([view(1, 5, 0)] * 3 + [view(1, 6, 0), view(1, 7, 0)])
     changelog = step([view(1, 7, 0)]).select("rk", "item_id", "cnt", "is_add")
-    assert rows_of(changelog) == [(1, 5, 3, True), (2, 6, 1, False), (2, 6, 1, True), (2, 7, 2, True)]
+    assert rows_of(changelog) == [
+        (1, 5, 3, True),
+        (2, 6, 1, False),
+        (2, 6, 1, True),
+        (2, 7, 2, True),
+    ]
 
 
 def test_a_url_ranking_is_written_when_due_and_revised_until_it_expires(spark, tmp_path, on_lines):
@@ -148,7 +153,8 @@ def test_a_deadline_fires_once_event_time_has_passed_it(on_rows):
     step = on_rows(run_abandoned_carts, BEHAVIOR_EVENTS, max_delay_ms=MINUTE)
     assert step([(1, 1, 5, 1, "cart", T0), (2, 2, 5, 1, "cart", T0)]) == []
     assert step([(3, 2, 5, 1, "buy", T0 + 3600), (4, 3, 5, 1, "buy", T0 + 3660)]) == []
-    bought_before_it_arrived, pending = (5, 3, 5, 1, "cart", T0 + 3600), (6, 4, 5, 1, "cart", T0 + 3661)
+    bought_before_it_arrived = (5, 3, 5, 1, "cart", T0 + 3600)
+    pending = (6, 4, 5, 1, "cart", T0 + 3661)
     assert step([bought_before_it_arrived, pending]) == [(1, 1, 5, T0 + 3600)]
     assert step([], last=True) == [(1, 1, 5, T0 + 3600), (6, 4, 5, T0 + 7261)]
 
@@ -157,7 +163,7 @@ def test_late_requests_can_undo_a_spike(on_rows):
     step = on_rows(run_url_spikes, ACCESS_EVENTS)
     spike = [(number, "a", "-", T0_MS, "GET", "/") for number in range(6)]
     assert step(spike, last=True) == [(T0_MS + MINUTE, "/", 6, 0)]
-    earlier_spike = [(9 + number, "a", "-", T0_MS - 10 * MINUTE, "GET", "/") for number in range(20)]
+    earlier_spike = [(number, "a", "-", T0_MS - 10 * MINUTE, "GET", "/") for number in range(6, 26)]
     assert step(earlier_spike, last=True) == [(T0_MS - 9 * MINUTE, "/", 20, 0)]
 
 
@@ -184,7 +190,8 @@ def test_a_view_may_arrive_after_its_purchase(on_rows):
 def test_partial_counts_close_an_hour_when_a_later_one_reports(on_rows):
     step = on_rows(run_merge_view_counts, VIEW_COUNT_PARTIALS, max_delay_ms=HOUR)
     assert step([(1, T0_MS, 0, 5), (2, T0_MS + HOUR, 0, 1)]) == []
-    assert step([(1, T0_MS, 0, 5), (3, T0_MS, 0, 5), (4, T0_MS + 2 * HOUR, 0, 1)]) == [(T0_MS, 10, 2)]
+    result = step([(1, T0_MS, 0, 5), (3, T0_MS, 0, 5), (4, T0_MS + 2 * HOUR, 0, 1)])
+    assert result == [(T0_MS, 10, 2)]
 
 
 @pytest.mark.parametrize("job", [run_hot_items, run_hot_items_sql, run_hot_urls, run_page_views])

@@ -101,7 +101,8 @@ def test_shoppers_get_a_base_rate_when_nobody_has_bought(spark):
 def test_the_forecast_beats_the_weekly_mean(spark, sample_dir):
     sql = f"""
         SELECT category_id, (ts // 3600 + 1) * 3600000, count(*) FROM behavior_events
-        WHERE behavior = 'pv' AND category_id IS NOT NULL AND ts >= {CUT - 168 * 3600} GROUP BY ALL"""
+        WHERE behavior = 'pv' AND category_id IS NOT NULL AND ts >= {CUT - 168 * 3600}
+        GROUP BY ALL"""
     views = Counter({row[:2]: row[2] for row in rows_of(run_sql(sql, sample_dir))})
     weekly = Counter()
     for (category, window_end), count in views.items():

@@ -1,14 +1,16 @@
-"""Streaming jobs give the result of one pass, wherever batches are cut and however they are stopped.
+"""Streaming jobs give the result of one pass, whatever their batches and restarts.
 
 Each job first runs as if a third of its input were all. It then loses the record of its last batch,
 as in a crash, and resumes with the rest in two more batches.
 """
 
+import dataclasses
 import random
 
 import pytest
 
 from footfall import reports
+from footfall.functions.time import DAY
 from footfall.operators.changelog import fold
 from footfall.plans import plain_sql
 from footfall.plans.items.live import run_hot_items
@@ -67,6 +69,11 @@ def run_estimates_of_few_visitors(events, run):
     return run_visitor_estimates(events, run).withColumnRenamed("uv_estimate", "uv")
 
 
+def in_the_state_store(job):
+    """A maximum delay of a century keeps every row, but moves the job's memory out of its table."""
+    return lambda events, run: job(events, dataclasses.replace(run, max_delay_ms=36_500 * DAY))
+
+
 def interrupted(job, drop, rows, output):
     third = len(rows) // 3
     drop(rows[:third])
@@ -83,6 +90,12 @@ def interrupted(job, drop, rows, output):
         *IN_ARRIVAL_ORDER,
         *IN_ANY_ORDER,
         (run_estimates_of_few_visitors, BEHAVIOR_EVENTS, reports.hourly_traffic_upsert),
+        (in_the_state_store(run_dedupe), BEHAVIOR_EVENTS, reports.stream_dedupe_behavior),
+        (
+            in_the_state_store(run_view_purchase_pairs),
+            BEHAVIOR_EVENTS,
+            reports.stream_view_purchase_pairs,
+        ),
     ],
 )
 def test_job_on_typed_rows(spark, tmp_path, awkward_feeds, awkward_dir, job, feed, report):

@@ -1,4 +1,4 @@
-"""Properties of plans and sessions that only matter on a cluster, so nothing else would show them."""
+"""Properties of plans and sessions that only matter on a cluster and do not show in results."""
 
 import re
 from types import SimpleNamespace
@@ -45,11 +45,12 @@ def test_plans_force_no_broadcast_single_task_or_python(spark, awkward_dir, repo
 
 def test_a_line_is_split_once_whatever_is_filtered(spark, awkward_dir):
     events = valid_rows(SHOP_LINES.parse(BEHAVIOR_LINES.read(spark, awkward_dir)))
-    assert final_plan(events.where("behavior = 'pv' AND ts > 0").drop("event_time")).count("split(") == 1
+    plan = final_plan(events.where("behavior = 'pv' AND ts > 0").drop("event_time"))
+    assert plan.count("split(") == 1
 
 
 def test_a_look_up_in_a_fresh_aggregate_splits_its_hot_key(spark):
-    rows = spark.range(60_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "hash(id)")
+    rows = spark.range(0, 60_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "hash(id)")
     small_cluster = {
         **NO_BROADCAST,
         "spark.sql.shuffle.partitions": "32",
