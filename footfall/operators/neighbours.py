@@ -46,9 +46,11 @@ def nearest_neighbours(
         tile_size: A task compares about this many vectors with as many others at a time.
     """
     vectors = materialize(vectors.select("id", "vector"))
-    cells = min(math.ceil(vectors.count() / cell_size), MAX_CELLS)
+    count = vectors.count()
+    cells = min(math.ceil(count / cell_size), MAX_CELLS)
     if cells > 1:
-        members = materialize(_assign_cells(vectors, cells, divisions))
+        pivots = _draw_pivots(vectors, count, cells * divisions)
+        members = materialize(_assign_cells(vectors, pivots, cells))
     else:
         members = vectors.withColumn("cell", F.lit(0))
     pairs = _best_in_tiles(_cut_into_tiles(members, tile_size), k)
@@ -57,10 +59,15 @@ def nearest_neighbours(
     return ranked.select("id", "rk", "other_id", "similarity")
 
 
-def _assign_cells(vectors: DataFrame, cells: int, divisions: int) -> DataFrame:
-    """One row per vector and division, with the ``cell`` of the nearest of its pivots."""
-    chosen = vectors.orderBy(F.xxhash64("id")).limit(cells * divisions).collect()
-    pivots = np.array([row.vector for row in chosen], dtype=np.float32)
+def _draw_pivots(vectors: DataFrame, count: int, wanted: int) -> np.ndarray:
+    """The vectors with the lowest lots. Only about twice as many ever leave their tasks."""
+    lot = F.abs(F.xxhash64("id") / 2.0**63)
+    drawn = vectors.where(lot <= 2 * (wanted + 20) / count).orderBy(lot).limit(wanted)
+    return np.array([row.vector for row in drawn.collect()], dtype=np.float32)
+
+
+def _assign_cells(vectors: DataFrame, pivots: np.ndarray, cells: int) -> DataFrame:
+    """One row per vector and division of ``cells`` pivots, with the ``cell`` of the nearest one."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

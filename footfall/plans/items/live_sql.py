@@ -76,7 +76,7 @@ def run_hot_items_sql(
         with cached(updated):
             # Counting commits the state store even when the merge is skipped as a replay.
             if updated.count():
-                current.merge(updated, rank_and_log, f"batch-{batch_id}")
+                current.merge(updated, rank_and_log, batch_id)
         if run.console:
             print_rows(changelog.read(batch_id), "window_end", "rk", "is_add")
 

@@ -20,7 +20,7 @@ _PAIR = ["user_id", "item_id"]
 def summarize_sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """One row per session, with its first and last time and what happened in it."""
     used = shop_events(events, "user_id")
-    starts = with_session_start(fragments(used, "user_id", gap_ms), "user_id", gap_ms)
+    starts = with_session_start(fragments(used, ["user_id"], gap_ms), ["user_id"], gap_ms)
     starts = starts.select("user_id", "stretch", "session_start_ms")
     labelled = look_up(used.withColumn("stretch", stretch(gap_ms)), starts, ["user_id", "stretch"])
     start_ts = floor_div(F.col("session_start_ms"), SECOND).alias("start_ts")

@@ -16,9 +16,10 @@ from footfall.operators.joins import look_up
 from footfall.sinks.batch_log import BatchLog
 from footfall.sinks.tables import Partitioning, Table
 from footfall.sources.feeds import BEHAVIOR_EVENTS
-from footfall.streaming.deadlines import CANCEL, START, DeadlineRule, fire_deadlines
+from footfall.streaming.keyed import process_keyed
 from footfall.streaming.runner import Run, append_to_folder, each_batch
 from footfall.streaming.state import mark_first_seen, with_event_time
+from footfall.streaming.timeouts import timeouts
 
 _PAIR = ["user_id", "item_id"]
 _EVENT = [*_PAIR, "category_id", "behavior", "ts"]
@@ -62,16 +63,17 @@ def run_dedupe(events: DataFrame, run: Run) -> DataFrame:
 
 def run_abandoned_carts(events: DataFrame, run: Run, timeout_ms: int = HOUR) -> DataFrame:
     """Append an alert to ``final`` for each cart not bought in time, and return the alerts."""
-    rule = DeadlineRule(
-        keys=_PAIR,
-        timeout_ms=timeout_ms,
-        on_event=F.when(behavior_is("cart"), START).when(behavior_is("buy"), CANCEL),
-        on_deadline=lambda carts: carts.select(
-            "arrival_no", *_PAIR, floor_div(F.col("deadline_ms"), SECOND).alias("deadline_ts")
-        ),
+    run.pin(events.sparkSession, timeout_ms=timeout_ms)
+    deadline_ts = floor_div(F.col("deadline_ms"), SECOND).alias("deadline_ts")
+    abandoned_carts = timeouts(
+        _PAIR,
+        timeout_ms,
+        starts=behavior_is("cart"),
+        cancels=behavior_is("buy"),
+        on_timeout=lambda carts: carts.select("arrival_no", *_PAIR, deadline_ts),
     )
-    timed = shop_events(events.where(behavior_is("cart", "buy")), *_PAIR)
-    return fire_deadlines(timed.select("arrival_no", *_PAIR, "behavior", "time_ms"), run, rule)
+    timed = shop_events(events.where(behavior_is("cart", "buy")), *_PAIR).drop("category_id", "ts")
+    return process_keyed(timed, run, abandoned_carts)
 
 
 def run_view_purchase_pairs(

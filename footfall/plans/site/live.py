@@ -20,8 +20,9 @@ from footfall.operators.windows import (
 from footfall.sinks.derived import DerivedTable
 from footfall.sinks.tables import Partitioning, Table, by_window_hour
 from footfall.sources.feeds import ACCESS_EVENTS
+from footfall.streaming.keyed import process_keyed
 from footfall.streaming.runner import Run, each_batch
-from footfall.streaming.sessions import append_sessions
+from footfall.streaming.sessions import sessions
 
 BURST_WINDOWS = Windows(MINUTE, 5 * SECOND)
 
@@ -31,8 +32,10 @@ _ALERT_SCHEMA = "window_end BIGINT, ip STRING, requests BIGINT, n_urls BIGINT"
 
 def run_site_visits(requests: DataFrame, run: Run, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Append each client's finished visits to ``final``, and return them."""
+    run.pin(requests.sparkSession, gap_ms=gap_ms)
     timed = web_requests(requests, "ip").select("ip", "time_ms", "http_method")
-    return append_sessions(timed, run, "ip", gap_ms, {"requests": F.lit(True), "gets": is_get()})
+    visits = sessions(["ip"], gap_ms, counts={"requests": F.lit(True), "gets": is_get()})
+    return process_keyed(timed, run, visits)
 
 
 def run_client_bursts(
@@ -40,6 +43,9 @@ def run_client_bursts(
 ) -> DataFrame:
     """Keep an alert in ``alerts`` per window and client with many requests, and return the alerts.
 
+    An alert appears as soon as its window has enough requests, even while that is still open, and
+    is updated in place. Nothing is therefore left to emit when the input ends.
+
     An exact count of URLs in the state store would put a crawler's whole set into one row. The
     counts are stored as spans instead, cut at the hour so that each hour can be judged on its own.
     """

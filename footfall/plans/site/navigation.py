@@ -62,7 +62,7 @@ def entries_and_exits(requests: DataFrame, gap_ms: int = SESSION_GAP_MS) -> Data
     load = F.struct("time_ms", "arrival_no", "page")
     pieces = fragments(
         loads,
-        "ip",
+        ["ip"],
         gap_ms,
         F.min(load).alias("first"),
         F.max(load).alias("last"),
@@ -70,7 +70,7 @@ def entries_and_exits(requests: DataFrame, gap_ms: int = SESSION_GAP_MS) -> Data
     )
     visits = stitch(
         pieces,
-        "ip",
+        ["ip"],
         gap_ms,
         F.min("first")["page"].alias("entry"),
         F.max("last")["page"].alias("exit"),

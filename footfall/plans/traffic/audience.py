@@ -91,7 +91,7 @@ def hourly_peaks(events: DataFrame, online_ms: int = 5 * MINUTE) -> DataFrame:
     """
     if not SECOND <= online_ms <= HOUR // 2 or online_ms % SECOND:
         raise ValueError("online_ms must be whole seconds, up to half an hour")
-    online = fragments(views(events, "user_id"), "user_id", online_ms).select(
+    online = fragments(views(events, "user_id"), ["user_id"], online_ms).select(
         "user_id",
         F.col("start_ms").alias("first_end"),
         (F.col("end_ms") + (online_ms - SECOND)).alias("last_end"),

@@ -36,7 +36,7 @@ def run_latest_counts(updates: DataFrame, run: Run) -> DataFrame:
         return latest_updates(stored.unionByName(changes), "url")
 
     def take_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, keep_latest, f"batch-{batch_id}")
+        table.merge(batch, keep_latest, batch_id)
 
     run.execute(spark, results=each_batch(_usable(updates), take_batch))
     return table.read()

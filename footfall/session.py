@@ -81,7 +81,10 @@ def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while several actions read them."""
-    rows.persist()
+    # Without this setting, even a few cached rows keep all of their shuffle's partitions.
+    coalesced = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with default_settings(rows.sparkSession, coalesced):
+        rows.persist()
     try:
         yield rows
     finally:

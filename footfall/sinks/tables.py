@@ -68,7 +68,6 @@ class Table:
         self._schema = StructType.fromDDL(schema)
         self._layout = layout
         self._files = Files(spark)
-        self._last_merge = f"{path}/_merges/started.json"
 
     def scan(self) -> DataFrame:
         """The stored rows and their partition column, on which filters skip whole folders."""
@@ -110,30 +109,35 @@ class Table:
         for name in emptied:
             empty_frame(self._spark, self._schema).write.parquet(self._folder(name), "overwrite")
 
-    def merge(self, changes: DataFrame, combine: Combine, change_id: str | None = None) -> None:
+    def merge(self, changes: DataFrame, combine: Combine, once_as: str | int | None = None) -> None:
         """Upsert: the touched partitions become ``combine(their rows, changes)``.
 
-        A ``change_id`` is applied once, however often it is offered. The touched partitions are
-        backed up first, so a merge that stops half-way is undone by the next one. ``changes`` is
-        read more than once; cache it if it is costly.
+        The touched partitions are backed up first, so a merge that stops half-way is undone by the
+        next one. ``changes`` is read more than once; cache it if it is costly.
+
+        Args:
+            once_as: The name of a load, or the id of the newest micro-batch. A merge that has been
+                completed under it is not made again.
         """
-        change_id = change_id or uuid.uuid4().hex
+        # Each load keeps its own receipt. All other merges share one, so that none pile up.
+        name = f"load-{quote(once_as, safe='')}" if isinstance(once_as, str) else "latest"
+        merge = {"receipt": name, "id": uuid.uuid4().hex if once_as is None else once_as}
         self._undo_unfinished_merge()
-        if self.has_merged(change_id):
+        if self._is_complete(merge):
             return
         touched = self.partitions_of(changes)
         backup = self._back_up(touched)
-        started = {"change_id": change_id, "partitions": touched, "backup": backup}
-        self._files.write_note(self._last_merge, started)
+        started = {**merge, "partitions": touched, "backup": backup}
+        self._files.write_note(self._note("started"), started)
         if touched:
             self.replace(combine(self._read_backup(backup), changes))
-        self._files.write_note(self._receipt(change_id), {})
+        self._files.write_note(self._note(name), merge)
         if backup is not None:
             self._files.remove(backup)
 
-    def has_merged(self, change_id: str) -> bool:
-        """Whether a merge under this id has run to its end."""
-        return self._files.exists(self._receipt(change_id))
+    def _is_complete(self, merge: dict) -> bool:
+        receipt = self._files.read_note(self._note(merge["receipt"]))
+        return receipt is not None and receipt["id"] == merge["id"]
 
     def _read_folders(self, partitions: Collection[str], schema: StructType) -> DataFrame:
         folders = [self._folder(name) for name in self._stored(partitions)]
@@ -143,8 +147,8 @@ class Table:
         return reader.parquet(*folders).select(*schema.names)
 
     def _undo_unfinished_merge(self) -> None:
-        started = self._files.read_note(self._last_merge)
-        if started is not None and not self.has_merged(started["change_id"]):
+        started = self._files.read_note(self._note("started"))
+        if started is not None and not self._is_complete(started):
             self.replace(self._read_backup(started["backup"]), started["partitions"])
 
     def _back_up(self, partitions: Collection[str]) -> str | None:
@@ -169,5 +173,5 @@ class Table:
     def _folder(self, partition: str) -> str:
         return f"{self.path}/{self._layout.name}={partition}"
 
-    def _receipt(self, change_id: str) -> str:
-        return f"{self.path}/_merges/done-{quote(change_id, safe='')}"
+    def _note(self, name: str) -> str:
+        return f"{self.path}/_merges/{name}.json"

@@ -90,7 +90,7 @@ class WindowResults:
         with cached(self._condense(updates)) as changes:
             # This action also commits the state store when the merge is skipped as a replay.
             reached = changes.agg(F.max("time_ms")).first()[0]
-            self.current.merge(changes.drop("time_ms"), self._combine, f"batch-{batch_id}")
+            self.current.merge(changes.drop("time_ms"), self._combine, batch_id)
         if reached is not None and self._run.max_delay_ms is not None:
             final_until = furthest(final_before, reached - self._run.max_delay_ms)
         if final_until == final_before:

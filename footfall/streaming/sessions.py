@@ -1,67 +1,34 @@
-"""Sessions on a stream."""
+"""Sessions on a stream, as keyed logic."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.sessions import fragments, stitch
-from footfall.sinks.batch_log import BatchLog
-from footfall.streaming.handover import Handover
-from footfall.streaming.runner import Run, each_batch
+from footfall.streaming.keyed import KeyedLogic
 
 
-def append_sessions(
-    events: DataFrame, run: Run, key: str, gap_ms: int, counts: Mapping[str, Column]
-) -> DataFrame:
-    """Append each session to ``final`` once it is over, and return the sessions written so far.
+def sessions(keys: Sequence[str], gap_ms: int, counts: Mapping[str, Column]) -> KeyedLogic:
+    """Emits each session once it is over: the keys, ``start_ms``, ``end_ms`` and ``counts``.
 
-    A session is over when event time has passed its last row by the gap plus the run's maximum
-    delay, or when the input ends. Until then it is stored, and a late row can extend it or join it
-    with another. A row that comes later still is not lost, but starts a session of its own.
-
-    Spark's ``session_window`` would drop such rows, and sort all of a busy key's rows in one task.
+    While a session is open, a late row can extend it or join it with another. Spark's
+    ``session_window`` would sort all of a busy key's rows in one task, and keep the last sessions
+    to itself when the input ends.
 
     Args:
-        events: A stream with the key and ``time_ms``.
         counts: Names the counts of a session, each with the condition for a row to count.
     """
-    spark = events.sparkSession
-    run.pin(spark, gap_ms=gap_ms)
-    numbers = ", ".join(f"{name} BIGINT" for name in ["start_ms", "end_ms", *counts])
-    schema = f"{key} {dict(events.dtypes)[key]}, {numbers}"
-    final = BatchLog(spark, run.path("final"), schema)
-    handover = Handover(spark, run)
-
-    def open_before(batch_id: int) -> DataFrame:
-        sessions = handover.rows_before(batch_id, "sessions", schema)
-        open_from = handover.note_before(batch_id).get("open_from")
-        return sessions if open_from is None else sessions.where(F.col("end_ms") >= open_from)
 
-    def take_batch(rows: DataFrame, batch_id: int) -> None:
+    def on_event(events: DataFrame) -> DataFrame:
         counted = [F.count_if(condition).alias(name) for name, condition in counts.items()]
-        new = fragments(rows, key, gap_ms, *counted).drop("stretch")
-        totals = [F.sum(name).alias(name) for name in counts]
-        stitched = stitch(open_before(batch_id).unionByName(new), key, gap_ms, *totals)
-        sessions = handover.leave_rows(batch_id, "sessions", stitched)
-        open_from = _open_from(sessions, gap_ms, run.max_delay_ms)
-        if open_from is None:
-            final.write_nothing(batch_id)
-        else:
-            final.write(sessions.where(F.col("end_ms") < open_from), batch_id)
-        handover.leave_note(batch_id, open_from=open_from)
-
-    run.execute(spark, results=each_batch(events, take_batch))
-    if run.finishes:
-        last_batch = handover.next_batch_id()
-        final.write(open_before(last_batch), last_batch)
-    return final.read()
+        pieces = fragments(events, keys, gap_ms, *counted).drop("stretch")
+        return pieces.withColumn("deadline_ms", F.col("end_ms") + gap_ms)
 
+    def merge(pieces: DataFrame, group: Sequence[str]) -> DataFrame:
+        totals = [F.sum(name).alias(name) for name in counts]
+        return stitch(pieces, group, gap_ms, *totals, F.max("deadline_ms").alias("deadline_ms"))
 
-def _open_from(sessions: DataFrame, gap_ms: int, max_delay_ms: int | None) -> int | None:
-    """The earliest last row that leaves a session open; ``None`` while all of them are open."""
-    if max_delay_ms is None:
-        return None
-    return sessions.agg(F.max("end_ms") - gap_ms - max_delay_ms).first()[0]
+    return KeyedLogic(keys, on_event, merge, on_deadline=lambda over: over.drop("deadline_ms"))

@@ -12,11 +12,13 @@ from footfall.operators.custom import (
     rank_windows,
 )
 from footfall.operators.events import web_requests
+from footfall.operators.ranking import top_n
 from footfall.operators.windows import Windows
-from footfall.sources.feeds import ACCESS_EVENTS
-from footfall.streaming.deadlines import CANCEL, START, DeadlineRule, fire_deadlines
+from footfall.sources.feeds import ACCESS_EVENTS, URL_COUNT_UPDATES
+from footfall.streaming.keyed import KeyedLogic, process_keyed
 from footfall.streaming.runner import Run
-from tests.support import frame, rows_of, write_feeds
+from footfall.streaming.timeouts import timeouts
+from tests.support import Inbox, frame, rows_of, write_feeds
 
 
 @pytest.fixture(scope="module")
@@ -61,7 +63,7 @@ def test_a_pandas_rule_may_emit_any_number_of_rows(words, by_word):
     assert rows_of(apply_to_windows(words, by_word, Windows(10, 10), rule)) == [("a", 1), ("a", 7)]
 
 
-def test_deadlines_take_any_key_and_rules(spark, tmp_path):
+def test_timeouts_take_any_key_and_rules(spark, tmp_path):
     requests = [
         (1, "a", "-", 0, "GET", "/login"),
         (2, "b", "-", 0, "GET", "/login"),
@@ -69,12 +71,34 @@ def test_deadlines_take_any_key_and_rules(spark, tmp_path):
         (4, "b", "-", 501, "POST", "/login"),
     ]
     data_dir = write_feeds(tmp_path, access_events=requests)
-    rule = DeadlineRule(
-        keys=["ip"],
-        timeout_ms=500,
-        on_event=F.when(F.col("http_method") == "GET", START).otherwise(CANCEL),
-        on_deadline=lambda forms: forms.select("ip", F.explode(F.lit(["log", "mail"])).alias("to")),
+    unsent_forms = timeouts(
+        ["ip"],
+        500,
+        starts=F.col("http_method") == "GET",
+        cancels=F.col("http_method") == "POST",
+        on_timeout=lambda forms: forms.select("ip", F.explode(F.lit(["log", "mail"])).alias("to")),
     )
     events = web_requests(ACCESS_EVENTS.stream(spark, data_dir))
-    alerts = fire_deadlines(events, Run(str(tmp_path / "out")), rule)
+    alerts = process_keyed(events, Run(str(tmp_path / "out")), unsent_forms)
     assert rows_of(alerts) == [("b", "log"), ("b", "mail")]
+
+
+def test_keyed_logic_can_gather_a_window_and_rank_it_at_its_deadline(spark, tmp_path):
+    rank_at_the_end = KeyedLogic(
+        keys=["window_end"],
+        on_event=lambda updates: updates.withColumn("deadline_ms", F.col("window_end")),
+        merge=lambda state, keys: top_n(state, [*keys, "url"], "url", 1, "update_no").drop("rk"),
+        on_deadline=lambda due: top_n(due, ["window_end"], "url", 1).select("window_end", "url"),
+    )
+    inbox = Inbox(tmp_path, URL_COUNT_UPDATES.name)
+
+    def step(rows, last=False):
+        inbox.drop_rows(rows)
+        updates = URL_COUNT_UPDATES.stream(spark, str(tmp_path))
+        run = Run(str(tmp_path / "out"), end_of_input=last, max_delay_ms=0)
+        timed = updates.withColumn("time_ms", F.col("window_end"))
+        return rows_of(process_keyed(timed, run, rank_at_the_end))
+
+    assert step([(1, "/a", 5, 9, 0), (2, "/b", 5, 4, 0)]) == []
+    assert step([(3, "/a", 5, 3, 1), (4, "/c", 10, 1, 0)]) == [(5, "/b")]
+    assert step([(5, "/a", 5, 99, 2)], last=True) == [(5, "/b"), (10, "/c")]
