@@ -65,18 +65,20 @@ def run_hot_items_sql(
     current = Table(spark, run.path("current"), _RANKING_SCHEMA, by_date)
     changelog = BatchLog(spark, run.path("changelog"), f"is_add BOOLEAN, {_RANKING_SCHEMA}")
 
+    def rank(item_counts: DataFrame) -> DataFrame:
+        item_counts.createOrReplaceTempView("item_counts")
+        return spark.sql(RANK_ITEMS, args={"n": n})
+
     def take_batch(updated: DataFrame, batch_id: int) -> None:
-        def rank_and_log(leaders: DataFrame, changes: DataFrame) -> DataFrame:
-            _contenders(leaders, changes).createOrReplaceTempView("item_counts")
-            ranking = spark.sql(RANK_ITEMS, args={"n": n})
+        def rank_again_and_log(leaders: DataFrame, challengers: DataFrame) -> DataFrame:
+            ranking = rank(_highest_counts(leaders.unionByName(challengers)))
             changelog.write(changes_between(leaders, ranking), batch_id)
-            standing = leaders.withColumn("is_add", F.lit(True))
-            return fold(standing.unionByName(changelog.read(batch_id)))
+            return ranking
 
-        with cached(updated):
+        with cached(rank(updated)) as best_updated:
             # Counting commits the state store even when the merge is skipped as a replay.
-            if updated.count():
-                current.merge(updated, rank_and_log, batch_id)
+            if best_updated.count():
+                current.merge(best_updated, rank_again_and_log, batch_id)
         if run.console:
             print_rows(changelog.read(batch_id), "window_end", "rk", "is_add")
 
@@ -84,10 +86,9 @@ def run_hot_items_sql(
     return changelog.read()
 
 
-def _contenders(leaders: DataFrame, updated: DataFrame) -> DataFrame:
-    """Counts only grow, so only the old leaders and the updated items can rank."""
-    both = leaders.drop("rk").unionByName(updated)
-    return both.groupBy("window_end", "item_id").agg(F.max("cnt").alias("cnt"))
+def _highest_counts(rankings: DataFrame) -> DataFrame:
+    """Counts only grow, so only the old leaders and the best of the updated items can rank."""
+    return rankings.groupBy("window_end", "item_id").agg(F.max("cnt").alias("cnt"))
 
 
 def hot_items_sql(spark: SparkSession, data_dir: str) -> DataFrame:

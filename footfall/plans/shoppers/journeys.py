@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.time import SECOND, floor_div
-from footfall.operators.events import behavior_is, count_behaviors, filled, shop_events
+from footfall.operators.events import (
+    BEHAVIOR_COUNTS,
+    behavior_is,
+    count_behaviors,
+    filled,
+    shop_events,
+)
 from footfall.operators.joins import look_up
 from footfall.operators.ordered import with_running
 from footfall.operators.sessions import SESSION_GAP_MS, fragments, stretch, with_session_start
@@ -73,7 +79,8 @@ def attribute_purchases(events: DataFrame, windows: Windows = ITEM_WINDOWS) -> D
     )
     view = {"view": F.when(~F.col("is_buy"), F.struct("ts", "arrival_no"))}
     scanned = with_running(steps, _PAIR, ["ts", "is_buy", "arrival_no"], F.max, view)
-    return _with_hot_rank(scanned.where("is_buy"), events, windows).select(
+    purchases = scanned.where("is_buy").withColumn("window_end", _last_ended(windows))
+    return _with_hot_rank(purchases, rank_items(events, windows)).select(
         "arrival_no",
         *_PAIR,
         "ts",
@@ -85,17 +92,27 @@ def attribute_purchases(events: DataFrame, windows: Windows = ITEM_WINDOWS) -> D
 
 def compare_ranks(events: DataFrame, windows: Windows = ITEM_WINDOWS) -> DataFrame:
     """The events and ``buys_per_view`` of items while they held each ``hot_rk``, or none."""
-    ranked = _with_hot_rank(filled(events, "item_id", "ts"), events, windows)
-    totals = ranked.groupBy("hot_rk").agg(*count_behaviors())
-    return totals.withColumn("buys_per_view", F.try_divide("buys", "pv"))
+    counts = (
+        filled(events, "item_id", "ts")
+        .groupBy(_last_ended(windows).alias("window_end"), "item_id")
+        .agg(*count_behaviors())
+    )
+    return (
+        _with_hot_rank(counts, rank_items(events, windows))
+        .groupBy("hot_rk")
+        .agg(*[F.sum(name).alias(name) for name in BEHAVIOR_COUNTS])
+        .withColumn("buys_per_view", F.try_divide("buys", "pv"))
+    )
+
+
+def _last_ended(windows: Windows) -> Column:
+    """The end of the window whose ranking was on display at an event's time."""
+    return windows.first_end(F.col("ts") * SECOND) - windows.slide_ms
 
 
-def _with_hot_rank(rows: DataFrame, events: DataFrame, windows: Windows) -> DataFrame:
-    """Add ``hot_rk``: the item's rank in the last window that had ended by the row's ``ts``."""
-    last_ended = windows.first_end(F.col("ts") * SECOND) - windows.slide_ms
-    ranking = rank_items(events, windows).withColumnRenamed("rk", "hot_rk")
-    located = rows.withColumn("window_end", last_ended)
-    return look_up(located, ranking, ["window_end", "item_id"], "left")
+def _with_hot_rank(rows: DataFrame, ranking: DataFrame) -> DataFrame:
+    ranks = ranking.withColumnRenamed("rk", "hot_rk")
+    return look_up(rows, ranks, ["window_end", "item_id"], "left")
 
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

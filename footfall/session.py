@@ -19,6 +19,8 @@ _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression costs each micro-batch up to a second.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch can need more generated classes than the 100 that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
@@ -61,7 +63,18 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and cut their lineage, with a copy that outlives any executor."""
+    """Compute ``rows`` now and cut their lineage, with a shared copy that outlives any executor.
+
+    A written table is planned by its real size. ``checkpoint()`` would hand on the old estimate,
+    which repeated self-joins multiply until merely computing it takes minutes.
+    """
+    path = fresh_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def freeze_partitions(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but every later action also sees the same partitions and row order."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.session import broadcast_if_small, materialize, shuffle_partitions
+from footfall.session import broadcast_if_small, freeze_partitions, materialize, shuffle_partitions
 
 # Spark pads the numbers in its file names to five digits; longer ones would sort wrongly.
 _MAX_ORDERED_FILES = 100_000
@@ -32,8 +32,8 @@ class TextFiles:
     def read(self, spark: SparkSession) -> DataFrame:
         """All lines as ``arrival_no`` (the line's number, from 1) and ``raw_line``."""
         # Spark splits files by the number of live executors, so two scans need not agree.
-        lines = materialize(_located(spark.read.text(self.path, lineSep=self.line_break)))
-        return number_lines(lines)
+        lines = _located(spark.read.text(self.path, lineSep=self.line_break))
+        return number_lines(freeze_partitions(lines))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """A stream of ``raw_line``, with the ``source_file`` and ``split_start`` it came from."""
@@ -55,7 +55,7 @@ def number_lines(lines: DataFrame, lines_before: int = 0) -> DataFrame:
     """Give freshly read lines consecutive ``arrival_no`` values, without sorting them.
 
     One task reads a file split from top to bottom, so only the splits have to be put in order.
-    The lines' partitions must be fixed, as those of a micro-batch or a checkpoint are.
+    The lines' partitions must be fixed, as those of a micro-batch are.
     """
     indexed = lines.withColumn("index", F.monotonically_increasing_id())
     earlier = Window.orderBy(*_SPLIT).rowsBetween(Window.unboundedPreceding, -1)

@@ -64,11 +64,11 @@ def test_hops_through_long_corridors_junctions_and_circles(spark):
 
 
 def test_components_of_long_chains_and_a_star(spark):
-    chain = random.Random(0).sample(range(400), 400)
+    chain = random.Random(0).sample(range(-20_000, 0), 20_000)
     edges = [(a, b, 1) for a, b in itertools.pairwise(chain)]
     edges += [(500, leaf, 1) for leaf in range(501, 600)] + [(700, 701, 1), (701, 700, 1)]
     components = connected_components(frame(spark, edges, EDGES))
-    assert groups_of(components) == [list(range(400)), list(range(500, 600)), [700, 701]]
+    assert groups_of(components) == [sorted(chain), list(range(500, 600)), [700, 701]]
 
 
 def test_a_hub_does_not_merge_communities(cliques):
