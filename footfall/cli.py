@@ -1,9 +1,10 @@
-"""The command line: the live jobs, loading of raw files, and the ready-made reports."""
+"""The command line: live jobs, loads, backfills and the ready-made reports."""
 
 from __future__ import annotations
 
 import argparse
-from collections.abc import Callable, Sequence
+import datetime
+from collections.abc import Callable, Collection, Sequence
 from typing import get_args
 
 from pyspark.sql import SparkSession
@@ -14,16 +15,55 @@ from footfall.operators.lateness import WEB_LOG_LATENESS, Lateness
 from footfall.operators.ranking import DEFAULT_TOP
 from footfall.operators.windows import ITEM_WINDOWS, URL_WINDOWS, Windows
 from footfall.plans.ingest.loading import OnMalformed, load_lines
+from footfall.plans.items.history import backfill_item_rankings
 from footfall.plans.items.live import run_hot_items
 from footfall.plans.items.live_sql import run_hot_items_sql
+from footfall.plans.lateness.live import (
+    run_closed_item_rankings,
+    run_too_late_requests,
+    run_url_counts,
+)
+from footfall.plans.shoppers.live import run_abandoned_carts, run_dedupe, run_view_purchase_pairs
+from footfall.plans.shoppers.profiles import UserProfiles
+from footfall.plans.site.live import run_client_bursts, run_site_visits
+from footfall.plans.traffic.estimates import run_visitor_estimates
 from footfall.plans.traffic.live import run_page_views, run_unique_visitors
+from footfall.plans.traffic.maintained import hourly_traffic_table, run_daily_running_visitors
+from footfall.plans.traffic.partials import run_merge_view_counts, run_merge_visitor_sets
+from footfall.plans.urls.history import backfill_url_rankings
 from footfall.plans.urls.live import run_hot_urls
+from footfall.plans.urls.spikes import run_url_spikes
+from footfall.plans.urls.updates import run_latest_counts, run_ranking_revisions
 from footfall.session import build_session
+from footfall.sources import feeds
 from footfall.sources.formats import LOG_LINES, SHOP_LINES
 from footfall.sources.text import TextFiles
 from footfall.streaming.runner import Run
 
+_PATHS = {
+    "--input": "folder or pattern of input files",
+    "--data": "folder of the stored feeds",
+    "--output": "folder for everything that the job writes",
+}
 _LINE_FORMATS = {"shop": SHOP_LINES, "log": LOG_LINES}
+_MAINTAINED_TABLES = {"hourly-traffic": hourly_traffic_table, "user-profiles": UserProfiles}
+_FEED_JOBS = {
+    "abandoned-carts": (feeds.BEHAVIOR_EVENTS, run_abandoned_carts),
+    "client-bursts": (feeds.ACCESS_EVENTS, run_client_bursts),
+    "closed-item-rankings": (feeds.BEHAVIOR_EVENTS, run_closed_item_rankings),
+    "daily-running-visitors": (feeds.BEHAVIOR_EVENTS, run_daily_running_visitors),
+    "dedupe": (feeds.BEHAVIOR_EVENTS, run_dedupe),
+    "latest-url-counts": (feeds.URL_COUNT_UPDATES, run_latest_counts),
+    "merge-view-counts": (feeds.VIEW_COUNT_PARTIALS, run_merge_view_counts),
+    "merge-visitor-sets": (feeds.VISITOR_SETS, run_merge_visitor_sets),
+    "ranking-revisions": (feeds.URL_COUNT_UPDATES, run_ranking_revisions),
+    "site-visits": (feeds.ACCESS_EVENTS, run_site_visits),
+    "too-late-requests": (feeds.ACCESS_EVENTS, run_too_late_requests),
+    "url-counts": (feeds.ACCESS_EVENTS, run_url_counts),
+    "url-spikes": (feeds.ACCESS_EVENTS, run_url_spikes),
+    "view-purchase-pairs": (feeds.BEHAVIOR_EVENTS, run_view_purchase_pairs),
+    "visitor-estimates": (feeds.BEHAVIOR_EVENTS, run_visitor_estimates),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -58,12 +98,36 @@ def _unique_visitors(spark: SparkSession, args: argparse.Namespace) -> None:
     run_unique_visitors(spark, _source(args), _run(args), args.size)
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a streaming job on a stored feed, as its Parquet files arrive."""
+    feed, job = _FEED_JOBS[args.name]
+    job(feed.stream(spark, args.data, args.files_per_batch), _run(args))
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load text files into a validated, typed table."""
     source, line_format = TextFiles(args.input), _LINE_FORMATS[args.format]
     load_lines(spark, source, line_format, args.output, load=args.load, on_malformed=args.malformed)
 
 
+def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge one load of typed shop events into a maintained table."""
+    events = spark.read.schema(feeds.BEHAVIOR_EVENTS.schema).parquet(args.input)
+    _MAINTAINED_TABLES[args.name](spark, args.output).apply(events, args.load)
+
+
+def _backfill_items(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the table of item rankings from stored events."""
+    events = feeds.BEHAVIOR_EVENTS.read(spark, args.data)
+    backfill_item_rankings(events, args.output, args.date, Windows(args.size, args.slide), args.top)
+
+
+def _backfill_urls(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the table of URL rankings from stored requests, late ones included."""
+    requests, windows = feeds.ACCESS_EVENTS.read(spark, args.data), Windows(args.size, args.slide)
+    backfill_url_rankings(requests, args.output, args.ends_between, windows, args.top)
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made job on the stored feeds."""
     result = getattr(reports, args.name)(spark, args.data)
@@ -82,60 +146,81 @@ def _run(args: argparse.Namespace) -> Run:
         args.output,
         every_ms=args.every,
         end_of_input=not args.more_to_come,
-        max_delay_ms=getattr(args, "max_delay", None),
+        max_delay_ms=args.max_delay,
         console=args.console,
     )
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="footfall", epilog='Durations look like "5 minutes".')
-    commands = parser.add_subparsers(dest="command", required=True)
+    parser.set_defaults(max_delay=None, console=False)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def command(name: str, action: Callable[..., None]) -> argparse.ArgumentParser:
+    def command(action: Callable[..., None], *paths: str) -> argparse.ArgumentParser:
+        name = action.__name__.strip("_").replace("_", "-")
         subparser = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         subparser.set_defaults(action=action)
+        for flag in paths:
+            subparser.add_argument(flag, required=True, help=_PATHS[flag])
         return subparser
 
-    for name, action in {"hot-items": _hot_items, "hot-items-sql": _hot_items_sql}.items():
-        items = _with_stream_options(command(name, action))
+    def text_job(action: Callable[..., None]) -> argparse.ArgumentParser:
+        subparser = command(action, "--input", "--output")
+        subparser.add_argument("--console", action="store_true", help="also print the results")
+        _add_stream_options(subparser)
+        return subparser
+
+    for items in map(text_job, (_hot_items, _hot_items_sql)):
         _add_ranking_options(items, ITEM_WINDOWS)
         _add_max_delay(items)
 
-    urls = _with_stream_options(command("hot-urls", _hot_urls))
+    urls = text_job(_hot_urls)
     _add_ranking_options(urls, URL_WINDOWS)
     _add_duration(urls, "--disorder", "wait before a window fires", WEB_LOG_LATENESS.disorder_ms)
     _add_duration(urls, "--lateness", "revise a window for this long", WEB_LOG_LATENESS.allowed_ms)
 
-    for name, action in {"page-views": _page_views, "unique-visitors": _unique_visitors}.items():
-        traffic = _with_stream_options(command(name, action))
+    for traffic in map(text_job, (_page_views, _unique_visitors)):
         _add_duration(traffic, "--size", "length of a window", HOUR)
         _add_max_delay(traffic)
 
-    ingest = _with_paths(command("ingest", _ingest))
+    stream = command(_stream, "--data", "--output")
+    _add_name(stream, _FEED_JOBS)
+    _add_stream_options(stream)
+    _add_max_delay(stream)
+
+    ingest = command(_ingest, "--input", "--output")
     ingest.add_argument("--format", choices=_LINE_FORMATS, required=True)
     ingest.add_argument("--load", required=True, help="name of this input; a rerun replaces it")
     ingest.add_argument("--malformed", choices=get_args(OnMalformed), default="fail")
 
-    report = command("report", _report)
-    report.add_argument("name", choices=reports.__all__, metavar="NAME", help="one of: %(choices)s")
-    report.add_argument("--data", required=True, help="folder of the stored feeds")
+    upsert = command(_upsert, "--input", "--output")
+    _add_name(upsert, _MAINTAINED_TABLES)
+    upsert.add_argument("--load", required=True, help="name of this input; a rerun is skipped")
+
+    item_history = command(_backfill_items, "--data", "--output")
+    item_history.add_argument("--date", type=datetime.date.fromisoformat, help="only this date")
+    _add_ranking_options(item_history, ITEM_WINDOWS)
+
+    url_history = command(_backfill_urls, "--data", "--output")
+    url_history.add_argument(
+        "--ends-between", type=int, nargs=2, metavar="EPOCH_MS", help="only these windows"
+    )
+    _add_ranking_options(url_history, URL_WINDOWS)
+
+    report = command(_report, "--data")
+    _add_name(report, reports.__all__)
     report.add_argument("--output", help="new Parquet folder; without it, the first rows are shown")
     return parser
 
 
-def _with_paths(parser: argparse.ArgumentParser) -> argparse.ArgumentParser:
-    parser.add_argument("--input", required=True, help="folder or pattern of text files")
-    parser.add_argument("--output", required=True, help="folder for everything the job writes")
-    return parser
+def _add_name(parser: argparse.ArgumentParser, names: Collection[str]) -> None:
+    parser.add_argument("name", choices=names, metavar="NAME", help="one of: %(choices)s")
 
 
-def _with_stream_options(parser: argparse.ArgumentParser) -> argparse.ArgumentParser:
-    _with_paths(parser)
+def _add_stream_options(parser: argparse.ArgumentParser) -> None:
     _add_duration(parser, "--every", "keep running, and look for new files at this interval")
     parser.add_argument("--files-per-batch", type=int, help="most files in one micro-batch")
     parser.add_argument("--more-to-come", action="store_true", help="leave open windows open")
-    parser.add_argument("--console", action="store_true", help="also print the results")
-    return parser
 
 
 def _add_ranking_options(parser: argparse.ArgumentParser, windows: Windows) -> None:

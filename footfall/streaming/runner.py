@@ -36,7 +36,7 @@ class Run:
         max_delay_ms: For jobs that count late rows: how long after its end a window becomes final
             and its state is freed. Rows that come later, or from before 1970, may be left out. By
             default nothing is final before the end of input, so no row is ever too late.
-        console: Also print results as they are published.
+        console: Also print windowed totals and rankings as they are published.
     """
 
     output: str

@@ -4,8 +4,10 @@ import json
 
 import pytest
 
+from footfall import reports
 from footfall.cli import main
-from tests.support import T0, T0_MS, Inbox, rows_of
+from footfall.plans import plain_sql
+from tests.support import T0, T0_MS, Inbox, assert_same, rows_of, run_sql
 
 SHOP_LINES = [f"1,101,10,pv,{T0}", f"2,101,10,pv,{T0 + 60}", f"2,102,10,pv,{T0 + 70}", "broken"]
 LOG_LINES = [
@@ -64,6 +66,25 @@ def test_ingest_loads_a_table(spark, tmp_path, command):
     assert spark.read.parquet(str(tmp_path / "out/events")).count() == len(LOG_LINES)
 
 
+@pytest.mark.parametrize(
+    "words, table, report",
+    [
+        ("stream site-visits --data {}", "final", reports.stream_site_visits),
+        ("backfill-items --data {}", "", reports.hot_items_backfill),
+        ("backfill-urls --data {}", "", reports.hot_urls_backfill),
+        (
+            "upsert hourly-traffic --load all --input {}/behavior_events.parquet",
+            "current",
+            reports.hourly_traffic_upsert,
+        ),
+    ],
+)
+def test_commands_on_stored_feeds(spark, tmp_path, awkward_dir, words, table, report):
+    main([*[word.format(awkward_dir) for word in words.split()], "--output", str(tmp_path)])
+    expected = run_sql(plain_sql(report), awkward_dir)
+    assert_same(spark.read.parquet(str(tmp_path / table)).select(expected.column_names), expected)
+
+
 def test_report_writes_its_result(spark, tmp_path, empty_dir):
     main(["report", "lateness_budget", "--data", empty_dir, "--output", str(tmp_path / "out")])
     assert rows_of(spark.read.parquet(str(tmp_path / "out")))[-1] == (3600, 0, 0, 0, 0)
