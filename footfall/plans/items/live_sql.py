@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +40,7 @@ RANK_ITEMS = """
 """
 
 _RANKING_SCHEMA = "rk BIGINT, item_id BIGINT, cnt BIGINT, window_end TIMESTAMP"
+_VIEW_NAMES = threading.Lock()
 
 
 def run_hot_items_sql(
@@ -57,17 +60,15 @@ def run_hot_items_sql(
     events = events.select("item_id", "behavior", "ts", F.col("event_time").alias("et"))
     if run.max_delay_ms is not None:
         events = events.withWatermark("et", interval(run.max_delay_ms))
-    events.createOrReplaceTempView("shop_events")
-    shape = {"size": interval(windows.size_ms), "slide": interval(windows.slide_ms)}
-    counts = spark.sql(COUNT_VIEWS, args=shape)
+    size, slide = interval(windows.size_ms), interval(windows.slide_ms)
+    counts = _query(COUNT_VIEWS, "shop_events", events, size=size, slide=slide)
 
     by_date = Partitioning("window_date", utc_date(F.unix_millis("window_end")))
     current = Table(spark, run.path("current"), _RANKING_SCHEMA, by_date)
     changelog = BatchLog(spark, run.path("changelog"), f"is_add BOOLEAN, {_RANKING_SCHEMA}")
 
     def rank(item_counts: DataFrame) -> DataFrame:
-        item_counts.createOrReplaceTempView("item_counts")
-        return spark.sql(RANK_ITEMS, args={"n": n})
+        return _query(RANK_ITEMS, "item_counts", item_counts, n=n)
 
     def take_batch(updated: DataFrame, batch_id: int) -> None:
         def rank_again_and_log(leaders: DataFrame, challengers: DataFrame) -> DataFrame:
@@ -86,6 +87,13 @@ def run_hot_items_sql(
     return changelog.read()
 
 
+def _query(statement: str, view: str, rows: DataFrame, **parameters: object) -> DataFrame:
+    """Name ``rows`` and resolve the statement at once, before another job can take the name."""
+    with _VIEW_NAMES:
+        rows.createOrReplaceTempView(view)
+        return rows.sparkSession.sql(statement, args=parameters)
+
+
 def _highest_counts(rankings: DataFrame) -> DataFrame:
     """Counts only grow, so only the old leaders and the best of the updated items can rank."""
     return rankings.groupBy("window_end", "item_id").agg(F.max("cnt").alias("cnt"))

@@ -131,12 +131,15 @@ def run_sql(sql, data_dir):
         return pa.table(connection.sql(sql))
 
 
+def _as_arrow(table):
+    return table if isinstance(table, pa.Table) else table.toArrow()
+
+
 def rows_of(table):
     """The rows of a DataFrame or Arrow table as sorted tuples; timestamps as microseconds."""
-    table = table if isinstance(table, pa.Table) else table.toArrow()
     columns = [
         (column.cast(_LONG) if pa.types.is_timestamp(column.type) else column).to_pylist()
-        for column in table.columns
+        for column in _as_arrow(table).columns
     ]
 
     def order(row):
@@ -147,7 +150,7 @@ def rows_of(table):
 
 def assert_same(result, expected):
     """Equal columns, types and rows. Only floating-point values may differ, in the last digits."""
-    actual = result.toArrow()
+    actual = _as_arrow(result)
     assert actual.column_names == expected.column_names
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert actual.num_rows == expected.num_rows

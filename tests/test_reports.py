@@ -1,5 +1,7 @@
 """Every ready-made job against the plain SQL statement of its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from footfall import reports
@@ -10,19 +12,34 @@ ALL = [getattr(reports, name) for name in reports.__all__]
 EXACT = [report for report in ALL if plain_sql(report) is not None]
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected tests' jobs, run side by side, as on small feeds each leaves most cores idle."""
+    selected = request.session.items
+    cases = [test.callspec.params for test in selected if test.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+
+    def start(report, feeds):
+        data_dir = request.getfixturevalue(feeds)
+        return pool.submit(lambda: report(spark, data_dir).toArrow())
+
+    yield {(case["report"], case["feeds"]): start(**case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("report", EXACT)
 @pytest.mark.parametrize("feeds", ["awkward_dir", "sample_dir"])
-def test_report_equals_its_sql(spark, request, report, feeds):
-    data_dir = request.getfixturevalue(feeds)
-    expected = run_sql(plain_sql(report), data_dir)
+def test_report_equals_its_sql(request, results, report, feeds):
+    expected = run_sql(plain_sql(report), request.getfixturevalue(feeds))
     assert expected.num_rows > 0
-    assert_same(report(spark, data_dir), expected)
+    assert_same(results[report, feeds].result(), expected)
 
 
 @pytest.mark.parametrize("report", ALL)
-def test_report_copes_with_empty_feeds(spark, empty_dir, report):
-    result = report(spark, empty_dir)
+@pytest.mark.parametrize("feeds", ["empty_dir"])
+def test_report_copes_with_empty_feeds(empty_dir, results, report, feeds):
+    result = results[report, feeds].result()
     if report in EXACT:
         assert_same(result, run_sql(plain_sql(report), empty_dir))
     else:
-        assert result.collect() == []
+        assert result.num_rows == 0
