@@ -11,13 +11,13 @@ from footfall.functions.time import interval, utc_date
 from footfall.operators.changelog import changes_between, fold
 from footfall.operators.ranking import DEFAULT_TOP
 from footfall.operators.windows import ITEM_WINDOWS, Windows
-from footfall.session import cached
 from footfall.sinks.batch_log import BatchLog
 from footfall.sinks.tables import Partitioning, Table
 from footfall.sinks.text import print_rows
 from footfall.sources.feeds import BEHAVIOR_LINES
 from footfall.sources.formats import SHOP_LINES
 from footfall.sources.text import TextFiles, restore_text_files
+from footfall.streaming.handover import Handover
 from footfall.streaming.lines import typed_stream
 from footfall.streaming.runner import Run, each_batch
 
@@ -66,6 +66,7 @@ def run_hot_items_sql(
     by_date = Partitioning("window_date", utc_date(F.unix_millis("window_end")))
     current = Table(spark, run.path("current"), _RANKING_SCHEMA, by_date)
     changelog = BatchLog(spark, run.path("changelog"), f"is_add BOOLEAN, {_RANKING_SCHEMA}")
+    handover = Handover(spark, run)
 
     def rank(item_counts: DataFrame) -> DataFrame:
         return _query(RANK_ITEMS, "item_counts", item_counts, n=n)
@@ -76,10 +77,9 @@ def run_hot_items_sql(
             changelog.write(changes_between(leaders, ranking), batch_id)
             return ranking
 
-        with cached(rank(updated)) as best_updated:
-            # Counting commits the state store even when the merge is skipped as a replay.
-            if best_updated.count():
-                current.merge(best_updated, rank_again_and_log, batch_id)
+        # Stored rather than cached: replacing a view drops the caches that were built on it.
+        best_updated = handover.leave_rows(batch_id, "challengers", rank(updated))
+        current.merge(best_updated, rank_again_and_log, batch_id)
         if run.console:
             print_rows(changelog.read(batch_id), "window_end", "rk", "is_add")
 

@@ -24,18 +24,29 @@ _PAIR = ["user_id", "item_id"]
 
 
 def summarize_sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """One row per session, with its first and last time and what happened in it."""
+    """One row per session, with its first and last time and what happened in it.
+
+    Distinct items cannot be added up from fragments, so sessions are found first and then looked up
+    by each item's summary.
+    """
     used = shop_events(events, "user_id")
     starts = with_session_start(fragments(used, ["user_id"], gap_ms), ["user_id"], gap_ms)
-    starts = starts.select("user_id", "stretch", "session_start_ms")
-    labelled = look_up(used.withColumn("stretch", stretch(gap_ms)), starts, ["user_id", "stretch"])
-    start_ts = floor_div(F.col("session_start_ms"), SECOND).alias("start_ts")
-    return labelled.groupBy("user_id", start_ts).agg(
+    starts = starts.select(
+        "user_id", "stretch", floor_div(F.col("session_start_ms"), SECOND).alias("start_ts")
+    )
+    counts = {"n_events": F.lit(True), "pv": behavior_is("pv"), "buys": behavior_is("buy")}
+    by_item = used.groupBy("user_id", stretch(gap_ms), "item_id").agg(
         F.max("ts").alias("end_ts"),
-        F.count("*").alias("n_events"),
-        F.count_if(behavior_is("pv")).alias("pv"),
-        F.count_if(behavior_is("buy")).alias("buys"),
-        F.count_distinct("item_id").alias("n_items"),
+        *[F.count_if(condition).alias(name) for name, condition in counts.items()],
+    )
+    return (
+        look_up(by_item, starts, ["user_id", "stretch"])
+        .groupBy("user_id", "start_ts")
+        .agg(
+            F.max("end_ts").alias("end_ts"),
+            *[F.sum(name).alias(name) for name in counts],
+            F.count_distinct("item_id").alias("n_items"),
+        )
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_ROWS = 100_000
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -79,9 +79,12 @@ def freeze_partitions(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark narrow rows of a known number for broadcast; larger inputs join by shuffle."""
-    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute narrow rows now and mark them for broadcast, unless there are too many for that."""
+    head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if head.num_rows > MAX_BROADCAST_ROWS:
+        return rows
+    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 
 def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.session import broadcast_if_small, freeze_partitions, materialize, shuffle_partitions
+from footfall.session import broadcast_if_small, freeze_partitions, shuffle_partitions
 
 # Spark pads the numbers in its file names to five digits; longer ones would sort wrongly.
 _MAX_ORDERED_FILES = 100_000
@@ -58,14 +58,15 @@ def number_lines(lines: DataFrame, lines_before: int = 0) -> DataFrame:
     The lines' partitions must be fixed, as those of a micro-batch are.
     """
     indexed = lines.withColumn("index", F.monotonically_increasing_id())
+    # This window sees one row per file split, which Spark has listed in one place already.
     earlier = Window.orderBy(*_SPLIT).rowsBetween(Window.unboundedPreceding, -1)
     first_number = F.coalesce(F.sum("lines").over(earlier), F.lit(0)) + lines_before + 1
-    splits = materialize(
+    splits = (
         indexed.groupBy(*_SPLIT)
         .agg(F.count("*").alias("lines"), F.min("index").alias("first_index"))
         .select(*_SPLIT, (first_number - F.col("first_index")).alias("shift"))
     )
-    return indexed.join(broadcast_if_small(splits, splits.count()), _SPLIT).select(
+    return indexed.join(broadcast_if_small(splits), _SPLIT).select(
         (F.col("index") + F.col("shift")).alias("arrival_no"), "raw_line"
     )
 

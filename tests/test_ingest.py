@@ -5,6 +5,7 @@ import gzip
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from footfall import session
 from footfall.plans.ingest.loading import load_lines, read_quarantine
 from footfall.sources.formats import LOG_LINES, SHOP_LINES, valid_rows
 from footfall.sources.text import TextFiles
@@ -18,7 +19,9 @@ def shop_files(tmp_path):
     return TextFiles(str(inbox.folder))
 
 
-def test_lines_are_numbered_across_files_and_splits(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_limit", [1, 1000])
+def test_lines_are_numbered_across_files_and_splits(spark, tmp_path, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(session, "MAX_BROADCAST_ROWS", broadcast_limit)
     lines = [f"line {number}" if number % 50 else "" for number in range(1, 901)]
     (tmp_path / "c.log").write_text("\n".join(lines[600:]) + "\n")
     (tmp_path / "b.log.gz").write_bytes(gzip.compress(("\n".join(lines[100:600]) + "\n").encode()))
