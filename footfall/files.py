@@ -24,10 +24,10 @@ class Files:
         system, location = self._resolve(path)
         return system.exists(location)
 
-    def is_folder(self, path: str) -> bool:
-        """Whether there is a folder at ``path``."""
+    def is_file(self, path: str) -> bool:
+        """Whether there is a file, rather than a folder or nothing, at ``path``."""
         system, location = self._resolve(path)
-        return system.isDirectory(location)
+        return system.isFile(location)
 
     def names_in(self, folder: str) -> list[str]:
         """The names directly inside ``folder``; none if it does not exist."""

@@ -43,6 +43,8 @@ def run_hot_urls(
     unexpired = OpenWindows(clock, windows, lateness, "url", "STRING")
     rankings = Table(spark, run.path("rankings"), URL_RANKING_SCHEMA, by_window_hour())
     side_output = BatchLog(spark, run.path("too_late"), TOO_LATE_SCHEMA)
+    # A batch that takes in all remaining input can rank the open windows in the same pass.
+    takes_all = run.finishes and source.files_per_batch is None
 
     def publish(spans: DataFrame) -> None:
         with cached(rank_spans(spans, windows, "url", n)) as ranking:
@@ -61,13 +63,15 @@ def run_hot_urls(
             # Windows that fired earlier keep their ranking, up to the first one with a new request.
             first_changed = spans.where("is_new").agg(F.min("first_end")).first()[0]
             unchanged = F.least(lateness.fired_until(batch.clock_before), F.lit(first_changed) - 1)
-            publish(clip(spans, windows, unchanged, lateness.fired_until(batch.clock_after)))
+            due = None if takes_all else lateness.fired_until(batch.clock_after)
+            publish(clip(spans, windows, after=unchanged, until=due))
 
     lines = source.stream(spark)
     quarantine = quarantine_query(lines, LOG_LINES, run)
+    first_batch = clock.handover.next_batch_id()
     run.execute(spark, results=each_batch(lines, take_batch), quarantine=quarantine)
-    if run.finishes:
-        last_batch = clock.handover.next_batch_id()
+    last_batch = clock.handover.next_batch_id()
+    if run.finishes and not (takes_all and last_batch > first_batch):
         fired = lateness.fired_until(clock.clock_before(last_batch))
         publish(clip(unexpired.before(last_batch), windows, after=fired))
     return rankings.read()

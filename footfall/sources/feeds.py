@@ -31,10 +31,10 @@ class Feed:
         reader = spark.readStream.schema(self.schema)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if Files(spark).is_folder(self.path(data_dir)):
-            return reader.parquet(self.path(data_dir))
-        # The file source takes a folder or a pattern, but not the path of a single file.
-        return reader.parquet(f"{data_dir}/{{{self.name}}}.parquet")
+        if Files(spark).is_file(self.path(data_dir)):
+            # The file source takes a folder or a pattern, but not the path of a single file.
+            return reader.parquet(f"{data_dir}/{{{self.name}}}.parquet")
+        return reader.parquet(self.path(data_dir))
 
 
 BEHAVIOR_EVENTS = Feed(

@@ -12,13 +12,13 @@ from tests.support import T0, T0_MS
 BEHAVIOR_SHARES = {"pv": 65, "cart": 12, "fav": 5, "buy": 12, "PV": 2, " pv": 2, "": 2}
 URLS = [
     "/a", "/A", "/a/", "//a//b", "/a/b?x=1", "/a/b#top", "/a/b/c", "?only=query", "no-slash", "",
-    "/café", "/café", "/～", "/\U0001f600", "/100%s", "/s.css", "/s.JS?v=2",
-    "/s.css/", "/s.jſ", "/x?f=.png", "/" + "long/" * 40,
+    "/caf\u00e9", "/cafe\u0301", "/\uff5e", "/\U0001f600", "/100%s", "/s.css", "/s.JS?v=2",
+    "/s.css/", "/s.j\u017f", "/x?f=.png", "/" + "long/" * 40,
 ]
 BROKEN_SHOP_LINES = [
     "", "user_id,item_id,category_id,behavior,ts", "1,2,3,pv", "1;2;3;pv;4", ",,,,", "1,2,3,pv,",
     " 1,2,3,pv,4", "1,2,3,pv,4 ", "1,2,3,pv,4\r", "1,2.0,3,pv,4", "1e3,2,3,pv,4", '"1",2,3,pv,4',
-    "１,2,3,pv,4", "+,2,3,pv,4", "1,2,2147483648,pv,4", "9223372036854775808,2,3,pv,4",
+    "\uff11,2,3,pv,4", "+,2,3,pv,4", "1,2,2147483648,pv,4", "9223372036854775808,2,3,pv,4",
     "1,2,3,pv,-1", "1,2,3,pv,10000000000", "1,2,3,pv,9223372036854775807",
 ]
 ODD_SHOP_LINES = [

@@ -4,7 +4,7 @@ The shop and log lines are made up for these tests.
 """
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from footfall.functions.time import HOUR, MINUTE
@@ -127,6 +127,12 @@ def test_a_url_ranking_is_written_when_due_and_revised_until_it_expires(spark, t
     assert rows_of(too_late.select("arrival_no", "url")) == [(12, "/a")]
 
 
+def test_ending_the_input_without_new_files_emits_the_open_url_windows(on_lines):
+    step = on_lines(run_hot_urls)
+    assert step([get("10:05:01", "/a")]).isEmpty()
+    assert step([], last=True).count() == 120
+
+
 def test_any_event_closes_a_window_for_good(on_rows):
     step = on_rows(run_closed_item_rankings, BEHAVIOR_EVENTS, windows=Windows.tumbling(HOUR))
     assert step([(1, 1, 5, 1, "pv", T0), (2, 1, 5, 1, "buy", T0 + 3599)]) == []
@@ -199,6 +205,11 @@ def test_a_job_without_any_files_gives_no_rows(on_lines, job):
     assert on_lines(job)([], last=True).isEmpty()
 
 
+def test_a_missing_feed_is_an_error_rather_than_an_empty_stream(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        BEHAVIOR_EVENTS.stream(spark, str(tmp_path))
+
+
 def test_a_job_does_not_resume_with_other_windows(spark, tmp_path):
     source, run = TextFiles(str(Inbox(tmp_path, "lines").folder)), Run(str(tmp_path / "output"))
     run_page_views(spark, source, run)
