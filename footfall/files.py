@@ -36,15 +36,19 @@ class Files:
             return []
         return [status.getPath().getName() for status in system.listStatus(location)]
 
-    def write_note(self, path: str, note: dict[str, Any]) -> None:
-        """Store ``note`` as a JSON file."""
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Store ``content`` as a file."""
         system, location = self._resolve(path)
         stream = system.create(location, True)
         try:
-            stream.write(json.dumps(note).encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_note(self, path: str, note: dict[str, Any]) -> None:
+        """Store ``note`` as a JSON file."""
+        self.write_bytes(path, json.dumps(note).encode())
+
     def read_note(self, path: str) -> dict[str, Any] | None:
         """The note stored at ``path``; ``None`` if there is none or its writing was cut short."""
         system, location = self._resolve(path)
