@@ -13,5 +13,7 @@ from importlib import resources
 def plain_sql(report: Callable[..., object]) -> str | None:
     """The SQL statement of a report's result; ``None`` for estimates and learned models."""
     package = report.__module__.rpartition(".")[0]
+    if not package:
+        return None
     file = resources.files(package) / f"{report.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
