@@ -44,8 +44,9 @@ def read_warc(
     register_warc(spark)
     schema = ", ".join(f"`{column}` {COLUMN_TYPES.get(column, 'STRING')}" for column in columns)
     partition_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    reader = spark.read.format("warc").schema(schema).option("partitionBytes", partition_bytes)
-    return reader.load(path).where(where)
+    reader = spark.read.format("warc").options(partitionBytes=partition_bytes, pushFilters=True)
+    # Filters do not pass a generator, so every use of the result pushes this predicate and no other.
+    return reader.schema(schema).load(path).where(where).select(F.inline(F.array(F.struct("*"))))
 
 
 def write_pages(

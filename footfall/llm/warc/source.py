@@ -73,9 +73,12 @@ _BATCH_ROWS, _BATCH_BYTES, _BUFFER_BYTES = 4096, 16 << 20, 1 << 20
 
 
 class WarcSource(api.DataSource):
-    """Options: ``partitionBytes`` for reading; ``fileBytes`` and ``gzipLevel`` (0: none) for writing.
+    """Paths are opened by PyArrow, which knows local and mounted folders, HDFS and object stores.
 
-    Paths are opened by PyArrow, which knows local and mounted folders, HDFS and object stores.
+    Writing takes the options ``fileBytes`` and ``gzipLevel`` (0: none), and reading takes
+    ``partitionBytes`` and ``pushFilters``. Spark 4.1 keeps one reader per loaded DataFrame, so a
+    predicate pushed by one use of it would also cut all its other uses. Pushdown is therefore off
+    unless asked for; ``read_warc`` asks for it in a way that is safe.
     """
 
     @classmethod
@@ -87,7 +90,9 @@ class WarcSource(api.DataSource):
 
     def reader(self, schema: StructType) -> WarcReader:
         partition_bytes = int(self.options.get("partitionBytes", 128 << 20))
-        return WarcReader(self._location(), to_arrow_schema(schema), partition_bytes)
+        pushes = self.options.get("pushFilters", "false").lower() == "true"
+        reader = FilteringWarcReader if pushes else WarcReader
+        return reader(self._location(), to_arrow_schema(schema), partition_bytes)
 
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
         if overwrite:
@@ -119,16 +124,6 @@ class WarcReader(api.DataSourceReader):
         }
         self._conditions: list[tuple[str, api.Filter]] = []
 
-    def pushFilters(self, filters: list[api.Filter]) -> list[api.Filter]:
-        left_to_spark = []
-        for condition in filters:
-            column = getattr(condition, "child", condition).attribute[0]
-            if column in self._header_columns:
-                self._conditions.append((column, condition))
-            else:
-                left_to_spark.append(condition)
-        return left_to_spark
-
     def partitions(self) -> list[ArchiveFiles]:
         partitions, filled = [ArchiveFiles([])], 0
         for file in sorted(self._committed_files(), key=lambda file: (-file.size, file.path)):
@@ -186,6 +181,20 @@ class WarcReader(api.DataSourceReader):
         return int(value) if is_number and value is not None else value
 
 
+class FilteringWarcReader(WarcReader):
+    """A reader that takes over all predicates on header columns."""
+
+    def pushFilters(self, filters: list[api.Filter]) -> list[api.Filter]:
+        left_to_spark = []
+        for condition in filters:
+            column = getattr(condition, "child", condition).attribute[0]
+            if column in self._header_columns:
+                self._conditions.append((column, condition))
+            else:
+                left_to_spark.append(condition)
+        return left_to_spark
+
+
 class WarcWriter(api.DataSourceArrowWriter):
     """Streams each task's rows into files of about ``file_bytes``. A null header is left out."""
 
