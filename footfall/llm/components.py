@@ -20,9 +20,9 @@ def star_components(links: DataFrame) -> DataFrame:
     """
     one, other = links.columns
     edges = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    edges = edges.where(F.col("high") != F.col("low"))
+    edges = materialize(edges.where(F.col("high") != F.col("low")))
     while True:
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_large_star(_small_star(edges)).distinct())
         if _is_stars(edges):
             return edges.toDF("node", "root")
 
@@ -41,7 +41,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Every node ties itself and its smaller neighbours to the smallest of them."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     tied = look_up(edges, _lowest_neighbours(edges, "high"), ["high"])
-    return tied.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
+    return tied.select(moved.alias("high"), F.col("lowest").alias("low"))
 
 
 def _is_stars(edges: DataFrame) -> bool:

@@ -5,11 +5,12 @@ A bucket of ``n`` documents is never expanded into its pairs, and none is capped
 1. Documents with the same shingle set collapse into one representative.
 2. Representatives that share a band are in a bucket. Each bucket's best-connected member is its
    hub, and a hub with the members of all its buckets is a star. Every candidate pair is in a star.
-3. Each member is verified against its hub, first by signature and then exactly. For a family of
-   near copies, however large, this linear step settles nearly everything.
-4. A member that does not match its hub may still match another member. It is ruled out, exactly, if
-   too many of its shingles occur nowhere else in the star, as when documents share a passage. The
-   rest meet their star in tiles of bounded size, which return only enough links to connect it.
+3. A star is cut into blocks of bounded size, and each block is connected up together with the hub.
+   This is all that a small star needs. It also settles nearly all of a family of near copies,
+   however large, in linear time.
+4. A member that is left apart from its hub may still match one in another block. It is ruled out,
+   exactly, if too many of its shingles occur nowhere else in the star, as when documents merely
+   share a passage. The rest meet every block of their star.
 5. Large-star and small-star turn the links into components.
 
 Only band keys are kept for the whole corpus. Shingle sets are made again for the candidates.
@@ -18,22 +19,28 @@ Only band keys are kept for the whole corpus. Shingle sets are made again for th
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.components import star_components
-from footfall.llm.frames import match_keys
+from footfall.llm.frames import match_keys, small_side
 from footfall.llm.signatures import MinHash
 from footfall.llm.words import offsets_of
 from footfall.llm.workers import map_texts
 from footfall.operators.joins import look_up
-from footfall.session import materialize
+from footfall.session import broadcast_if_small, materialize
 
-BLOCK_SHINGLES = 500_000
+BLOCK_SHINGLES = 2**17
+
+# A document in a tile. ``linked`` says that it is connected with the hub. Its star has so many
+# ``blocks``, and ``smallest`` is the size of the smallest set in them.
+_DOCUMENT = "is_second id linked hub block blocks smallest shingles signature".split()
 
 
 def find_near_duplicates(
@@ -48,17 +55,32 @@ def find_near_duplicates(
     ``component_id`` is the smallest id that the document reaches over links, its own included, and
     that document is the one kept. Words are separated by ASCII white space. A text of fewer words
     than a shingle has them all as its one shingle; a null text or one without words is linked with
-    nothing. Rows with the same id are one document and share their component. A row with a null id
+    nothing. Rows with the same id and any words share their component. A row with a null id
     is linked with nothing, has a null component and is kept. ``block_shingles`` only divides work.
     """
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     sketches = materialize(_sketches(texts, minhash))
-    roots = star_components(materialize(_links(texts, sketches, minhash, block_shingles)))
-    return sketches.join(roots, F.col("id") == F.col("node"), "left").select(
+    linkable = sketches.where(F.isnotnull("set_key"))
+    representatives = materialize(
+        linkable.groupBy("set_key", "size").agg(
+            F.min("id").alias("id"), F.first("bands").alias("bands")
+        )
+    )
+    seats = materialize(_seat_in_blocks(_stars(representatives), minhash.hashes, block_shingles))
+    blocks = materialize(_connect_blocks(texts, seats, minhash))
+    links = (
+        blocks.select("id", "root")
+        .union(_connect_across_blocks(blocks, minhash, block_shingles))
+        .union(_links_by_id(linkable, representatives))
+    )
+    classes = representatives.join(star_components(links), F.col("id") == F.col("node"), "left")
+    classes = classes.select("set_key", F.coalesce("root", "id").alias("root"))
+    component = F.coalesce("root", "id")
+    return look_up(sketches, classes, ["set_key"], "left").select(
         F.col("id").alias(doc_id),
         F.col("size").alias("n_shingles"),
-        F.coalesce("root", "id").alias("component_id"),
-        F.col("root").isNull().alias("kept"),
+        component.alias("component_id"),
+        component.eqNullSafe(F.col("id")).alias("kept"),
     )
 
 
@@ -83,144 +105,112 @@ def drop_near_duplicates(
     return single.union(one_each.select("row.*"))
 
 
-def _links(
-    texts: DataFrame, sketches: DataFrame, minhash: MinHash, block_shingles: int
-) -> DataFrame:
-    """Pairs of ids: enough confirmed links to connect all that the candidates' links connect."""
-    representatives = materialize(
-        sketches.where(F.col("id").isNotNull() & (F.col("size") > 0))
-        .groupBy("set_key")
-        .agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
-    )
-    stars = materialize(_stars(representatives))
-    in_stars = materialize(stars.select(F.explode(F.array("hub", "id"))).distinct())
-    sets = materialize(_full_sets(match_keys(texts, [F.col("id")], in_stars, "semi"), minhash))
-    spokes = materialize(_verify_spokes(stars, sets, minhash))
-
-    originals = representatives.select("set_key", F.col("id").alias("hub"))
-    copies = look_up(sketches, originals, ["set_key"]).where(F.col("hub") != F.col("id"))
-    return (
-        copies.select("hub", "id")
-        .union(spokes.where("linked").select("hub", "id"))
-        .union(_links_between_members(spokes, sets, minhash, block_shingles))
-    )
-
-
-def _lists(rows: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * rows.shape[1], rows.ravel())
-
-
 def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """Each row's id, the ``size`` and 128-bit ``set_key`` of its shingle set, and its ``bands``."""
+    """Each row's id, the ``size`` and 128-bit ``set_key`` of its shingle set, and its ``bands``.
+
+    A row without an id or without words has no key.
+    """
 
     def sketch(batch: pa.Array) -> pa.Array:
         sets = minhash.shingle_sets(batch)
+        keys = minhash.band_keys(minhash.signatures(sets))
         columns = [
             pa.array(map(len, sets), pa.int64()),
             pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
-            _lists(minhash.band_keys(minhash.signatures(sets))),
+            pa.ListArray.from_arrays(np.arange(len(sets) + 1) * keys.shape[1], keys.ravel()),
         ]
         return pa.StructArray.from_arrays(columns, ["size", "set_key", "bands"])
 
     kind = "struct<size: bigint, set_key: binary, bands: array<bigint>>"
     sketched = map_texts(texts.sparkSession, "text", sketch, kind)
-    return texts.select("id", sketched.alias("sketch")).select("id", "sketch.*")
-
-
-def _full_sets(texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """Each row's id, ``shingles`` and ``signature``, of which one byte per minimum is enough."""
+    sketches = texts.select("id", sketched.alias("sketch")).select("id", "sketch.*")
+    can_link = F.isnotnull("id") & (F.col("size") > 0)
+    return sketches.withColumn("set_key", F.when(can_link, F.col("set_key")))
 
-    def full_set(batch: pa.Array) -> pa.Array:
-        sets = minhash.shingle_sets(batch)
-        columns = [
-            pa.ListArray.from_arrays(offsets_of([len(s) for s in sets]), np.concatenate(sets)),
-            _lists(minhash.signatures(sets).astype(np.int8)),
-        ]
-        return pa.StructArray.from_arrays(columns, ["shingles", "signature"])
 
-    kind = "struct<shingles: array<bigint>, signature: array<tinyint>>"
-    described = map_texts(texts.sparkSession, "text", full_set, kind)
-    return texts.distinct().select("id", described.alias("set")).select("id", "set.*")
+def _links_by_id(sketches: DataFrame, representatives: DataFrame) -> DataFrame:
+    """Tie an id that comes with several different sets to the representatives of all of them."""
+    fingerprint = F.xxhash64("set_key")
+    ids = sketches.groupBy("id").agg((F.min(fingerprint) < F.max(fingerprint)).alias("is_mixed"))
+    mixed = look_up(sketches, ids.where("is_mixed"), ["id"]).select("id", "set_key")
+    originals = representatives.select("set_key", F.col("id").alias("root"))
+    return mixed.join(originals, "set_key").select("id", "root")
 
 
 def _stars(representatives: DataFrame) -> DataFrame:
-    """The distinct pairs of a ``hub`` and the ``id`` of another member of one of its buckets."""
-    entries = representatives.select("id", F.explode("bands").alias("bucket"))
+    """Each ``hub`` with the ``id`` and ``size`` of every other member of its buckets."""
+    entries = representatives.select("id", "size", F.explode("bands").alias("bucket"))
     shared_buckets = entries.groupBy("bucket").count().where(F.col("count") > 1)
     # The text that a family was copied from is in all of the family's large buckets.
     reach = F.sum("count").over(Window.partitionBy("id"))
-    members = materialize(
-        look_up(entries, shared_buckets, ["bucket"]).select("id", "bucket", reach.alias("reach"))
-    )
+    members = materialize(look_up(entries, shared_buckets, ["bucket"]).withColumn("reach", reach))
     hubs = members.groupBy("bucket").agg(F.max(F.struct("reach", "id"))["id"].alias("hub"))
     spokes = look_up(members, hubs, ["bucket"]).where(F.col("hub") != F.col("id"))
-    return spokes.select("hub", "id").distinct()
-
+    return spokes.select("hub", "id", "size").distinct()
 
-def _reaches(percent: int, common: Column, size: Column, other_size: Column) -> Column:
-    """Whether ``100 * intersection >= percent * union``."""
-    return (100 + percent) * common.cast("long") >= percent * (size.cast("long") + other_size)
 
+def _blocks_needed(hashes: int, block_shingles: int) -> Column:
+    return F.least(F.ceil(F.sum(F.col("size") + hashes) / block_shingles), F.count("*"))
 
-def _verify_spokes(stars: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """Add whether each member is ``linked`` with its hub."""
-    hub_sets = sets.toDF("hub", "hub_shingles", "hub_signature")
-    same = F.zip_with("signature", "hub_signature", lambda own, hubs: own == hubs)
-    credible = F.size(F.array_remove(same, False)) >= minhash.min_agreement
-    common = F.size(F.array_intersect("shingles", "hub_shingles"))
-    confirmed = _reaches(minhash.percent, common, F.size("shingles"), F.size("hub_shingles"))
-    pairs = look_up(stars.join(sets, "id"), hub_sets, ["hub"])
-    return pairs.select("hub", "id", (credible & confirmed).alias("linked"))
 
-
-def _links_between_members(
-    spokes: DataFrame, sets: DataFrame, minhash: MinHash, block_shingles: int
-) -> DataFrame:
-    """Links from the members that do not match their hub to the other members of their star."""
-    unsettled = _in_open_stars(spokes).join(sets, "id").where(F.size("shingles") > 0)
-    # An id can come with several texts, so a member is told from others by its set as well.
-    unsettled = materialize(
-        unsettled.withColumns({"member": F.xxhash64("id", "shingles"), "size": F.size("shingles")})
-    )
-    hopeful = materialize(_without_hopeless(unsettled, minhash.percent))
-    placed = _place_in_tiles(_in_open_stars(hopeful), minhash.hashes, block_shingles)
-    document = F.struct(
-        (F.col("block") != F.least("block", "partner")).alias("is_second"),
-        "id",
-        "linked",
-        "shingles",
-        "signature",
-    )
-    tiles = (
-        placed.join(unsettled.select("hub", "member", *sets.columns), ["hub", "member"])
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
-        .groupBy("hub", F.least("block", "partner"), F.greatest("block", "partner"))
-        .agg(F.sort_array(F.collect_list(document)).alias("documents"))
+def _seat_in_blocks(stars: DataFrame, hashes: int, block_shingles: int) -> DataFrame:
+    """Each member in one ``block`` of its star, and the hub in all of them."""
+    stars = materialize(stars)
+    layouts = stars.groupBy("hub").agg(
+        _blocks_needed(hashes, block_shingles).alias("blocks"), F.min("size").alias("smallest")
     )
+    members = look_up(stars, layouts, ["hub"]).withColumn("block", F.pmod(F.hash("id"), "blocks"))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    hubs = layouts.withColumn("id", F.col("hub")).withColumn("block", every_block)
+    return members.drop("size").unionByName(hubs)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in (tile.values for batch in batches for tile in batch["documents"]):
-            is_second, ids, linked, shingles, signatures = tile.flatten()
-            links = minhash.spanning_links(
-                list(shingles.to_numpy(zero_copy_only=False)),
-                signatures.flatten().to_numpy().reshape(len(tile), -1),
-                np.where(linked.to_numpy(zero_copy_only=False), -1, np.arange(len(tile))),
-                is_second.false_count,
-            )
-            if links:
-                yield pa.record_batch([ids.take(end) for end in np.array(links).T], ["hub", "id"])
 
-    return tiles.select("documents").mapInArrow(compare, spokes.select("hub", "id").schema)
+def _connect_blocks(texts: DataFrame, seats: DataFrame, minhash: MinHash) -> DataFrame:
+    """Make the candidates' sets, and connect up each block. A byte per minimum serves as signature."""
 
+    def full_set(batch: pa.Array) -> pa.Array:
+        sets = minhash.shingle_sets(batch)
+        columns = [
+            pa.ListArray.from_arrays(offsets_of([len(s) for s in sets]), np.concatenate(sets)),
+            pa.array(map(bytes, minhash.signatures(sets).astype(np.uint8)), pa.binary()),
+        ]
+        return pa.StructArray.from_arrays(columns, ["shingles", "signature"])
 
-def _in_open_stars(members: DataFrame) -> DataFrame:
-    """The members of the stars in which an unlinked member has another member to meet."""
-    stars = members.groupBy("hub").agg((~F.every("linked") & (F.count("*") > 1)).alias("is_open"))
-    return look_up(members, stars.where("is_open").select("hub"), ["hub"])
+    kind = "struct<shingles: array<bigint>, signature: binary>"
+    seated = (
+        texts.where(F.col("text").rlike(r"\S"))
+        .join(small_side(seats), "id")
+        .withColumn("set", map_texts(texts.sparkSession, "text", full_set, kind))
+        .select("*", "set.*")
+        .withColumns({"is_second": F.lit(False), "linked": F.col("id") == F.col("hub")})
+    )
+    return _connect_tiles(seated, ["hub", "block"], minhash)
+
+
+def _connect_across_blocks(blocks: DataFrame, minhash: MinHash, block_shingles: int) -> DataFrame:
+    """Links between the members that are apart from their hub and the other blocks of their star."""
+    members = blocks.where("blocks > 1 AND id != hub")
+    strays = materialize(_hopeful_strays(members, minhash.percent))
+    n_parties = _blocks_needed(minhash.hashes, block_shingles).alias("parties")
+    parties = broadcast_if_small(strays.groupBy("hub").agg(n_parties))
+    visitors = (
+        look_up(strays, parties, ["hub"])
+        .withColumn("party", F.pmod(F.hash("id"), "parties"))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    )
+    hosts = (
+        look_up(members, parties, ["hub"])
+        .withColumn("party", F.explode(F.sequence(F.lit(0), F.col("parties") - 1)))
+        .withColumn("is_second", F.lit(True))
+    )
+    both = visitors.unionByName(hosts, allowMissingColumns=True)
+    return _connect_tiles(both, ["hub", "block", "party"], minhash).select("id", "root")
 
 
-def _without_hopeless(members: DataFrame, percent: int) -> DataFrame:
-    """Drop unlinked members that share too little with their whole star to match anyone in it."""
+def _hopeful_strays(members: DataFrame, percent: int) -> DataFrame:
+    """The unlinked members that share enough with their whole star to match someone in it."""
+    # An id can come with several texts, so a member is told from others by its set as well.
+    members = members.withColumn("member", F.xxhash64("id", "shingles"))
     private = (
         members.select("hub", "member", F.explode("shingles").alias("shingle"))
         .groupBy("hub", "shingle")
@@ -229,36 +219,45 @@ def _without_hopeless(members: DataFrame, percent: int) -> DataFrame:
         .groupBy("hub", "member")
         .agg(F.count("*").alias("private"))
     )
-    sized = members.select("hub", "member", "linked", "size")
-    smallest = sized.groupBy("hub").agg(F.min("size").alias("smallest"))
-    shared = F.col("size") - F.coalesce("private", F.lit(0))
-    could_match = _reaches(percent, shared, F.col("size"), F.greatest("smallest", shared))
+    shared = F.col("size") - F.zeroifnull("private")
+    smallest_union = F.col("size") + F.greatest("smallest", shared) - shared
     return (
-        look_up(sized.join(private, ["hub", "member"], "left"), smallest, ["hub"])
-        .where(F.col("linked") | could_match)
-        .select(*sized.columns)
+        members.where("NOT linked")
+        .withColumn("size", F.size("shingles"))
+        .join(private, ["hub", "member"], "left")
+        .where(100 * shared >= percent * smallest_union)
     )
 
 
-def _place_in_tiles(members: DataFrame, hashes: int, block_shingles: int) -> DataFrame:
-    """Add each member's ``block`` in its star, and how many of the first blocks are its partners.
+def _connect_tiles(documents: DataFrame, tile: list[str], minhash: MinHash) -> DataFrame:
+    """Add each document's ``root``, the first of its tile that it is connected with.
 
-    Unlinked members fill the first blocks, which meet all blocks. Linked members are connected
-    through the hub already, so their blocks do not meet each other.
+    A tile's first documents meet its second ones, or each other if it has none.
     """
 
-    def blocks(linked: bool) -> Column:
-        weight = F.when(F.col("linked") == linked, F.col("size") + hashes).otherwise(0)
-        return F.ceil(F.sum(weight) / block_shingles)
-
-    layout = members.groupBy("hub").agg(blocks(False).alias("first"), blocks(True).alias("later"))
-    first, later, linked = F.col("first"), F.col("later"), F.col("linked")
-    return look_up(members, layout, ["hub"]).select(
-        "hub",
-        "member",
-        "linked",
-        F.when(linked, first + F.pmod("member", later))
-        .otherwise(F.pmod("member", first))
-        .alias("block"),
-        F.when(linked, first).otherwise(first + later).alias("partners"),
-    )
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.RecordBatch.from_struct_array(batch[0].flatten())
+            is_second, linked, sets, signatures = (
+                rows[name].to_numpy(zero_copy_only=False)
+                for name in ("is_second", "linked", "shingles", "signature")
+            )
+            signatures = np.frombuffer(b"".join(signatures), np.uint8).reshape(len(rows), -1)
+            roots = np.arange(len(rows))
+            for own in starmap(slice, pairwise(offsets_of(batch[0].value_lengths()))):
+                known = np.where(linked[own], own.start + linked[own].argmax(), roots[own])
+                n_first = np.count_nonzero(~is_second[own])
+                roots[own] = minhash.connect(sets[own], signatures[own], known, n_first)
+            yield pa.record_batch(
+                {
+                    **{name: rows[name] for name in _DOCUMENT},
+                    "linked": np.isin(roots, roots[linked]),
+                    # Only the sets of stars with several blocks are needed again.
+                    "shingles": pc.if_else(pc.greater(rows["blocks"], 1), rows["shingles"], None),
+                    "root": rows["id"].take(roots),
+                }
+            )
+
+    schema = documents.select(*_DOCUMENT, F.col("id").alias("root")).schema.toNullable()
+    tiles = documents.groupBy(*tile).agg(F.sort_array(F.collect_set(F.struct(*_DOCUMENT))))
+    return tiles.drop(*tile).mapInArrow(connect, schema)

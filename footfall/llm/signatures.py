@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -80,16 +81,16 @@ class MinHash:
         rows = [signatures[:, row * bands : (row + 1) * bands] for row in range(self.band_rows)]
         return combine([*rows, np.arange(bands, dtype=np.uint64)]).view(np.int64)
 
-    def spanning_links(
-        self, sets: list[np.ndarray], signatures: np.ndarray, groups: np.ndarray, n_first: int
-    ) -> list[tuple[int, int]]:
-        """Confirmed links that connect whatever the links from the first block to the rest connect.
+    def connect(
+        self, sets: Sequence[np.ndarray], signatures: np.ndarray, groups: np.ndarray, n_first: int
+    ) -> np.ndarray:
+        """Merge the ``groups`` of linked documents. A merged group keeps the smallest number.
 
-        The first ``n_first`` documents are one block. If there are no others, the block is compared
-        with itself. Documents with the same ``groups`` number are known to be connected; their
-        pairs are skipped, so there are fewer links than documents.
+        The first ``n_first`` documents are compared with the others, or with each other if there
+        are no others. Pairs that are in one group already are skipped. A pair is judged first by its
+        signatures and then, if they are close, by its full sets.
         """
-        links, groups, sizes = [], groups.copy(), np.array([len(members) for members in sets])
+        groups, sizes = groups.copy(), np.array([len(members) for members in sets])
         for one in range(n_first):
             others = np.arange(one + 1 if n_first == len(sets) else n_first, len(sets))
             others = others[groups[others] != groups[one]]
@@ -101,8 +102,6 @@ class MinHash:
             shared = sets[one].take(np.searchsorted(sets[one], theirs), mode="clip") == theirs
             common = np.add.reduceat(shared, offsets_of(sizes[others])[:-1], dtype=np.int64)
             unions = sizes[one] + sizes[others] - common
-            for other in others[100 * common >= self.percent * unions].tolist():
-                if groups[other] != groups[one]:
-                    groups[groups == groups[other]] = groups[one]
-                    links.append((one, other))
-        return links
+            joined = groups[[one, *others[100 * common >= self.percent * unions]]]
+            groups[np.isin(groups, joined)] = joined.min()
+        return groups
