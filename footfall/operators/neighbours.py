@@ -1,15 +1,16 @@
 """Nearest neighbours among unit vectors, without comparing all pairs.
 
-Space is divided into cells around random pivots, several times over with different pivots. A vector
-is compared with all vectors that share one of its cells. This is approximate: a true neighbour is
-missed if every division happens to part the two. A crowded cell is cut into tiles that different
-tasks work through, so no member of it is ever left out.
+Space is divided around random pivots, and each cell that is still too large is divided again, so
+the work grows as ``n log n``. This is done several times over with different pivots, and a vector
+is compared with all that share one of its cells. Its neighbours' neighbours are then tried too. The
+result is approximate: a true neighbour is missed if none of this brings the two together.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable
+from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -21,117 +22,132 @@ from footfall.operators.joins import look_up
 from footfall.operators.ranking import DEFAULT_TOP, top_n
 from footfall.session import materialize, shuffle_partitions
 
-MAX_CELLS = 16_384
 # Similarities are rounded to this many digits, so that ties do not depend on how work is divided.
 DIGITS = 6
 
+_PIVOTS_PER_SPLIT = 256
+_VECTORS_PER_TASK = 16_384
 # More than rounding and single precision can move a similarity.
 _SLACK = 1e-5
-_PRODUCTS_AT_ONCE = 500_000
+_PAIR_SCHEMA = "id BIGINT, other_id BIGINT, similarity DOUBLE"
 
 
 def nearest_neighbours(
     vectors: DataFrame,
     k: int = DEFAULT_TOP,
     divisions: int = 8,
-    cell_size: int = 512,
-    tile_size: int = 8192,
+    cell_size: int = 2048,
+    refinements: int = 1,
 ) -> DataFrame:
     """``id``, ``rk``, ``other_id`` and cosine ``similarity`` of each ``vector``'s ``k`` nearest.
 
     Args:
         divisions: How often space is divided. More divisions miss fewer neighbours.
-        cell_size: The average number of vectors per cell. With no more vectors than this in all,
-            the result is exact.
-        tile_size: A task compares about this many vectors with as many others at a time.
+        cell_size: A cell with more vectors than this is divided again.
+        refinements: How often the neighbours of neighbours are tried.
     """
+    if cell_size <= k:
+        raise ValueError(f"a cell must hold more than {k} vectors, got {cell_size}")
     vectors = materialize(vectors.select("id", "vector"))
-    count = vectors.count()
-    cells = min(math.ceil(count / cell_size), MAX_CELLS)
-    if cells > 1:
-        pivots = _draw_pivots(vectors, count, cells * divisions)
-        members = materialize(_assign_cells(vectors, pivots, cells))
-    else:
-        members = vectors.withColumn("cell", F.lit(0))
-    pairs = _best_in_tiles(_cut_into_tiles(members, tile_size), k)
-    once = pairs.groupBy("id", "other_id").agg(F.max("similarity").alias("similarity"))
-    ranked = top_n(once, ["id"], "other_id", k, score="similarity")
-    return ranked.select("id", "rk", "other_id", "similarity")
-
-
-def _draw_pivots(vectors: DataFrame, count: int, wanted: int) -> np.ndarray:
-    """The vectors with the lowest lots. Only about twice as many ever leave their tasks."""
-    lot = F.abs(F.xxhash64("id") / 2.0**63)
-    drawn = vectors.where(lot <= 2 * (wanted + 20) / count).orderBy(lot).limit(wanted)
-    return np.array([row.vector for row in drawn.collect()], dtype=np.float32)
-
-
-def _assign_cells(vectors: DataFrame, pivots: np.ndarray, cells: int) -> DataFrame:
-    """One row per vector and division of ``cells`` pivots, with the ``cell`` of the nearest one."""
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in pa.table(batch).to_batches(_PRODUCTS_AT_ONCE // cells):
-                points = rows["vector"].flatten().to_numpy().reshape(len(rows), -1)
-                for first in range(0, len(pivots), cells):
-                    nearest = (points @ pivots[first : first + cells].T).argmax(axis=1)
-                    yield rows.append_column("cell", pa.array(first + nearest, pa.int32()))
-
-    return vectors.mapInArrow(assign, "id BIGINT, vector ARRAY<FLOAT>, cell INT")
+    roots = vectors.withColumn("cell", F.explode(F.lit(list(range(divisions))).cast("array<long>")))
+    nearest = _best(_best_in_cells(_divide(roots, cell_size), k), k)
+    for _ in range(refinements):
+        nearest = materialize(nearest)
+        nearest = _best(nearest.drop("rk").union(_second_neighbours(nearest, vectors)), k)
+    return nearest.select("id", "rk", "other_id", "similarity")
 
 
-def _cut_into_tiles(members: DataFrame, tile_size: int) -> DataFrame:
-    """Lay a grid over each cell. A vector asks along its row and is offered down its column."""
-    grids = members.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("width"))
-    own = F.pmod(F.xxhash64("id"), "width")
-    lines = F.sequence(F.lit(0), F.col("width") - 1)
-    tiles = F.array_union(
-        F.transform(lines, lambda line: F.struct(own.alias("row"), line.alias("column"))),
-        F.transform(lines, lambda line: F.struct(line.alias("row"), own.alias("column"))),
+def _best(pairs: DataFrame, k: int) -> DataFrame:
+    once = pairs.groupBy("id", "other_id").agg(F.max("similarity").alias("similarity"))
+    return top_n(once, ["id"], "other_id", k, score="similarity")
+
+
+def _second_neighbours(nearest: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Score each vector against its neighbours and theirs, as a pair in both directions."""
+    onward = nearest.groupBy("id").agg(F.collect_list("other_id")).toDF("other_id", "onward")
+    pairs = (
+        look_up(nearest, onward, ["other_id"])
+        .select("id", F.explode(F.array_append("onward", F.col("other_id"))).alias("other_id"))
+        .where("id != other_id")
+        .distinct()
+        .join(vectors, "id")
+    )
+    products = F.zip_with("vector", "other", lambda x, y: x.cast("double") * y)
+    similarity = F.round(F.aggregate(products, F.lit(0.0), lambda total, x: total + x), DIGITS)
+    scored = look_up(pairs, vectors.toDF("other_id", "other"), ["other_id"]).select(
+        F.array("id", "other_id").alias("ends"), similarity.alias("similarity")
     )
-    return (
-        look_up(members, grids, ["cell"])
-        .select("*", F.inline(tiles))
-        .withColumns({"asks": F.col("row") == own, "is_offered": F.col("column") == own})
+    both = scored.withColumn("ends", F.explode(F.array("ends", F.reverse("ends"))))
+    return both.select(F.col("ends")[0], F.col("ends")[1], "similarity")
+
+
+def _divide(members: DataFrame, cell_size: int) -> DataFrame:
+    """Split the members' cells, level by level, until none has more than ``cell_size``."""
+    finished = []
+    for level in count():
+        sizes = materialize(members.groupBy("cell").agg(F.count("*").alias("size")))
+        crowded = sizes.where(F.col("size") > cell_size)
+        finished.append(look_up(members, crowded, ["cell"], "left_anti"))
+        if crowded.isEmpty():
+            break
+        members = materialize(_split(look_up(members, crowded, ["cell"]), cell_size, level))
+    return reduce(DataFrame.union, finished)
+
+
+def _split(members: DataFrame, cell_size: int, level: int) -> DataFrame:
+    """Move each member to the subcell of its nearest pivot. A large cell is shared among tasks."""
+
+    def assign(rows: pa.Table) -> pa.Table:
+        pivots = rows.filter(rows["is_pivot"]).sort_by("lot")
+        moving = rows.filter(pc.invert(rows["is_pivot"]))
+        centres = pc.list_flatten(pivots["vector"]).to_numpy().reshape(len(pivots), -1)
+        points = pc.list_flatten(moving["vector"]).to_numpy().reshape(-1, centres.shape[1])
+        closeness = points @ centres.T
+        # Equal vectors are dealt out among their equal pivots, or their cell would never shrink.
+        tied = np.cumsum(closeness >= closeness.max(axis=1, keepdims=True) - _SLACK, axis=1)
+        chosen = (tied > (moving["lot"].to_numpy() % tied[:, -1])[:, None]).argmax(axis=1)
+        return moving.select(["id", "vector"]).append_column("cell", pivots["lot"].take(chosen))
+
+    tasks = F.ceil(F.col("size") / _VECTORS_PER_TASK)
+    drawn = members.withColumn("lot", F.xxhash64(F.lit(level), "cell", "id"))
+    # Subcells get a quarter of the limit on average, so that few of them need another level.
+    pivots = (
+        top_n(drawn, ["cell"], "id", _PIVOTS_PER_SPLIT, score="lot")
+        .where(F.col("rk") <= 4 * F.col("size") / cell_size)
+        .withColumn("task", F.explode(F.sequence(F.lit(0), tasks - 1)))
     )
+    both = drawn.withColumn("task", F.pmod(F.hash("id"), tasks)).unionByName(pivots, True)
+    both = both.withColumn("is_pivot", F.isnotnull("rk"))
+    return _per_group(both, ["cell", "task"], assign, "id BIGINT, vector ARRAY<FLOAT>, cell BIGINT")
 
 
-def _best_in_tiles(tiles: DataFrame, k: int) -> DataFrame:
-    """For each asking vector of each tile, the ``k`` most similar ones offered there."""
+def _best_in_cells(members: DataFrame, k: int) -> DataFrame:
+    """For each vector of each cell, the ``k`` most similar other ones there."""
 
-    def best_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
+    def compare(cell: pa.Table) -> pa.Table:
         """Single precision finds the few pairs that matter, and double precision scores them."""
-        # A vector may also find itself, so one more is kept.
-        rough, keep = left @ right.T, min(k + 1, len(right))
+        cell = cell.sort_by("id")
+        points = pc.list_flatten(cell["vector"]).to_numpy().reshape(len(cell), -1)
+        # A vector also finds itself, so one more is kept.
+        rough, keep = points @ points.T, min(k + 1, len(cell))
         # Each of that many groups has a vector at least this good, which is cheaper than sorting.
         bars = np.min([group.max(axis=1) for group in np.array_split(rough, keep, axis=1)], axis=0)
-        row, column = np.divmod(np.flatnonzero(rough >= bars[:, None] - _SLACK), len(right))
-        exact = np.einsum("ij,ij->i", left[row], right[column], dtype=np.float64).round(DIGITS)
+        row, column = np.divmod(np.flatnonzero(rough >= bars[:, None] - _SLACK), len(cell))
+        parts = np.array_split(np.arange(len(row)), len(row) // 100_000 + 1)
+        exact = np.concatenate(
+            [np.einsum("ij,ij->i", points[row[p]], points[column[p]], dtype=float) for p in parts]
+        ).round(DIGITS)
         order = np.lexsort((column, -exact, row))
         best = order[np.arange(len(row)) - np.searchsorted(row, row) < keep]
-        return row[best], column[best], exact[best]
-
-    def compare(tile: pa.Table) -> pa.Table:
-        schema = pa.schema({"id": pa.int64(), "other_id": pa.int64(), "similarity": pa.float64()})
-        found = [schema.empty_table()]
-        asking, offered = tile.filter(tile["asks"]), tile.filter(tile["is_offered"]).sort_by("id")
-        if len(asking) and len(offered):
-            left, right = (
-                pc.list_flatten(side["vector"]).to_numpy().reshape(len(side), -1)
-                for side in (asking, offered)
-            )
-            step = max(_PRODUCTS_AT_ONCE // len(right), 1)
-            for start in range(0, len(left), step):
-                row, column, similarity = best_pairs(left[start : start + step], right)
-                ids = [asking["id"].take(start + row), offered["id"].take(column)]
-                found.append(pa.table([*ids, similarity], schema=schema))
-        return pa.concat_tables(found)
-
-    # Tiles are small in bytes but heavy in arithmetic, so their partitions must not be merged.
-    key = ["cell", "row", "column"]
-    return (
-        tiles.repartition(shuffle_partitions(tiles.sparkSession), *key)
-        .groupBy(*key)
-        .applyInArrow(compare, "id BIGINT, other_id BIGINT, similarity DOUBLE")
-        .where(F.col("id") != F.col("other_id"))
-    )
+        ids = [cell["id"].take(row[best]), cell["id"].take(column[best])]
+        return pa.table([*ids, exact[best]], ["id", "other_id", "similarity"])
+
+    return _per_group(members, ["cell"], compare, _PAIR_SCHEMA).where("id != other_id")
+
+
+def _per_group(
+    rows: DataFrame, key: list[str], function: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Groups are small in bytes but heavy in arithmetic, so their partitions must not be merged."""
+    spread = rows.repartition(shuffle_partitions(rows.sparkSession), *key)
+    return spread.groupBy(*key).applyInArrow(function, schema)

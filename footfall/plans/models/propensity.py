@@ -20,7 +20,8 @@ def score_shoppers(
     """Per user known before the cut: ``score``, the chance of a purchase in the 24 hours after it.
 
     A logistic regression learns from the last ``training_days`` before the cut, each described by
-    the days before it. ``bought`` is the true outcome, which is there for evaluation only.
+    the user's counts over all time before it, within the cut's last ``history_days``, and on the
+    previous day. ``bought`` is the true outcome, which is there for evaluation only.
     """
     if not 0 < training_days < history_days:
         raise ValueError("training_days must be positive and leave some history before them")
@@ -45,7 +46,7 @@ def _snapshots(events: DataFrame, cut_ts: int, history_days: int, training_days:
     days_from_cut = floor_div(F.col("time_ms") - cut_ts * SECOND, DAY)
     daily = (
         shop_events(events.where(F.col("ts") < cut_ts + DAY // SECOND), "user_id")
-        # Older rows only show that the user is known, so they can share one day.
+        # Older rows only enter the all-time counts, so they can share one day.
         .groupBy("user_id", F.greatest(days_from_cut, F.lit(-history_days - 1)).alias("day"))
         .agg(*count_behaviors())
         .withColumn("target_day", F.explode(F.sequence(F.lit(-training_days), F.lit(0))))
@@ -58,6 +59,7 @@ def _snapshots(events: DataFrame, cut_ts: int, history_days: int, training_days:
     history, scale = day.between(-history_days, target - 1), history_days / (history_days + target)
     features = [
         *[total(F.col(name), history) * scale for name in BEHAVIOR_COUNTS],
+        *[total(F.col(name), day < target) for name in BEHAVIOR_COUNTS],
         total(F.lit(1), history) * scale,
         total(F.col("pv"), day == target - 1),
         total(F.col("carts") + F.col("favs"), day == target - 1),

@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+from footfall.operators import graphs, neighbours
 from footfall.operators.graphs import (
     both_directions,
     connected_components,
@@ -15,6 +16,7 @@ from footfall.operators.graphs import (
     shortest_hops,
 )
 from footfall.operators.neighbours import nearest_neighbours
+from footfall.session import materialize
 from tests.support import frame, rows_of
 
 EDGES = "source BIGINT, target BIGINT, weight BIGINT"
@@ -63,6 +65,29 @@ def test_hops_through_long_corridors_junctions_and_circles(spark):
     assert rows_of(hops) == sorted(expected.items())
 
 
+def test_a_two_way_chain_takes_a_logarithmic_number_of_steps(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(graphs, "materialize", lambda rows: steps.append(1) or materialize(rows))
+    links = [(page, page + 1, 1) for page in range(1000)]
+    edges = both_directions(frame(spark, links, EDGES)).union(frame(spark, [(700, 0, 1)], EDGES))
+    hops = shortest_hops(edges, frame(spark, [(0,)], "node BIGINT"))
+    assert rows_of(hops) == [(page, page) for page in range(1001)]
+    assert len(steps) < 35
+
+
+def test_communities_have_converged(spark):
+    rng = np.random.default_rng(0)
+    same_group = np.arange(120)[:, None] // 20 == np.arange(120) // 20
+    links = np.triu(rng.random((120, 120)) < np.where(same_group, 0.4, 0.02), 1)
+    weights = (links | links.T).astype(int)
+    edges = frame(spark, [(*link, 1) for link in np.argwhere(weights).tolist()], EDGES)
+    found = np.array([community for _, community in rows_of(find_communities(edges))])
+    surplus = weights - np.outer(weights.sum(0), weights.sum(0)) / weights.sum()
+    np.fill_diagonal(surplus, 0)
+    ties = surplus @ (found[:, None] == np.arange(120))
+    assert np.all(ties[np.arange(120), found] >= ties.max(axis=1) - 1e-9)
+
+
 def test_components_of_long_chains_and_a_star(spark):
     chain = random.Random(0).sample(range(-20_000, 0), 20_000)
     edges = [(a, b, 1) for a, b in itertools.pairwise(chain)]
@@ -72,7 +97,7 @@ def test_components_of_long_chains_and_a_star(spark):
 
 
 def test_a_hub_does_not_merge_communities(cliques):
-    communities = groups_of(find_communities(cliques, settled=0).where("node != 99"))
+    communities = groups_of(find_communities(cliques).where("node != 99"))
     assert communities == [[*range(8)], [*range(8, 16)], [*range(16, 24)], [50, 51]]
 
 
@@ -103,13 +128,17 @@ def neighbours_and_truth(spark, count, **options):
 
 
 @pytest.mark.parametrize("count", [1, 3, 500])
-def test_neighbours_within_a_cell_are_exact_however_it_is_tiled(spark, count):
-    found, truth = neighbours_and_truth(spark, count, tile_size=100)
+def test_neighbours_within_a_cell_are_exact(spark, count):
+    found, truth = neighbours_and_truth(spark, count)
     assert found == truth
 
 
-def test_neighbours_across_cells_are_nearly_all_found(spark):
-    found, truth = neighbours_and_truth(spark, 3000, cell_size=100)
+@pytest.mark.parametrize("count", [400, 4000])
+def test_neighbours_across_cells_are_nearly_all_found(spark, monkeypatch, count):
+    monkeypatch.setattr(neighbours, "_PIVOTS_PER_SPLIT", 16)
+    found, truth = neighbours_and_truth(spark, count, cell_size=200)
     assert [row[:2] for row in found] == [row[:2] for row in truth]
-    missed = {row[::2] for row in truth} - {row[::2] for row in found}
+    # Among copies of one vector, any is as near as another.
+    fifth_best = {own: similarity for own, _, _, similarity in truth}
+    missed = [row for row in found if row[3] < fifth_best[row[0]]]
     assert len(missed) < 0.02 * len(truth)

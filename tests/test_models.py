@@ -176,5 +176,7 @@ def test_communities_recover_tastes_without_seeing_categories(spark, sample_dir,
 
 def test_similar_items_share_categories_without_seeing_them(spark, sample_dir, category_of):
     rows = rows_of(reports.similar_item_vectors(spark, sample_dir))
-    assert len(rows) > 0.95 * 5 * len(category_of)
+    assert {row[0] for row in rows} == set(category_of)
+    rows = [row for row in rows if row[1] is not None]
+    assert set(Counter(row[0] for row in rows).values()) == {5}
     assert np.mean([category_of[item] == category_of[other] for item, _, other, _ in rows]) > 0.5
