@@ -15,6 +15,8 @@ from footfall.operators.lateness import WEB_LOG_LATENESS, Lateness
 from footfall.operators.ranking import DEFAULT_TOP
 from footfall.operators.windows import ITEM_WINDOWS, URL_WINDOWS, Windows
 from footfall.plans.ingest.loading import OnMalformed, load_lines
+from footfall.plans.ingest.replay import replay_quarantine, tidy_shop_line
+from footfall.plans.items.frequency import run_view_frequencies
 from footfall.plans.items.history import backfill_item_rankings
 from footfall.plans.items.live import run_hot_items
 from footfall.plans.items.live_sql import run_hot_items_sql
@@ -23,15 +25,17 @@ from footfall.plans.lateness.live import (
     run_too_late_requests,
     run_url_counts,
 )
+from footfall.plans.servers.merging import run_merge_server_logs
 from footfall.plans.shoppers.live import run_abandoned_carts, run_dedupe, run_view_purchase_pairs
 from footfall.plans.shoppers.profiles import UserProfiles
 from footfall.plans.site.live import run_client_bursts, run_site_visits
 from footfall.plans.traffic.estimates import run_visitor_estimates
-from footfall.plans.traffic.live import run_page_views, run_unique_visitors
+from footfall.plans.traffic.live import run_live_traffic, run_page_views, run_unique_visitors
 from footfall.plans.traffic.maintained import hourly_traffic_table, run_daily_running_visitors
 from footfall.plans.traffic.partials import run_merge_view_counts, run_merge_visitor_sets
 from footfall.plans.urls.history import backfill_url_rankings
 from footfall.plans.urls.live import run_hot_urls
+from footfall.plans.urls.revisions import run_url_revisions
 from footfall.plans.urls.spikes import run_url_spikes
 from footfall.plans.urls.updates import run_latest_counts, run_ranking_revisions
 from footfall.session import build_session
@@ -54,6 +58,7 @@ _FEED_JOBS = {
     "daily-running-visitors": (feeds.BEHAVIOR_EVENTS, run_daily_running_visitors),
     "dedupe": (feeds.BEHAVIOR_EVENTS, run_dedupe),
     "latest-url-counts": (feeds.URL_COUNT_UPDATES, run_latest_counts),
+    "merge-server-logs": (feeds.SERVER_REQUESTS, run_merge_server_logs),
     "merge-view-counts": (feeds.VIEW_COUNT_PARTIALS, run_merge_view_counts),
     "merge-visitor-sets": (feeds.VISITOR_SETS, run_merge_visitor_sets),
     "ranking-revisions": (feeds.URL_COUNT_UPDATES, run_ranking_revisions),
@@ -61,6 +66,7 @@ _FEED_JOBS = {
     "too-late-requests": (feeds.ACCESS_EVENTS, run_too_late_requests),
     "url-counts": (feeds.ACCESS_EVENTS, run_url_counts),
     "url-spikes": (feeds.ACCESS_EVENTS, run_url_spikes),
+    "view-frequencies": (feeds.BEHAVIOR_EVENTS, run_view_frequencies),
     "view-purchase-pairs": (feeds.BEHAVIOR_EVENTS, run_view_purchase_pairs),
     "visitor-estimates": (feeds.BEHAVIOR_EVENTS, run_visitor_estimates),
 }
@@ -88,6 +94,17 @@ def _hot_urls(spark: SparkSession, args: argparse.Namespace) -> None:
     run_hot_urls(spark, _source(args), _run(args), windows, lateness, args.top)
 
 
+def _url_revisions(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store every version of the URL rankings that is published."""
+    windows, lateness = Windows(args.size, args.slide), Lateness(args.disorder, args.lateness)
+    run_url_revisions(spark, _source(args), _run(args), windows, lateness, args.top)
+
+
+def _live_traffic(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish each window's views and visitors as soon as time passes its end, from shop lines."""
+    run_live_traffic(spark, _source(args), _run(args), args.size)
+
+
 def _page_views(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count the page views of every window, from shop lines."""
     run_page_views(spark, _source(args), _run(args), args.size)
@@ -110,6 +127,11 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     load_lines(spark, source, line_format, args.output, load=args.load, on_malformed=args.malformed)
 
 
+def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Repair a load's quarantined shop lines, and move those that become valid to its events."""
+    replay_quarantine(spark, args.output, SHOP_LINES, tidy_shop_line, load=args.load)
+
+
 def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge one load of typed shop events into a maintained table."""
     events = spark.read.schema(feeds.BEHAVIOR_EVENTS.schema).parquet(args.input)
@@ -174,12 +196,12 @@ def _parser() -> argparse.ArgumentParser:
         _add_ranking_options(items, ITEM_WINDOWS)
         _add_max_delay(items)
 
-    urls = text_job(_hot_urls)
-    _add_ranking_options(urls, URL_WINDOWS)
-    _add_duration(urls, "--disorder", "wait before a window fires", WEB_LOG_LATENESS.disorder_ms)
-    _add_duration(urls, "--lateness", "revise a window for this long", WEB_LOG_LATENESS.allowed_ms)
+    for urls in map(text_job, (_hot_urls, _url_revisions)):
+        _add_ranking_options(urls, URL_WINDOWS)
+        _add_duration(urls, "--disorder", "wait before firing", WEB_LOG_LATENESS.disorder_ms)
+        _add_duration(urls, "--lateness", "revise for this long", WEB_LOG_LATENESS.allowed_ms)
 
-    for traffic in map(text_job, (_page_views, _unique_visitors)):
+    for traffic in map(text_job, (_page_views, _unique_visitors, _live_traffic)):
         _add_duration(traffic, "--size", "length of a window", HOUR)
         _add_max_delay(traffic)
 
@@ -193,6 +215,9 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--load", required=True, help="name of this input; a rerun replaces it")
     ingest.add_argument("--malformed", choices=get_args(OnMalformed), default="fail")
 
+    replay = command(_replay, "--output")
+    replay.add_argument("--load", required=True, help="name under which the lines were ingested")
+
     upsert = command(_upsert, "--input", "--output")
     _add_name(upsert, _MAINTAINED_TABLES)
     upsert.add_argument("--load", required=True, help="name of this input; a rerun is skipped")

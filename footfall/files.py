@@ -62,6 +62,15 @@ class Files:
         finally:
             stream.close()
 
+    def pin(self, path: str, **settings: object) -> None:
+        """Store ``settings`` at ``path`` the first time, and refuse other ones ever after."""
+        wanted = {name: repr(value) for name, value in settings.items()}
+        stored = self.read_note(path)
+        if stored is None:
+            self.write_note(path, wanted)
+        elif stored != wanted:
+            raise ValueError(f"{path} was written with {stored}, not with {wanted}")
+
     def remove(self, path: str) -> None:
         """Remove a working folder. Callers pass only folders that they have just made."""
         system, location = self._resolve(path)

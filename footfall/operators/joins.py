@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.session import broadcast_if_small
+
 
 def look_up(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -21,3 +23,8 @@ def look_up(
     theirs = {key: f"_looked_up_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
     return rows.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
+
+
+def sharing_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``stored`` rows whose keys occur in ``batch``. For a small batch, no others are shuffled."""
+    return look_up(stored, broadcast_if_small(batch.select(*keys).distinct()), keys, "left_semi")

@@ -103,6 +103,14 @@ def too_late(clocked: DataFrame, windows: Windows, lateness: Lateness) -> DataFr
     return late.withColumn("watermark_ms", lateness.watermark(F.col("clock_ms")))
 
 
+def missed_windows(clocked: DataFrame, windows: Windows, lateness: Lateness) -> DataFrame:
+    """The events that came after ``missed`` of their windows had expired, up to ``window_end``."""
+    expired = lateness.expired_until(F.col("clock_ms"))
+    spans = clip(with_span(clocked.where(expired.isNotNull()), windows), windows, until=expired)
+    missed = F.size(windows.ends(F.col("first_end"), F.col("last_end")))
+    return spans.withColumns({"window_end": F.col("last_end"), "missed": missed})
+
+
 def corrections(clocked: DataFrame, windows: Windows, lateness: Lateness, key: str) -> DataFrame:
     """The new total ``cnt`` that each late event gives its key in each fired, unexpired window.
 

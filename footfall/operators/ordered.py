@@ -81,6 +81,21 @@ def with_previous(
     return _own_rows(sliced.withColumn("previous", F.array(*previous)))
 
 
+def with_first_reaching(
+    rows: DataFrame, marks: DataFrame, level: str, mark: str, *tie_break: str
+) -> DataFrame:
+    """Add the smallest ``mark`` among the ``marks`` whose ``level`` is at least the row's.
+
+    ``marks`` has just these two columns. ``tie_break`` tells rows of one level apart.
+    """
+    tied = marks.withColumns({"_is_row": F.lit(0), **{name: F.col(mark) for name in tie_break}})
+    both = rows.withColumn("_is_row", F.lit(1)).unionByName(tied, allowMissingColumns=True)
+    downwards = both.withColumn("_depth", F.bitwise_not(level))
+    order = ["_depth", "_is_row", *tie_break]
+    found = with_running(downwards, [], order, F.min, {mark: F.col(mark)})
+    return found.where(F.col("_is_row") == 1).drop("_is_row", "_depth")
+
+
 def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, bool]:
     """Add each row's ``_slice``, and ``_continued_key`` if its key goes on in the next slice."""
     key = F.struct(*keys) if keys else F.lit(0)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from footfall.operators.joins import look_up
 from footfall.operators.ordered import with_running
 from footfall.operators.windows import Windows, count_spans, list_windows, sum_spans, with_span
-from footfall.session import materialize
+from footfall.session import broadcast_if_small, materialize
 
 DEFAULT_TOP = 5
 
@@ -42,7 +42,7 @@ def rank_all(rows: DataFrame, groups: Sequence[str], key: str, score: str = "cnt
 def rank_runs(
     runs: DataFrame, windows: Windows, key: str, n: int = DEFAULT_TOP, score: str = "cnt"
 ) -> DataFrame:
-    """The top ``n`` keys of every window, from runs.
+    """The top ``n`` keys of every window, from runs that are cached or materialized.
 
     If ``n`` keys stay at or above some place throughout a block, no key behind that place can rank
     anywhere in the block. This removes the long tail before runs are listed window by window.
@@ -55,14 +55,15 @@ def rank_runs(
         .where(F.col("covered_ms") == windows.block_ms)
     )
     last_sure = top_n(steady, ["block"], key, n, score).where(F.col("rk") == n)
-    contenders = look_up(runs, last_sure.select("block", place.alias("bar")), ["block"], "left")
+    bars = broadcast_if_small(last_sure.select("block", place.alias("bar")))
+    contenders = look_up(runs, bars, ["block"], "left")
     contenders = contenders.where(F.col("bar").isNull() | (place <= F.col("bar"))).drop("bar")
     return top_n(list_windows(contenders, windows), ["window_end"], key, n, score)
 
 
 def rank_spans(spans: DataFrame, windows: Windows, key: str, n: int = DEFAULT_TOP) -> DataFrame:
     """``window_end``, ``rk``, the key and ``cnt`` of every window's top ``n``, from spans."""
-    ranked = rank_runs(sum_spans(spans, windows, [key]), windows, key, n)
+    ranked = rank_runs(materialize(sum_spans(spans, windows, [key])), windows, key, n)
     return ranked.select("window_end", "rk", key, "cnt")
 
 

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from typing import Literal, get_args
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.files import Files
 from footfall.functions.time import utc_date
-from footfall.session import fresh_folder
-from footfall.sinks.tables import Partitioning, Table, overwrite_partitions
+from footfall.session import empty_frame, fresh_folder
+from footfall.sinks.tables import Partitioning, Table, overwrite_load
 from footfall.sources.feeds import ACCESS_LINES, BEHAVIOR_LINES
 from footfall.sources.formats import (
     LOG_LINES,
@@ -23,7 +25,8 @@ from footfall.sources.text import TextFiles
 
 OnMalformed = Literal["fail", "drop", "quarantine"]
 
-_QUARANTINE_SCHEMA = "feed STRING, arrival_no BIGINT, raw_line STRING, reason STRING"
+QUARANTINE_SCHEMA = "feed STRING, arrival_no BIGINT, raw_line STRING, reason STRING"
+NUMBERS_PER_LOAD = 10**13
 
 
 def load_lines(
@@ -38,35 +41,60 @@ def load_lines(
     """Add the valid lines to the table ``<output>/events``, by UTC date, and return that table.
 
     Args:
-        source: Text files, or archived lines with ``arrival_no`` and ``raw_line``.
-        load: A name for this input. Running a load again replaces its own rows, and its late lines
-            never displace what other loads brought for the same date.
+        source: Text files, or archived lines with ``arrival_no`` and ``raw_line``. Lines of text
+            files are numbered in a range that belongs to their load.
+        load: A name for this input. Running a load again replaces all its rows, in the quarantine
+            too, and its late lines never displace what other loads brought for the same date.
         on_malformed: ``fail`` writes nothing if any line is malformed, ``drop`` leaves such lines
             out, and ``quarantine`` keeps them in ``<output>/quarantine``.
     """
     if on_malformed not in get_args(OnMalformed):
         raise ValueError(f"on_malformed must be one of {get_args(OnMalformed)}")
-    parsed = line_format.parse(source.read(spark) if isinstance(source, TextFiles) else source)
-    by_date = Partitioning("event_date", utc_date(F.unix_millis("event_time")))
-    table = Table(spark, f"{output}/events", f"arrival_no BIGINT, {line_format.schema}", by_date)
+    if isinstance(source, TextFiles):
+        source = source.read(spark, lines_before=_numbers_before(spark, output, load))
+    parsed, quarantine = line_format.parse(source), f"{output}/quarantine"
+    table = event_table(spark, line_format, output)
     typed = valid_rows_or_fail(parsed) if on_malformed == "fail" else valid_rows(parsed)
-    table.add_load(typed, load)
+    table.add_load(typed.withColumn("is_repaired", F.lit(False)), load)
     if on_malformed == "quarantine":
-        write_quarantine(_rejected(parsed, line_format), f"{output}/quarantine", load)
-    return table.read()
+        write_quarantine(_rejected(parsed, line_format), quarantine, load)
+    elif Files(spark).exists(quarantine):
+        write_quarantine(empty_frame(spark, QUARANTINE_SCHEMA), quarantine, load)
+    return table.read().drop("is_repaired")
+
+
+def event_table(spark: SparkSession, line_format: LineFormat, output: str) -> Table:
+    """The typed events in ``output``. ``is_repaired`` marks those that came from the quarantine."""
+    schema = f"arrival_no BIGINT, {line_format.schema}, is_repaired BOOLEAN"
+    by_date = Partitioning("event_date", utc_date(F.unix_millis("event_time")))
+    return Table(spark, f"{output}/events", schema, by_date)
 
 
 def write_quarantine(rejected: DataFrame, path: str, load: str) -> None:
     """Keep malformed lines unchanged, in folders by feed and reason, for repair and replay."""
-    overwrite_partitions(rejected.withColumn("load", F.lit(load)), path, "feed", "reason", "load")
+    overwrite_load(rejected, path, load, "feed", "reason")
 
 
-def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    """The quarantined lines: ``feed``, ``arrival_no``, ``raw_line`` and ``reason``."""
-    stored = spark.read.schema(_QUARANTINE_SCHEMA).parquet(path)
+def read_quarantine(spark: SparkSession, path: str, load: str | None = None) -> DataFrame:
+    """The lines of all loads or of one: ``feed``, ``arrival_no``, ``raw_line`` and ``reason``."""
+    stored = spark.read.schema(f"{QUARANTINE_SCHEMA}, load STRING").parquet(path)
+    if load is not None:
+        stored = stored.where(F.col("load") == load)
     return stored.select("feed", "arrival_no", "raw_line", "reason")
 
 
+def _numbers_before(spark: SparkSession, output: str, load: str) -> int:
+    """Where a load's line numbers begin. It gets the next free range once, and keeps it."""
+    files, folder = Files(spark), f"{output}/_ranges"
+    path = f"{folder}/load-{quote(load, safe='')}.json"
+    note = files.read_note(path)
+    if note is None:
+        others = [name for name in files.names_in(folder) if f"{folder}/{name}" != path]
+        note = {"numbers_before": len(others) * NUMBERS_PER_LOAD}
+        files.write_note(path, note)
+    return note["numbers_before"]
+
+
 def _rejected(parsed: DataFrame, line_format: LineFormat) -> DataFrame:
     feed = F.lit(line_format.feed).alias("feed")
     return malformed_rows(parsed).select(feed, "arrival_no", "raw_line", "reason")

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.time import MINUTE
 from footfall.operators.events import views
 from footfall.operators.leaderboard import leaderboards
-from footfall.operators.ranking import DEFAULT_TOP, top_n
+from footfall.operators.ranking import DEFAULT_TOP, rank_runs, top_n
 from footfall.operators.windows import ITEM_WINDOWS, Windows
 from footfall.sinks.text import print_reports
 from footfall.sources.feeds import BEHAVIOR_LINES
 from footfall.sources.formats import SHOP_LINES
-from footfall.sources.text import TextFiles, restore_text_files
+from footfall.sources.text import TextFiles, as_archived, restore_text_files
+from footfall.streaming.closing import closes_windows, count_views_until_closed, diverted_views
+from footfall.streaming.console import Publisher
+from footfall.streaming.delay import DelayGate
 from footfall.streaming.lines import typed_stream
 from footfall.streaming.results import WindowResults
 from footfall.streaming.runner import Run
@@ -30,12 +36,25 @@ def run_hot_items(
 ) -> DataFrame:
     """Rank the ``n`` most viewed items of every window, and return the final rankings.
 
-    Counts only grow, so a window's new leaders are among its old leaders and the items that the
-    batch updated. No batch has to look at the rest of the window.
+    If the run has a maximum delay or keeps running, each ranking is published as soon as a line has
+    passed its window, and views that come after that go to ``diverted``. Otherwise all views count.
+    Counts only grow, so a window's new leaders are then among its old leaders and the items that the
+    batch updated, and no batch has to look at the rest of the window.
     """
-    run.pin(spark, windows=windows, n=n)
+    run.pin(spark, windows=windows, n=n, max_delay_ms=run.max_delay_ms, closes=closes_windows(run))
+    if closes_windows(run):
+        return count_views_until_closed(
+            spark,
+            source,
+            run,
+            windows,
+            key="item_id",
+            report=lambda runs, _: rank_runs(runs, windows, "item_id", n),
+            final=Publisher(spark, run, ITEM_RANKING_SCHEMA, _announce),
+        )
     events, quarantine = typed_stream(spark, source, SHOP_LINES, run)
-    counts = sliding_counts(views(events), windows, ["item_id"], run.max_delay_ms)
+    gate = DelayGate(views(events), run)
+    counts = sliding_counts(gate.credible, windows, ["item_id"], max_delay_ms=None)
 
     def rank(candidates: DataFrame) -> DataFrame:
         return top_n(candidates, ["window_end"], "item_id", n)
@@ -44,13 +63,14 @@ def run_hot_items(
         both = leaders.unionByName(challengers)
         return rank(both.groupBy("window_end", "item_id").agg(F.max("cnt").alias("cnt")))
 
-    def announce(ranking: DataFrame) -> None:
-        print_reports(leaderboards(ranking, "item_id"))
-
     results = WindowResults(
-        spark, run, ITEM_RANKING_SCHEMA, rank_again, condense=rank, announce=announce
+        spark, run, ITEM_RANKING_SCHEMA, rank_again, condense=rank, announce=_announce
     )
-    return results.consume(counts, quarantine=quarantine)
+    return results.consume(counts, gate, quarantine=quarantine)
+
+
+def _announce(ranking: DataFrame) -> None:
+    print_reports(leaderboards(ranking, "item_id"))
 
 
 def hot_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +78,18 @@ def hot_items(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run.once(spark, "hot-items")
     source = restore_text_files(BEHAVIOR_LINES.read(spark, data_dir), run.path("input"))
     return run_hot_items(spark, source, run)
+
+
+def hot_items_max_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rankings of a job that closes each window a minute after its end, and the later views.
+
+    A row's ``kind`` is ``rank``, or ``late`` for a view that missed ``cnt`` windows.
+    """
+    run = replace(Run.once(spark, "closing-hot-items"), max_delay_ms=MINUTE, max_ahead_ms=None)
+    lines = BEHAVIOR_LINES.read(spark, data_dir)
+    source = restore_text_files(lines, run.path("input"), keep_order=True)
+    ranks = run_hot_items(spark, source, run).withColumn("kind", F.lit("rank"))
+    late = as_archived(diverted_views(spark, run).read(), "arrival_no", lines)
+    late = late.withColumns({"kind": F.lit("late"), "cnt": F.col("missed")})
+    both = ranks.unionByName(late, allowMissingColumns=True)
+    return both.select("kind", "window_end", "rk", "arrival_no", "item_id", "cnt")

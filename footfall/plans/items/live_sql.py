@@ -9,17 +9,19 @@ from pyspark.sql import functions as F
 
 from footfall.functions.time import interval, utc_date
 from footfall.operators.changelog import changes_between, fold
+from footfall.operators.events import shop_events
 from footfall.operators.ranking import DEFAULT_TOP
 from footfall.operators.windows import ITEM_WINDOWS, Windows
-from footfall.sinks.batch_log import BatchLog
 from footfall.sinks.tables import Partitioning, Table
 from footfall.sinks.text import print_rows
+from footfall.sinks.upserts import UpsertTable
 from footfall.sources.feeds import BEHAVIOR_LINES
 from footfall.sources.formats import SHOP_LINES
 from footfall.sources.text import TextFiles, restore_text_files
-from footfall.streaming.handover import Handover
+from footfall.streaming.console import Publisher
+from footfall.streaming.delay import DelayGate
 from footfall.streaming.lines import typed_stream
-from footfall.streaming.runner import Run, each_batch
+from footfall.streaming.runner import Run
 
 # Runs on the stream, over the view of typed events.
 COUNT_VIEWS = """
@@ -29,17 +31,18 @@ COUNT_VIEWS = """
     GROUP BY window(et, :size, :slide), item_id
 """
 
-# Runs on every micro-batch, over the view of the counts that can rank. Streams allow no row_number.
+# Streams allow no row_number, so this runs on every micro-batch, over the counts that can rank.
 RANK_ITEMS = """
     WITH ranked AS (
         SELECT row_number() OVER best_first AS rk, item_id, cnt, window_end
-        FROM item_counts
+        FROM contending_items
         WINDOW best_first AS (PARTITION BY window_end ORDER BY cnt DESC, item_id)
     )
     SELECT * FROM ranked WHERE rk <= :n
 """
 
-_RANKING_SCHEMA = "rk BIGINT, item_id BIGINT, cnt BIGINT, window_end TIMESTAMP"
+_COUNT_SCHEMA = "item_id BIGINT, cnt BIGINT, window_end TIMESTAMP"
+_RANKING_SCHEMA = f"rk BIGINT, {_COUNT_SCHEMA}"
 _VIEW_NAMES = threading.Lock()
 
 
@@ -53,38 +56,51 @@ def run_hot_items_sql(
     """Write the ranking's changes to ``changelog`` as add and retract rows, and return that log.
 
     Every batch logs its net changes at once, also for windows that are still open, so nothing is
-    left to emit when the input ends. ``current`` holds the log's folded form.
+    left to emit when the input ends. ``current`` holds the log's folded form. The view
+    ``shop_events`` is the stream of events, and ``item_counts`` has the counts of all items so far.
     """
-    run.pin(spark, windows=windows, n=n)
-    events, quarantine = typed_stream(spark, source, SHOP_LINES, run)
-    events = events.select("item_id", "behavior", "ts", F.col("event_time").alias("et"))
+    run.pin(spark, windows=windows, n=n, max_delay_ms=run.max_delay_ms)
+    typed, quarantine = typed_stream(spark, source, SHOP_LINES, run)
+    gate = DelayGate(shop_events(typed), run, windows.first_end(F.col("time_ms")) - 1)
+    events = gate.credible.select("item_id", "behavior", "ts", F.col("event_time").alias("et"))
     if run.max_delay_ms is not None:
         events = events.withWatermark("et", interval(run.max_delay_ms))
     size, slide = interval(windows.size_ms), interval(windows.slide_ms)
-    counts = _query(COUNT_VIEWS, "shop_events", events, size=size, slide=slide)
+    updates = _query(COUNT_VIEWS, "shop_events", events, size=size, slide=slide)
 
     by_date = Partitioning("window_date", utc_date(F.unix_millis("window_end")))
+    counts = UpsertTable(spark, run.path("counts"), _COUNT_SCHEMA, by_date, _highest_counts)
     current = Table(spark, run.path("current"), _RANKING_SCHEMA, by_date)
-    changelog = BatchLog(spark, run.path("changelog"), f"is_add BOOLEAN, {_RANKING_SCHEMA}")
-    handover = Handover(spark, run)
+    change_schema = f"is_add BOOLEAN, {_RANKING_SCHEMA}"
+    changelog = Publisher(spark, run, change_schema, _print_changes, "changelog")
 
     def rank(item_counts: DataFrame) -> DataFrame:
-        return _query(RANK_ITEMS, "item_counts", item_counts, n=n)
+        return _query(RANK_ITEMS, "contending_items", item_counts, n=n)
 
-    def take_batch(updated: DataFrame, batch_id: int) -> None:
+    def take_batch(updated: DataFrame, batch_id: int, settled: int | None, _: int | None) -> None:
         def rank_again_and_log(leaders: DataFrame, challengers: DataFrame) -> DataFrame:
-            ranking = rank(_highest_counts(leaders.unionByName(challengers)))
-            changelog.write(changes_between(leaders, ranking), batch_id)
+            ranking = rank(_highest_counts(leaders.unionByName(rank(challengers))))
+            ranking = gate.handover.leave_rows(batch_id, "ranking", ranking)
+            changelog.publish(changes_between(leaders, ranking), batch_id)
             return ranking
 
-        # Stored rather than cached: replacing a view drops the caches that were built on it.
-        best_updated = handover.leave_rows(batch_id, "challengers", rank(updated))
-        current.merge(best_updated, rank_again_and_log, batch_id)
-        if run.console:
-            print_rows(changelog.read(batch_id), "window_end", "rk", "is_add")
+        if settled is not None:
+            updated = updated.where(F.unix_millis("window_end") > settled)
+        if counts.has(batch_id):
+            # A replay has nothing left to write, but must still commit the state store.
+            updated.count()
+        else:
+            with counts.adding(updated, batch_id) as stored:
+                current.merge(stored, rank_again_and_log, batch_id)
+        counts.read().createOrReplaceTempView("item_counts")
 
-    run.execute(spark, results=each_batch(counts, take_batch, "update"), quarantine=quarantine)
-    return changelog.read()
+    counts.read().createOrReplaceTempView("item_counts")
+    run.execute(spark, results=gate.each_update(updates, take_batch), quarantine=quarantine)
+    return changelog.log.read()
+
+
+def _print_changes(changes: DataFrame) -> None:
+    print_rows(changes, "window_end", "rk", "is_add")
 
 
 def _query(statement: str, view: str, rows: DataFrame, **parameters: object) -> DataFrame:

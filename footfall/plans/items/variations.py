@@ -19,6 +19,7 @@ from footfall.operators.windows import (
     window_counts,
     with_span,
 )
+from footfall.session import materialize
 from footfall.sources.feeds import BEHAVIOR_EVENTS
 
 
@@ -40,7 +41,7 @@ def rank_by_visitors(
     """The items of every window with the most distinct viewers ``uv``, beside their views."""
     runs = distinct_runs(views(events, "user_id", "item_id"), windows, ["item_id"], "user_id")
     runs = runs.withColumnsRenamed({"members": "uv", "cnt": "pv"})
-    ranking = rank_runs(runs, windows, "item_id", n, score="uv")
+    ranking = rank_runs(materialize(runs), windows, "item_id", n, score="uv")
     return ranking.select("window_end", "rk", "item_id", "uv", "pv")
 
 
@@ -61,7 +62,7 @@ def rank_by_gain(
     )
     runs = sum_spans(spans, windows, ["item_id"], ["cnt", "previous_cnt"])
     rising = runs.withColumn("gain", cnt - F.col("previous_cnt")).where(F.col("gain") > 0)
-    ranking = rank_runs(rising, windows, "item_id", n, score="gain")
+    ranking = rank_runs(materialize(rising), windows, "item_id", n, score="gain")
     return ranking.select("window_end", "rk", "item_id", "cnt", "previous_cnt", "gain")
 
 

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from footfall.functions.time import SECOND
 from footfall.operators.events import behavior_is, gets, is_get
 from footfall.operators.lateness import ASCENDING, WEB_LOG_LATENESS, Lateness, too_late
-from footfall.operators.ranking import DEFAULT_TOP, rank_spans
-from footfall.operators.windows import ITEM_WINDOWS, URL_WINDOWS, Windows, list_windows, sum_spans
+from footfall.operators.ranking import DEFAULT_TOP, rank_runs
+from footfall.operators.windows import ITEM_WINDOWS, URL_WINDOWS, Windows, list_windows
 from footfall.plans.items.live import ITEM_RANKING_SCHEMA
 from footfall.plans.urls.live import TOO_LATE_SCHEMA
 from footfall.sinks.batch_log import BatchLog
 from footfall.sources.feeds import ACCESS_EVENTS, BEHAVIOR_EVENTS
-from footfall.streaming.arrival import ArrivalClock, append_on_expiry
+from footfall.streaming.arrival import ArrivalClock, OpenWindows, append_on_expiry
+from footfall.streaming.closing import diverted_views
+from footfall.streaming.console import Publisher
 from footfall.streaming.runner import Run, each_batch
 
 
@@ -24,32 +26,38 @@ def run_url_counts(
     windows: Windows = URL_WINDOWS,
     lateness: Lateness = WEB_LOG_LATENESS,
 ) -> DataFrame:
-    """Append every URL's count to ``final`` when a window expires, and return those counts."""
+    """Append every URL's count to ``final`` when a window expires, and return those counts.
+
+    Requests that miss any of their windows are listed in ``diverted``.
+    """
+    spark, missed_schema = requests.sparkSession, "window_end BIGINT, missed BIGINT"
+    run.pin(spark, windows=windows, lateness=lateness)
     return append_on_expiry(
         requests.withColumn("time_ms", F.col("ts_ms")),
-        run,
-        windows=windows,
-        lateness=lateness,
-        key="url",
-        counts=is_get() & F.col("ts_ms").isNotNull(),
-        report=lambda spans: list_windows(sum_spans(spans, windows, ["url"]), windows),
-        schema="window_end BIGINT, url STRING, cnt BIGINT",
+        OpenWindows(ArrivalClock(spark, run), windows, lateness, "url", "STRING"),
+        counts=is_get(),
+        report=lambda runs, _: list_windows(runs, windows),
+        final=Publisher(spark, run, "window_end BIGINT, url STRING, cnt BIGINT"),
+        diverted=BatchLog(spark, run.path("diverted"), f"{ACCESS_EVENTS.schema}, {missed_schema}"),
     )
 
 
 def run_closed_item_rankings(
     events: DataFrame, run: Run, windows: Windows = ITEM_WINDOWS, n: int = DEFAULT_TOP
 ) -> DataFrame:
-    """Append a window's top items to ``final`` as soon as any event passes its end."""
+    """Append a window's top items to ``final`` as soon as any event passes its end.
+
+    Views that miss any of their windows are listed in ``diverted``.
+    """
+    spark = events.sparkSession
+    run.pin(spark, windows=windows, n=n)
     return append_on_expiry(
         events.withColumn("time_ms", F.col("ts") * SECOND),
-        run,
-        windows=windows,
-        lateness=ASCENDING,
-        key="item_id",
-        counts=behavior_is("pv") & F.col("ts").isNotNull(),
-        report=lambda spans: rank_spans(spans, windows, "item_id", n),
-        schema=ITEM_RANKING_SCHEMA,
+        OpenWindows(ArrivalClock(spark, run), windows, ASCENDING, "item_id", "BIGINT"),
+        counts=behavior_is("pv"),
+        report=lambda runs, _: rank_runs(runs, windows, "item_id", n),
+        final=Publisher(spark, run, ITEM_RANKING_SCHEMA),
+        diverted=diverted_views(spark, run),
     )
 
 

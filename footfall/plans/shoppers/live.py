@@ -1,8 +1,9 @@
 """Streaming jobs on single shop events: retries, abandoned carts, and views that led to buys.
 
-Removing retries and pairing events both need a memory of earlier events. Under a maximum delay that
-is Spark's state store. Without one the store would grow into a second copy of the whole feed, so
-the memory is then a table, of which a batch reads only the dates that it touches.
+Removing retries and pairing events both need a memory of earlier events. Spark's state store would
+grow into a second copy of the whole feed, so the memory is a table. A batch scans only the dates
+that it touches, and takes from them only the rows that share its keys. Under a maximum delay,
+events that come later go to ``diverted``, and older dates are never read again.
 """
 
 from __future__ import annotations
@@ -10,15 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.time import DAY, HOUR, SECOND, floor_div, floor_to, utc_date
-from footfall.operators.events import behavior_is, filled, shop_events
-from footfall.operators.joins import look_up
+from footfall.functions.time import HOUR, SECOND, floor_div, utc_date
+from footfall.operators.events import behavior_is, shop_events
+from footfall.operators.joins import look_up, sharing_keys
+from footfall.session import cached
 from footfall.sinks.batch_log import BatchLog
 from footfall.sinks.tables import Partitioning, Table
 from footfall.sources.feeds import BEHAVIOR_EVENTS
+from footfall.streaming.delay import DelayGate
 from footfall.streaming.keyed import process_keyed
-from footfall.streaming.runner import Run, append_to_folder, each_batch
-from footfall.streaming.state import mark_first_seen, with_event_time
+from footfall.streaming.runner import Run, append_to_folder
 from footfall.streaming.timeouts import timeouts
 
 _PAIR = ["user_id", "item_id"]
@@ -37,25 +39,17 @@ def run_dedupe(events: DataFrame, run: Run) -> DataFrame:
     Rows without a time cannot be placed, and go to ``quarantine``.
     """
     spark = events.sparkSession
-    run.pin(spark, has_max_delay=run.max_delay_ms is not None)
+    run.pin(spark, max_delay_ms=run.max_delay_ms)
     by_date = Partitioning("event_date", utc_date(F.col("ts") * SECOND))
     clean = Table(spark, run.path("events"), _EVENT_SCHEMA, by_date)
 
-    def append(rows: DataFrame, batch_id: int) -> None:
-        clean.add_load(rows, str(batch_id))
-
-    def append_unless_stored(rows: DataFrame, batch_id: int) -> None:
-        stored = clean.read_other_loads(clean.partitions_of(rows), str(batch_id))
-        append(look_up(rows.distinct(), stored, _EVENT, "left_anti"), batch_id)
-
-    if run.max_delay_ms is None:
-        results = each_batch(filled(events, "ts").select(*_EVENT), append_unless_stored)
-    else:
-        # Spark's watermark starts at 1970. Older events are judged as if they were from then.
-        dated = shop_events(events).withColumn("time_ms", F.greatest("time_ms", F.lit(1)))
-        timed = with_event_time(dated, run.max_delay_ms)
-        new = mark_first_seen(timed, "event_time", *_EVENT).where("is_new")
-        results = each_batch(new, append, mode="update")
+    def append_unless_stored(rows: DataFrame, batch_id: int, *_: int | None) -> None:
+        with cached(rows[_EVENT].distinct()) as new:
+            stored = clean.read_other_loads(clean.partitions_of(new), str(batch_id))
+            seen = sharing_keys(stored, new, _EVENT) if batch_id else stored
+            clean.add_load(look_up(new, seen, _EVENT, "left_anti"), str(batch_id))
+
+    results = DelayGate(shop_events(events), run).each_batch(append_unless_stored)
     quarantine = append_to_folder(events.where(F.isnull("ts")), run.path("quarantine"))
     run.execute(spark, results=results, quarantine=quarantine)
     return clean.read()
@@ -63,7 +57,7 @@ def run_dedupe(events: DataFrame, run: Run) -> DataFrame:
 
 def run_abandoned_carts(events: DataFrame, run: Run, timeout_ms: int = HOUR) -> DataFrame:
     """Append an alert to ``final`` for each cart not bought in time, and return the alerts."""
-    run.pin(events.sparkSession, timeout_ms=timeout_ms)
+    run.pin(events.sparkSession, timeout_ms=timeout_ms, max_delay_ms=run.max_delay_ms)
     deadline_ts = floor_div(F.col("deadline_ms"), SECOND).alias("deadline_ts")
     abandoned_carts = timeouts(
         _PAIR,
@@ -84,9 +78,10 @@ def run_view_purchase_pairs(
     Either event may arrive first. More ``salts`` spread one busy user and item over more tasks.
     """
     spark = events.sparkSession
-    run.pin(spark, within_ms=within_ms, salts=salts, has_max_delay=run.max_delay_ms is not None)
+    run.pin(spark, within_ms=within_ms, salts=salts, max_delay_ms=run.max_delay_ms)
     time = F.col("time_ms")
-    by_date = Partitioning("event_date", utc_date(time))
+    stretch = floor_div(time, within_ms)
+    by_date = Partitioning("event_date", utc_date(stretch * within_ms))
     history = Table(spark, run.path("history"), _STEP_SCHEMA, by_date)
     pairs = BatchLog(spark, run.path("pairs"), _MATCH_SCHEMA)
     steps = shop_events(events.where(behavior_is("pv", "buy")), *_PAIR).select(
@@ -94,26 +89,28 @@ def run_view_purchase_pairs(
     )
 
     def match(with_purchases: DataFrame, with_views: DataFrame) -> DataFrame:
-        bought = with_event_time(with_purchases.where("is_buy"), run.max_delay_ms)
-        viewed = with_event_time(with_views.where(~F.col("is_buy")), run.max_delay_ms)
+        bought, viewed = with_purchases.where("is_buy"), with_views.where("NOT is_buy")
         return _match(bought, viewed, within_ms, salts)
 
-    def match_with_history(new: DataFrame, batch_id: int) -> None:
-        reach = F.sequence(floor_to(time - within_ms, DAY), time + within_ms, F.lit(DAY))
-        dates = history.partitions_of(new.select(F.explode(reach).alias("time_ms")))
-        old = history.read_other_loads(dates, str(batch_id))
-        pairs.write(match(new, new.unionByName(old)).union(match(old, new)), batch_id)
+    def match_with_history(new: DataFrame, batch_id: int, *_: int | None) -> None:
+        # A purchase looks for views up to one stretch back, and a view for purchases one ahead.
+        reach = F.array(time, time + F.when(F.col("is_buy"), -within_ms).otherwise(within_ms))
+        sought = new.select(*_PAIR, ~F.col("is_buy"), F.explode(reach))
+        sought = sought.toDF(*_PAIR, "is_buy", "time_ms").withColumn("stretch", stretch)
+        old = history.read_other_loads(history.partitions_of(sought), str(batch_id))
+        if batch_id:
+            keys = [*_PAIR, "is_buy", "stretch"]
+            old = sharing_keys(old.withColumn("stretch", stretch), sought, keys).drop("stretch")
+        with cached(old):
+            pairs.write(match(new, new.unionByName(old)).union(match(old, new)), batch_id)
         history.add_load(new, str(batch_id))
 
-    if run.max_delay_ms is None:
-        run.execute(spark, results=each_batch(steps, match_with_history))
-    else:
-        run.execute(spark, results=each_batch(match(steps, steps), pairs.write))
+    run.execute(spark, results=DelayGate(steps, run).each_batch(match_with_history))
     return pairs.read()
 
 
 def _match(bought: DataFrame, viewed: DataFrame, within_ms: int, salts: int) -> DataFrame:
-    """An interval join of two tables or two streams.
+    """An interval join.
 
     Its key holds a stretch of time and a salt besides user and item. A purchase thus only meets
     views near its own time, and a busy pair's views are spread over many tasks.
@@ -127,15 +124,14 @@ def _match(bought: DataFrame, viewed: DataFrame, within_ms: int, salts: int) ->
         .withColumn("salt", F.explode(F.lit(list(range(salts)))))
         .alias("buy")
     )
-    view_time, buy_time = F.col("view.event_time"), F.col("buy.event_time")
-    in_time = buy_time.between(view_time, view_time + F.expr(f"INTERVAL {within_ms} MILLISECONDS"))
+    elapsed_ms = F.col("buy.time_ms") - F.col("view.time_ms")
     same_key = [F.col(f"buy.{key}") == F.col(f"view.{key}") for key in (*_PAIR, "stretch", "salt")]
-    return buy.join(view, [*same_key, in_time]).select(
+    return buy.join(view, [*same_key, elapsed_ms.between(0, within_ms)]).select(
         F.col("buy.arrival_no").alias("buy_arrival_no"),
         F.col("view.arrival_no").alias("view_arrival_no"),
         "buy.user_id",
         "buy.item_id",
-        (F.unix_seconds(buy_time) - F.unix_seconds(view_time)).alias("seconds_between"),
+        floor_div(elapsed_ms, SECOND).alias("seconds_between"),
     )
 
 

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.files import Files
 from footfall.operators.events import BEHAVIOR_COUNTS, count_behaviors, filled
-from footfall.session import cached, fresh_folder
-from footfall.sinks.tables import Table, by_hash
+from footfall.session import fresh_folder
+from footfall.sinks.tables import by_hash
+from footfall.sinks.upserts import UpsertTable
 from footfall.sources.feeds import BEHAVIOR_EVENTS
 from footfall.sources.loads import split_into_loads
 
-# A small load rewrites only the buckets of its users. A bucket can hold any number of files.
-_BUCKETS = 8
+DEFAULT_BUCKETS = 8
 _SCHEMA = (
     "user_id BIGINT, first_ts BIGINT, last_ts BIGINT, pv BIGINT, carts BIGINT, favs BIGINT,"
     " buys BIGINT, last_item STRUCT<ts: BIGINT, arrival_no: BIGINT, item_id: BIGINT>"
@@ -23,11 +24,13 @@ class UserProfiles:
     """A table with each user's first and last time, counts per behavior, and last item.
 
     The last item is stored with its event's time, so that an older event which comes in a later
-    load cannot replace it.
+    load cannot replace it. A load writes only its own users; now and then those are merged into
+    their hash ``buckets``, whose number cannot change once the table exists.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = Table(spark, path, _SCHEMA, by_hash("user_id", _BUCKETS))
+    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
+        Files(spark).pin(f"{path}/_settings.json", buckets=buckets)
+        self._table = UpsertTable(spark, path, _SCHEMA, by_hash("user_id", buckets), _combine)
 
     def apply(self, events: DataFrame, load: str) -> None:
         """Merge a load of events in. One that has been applied before is skipped."""
@@ -42,8 +45,11 @@ class UserProfiles:
                 F.max(item).alias("last_item"),
             )
         )
-        with cached(profiles):
-            self._table.merge(profiles, _combine, load)
+        self._table.add(profiles, load)
+
+    def compact(self) -> None:
+        """Bring the buckets up to date, for readers that go straight to the Parquet files."""
+        self._table.compact()
 
     def read(self) -> DataFrame:
         """One row per user."""
@@ -51,16 +57,12 @@ class UserProfiles:
         return stored.withColumn("last_item_id", F.col("last_item.item_id")).drop("last_item")
 
 
-def _combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return (
-        stored.unionByName(new)
-        .groupBy("user_id")
-        .agg(
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-            *[F.sum(name).alias(name) for name in BEHAVIOR_COUNTS],
-            F.max("last_item").alias("last_item"),
-        )
+def _combine(profiles: DataFrame) -> DataFrame:
+    return profiles.groupBy("user_id").agg(
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        *[F.sum(name).alias(name) for name in BEHAVIOR_COUNTS],
+        F.max("last_item").alias("last_item"),
     )
 
 
@@ -69,4 +71,5 @@ def user_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = UserProfiles(spark, fresh_folder(spark, "user-profiles"))
     for name, load in split_into_loads(BEHAVIOR_EVENTS.read(spark, data_dir)).items():
         profiles.apply(load, name)
+    profiles.compact()
     return profiles.read()

@@ -9,7 +9,6 @@ from footfall.functions.time import HOUR, MINUTE, SECOND, floor_to
 from footfall.operators.events import is_get, web_requests
 from footfall.operators.sessions import SESSION_GAP_MS
 from footfall.operators.windows import (
-    HOURS,
     Windows,
     clip,
     count_spans,
@@ -19,6 +18,7 @@ from footfall.operators.windows import (
 )
 from footfall.sinks.derived import DerivedTable
 from footfall.sinks.tables import Partitioning, Table, by_window_hour
+from footfall.sinks.upserts import UpsertTable
 from footfall.sources.feeds import ACCESS_EVENTS
 from footfall.streaming.keyed import process_keyed
 from footfall.streaming.runner import Run, each_batch
@@ -26,13 +26,14 @@ from footfall.streaming.sessions import sessions
 
 BURST_WINDOWS = Windows(MINUTE, 5 * SECOND)
 
-_SPAN_SCHEMA = "ip STRING, url STRING, first_end BIGINT, last_end BIGINT, cnt BIGINT"
+_BLOCKS_PER_PART = 5
+_SPAN_SCHEMA = "ip STRING, url STRING, part BIGINT, first_end BIGINT, last_end BIGINT, cnt BIGINT"
 _ALERT_SCHEMA = "window_end BIGINT, ip STRING, requests BIGINT, n_urls BIGINT"
 
 
 def run_site_visits(requests: DataFrame, run: Run, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Append each client's finished visits to ``final``, and return them."""
-    run.pin(requests.sparkSession, gap_ms=gap_ms)
+    run.pin(requests.sparkSession, gap_ms=gap_ms, max_delay_ms=run.max_delay_ms)
     timed = web_requests(requests, "ip").select("ip", "time_ms", "http_method")
     visits = sessions(["ip"], gap_ms, counts={"requests": F.lit(True), "gets": is_get()})
     return process_keyed(timed, run, visits)
@@ -47,32 +48,37 @@ def run_client_bursts(
     is updated in place. Nothing is therefore left to emit when the input ends.
 
     An exact count of URLs in the state store would put a crawler's whole set into one row. The
-    counts are stored as spans instead, cut at the hour so that each hour can be judged on its own.
+    counts are stored as spans instead, cut into parts of a few windows' length. A batch judges
+    again only those parts of those clients that it adds to.
     """
     spark = requests.sparkSession
     run.pin(spark, windows=windows, min_requests=min_requests)
-    first_hour, last_hour = (floor_to(F.col(end), HOUR) for end in ("first_end", "last_end"))
+    parts, part = Windows.tumbling(_BLOCKS_PER_PART * windows.block_ms), F.col("part")
+    first, last = (floor_to(F.col(end), parts.size_ms) for end in ("first_end", "last_end"))
 
     def summarize(batch: DataFrame) -> DataFrame:
         spans = count_spans(with_span(batch, windows), ["ip", "url"])
-        by_hour = spans.withColumn("hour", F.explode(HOURS.ends(first_hour, last_hour)))
-        return clip(by_hour, windows, after=F.col("hour") - 1, until=F.col("hour") + (HOUR - 1))
+        in_parts = spans.withColumn("part", F.explode(parts.ends(first, last)))
+        return clip(in_parts, windows, after=part - 1, until=part + (parts.size_ms - 1))
 
-    def find_bursts(spans: DataFrame) -> DataFrame:
-        runs = sum_distinct_spans(spans, windows, ["ip"], "url")
+    def find_bursts(stored: DataFrame, new: DataFrame) -> DataFrame:
+        runs = sum_distinct_spans(stored.unionByName(new), windows, ["ip"], "url")
         bursts = list_windows(runs.where(F.col("cnt") >= min_requests), windows)
         return bursts.withColumnsRenamed({"cnt": "requests", "members": "n_urls"})
 
-    by_span_hour = Partitioning("window_hour", first_hour)
-    alerts = DerivedTable(
-        summaries=Table(spark, run.path("summaries"), _SPAN_SCHEMA, by_span_hour),
-        result=Table(spark, run.path("alerts"), _ALERT_SCHEMA, by_window_hour()),
-        summarize=summarize,
-        derive=find_bursts,
-    )
+    def keep_highest(alerts: DataFrame) -> DataFrame:
+        highest = [F.max(name).alias(name) for name in ("requests", "n_urls")]
+        return alerts.groupBy("window_end", "ip").agg(*highest)
+
+    by_part_hour = Partitioning("window_hour", floor_to(part, HOUR))
+    alerts = UpsertTable(spark, run.path("alerts"), _ALERT_SCHEMA, by_window_hour(), keep_highest)
+    summaries = Table(spark, run.path("summaries"), _SPAN_SCHEMA, by_part_hour)
+    bursts = DerivedTable(summaries, alerts, ["ip", "part"], summarize, find_bursts)
     timed = web_requests(requests, "ip").select("ip", "url", "time_ms")
-    run.execute(spark, results=each_batch(timed, alerts.apply))
-    return alerts.result.read()
+    run.execute(spark, results=each_batch(timed, bursts.apply))
+    if run.finishes:
+        alerts.compact()
+    return alerts.read()
 
 
 def stream_site_visits(spark: SparkSession, data_dir: str) -> DataFrame:

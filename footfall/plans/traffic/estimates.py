@@ -13,9 +13,10 @@ from footfall.operators.windows import URL_WINDOWS, Windows
 from footfall.session import fresh_folder
 from footfall.sinks.tables import Partitioning, Table, replace_windows
 from footfall.sources.feeds import ACCESS_EVENTS, BEHAVIOR_EVENTS
+from footfall.streaming.delay import DelayGate
 from footfall.streaming.results import WindowResults
 from footfall.streaming.runner import Run
-from footfall.streaming.state import newest_time, time_window, window_end, with_event_time
+from footfall.streaming.state import time_window, window_end, with_event_time
 
 # 2^14 registers or samples give a standard error of about 0.8%.
 SKETCH_LOG_SIZE = 14
@@ -30,16 +31,18 @@ def _distinct_sketch(column: str) -> Column:
 def run_visitor_estimates(events: DataFrame, run: Run, size_ms: int = HOUR) -> DataFrame:
     """Count views and estimate visitors per window, with one sketch as a window's whole state."""
     spark = events.sparkSession
-    run.pin(spark, size_ms=size_ms)
+    run.pin(spark, size_ms=size_ms, max_delay_ms=run.max_delay_ms)
+    windows = Windows.tumbling(size_ms)
+    gate = DelayGate(views(events), run, windows.first_end(F.col("time_ms")) - 1)
     estimate = F.hll_sketch_estimate(_distinct_sketch("user_id"))
     totals = (
-        with_event_time(views(events), run.max_delay_ms)
-        .groupBy(time_window(Windows.tumbling(size_ms)))
-        .agg(F.count("*").alias("pv"), estimate.alias("uv_estimate"), newest_time())
-        .select(window_end(), "pv", "uv_estimate", "time_ms")
+        with_event_time(gate.credible, run.max_delay_ms)
+        .groupBy(time_window(windows))
+        .agg(F.count("*").alias("pv"), estimate.alias("uv_estimate"))
+        .select(window_end(), "pv", "uv_estimate")
     )
     schema = "window_end BIGINT, pv BIGINT, uv_estimate BIGINT"
-    return WindowResults(spark, run, schema, replace_windows).consume(totals)
+    return WindowResults(spark, run, schema, replace_windows).consume(totals, gate)
 
 
 def store_visitor_summaries(events: DataFrame, path: str, load: str) -> DataFrame:

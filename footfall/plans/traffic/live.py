@@ -1,27 +1,31 @@
-"""Live page views and unique visitors, from shop lines in text files."""
+"""Live page views and unique visitors, from shop lines in text files.
+
+If the run has a maximum delay or keeps running, a window is published as soon as a line has passed
+it, and views that come after that go to ``diverted``. Otherwise all views count.
+"""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.time import HOUR
+from footfall.functions.time import HOUR, floor_to
 from footfall.operators.events import views
+from footfall.operators.ordered import with_first_reaching
 from footfall.operators.windows import Windows
 from footfall.sinks.tables import replace_windows
 from footfall.sources.feeds import BEHAVIOR_LINES
 from footfall.sources.formats import SHOP_LINES
-from footfall.sources.text import TextFiles, restore_text_files
+from footfall.sources.text import TextFiles, as_archived, restore_text_files
+from footfall.streaming.closing import closes_windows, count_views_until_closed, waiting_time
+from footfall.streaming.console import Publisher
+from footfall.streaming.delay import DelayGate
 from footfall.streaming.lines import typed_stream
 from footfall.streaming.results import WindowResults, add_up, sum_by_window
 from footfall.streaming.runner import Run
-from footfall.streaming.state import (
-    mark_first_seen,
-    newest_time,
-    time_window,
-    window_end,
-    with_event_time,
-)
+from footfall.streaming.state import mark_first_seen, time_window, window_end, with_event_time
 
 
 def run_page_views(
@@ -31,16 +35,21 @@ def run_page_views(
 
     Each task adds up its own share first, so the one busy hour needs no salting.
     """
+    schema = "window_end BIGINT, pv BIGINT"
+    if closes_windows(run):
+        # All views have the same behavior, so an open window is a single row of state.
+        return _count_until_closed(spark, source, run, size_ms, "behavior", schema)
     run.pin(spark, size_ms=size_ms)
     events, quarantine = typed_stream(spark, source, SHOP_LINES, run)
+    gate = DelayGate(views(events), run)
     totals = (
-        with_event_time(views(events), run.max_delay_ms)
+        with_event_time(gate.credible, max_delay_ms=None)
         .groupBy(time_window(Windows.tumbling(size_ms)))
-        .agg(F.count("*").alias("pv"), newest_time())
-        .select(window_end(), "pv", "time_ms")
+        .agg(F.count("*").alias("pv"))
+        .select(window_end(), "pv")
     )
-    results = WindowResults(spark, run, "window_end BIGINT, pv BIGINT", replace_windows)
-    return results.consume(totals, quarantine=quarantine)
+    results = WindowResults(spark, run, schema, replace_windows)
+    return results.consume(totals, gate, quarantine=quarantine)
 
 
 def run_unique_visitors(
@@ -50,14 +59,51 @@ def run_unique_visitors(
 
     The state has one row per window and user, spread over all tasks. No task holds a window's set.
     """
+    schema = "window_end BIGINT, uv BIGINT"
+    if closes_windows(run):
+        return _count_until_closed(spark, source, run, size_ms, "user_id", schema)
     run.pin(spark, size_ms=size_ms)
     events, quarantine = typed_stream(spark, source, SHOP_LINES, run)
-    timed = with_event_time(views(events), run.max_delay_ms)
+    gate = DelayGate(views(events), run)
+    timed = with_event_time(gate.credible, max_delay_ms=None)
     visitors = mark_first_seen(timed, time_window(Windows.tumbling(size_ms)), "user_id")
-    increments = visitors.select(window_end(), F.col("is_new").cast("int").alias("uv"), "time_ms")
-    schema = "window_end BIGINT, uv BIGINT"
+    increments = visitors.select(window_end(), F.col("is_new").cast("int").alias("uv"))
     results = WindowResults(spark, run, schema, add_up, condense=sum_by_window)
-    return results.consume(increments, quarantine=quarantine)
+    return results.consume(increments, gate, quarantine=quarantine)
+
+
+def run_live_traffic(
+    spark: SparkSession, source: TextFiles, run: Run, size_ms: int = HOUR
+) -> DataFrame:
+    """Publish each window's ``pv`` and ``uv`` when a line passes its end, and forget the window.
+
+    ``closed_by`` is that line's number, and null for a window that the end of input closed.
+    """
+    schema = "window_end BIGINT, pv BIGINT, uv BIGINT, closed_by BIGINT"
+    return _count_until_closed(spark, source, run, size_ms, "user_id", schema)
+
+
+def _count_until_closed(
+    spark: SparkSession, source: TextFiles, run: Run, size_ms: int, key: str, schema: str
+) -> DataFrame:
+    run.pin(spark, size_ms=size_ms, max_delay_ms=run.max_delay_ms, schema=schema)
+
+    def report(runs: DataFrame, lines: DataFrame | None) -> DataFrame:
+        totals = runs.groupBy(F.col("first_end").alias("window_end")).agg(
+            F.sum("cnt").alias("pv"), F.count("*").alias("uv")
+        )
+        if lines is None or "closed_by" not in schema:
+            return totals.withColumn("closed_by", F.lit(None))
+        closes = waiting_time(run).expired_until(F.col("credible_ms"))
+        marks = (
+            lines.where(closes.isNotNull())
+            .groupBy(floor_to(closes, size_ms).alias("window_end"))
+            .agg(F.min("arrival_no").alias("closed_by"))
+        )
+        return with_first_reaching(totals, marks, "window_end", "closed_by")
+
+    windows, final = Windows.tumbling(size_ms), Publisher(spark, run, schema)
+    return count_views_until_closed(spark, source, run, windows, key, report, final)
 
 
 def page_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +118,11 @@ def unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run.once(spark, "unique-visitors")
     source = restore_text_files(BEHAVIOR_LINES.read(spark, data_dir), run.path("input"))
     return run_unique_visitors(spark, source, run)
+
+
+def live_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's views and visitors as published when time passes its end, and the closing line."""
+    run = replace(Run.once(spark, "live-traffic"), max_ahead_ms=None)
+    lines = BEHAVIOR_LINES.read(spark, data_dir)
+    source = restore_text_files(lines, run.path("input"), keep_order=True)
+    return as_archived(run_live_traffic(spark, source, run), "closed_by", lines)

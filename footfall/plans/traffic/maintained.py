@@ -1,62 +1,66 @@
 """Stored traffic tables that stay exact while loads or micro-batches bring late events.
 
-Visitor counts cannot be added up, so both tables are derived from stored views per hour and user.
+Visitor counts cannot be added up, so views are also stored per hour and user. A load looks up its
+own users there, and adds only what is new to the totals.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.time import utc_date
-from footfall.plans.traffic.audience import sum_visitors, views_by_hour_and_user
+from footfall.functions.time import DAY, HOUR, floor_to, utc_date
+from footfall.plans.traffic.audience import views_by_hour_and_user
 from footfall.session import fresh_folder
 from footfall.sinks.derived import DerivedTable
 from footfall.sinks.tables import Partitioning, Table
+from footfall.sinks.upserts import UpsertTable
 from footfall.sources.feeds import BEHAVIOR_EVENTS
 from footfall.sources.loads import split_into_loads
+from footfall.streaming.results import Transform, sum_by_window
 from footfall.streaming.runner import Run, each_batch
 
 
 def hourly_traffic_table(spark: SparkSession, path: str) -> DerivedTable:
     """Views ``pv`` and visitors ``uv`` per hour, in ``<path>/current``. Feed it with ``apply``."""
     schema = "window_end BIGINT, pv BIGINT, uv BIGINT"
-    return _from_hourly_views(spark, path, schema, lambda rows: sum_visitors(rows, "window_end"))
+    return _visitor_table(spark, path, schema, HOUR, sum_by_window)
 
 
 def run_daily_running_visitors(events: DataFrame, run: Run) -> DataFrame:
     """Keep each day's views and visitors so far, by hour, in ``current``, and return that table."""
     spark = events.sparkSession
-    schema = "window_end BIGINT, day_pv BIGINT, day_uv BIGINT"
-    table = _from_hourly_views(spark, run.output, schema, accumulate_by_day)
+    run.pin(spark)
+    schema = "window_end BIGINT, pv BIGINT, uv BIGINT, day_pv BIGINT, day_uv BIGINT"
+    table = _visitor_table(spark, run.output, schema, DAY, _accumulate_by_day)
     needed = events.select("user_id", "behavior", "ts")
     run.execute(spark, results=each_batch(needed, table.apply))
-    return table.result.read()
+    return table.result.read().drop("pv", "uv")
+
+
+def _accumulate_by_day(increments: DataFrame) -> DataFrame:
+    so_far = Window.partitionBy(_by_day().value).orderBy("window_end")
+    totals = {f"day_{name}": F.sum(name).over(so_far) for name in ("pv", "uv")}
+    return sum_by_window(increments["window_end", "pv", "uv"]).withColumns(totals)
 
 
-def accumulate_by_day(hourly_views: DataFrame) -> DataFrame:
-    """Running totals through each day, in which a user counts from their first hour on."""
-    day = _by_day().value
+def _increments(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """What new views add to each hour. A visitor counts in their first hour of a period.
+
+    A late view can make that an earlier one, and the visitor is then taken out of the later hour.
+    """
     first_hours = (
-        hourly_views.where(F.col("user_id").isNotNull())
-        .groupBy(day, "user_id")
-        .agg(F.min("window_end").alias("window_end"))
-        .select("window_end", F.lit(0).alias("cnt"), F.lit(1).alias("newcomers"))
-    )
-    hours = (
-        hourly_views.select("window_end", "cnt", F.lit(0).alias("newcomers"))
-        .union(first_hours)
-        .groupBy("window_end")
-        .agg(F.sum("cnt").alias("cnt"), F.sum("newcomers").alias("newcomers"))
-    )
-    so_far = Window.partitionBy(day).orderBy("window_end")
-    return hours.select(
-        "window_end",
-        F.sum("cnt").over(so_far).alias("day_pv"),
-        F.sum("newcomers").over(so_far).alias("day_uv"),
+        stored.withColumn("known_since", F.col("window_end"))
+        .unionByName(new, allowMissingColumns=True)
+        .where(F.isnotnull("user_id"))
+        .groupBy("period", "user_id")
+        .agg(F.array(F.min("known_since"), F.min("window_end")).alias("before_and_now"))
+        .select(F.posexplode("before_and_now").alias("is_now", "window_end"))
+        .where(F.isnotnull("window_end"))
     )
+    visitors = first_hours.select("window_end", F.lit(0), 2 * F.col("is_now") - 1)
+    views = new.select("window_end", F.col("cnt").alias("pv"), F.lit(0).alias("uv"))
+    return views.union(visitors)
 
 
 def _by_day() -> Partitioning:
@@ -64,15 +68,21 @@ def _by_day() -> Partitioning:
     return Partitioning("event_date", utc_date(F.col("window_end") - 1))
 
 
-def _from_hourly_views(
-    spark: SparkSession, path: str, schema: str, derive: Callable[[DataFrame], DataFrame]
+def _visitor_table(
+    spark: SparkSession, path: str, schema: str, period_ms: int, add_up: Transform
 ) -> DerivedTable:
-    summary_schema = "window_end BIGINT, user_id BIGINT, cnt BIGINT"
+    """The result has 24 rows a day, so it is merged after every load."""
+    summary_schema = "window_end BIGINT, user_id BIGINT, cnt BIGINT, period BIGINT"
+    period = floor_to(F.col("window_end") - 1, period_ms)
+    result = UpsertTable(
+        spark, f"{path}/current", schema, _by_day(), add_up, loads_per_compaction=1
+    )
     return DerivedTable(
         summaries=Table(spark, f"{path}/summaries", summary_schema, _by_day()),
-        result=Table(spark, f"{path}/current", schema, _by_day()),
-        summarize=views_by_hour_and_user,
-        derive=derive,
+        result=result,
+        keys=["period", "user_id"],
+        summarize=lambda events: views_by_hour_and_user(events).withColumn("period", period),
+        changes=lambda stored, new: add_up(_increments(stored, new)),
     )
 
 

@@ -12,6 +12,7 @@ from footfall.operators.events import filled, views
 from footfall.operators.ordered import with_running
 from footfall.session import materialize
 from footfall.sources.feeds import BEHAVIOR_EVENTS, VIEW_COUNT_PARTIALS, VISITOR_SETS
+from footfall.streaming.delay import DelayGate
 from footfall.streaming.results import WindowResults, add_up, sum_by_window
 from footfall.streaming.runner import Run
 from footfall.streaming.state import mark_first_seen, with_event_time
@@ -54,15 +55,17 @@ def _add_up_distinct(
     rows: DataFrame, run: Run, identity: Sequence[str], measures: Mapping[str, Column]
 ) -> DataFrame:
     """Sum ``measures`` per hour over the rows that differ in their ``identity`` columns."""
+    run.pin(rows.sparkSession, max_delay_ms=run.max_delay_ms)
     # A message shows only that its hour has begun.
     begun = filled(rows, "window_end").withColumn("time_ms", F.col("window_end") - HOUR)
-    timed = with_event_time(begun, run.max_delay_ms, "window_end", ahead_ms=HOUR)
+    gate = DelayGate(begun, run, F.col("window_end") - 1)
+    timed = with_event_time(gate.credible, run.max_delay_ms, "window_end", ahead_ms=HOUR)
     if_new = [(value * F.col("is_new").cast("int")).alias(name) for name, value in measures.items()]
     distinct = mark_first_seen(timed, "event_time", "window_end", *identity)
-    increments = distinct.select("window_end", "time_ms", *if_new)
+    increments = distinct.select("window_end", *if_new)
     schema = ", ".join(f"{name} BIGINT" for name in ["window_end", *measures])
     results = WindowResults(rows.sparkSession, run, schema, add_up, condense=sum_by_window)
-    return results.consume(increments)
+    return results.consume(increments, gate)
 
 
 def running_totals(partials: DataFrame) -> DataFrame:

@@ -8,21 +8,23 @@ from pyspark.sql import functions as F
 from footfall.operators.events import gets
 from footfall.operators.lateness import WEB_LOG_LATENESS, Lateness, too_late
 from footfall.operators.leaderboard import leaderboards
-from footfall.operators.ranking import DEFAULT_TOP, rank_spans
-from footfall.operators.windows import URL_WINDOWS, Windows, clip
+from footfall.operators.ranking import DEFAULT_TOP, rank_runs
+from footfall.operators.windows import URL_WINDOWS, Windows, clip, sum_spans
 from footfall.session import cached
 from footfall.sinks.batch_log import BatchLog
 from footfall.sinks.tables import Table, by_window_hour, replace_windows
 from footfall.sinks.text import print_reports
 from footfall.sources.feeds import ACCESS_EVENTS, ACCESS_LINES
 from footfall.sources.formats import LOG_LINES
-from footfall.sources.text import TextFiles, number_lines, restore_text_files
-from footfall.streaming.arrival import ArrivalClock, OpenWindows
-from footfall.streaming.lines import quarantine_query
+from footfall.sources.text import TextFiles, restore_text_files
+from footfall.streaming.arrival import OpenWindows
+from footfall.streaming.console import Console
+from footfall.streaming.lines import LineClock
 from footfall.streaming.runner import Run, each_batch
 
 URL_RANKING_SCHEMA = "window_end BIGINT, rk BIGINT, url STRING, cnt BIGINT"
 TOO_LATE_SCHEMA = f"{ACCESS_EVENTS.schema}, watermark_ms BIGINT"
+_CLOCKED_REQUEST = ["arrival_no", "ip", "user_id", "ts_ms", "http_method", "url", "clock_ms"]
 
 
 def run_hot_urls(
@@ -39,51 +41,45 @@ def run_hot_urls(
     before it expires. Requests that miss all their windows go to ``too_late``.
     """
     run.pin(spark, windows=windows, lateness=lateness, n=n)
-    clock = ArrivalClock(spark, run)
+    clock = LineClock(spark, run, LOG_LINES)
     unexpired = OpenWindows(clock, windows, lateness, "url", "STRING")
     rankings = Table(spark, run.path("rankings"), URL_RANKING_SCHEMA, by_window_hour())
     side_output = BatchLog(spark, run.path("too_late"), TOO_LATE_SCHEMA)
-    # A batch that takes in all remaining input can rank the open windows in the same pass.
-    takes_all = run.finishes and source.files_per_batch is None
+    console = Console(spark, run, lambda ranking: print_reports(leaderboards(ranking, "url")))
+    # A run that will end anyway can rank the open windows along with each of its few large batches.
+    ranks_all = run.finishes and not run.console
 
-    def publish(spans: DataFrame) -> None:
-        with cached(rank_spans(spans, windows, "url", n)) as ranking:
+    def publish(spans: DataFrame, batch_id: int, at_end_of_input: bool = False) -> None:
+        with (
+            cached(sum_spans(spans, windows, ["url"])) as runs,
+            cached(rank_runs(runs, windows, "url", n)) as ranking,
+        ):
             rankings.merge(ranking, replace_windows)
-            if run.console:
-                print_reports(leaderboards(ranking, "url"))
+            console.show(ranking, batch_id, at_end_of_input)
 
     def take_batch(lines: DataFrame, batch_id: int) -> None:
-        numbered = number_lines(lines, lines_before=clock.last_arrival_before(batch_id) or 0)
         with (
-            clock.advance(_as_requests(numbered), batch_id) as batch,
-            cached(gets(batch.rows)) as counted,
+            clock.advance(lines, batch_id) as batch,
+            cached(gets(batch.rows[_CLOCKED_REQUEST])) as counted,
         ):
             side_output.write(too_late(counted, windows, lateness), batch_id)
             spans = unexpired.add(batch, counted)
             # Windows that fired earlier keep their ranking, up to the first one with a new request.
             first_changed = spans.where("is_new").agg(F.min("first_end")).first()[0]
             unchanged = F.least(lateness.fired_until(batch.clock_before), F.lit(first_changed) - 1)
-            due = None if takes_all else lateness.fired_until(batch.clock_after)
-            publish(clip(spans, windows, after=unchanged, until=due))
+            due = None if ranks_all else lateness.fired_until(batch.clock_after)
+            publish(clip(spans, windows, after=unchanged, until=due), batch_id)
 
-    lines = source.stream(spark)
-    quarantine = quarantine_query(lines, LOG_LINES, run)
     first_batch = clock.handover.next_batch_id()
-    run.execute(spark, results=each_batch(lines, take_batch), quarantine=quarantine)
+    run.execute(spark, results=each_batch(source.stream(spark), take_batch))
     last_batch = clock.handover.next_batch_id()
-    if run.finishes and not (takes_all and last_batch > first_batch):
+    if run.finishes and not (ranks_all and last_batch > first_batch):
         fired = lateness.fired_until(clock.clock_before(last_batch))
-        publish(clip(unexpired.before(last_batch), windows, after=fired))
+        still_open = clip(unexpired.before(last_batch), windows, after=fired)
+        publish(still_open, last_batch, at_end_of_input=True)
     return rankings.read()
 
 
-def _as_requests(lines: DataFrame) -> DataFrame:
-    """Malformed lines stay as rows without a time, so that the line numbers go on counting them."""
-    time = F.when(F.col("reason").isNull(), F.col("ts_ms"))
-    requests = LOG_LINES.parse(lines).withColumns({"ts_ms": time, "time_ms": time})
-    return requests.drop("raw_line", "reason", "event_time", "zoned_ts_ms")
-
-
 def hot_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most requested URLs of the last ten minutes, every five seconds, from raw logs."""
     run = Run.once(spark, "hot-urls")

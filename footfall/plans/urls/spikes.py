@@ -11,6 +11,7 @@ from footfall.functions.time import MINUTE
 from footfall.operators.events import gets
 from footfall.operators.windows import Windows
 from footfall.sources.feeds import ACCESS_EVENTS
+from footfall.streaming.delay import DelayGate
 from footfall.streaming.results import WindowResults
 from footfall.streaming.runner import Run
 from footfall.streaming.state import sliding_counts
@@ -39,11 +40,12 @@ def run_url_spikes(requests: DataFrame, run: Run, rule: SpikeRule = SpikeRule())
     with enough requests and the verdict waits until the period is final.
     """
     spark = requests.sparkSession
-    run.pin(spark, rule=rule)
+    run.pin(spark, rule=rule, max_delay_ms=run.max_delay_ms)
     before_ms = rule.periods_before * rule.period_ms
     windows = Windows(before_ms + rule.period_ms, rule.period_ms)
     parts = {"cnt": (before_ms, windows.size_ms), "previous_cnt": (0, before_ms)}
-    counts = sliding_counts(gets(requests, "url"), windows, ["url"], run.max_delay_ms, parts)
+    gate = DelayGate(gets(requests, "url"), run, windows.first_end(F.col("time_ms")) - 1)
+    counts = sliding_counts(gate.credible, windows, ["url"], run.max_delay_ms, parts)
 
     def keep_highest(stored: DataFrame, updated: DataFrame) -> DataFrame:
         both = stored.unionByName(updated).groupBy("window_end", "url")
@@ -53,7 +55,7 @@ def run_url_spikes(requests: DataFrame, run: Run, rule: SpikeRule = SpikeRule())
         return periods.where(rule.exceeds_earlier_rate())
 
     alerts = WindowResults(spark, run, _SCHEMA, keep_highest, finalize=spiking)
-    return alerts.consume(counts.where(F.col("cnt") >= rule.min_requests))
+    return alerts.consume(counts.where(F.col("cnt") >= rule.min_requests), gate)
 
 
 def stream_url_spikes(spark: SparkSession, data_dir: str) -> DataFrame:

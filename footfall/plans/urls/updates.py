@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.operators.changelog import changes_across_versions
 from footfall.operators.events import filled
@@ -13,11 +14,12 @@ from footfall.session import cached, fresh_folder, materialize
 from footfall.sinks.derived import DerivedTable
 from footfall.sinks.tables import Table, by_window_hour, replace_windows
 from footfall.sinks.text import write_reports
+from footfall.sinks.upserts import UpsertTable
 from footfall.sources.feeds import URL_COUNT_UPDATES
 from footfall.streaming.runner import Run, each_batch
 
 _COUNT_SCHEMA = "window_end BIGINT, url STRING, cnt BIGINT, revision BIGINT, update_no BIGINT"
-_REVISION_SCHEMA = "window_end BIGINT, revision BIGINT, rk BIGINT, url STRING, cnt BIGINT"
+REVISION_SCHEMA = "window_end BIGINT, revision BIGINT, rk BIGINT, url STRING, cnt BIGINT"
 _CHANGE_SCHEMA = (
     "window_end BIGINT, revision BIGINT, rk BIGINT, is_add BOOLEAN, url STRING, cnt BIGINT"
 )
@@ -30,34 +32,52 @@ def _usable(updates: DataFrame) -> DataFrame:
 def run_latest_counts(updates: DataFrame, run: Run) -> DataFrame:
     """Upsert a stream of updates into ``current`` by window and URL, and return that table."""
     spark = updates.sparkSession
-    table = Table(spark, run.path("current"), _COUNT_SCHEMA, by_window_hour())
 
-    def keep_latest(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return latest_updates(stored.unionByName(changes), "url")
+    def keep_latest(counts: DataFrame) -> DataFrame:
+        return latest_updates(counts, "url")
 
     def take_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, keep_latest, batch_id)
+        table.add(keep_latest(batch), batch_id)
 
+    run.pin(spark)
+    table = UpsertTable(spark, run.path("current"), _COUNT_SCHEMA, by_window_hour(), keep_latest)
     run.execute(spark, results=each_batch(_usable(updates), take_batch))
+    if run.finishes:
+        table.compact()
     return table.read()
 
 
 def run_ranking_revisions(updates: DataFrame, run: Run, n: int = DEFAULT_TOP) -> DataFrame:
     """Keep the ranking of every revision of every window in ``current``, and return that table.
 
-    An old revision can arrive after newer ones and change their rankings too, so the hours that a
-    batch touches are ranked again from their stored updates.
+    An old revision can arrive after newer ones and change their rankings too, so the windows that
+    a batch touches are ranked again from their stored updates.
     """
     spark = updates.sparkSession
     run.pin(spark, n=n)
+
+    def rank_again(stored: DataFrame, new: DataFrame) -> DataFrame:
+        # A window's updates only ever become more, so their number tells the newer ranking.
+        known = stored.unionByName(new)
+        versions = known.groupBy("window_end").agg(F.count("*").alias("version"))
+        return rank_revisions(known, "url", n).join(versions, "window_end")
+
+    def keep_newest(rankings: DataFrame) -> DataFrame:
+        place, newest = ["window_end", "revision", "rk"], F.max(F.struct("version", "url", "cnt"))
+        return rankings.groupBy(*place).agg(newest.alias("newest")).select(*place, "newest.*")
+
+    schema = f"{REVISION_SCHEMA}, version BIGINT"
     revisions = DerivedTable(
         summaries=Table(spark, run.path("summaries"), _COUNT_SCHEMA, by_window_hour()),
-        result=Table(spark, run.path("current"), _REVISION_SCHEMA, by_window_hour()),
+        result=UpsertTable(spark, run.path("current"), schema, by_window_hour(), keep_newest),
+        keys=["window_end"],
         summarize=lambda batch: latest_per_revision(batch, "url"),
-        derive=lambda stored: rank_revisions(stored, "url", n),
+        changes=rank_again,
     )
     run.execute(spark, results=each_batch(_usable(updates), revisions.apply))
-    return revisions.result.read()
+    if run.finishes:
+        revisions.result.compact()
+    return revisions.result.read().drop("version")
 
 
 def write_ranking_changelog(updates: DataFrame, path: str, n: int = DEFAULT_TOP) -> DataFrame:

@@ -11,14 +11,16 @@ from footfall.plans.ingest.loading import (
     malformed_line_quarantine,
 )
 from footfall.plans.ingest.quality import feed_quality_report
+from footfall.plans.ingest.replay import quarantine_replay
 from footfall.plans.items.concentration import custom_window_aggregate, custom_window_rows
+from footfall.plans.items.frequency import stream_custom_windows
 from footfall.plans.items.history import (
     hot_items_backfill,
     item_leaderboard_report,
     item_window_counts,
     leaderboard_streaks,
 )
-from footfall.plans.items.live import hot_items
+from footfall.plans.items.live import hot_items, hot_items_max_delay
 from footfall.plans.items.live_sql import hot_items_sql
 from footfall.plans.items.variations import (
     hot_items_by_visitors,
@@ -45,6 +47,8 @@ from footfall.plans.models.recommendations import item_recommendations
 from footfall.plans.models.robots import anomalous_clients, hot_urls_without_robots
 from footfall.plans.models.segments import user_segments
 from footfall.plans.models.similarity import item_communities, similar_item_vectors
+from footfall.plans.servers.clocks import fast_clock_clients
+from footfall.plans.servers.merging import stream_merge_server_logs
 from footfall.plans.shoppers.affinity import (
     co_viewed_items,
     frequent_category_sets,
@@ -86,7 +90,7 @@ from footfall.plans.traffic.estimates import (
     approx_visitor_rollup,
 )
 from footfall.plans.traffic.growth import daily_audience_growth, retention_cohorts
-from footfall.plans.traffic.live import page_views, unique_visitors
+from footfall.plans.traffic.live import live_hourly_traffic, page_views, unique_visitors
 from footfall.plans.traffic.maintained import hourly_traffic_upsert, stream_daily_running_visitors
 from footfall.plans.traffic.partials import (
     merge_view_counts,
@@ -96,6 +100,7 @@ from footfall.plans.traffic.partials import (
 )
 from footfall.plans.urls.history import custom_row_ranking, hot_urls_backfill
 from footfall.plans.urls.live import hot_urls
+from footfall.plans.urls.revisions import hot_urls_revisions
 from footfall.plans.urls.spikes import stream_url_spikes
 from footfall.plans.urls.updates import (
     latest_url_counts,
@@ -122,16 +127,19 @@ __all__ = [
     "custom_window_aggregate",
     "custom_window_rows",
     "daily_audience_growth",
+    "fast_clock_clients",
     "feed_quality_report",
     "frequent_category_sets",
     "hot_items",
     "hot_items_backfill",
     "hot_items_by_visitors",
     "hot_items_closed_windows",
+    "hot_items_max_delay",
     "hot_items_per_category",
     "hot_items_sql",
     "hot_urls",
     "hot_urls_backfill",
+    "hot_urls_revisions",
     "hot_urls_without_robots",
     "hourly_traffic_overview",
     "hourly_traffic_upsert",
@@ -150,6 +158,7 @@ __all__ = [
     "lateness_classes",
     "latest_url_counts",
     "leaderboard_streaks",
+    "live_hourly_traffic",
     "malformed_line_quarantine",
     "merge_view_counts",
     "merge_visitor_sets",
@@ -159,6 +168,7 @@ __all__ = [
     "peak_concurrent_visitors",
     "purchase_attribution",
     "purchase_propensity",
+    "quarantine_replay",
     "retention_cohorts",
     "routes_to_pages",
     "running_window_sum",
@@ -166,8 +176,10 @@ __all__ = [
     "similar_item_vectors",
     "sliding_unique_visitors",
     "stream_client_bursts",
+    "stream_custom_windows",
     "stream_daily_running_visitors",
     "stream_dedupe_behavior",
+    "stream_merge_server_logs",
     "stream_site_visits",
     "stream_url_spikes",
     "stream_view_purchase_pairs",

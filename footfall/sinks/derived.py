@@ -2,38 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
 from footfall.files import Files
+from footfall.operators.joins import sharing_keys
 from footfall.session import cached
 from footfall.sinks.tables import Table
+from footfall.sinks.upserts import UpsertTable
 
 
 @dataclass(frozen=True)
 class DerivedTable:
-    """Stores each load's summary, then derives the result again for the partitions it touched.
+    """Stores each load's summary, and upserts what it changes in the result.
 
-    A partition of ``result`` must follow from one partition of ``summaries`` alone. Nothing is held
-    in memory between loads, so rows count however late they come.
+    A new summary row meets only the stored ones of its own partition that have the same ``keys``.
+    Nothing is held in memory between loads, so rows count however late they come.
+
+    Attributes:
+        changes: Gets those stored summary rows and the new ones, and returns the rows to upsert.
     """
 
     summaries: Table
-    result: Table
+    result: UpsertTable
+    keys: Sequence[str]
     summarize: Callable[[DataFrame], DataFrame]
-    derive: Callable[[DataFrame], DataFrame]
+    changes: Callable[[DataFrame, DataFrame], DataFrame]
 
     def apply(self, rows: DataFrame, load: str | int) -> None:
         """Take in one load or micro-batch. One that has been applied before is skipped."""
-        files = Files(rows.sparkSession)
-        receipt = f"{self.result.path}/_loads/done-{quote(str(load), safe='')}"
-        if files.exists(receipt):
+        if self.result.has(load):
             return
-        with cached(self.summarize(rows)) as summary:
-            touched = self.summaries.partitions_of(summary)
-            self.summaries.add_load(summary, str(load))
-        self.result.replace(self.derive(self.summaries.read(touched)))
-        files.write_note(receipt, {})
+        # The summaries of a load that stopped half-way must not count until it is applied in full.
+        files, path = Files(rows.sparkSession), f"{self.summaries.path}/_loads/unfinished.json"
+        begun = (files.read_note(path) or {}).get("loads", [])
+        unfinished = sorted({str(load), *(name for name in begun if not self.result.has(name))})
+        files.write_note(path, {"loads": unfinished})
+        with cached(self.summarize(rows)) as new:
+            self.summaries.add_load(new, str(load))
+            stored = self.summaries.read_other_loads(self.summaries.partitions_of(new), *unfinished)
+            self.result.add(self.changes(sharing_keys(stored, new, self.keys), new), load)

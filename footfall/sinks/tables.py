@@ -8,7 +8,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from footfall.files import Files
 from footfall.functions.time import HOUR, floor_to, utc_date
-from footfall.session import cached, empty_frame, fresh_folder
+from footfall.session import cached, empty_frame
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -59,22 +59,51 @@ def overwrite_partitions(rows: DataFrame, path: str, *partition_by: str) -> None
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
 
 
+def overwrite_load(rows: DataFrame, path: str, load: str, *partition_by: str) -> None:
+    """Make ``rows`` all that a table holds of a load, in ``load`` folders below its partitions.
+
+    If the load has been written before, its folders that the new rows do not fall in are emptied.
+    """
+    files, begun = Files(rows.sparkSession), f"{path}/_loads/begun-{quote(load, safe='')}"
+    folders = [path] if files.exists(begun) else []
+    for level in partition_by:
+        names = [(folder, name) for folder in folders for name in files.names_in(folder)]
+        folders = [f"{folder}/{name}" for folder, name in names if name.startswith(f"{level}=")]
+    earlier = {
+        f"{folder}/{name}": set(files.names_in(f"{folder}/{name}"))
+        for folder in folders
+        for name in files.names_in(folder)
+        if unquote(name) == f"load={load}"
+    }
+    files.write_note(begun, {})
+    overwrite_partitions(rows.withColumn("load", F.lit(load)), path, *partition_by, "load")
+    # Every write names its files anew, so a folder that still has the same ones was passed over.
+    for folder, names in earlier.items():
+        if names == set(files.names_in(folder)):
+            nothing = empty_frame(rows.sparkSession, rows.drop(*partition_by).schema)
+            nothing.write.parquet(folder, "overwrite")
+
+
 class Table:
     """A Parquet table in which a write reads and rewrites only the partitions that it touches."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, layout: Partitioning) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str | StructType, layout: Partitioning
+    ) -> None:
         self.path = path
         self._spark = spark
-        self._schema = StructType.fromDDL(schema)
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._with_load = StructType([*self._schema, StructField("load", StringType())])
         self._layout = layout
         self._files = Files(spark)
 
     def scan(self) -> DataFrame:
         """The stored rows and their partition column, on which filters skip whole folders."""
-        prefix = f"{self._layout.name}="
-        if not any(name.startswith(prefix) for name in self._files.names_in(self.path)):
-            return self._located(empty_frame(self._spark, self._schema))
-        return self._spark.read.schema(self._schema).parquet(self.path)
+        return self._scan(self._schema)
+
+    def scan_loads(self) -> DataFrame:
+        """Like ``scan``, with the ``load`` that added each row."""
+        return self._scan(self._with_load)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The stored rows, of all partitions or of the given ones."""
@@ -82,10 +111,15 @@ class Table:
             return self.scan().select(*self._schema.names)
         return self._read_folders(partitions, self._schema)
 
-    def read_other_loads(self, partitions: Collection[str], load: str) -> DataFrame:
+    def read_load(self, partitions: Collection[str], load: str) -> DataFrame:
+        """The rows that a load has added to ``partitions``."""
+        rows = self._read_folders(partitions, self._with_load)
+        return rows.where(F.col("load") == load).drop("load")
+
+    def read_other_loads(self, partitions: Collection[str], *loads: str) -> DataFrame:
         """The rows that other loads have added to ``partitions``, which a rerun finds unchanged."""
-        with_load = StructType([*self._schema, StructField("load", StringType())])
-        return self._read_folders(partitions, with_load).where(F.col("load") != load).drop("load")
+        rows = self._read_folders(partitions, self._with_load)
+        return rows.where(~F.col("load").isin(*loads)).drop("load")
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that ``rows`` fall in."""
@@ -94,8 +128,13 @@ class Table:
 
     def add_load(self, rows: DataFrame, load: str) -> None:
         """Add ``rows`` beside those of other loads. The same load again replaces its own rows."""
+        overwrite_load(self._located(rows), self.path, load, self._layout.name)
+
+    def extend_load(self, rows: DataFrame, load: str) -> None:
+        """Add ``rows`` to those that a load has already. The caller must leave out stored ones."""
         located = self._located(rows).withColumn("load", F.lit(load))
-        overwrite_partitions(located, self.path, self._layout.name, "load")
+        writer = located.hint("rebalance", self._layout.name).write
+        writer.partitionBy(self._layout.name, "load").parquet(self.path, "append")
 
     def replace(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
         """Replace the partitions that ``rows`` fall in, and empty the rest of ``partitions``."""
@@ -119,9 +158,7 @@ class Table:
             once_as: The name of a load, or the id of the newest micro-batch. A merge that has been
                 completed under it is not made again.
         """
-        # Each load keeps its own receipt. All other merges share one, so that none pile up.
-        name = f"load-{quote(once_as, safe='')}" if isinstance(once_as, str) else "latest"
-        merge = {"receipt": name, "id": uuid.uuid4().hex if once_as is None else once_as}
+        merge = _identify(uuid.uuid4().int if once_as is None else once_as)
         self._undo_unfinished_merge()
         if self._is_complete(merge):
             return
@@ -131,9 +168,20 @@ class Table:
         self._files.write_note(self._note("started"), started)
         if touched:
             self.replace(combine(self._read_backup(backup), changes))
-        self._files.write_note(self._note(name), merge)
+        self._files.write_note(self._note(merge["receipt"]), merge)
         if backup is not None:
-            self._files.remove(backup)
+            self._files.remove(self._backup_folder(backup))
+
+    def has_merged(self, once_as: str | int) -> bool:
+        """Whether a merge has been completed under this name."""
+        return self._is_complete(_identify(once_as))
+
+    def _scan(self, schema: StructType) -> DataFrame:
+        prefix = f"{self._layout.name}="
+        if not any(name.startswith(prefix) for name in self._files.names_in(self.path)):
+            nothing = empty_frame(self._spark, schema)
+            return nothing.withColumn(self._layout.name, self._layout.value)
+        return self._spark.read.schema(schema).parquet(self.path)
 
     def _is_complete(self, merge: dict) -> bool:
         receipt = self._files.read_note(self._note(merge["receipt"]))
@@ -154,14 +202,14 @@ class Table:
     def _back_up(self, partitions: Collection[str]) -> str | None:
         if not self._stored(partitions):
             return None
-        backup = fresh_folder(self._spark, "merge-backup")
-        self.read(partitions).write.parquet(backup)
+        backup = f"backup-{uuid.uuid4().hex}"
+        self.read(partitions).write.parquet(self._backup_folder(backup))
         return backup
 
     def _read_backup(self, backup: str | None) -> DataFrame:
         if backup is None:
             return empty_frame(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(backup)
+        return self._spark.read.schema(self._schema).parquet(self._backup_folder(backup))
 
     def _stored(self, partitions: Collection[str]) -> list[str]:
         return [name for name in partitions if self._files.exists(self._folder(name))]
@@ -173,5 +221,14 @@ class Table:
     def _folder(self, partition: str) -> str:
         return f"{self.path}/{self._layout.name}={partition}"
 
+    def _backup_folder(self, backup: str) -> str:
+        return f"{self.path}/_merges/{backup}"
+
     def _note(self, name: str) -> str:
         return f"{self.path}/_merges/{name}.json"
+
+
+def _identify(once_as: str | int) -> dict:
+    """Each load keeps its own receipt. All other merges share one, so that none pile up."""
+    name = f"load-{quote(once_as, safe='')}" if isinstance(once_as, str) else "latest"
+    return {"receipt": name, "id": once_as}

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.files import Files
+from footfall.sources.streams import file_stream
 
 
 @dataclass(frozen=True)
@@ -28,9 +29,7 @@ class Feed:
         self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None
     ) -> DataFrame:
         """The feed's files as a stream, oldest first."""
-        reader = spark.readStream.schema(self.schema)
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = file_stream(spark, files_per_batch).schema(self.schema)
         if Files(spark).is_file(self.path(data_dir)):
             # The file source takes a folder or a pattern, but not the path of a single file.
             return reader.parquet(f"{data_dir}/{{{self.name}}}.parquet")
@@ -46,6 +45,10 @@ ACCESS_EVENTS = Feed(
     "access_events",
     "arrival_no BIGINT, ip STRING, user_id STRING, ts_ms BIGINT, http_method STRING, url STRING",
 )
+SERVER_REQUESTS = Feed(
+    "server_requests",
+    "arrival_no BIGINT, server_id BIGINT, ip STRING, ts_ms BIGINT, http_method STRING, url STRING",
+)
 BEHAVIOR_LINES = Feed("behavior_lines", "arrival_no BIGINT, raw_line STRING")
 ACCESS_LINES = Feed("access_lines", "arrival_no BIGINT, raw_line STRING")
 URL_COUNT_UPDATES = Feed(

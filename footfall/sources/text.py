@@ -1,45 +1,52 @@
 """Text files as a table or stream of lines.
 
 Lines arrive in the order of their files' names, and from top to bottom inside a file. Name files
-so that they sort in the order in which they were written, as dated log files do.
+so that they sort in the order in which they were written, as dated log files do. Streams
+that depend on this order stop with an error when a file turns up behind one with a later name.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from footfall.operators.joins import look_up
+from footfall.operators.ordered import with_running
 from footfall.session import broadcast_if_small, freeze_partitions, shuffle_partitions
+from footfall.sources.streams import file_stream
 
 # Spark pads the numbers in its file names to five digits; longer ones would sort wrongly.
 _MAX_ORDERED_FILES = 100_000
-_SPLIT = ["source_file", "split_start"]
+
+SPLIT = ["source_file", "split_start"]
 
 
 @dataclass(frozen=True)
 class TextFiles:
     """A folder or pattern of headerless text files, plain or compressed.
 
-    Without a ``line_break``, lines may end in LF, CR or CRLF.
+    Without a ``line_break``, lines may end in LF, CR or CRLF. Without ``files_per_batch``, a
+    micro-batch is bounded by its size.
     """
 
     path: str
     line_break: str | None = None
     files_per_batch: int | None = None
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All lines as ``arrival_no`` (the line's number, from 1) and ``raw_line``."""
+    def read(self, spark: SparkSession, lines_before: int = 0) -> DataFrame:
+        """All lines as ``arrival_no``, counted on from ``lines_before``, and ``raw_line``."""
         # Spark splits files by the number of live executors, so two scans need not agree.
         lines = _located(spark.read.text(self.path, lineSep=self.line_break))
-        return number_lines(freeze_partitions(lines))
+        indexed = with_index(freeze_partitions(lines))
+        splits = broadcast_if_small(describe_splits(indexed, lines_before))
+        number = F.col("index") + F.col("shift")
+        return indexed.join(splits, SPLIT).select(number.alias("arrival_no"), "raw_line")
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """A stream of ``raw_line``, with the ``source_file`` and ``split_start`` it came from."""
-        reader = spark.readStream
-        if self.files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        reader = file_stream(spark, self.files_per_batch)
         return _located(reader.text(self.path, lineSep=self.line_break))
 
 
@@ -51,23 +58,26 @@ def _located(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(lines: DataFrame, lines_before: int = 0) -> DataFrame:
-    """Give freshly read lines consecutive ``arrival_no`` values, without sorting them.
+def with_index(lines: DataFrame) -> DataFrame:
+    """Add ``index``, which counts up within a split. Partitions must be fixed, as a batch's are."""
+    return lines.withColumn("index", F.monotonically_increasing_id())
+
+
+def earlier_splits() -> WindowSpec:
+    """A window over one row per file split, all of which Spark has listed in one place already."""
+    return Window.orderBy(*SPLIT).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def describe_splits(indexed: DataFrame, lines_before: int, *measures: Column) -> DataFrame:
+    """Each split's number of ``lines``, any ``measures``, and its ``shift`` from index to number.
 
     One task reads a file split from top to bottom, so only the splits have to be put in order.
-    The lines' partitions must be fixed, as those of a micro-batch are.
     """
-    indexed = lines.withColumn("index", F.monotonically_increasing_id())
-    # This window sees one row per file split, which Spark has listed in one place already.
-    earlier = Window.orderBy(*_SPLIT).rowsBetween(Window.unboundedPreceding, -1)
-    first_number = F.coalesce(F.sum("lines").over(earlier), F.lit(0)) + lines_before + 1
-    splits = (
-        indexed.groupBy(*_SPLIT)
-        .agg(F.count("*").alias("lines"), F.min("index").alias("first_index"))
-        .select(*_SPLIT, (first_number - F.col("first_index")).alias("shift"))
-    )
-    return indexed.join(broadcast_if_small(splits), _SPLIT).select(
-        (F.col("index") + F.col("shift")).alias("arrival_no"), "raw_line"
+    first_number = F.zeroifnull(F.sum("lines").over(earlier_splits())) + lines_before + 1
+    return (
+        indexed.groupBy(*SPLIT)
+        .agg(F.count("*").alias("lines"), F.min("index").alias("first_index"), *measures)
+        .withColumn("shift", first_number - F.col("first_index"))
     )
 
 
@@ -77,4 +87,13 @@ def restore_text_files(lines: DataFrame, path: str, keep_order: bool = False) ->
         files = min(shuffle_partitions(lines.sparkSession), _MAX_ORDERED_FILES)
         lines = lines.repartitionByRange(files, "arrival_no").sortWithinPartitions("arrival_no")
     lines.select("raw_line").write.text(path, lineSep="\n")
-    return TextFiles(path, line_break="\n")
+    # Files written side by side are dated in no order, so ordered ones must share a batch.
+    return TextFiles(path, "\n", files_per_batch=_MAX_ORDERED_FILES if keep_order else None)
+
+
+def as_archived(rows: DataFrame, column: str, lines: DataFrame) -> DataFrame:
+    """Turn a ``column`` of line numbers in restored files back into the archive's ``arrival_no``."""
+    archived = lines.select(F.col("arrival_no").alias("archived_as"))
+    numbers = with_running(archived, [], ["archived_as"], F.sum, {column: F.lit(1)})
+    found = look_up(rows, numbers, [column], "left")
+    return found.withColumn(column, F.col("archived_as")).drop("archived_as")

@@ -14,10 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators.lateness import Lateness, accepted_spans, with_clock
-from footfall.operators.windows import Windows, clip
+from footfall.operators.lateness import Lateness, accepted_spans, missed_windows, with_clock
+from footfall.operators.windows import Windows, clip, sum_spans
 from footfall.session import cached
 from footfall.sinks.batch_log import BatchLog
+from footfall.streaming.console import Publisher
 from footfall.streaming.handover import Handover, furthest
 from footfall.streaming.runner import Run, each_batch
 
@@ -34,21 +35,30 @@ class ClockedBatch:
     clock_before: Column
     clock_after: Column
 
+    @classmethod
+    def of(
+        cls, batch_id: int, rows: DataFrame, before: int | None, after: int | None
+    ) -> ClockedBatch:
+        """From clocks that are unknown until a time has been seen."""
+        return cls(batch_id, rows, _clock_column(before), _clock_column(after))
+
+
+# Turns the runs of finished windows into output. It also gets the clocked rows that finished them,
+# or None at the end of input.
+Report = Callable[[DataFrame, DataFrame | None], DataFrame]
+
 
 class ArrivalClock:
     """Carries the clock from one micro-batch to the next."""
 
     def __init__(self, spark: SparkSession, run: Run) -> None:
+        self.run = run
         self.handover = Handover(spark, run)
 
     def clock_before(self, batch_id: int) -> Column:
         """The clock that earlier batches have left."""
         return _clock_column(self.handover.note_before(batch_id).get("clock_ms"))
 
-    def last_arrival_before(self, batch_id: int) -> int | None:
-        """The largest ``arrival_no`` of earlier batches."""
-        return self.handover.note_before(batch_id).get("arrival_no")
-
     @contextmanager
     def advance(self, events: DataFrame, batch_id: int) -> Iterator[ClockedBatch]:
         """Clock a batch with ``arrival_no`` and ``time_ms``. Leaving the block completes it."""
@@ -61,9 +71,7 @@ class ArrivalClock:
             if first is not None and arrived is not None and first <= arrived:
                 raise ValueError(f"files are out of arrival order: row {first} follows {arrived}")
             new_clock = furthest(clock, newest)
-            yield ClockedBatch(
-                batch_id, with_clock(events, clock), _clock_column(clock), _clock_column(new_clock)
-            )
+            yield ClockedBatch.of(batch_id, with_clock(events, clock), clock, new_clock)
         self.handover.leave_note(batch_id, arrival_no=furthest(arrived, last), clock_ms=new_clock)
 
 
@@ -106,38 +114,38 @@ class OpenWindows:
 
 
 def append_on_expiry(
-    events: DataFrame,
-    run: Run,
+    stream: DataFrame,
+    unexpired: OpenWindows,
     *,
-    windows: Windows,
-    lateness: Lateness,
-    key: str,
     counts: Column,
-    report: Callable[[DataFrame], DataFrame],
-    schema: str,
+    report: Report,
+    final: Publisher,
+    diverted: BatchLog,
 ) -> DataFrame:
-    """Append each window's result to ``final`` once, when the window expires or the input ends.
+    """Publish each window's result once, when the window expires or the input ends.
 
     Args:
-        events: A stream with ``arrival_no`` and ``time_ms``. All of its rows move the clock.
-        counts: Whether a row is counted under its ``key``.
-        report: Turns the spans of finished windows into rows of ``schema``.
+        stream: What the clock of ``unexpired`` takes. All of its rows move that clock.
+        counts: Whether a row is counted under its key.
+        diverted: Gets the rows to be counted that missed any of their windows.
     """
-    spark = events.sparkSession
-    run.pin(spark, windows=windows, lateness=lateness)
-    clock = ArrivalClock(spark, run)
-    unexpired = OpenWindows(clock, windows, lateness, key, dict(events.dtypes)[key])
-    final = BatchLog(spark, run.path("final"), schema)
+    clock, windows, lateness = unexpired.clock, unexpired.windows, unexpired.lateness
+    is_counted = counts & F.isnotnull(unexpired.key) & F.isnotnull("time_ms")
+
+    def publish(spans: DataFrame, batch_id: int, rows: DataFrame | None) -> None:
+        with cached(sum_spans(spans, windows, [unexpired.key])) as runs:
+            final.publish(report(runs, rows), batch_id, at_end_of_input=rows is None)
 
     def take_batch(rows: DataFrame, batch_id: int) -> None:
-        with clock.advance(rows, batch_id) as batch:
-            spans = unexpired.add(batch, batch.rows.where(F.col(key).isNotNull()))
+        with clock.advance(rows, batch_id) as batch, cached(batch.rows):
+            counted = batch.rows.where(is_counted)
+            diverted.write(missed_windows(counted, windows, lateness), batch_id)
+            spans = unexpired.add(batch, counted)
             expired = clip(spans, windows, until=lateness.expired_until(batch.clock_after))
-            final.write(report(expired), batch_id)
+            publish(expired, batch_id, batch.rows)
 
-    keyed = events.select("arrival_no", "time_ms", F.when(counts, F.col(key)).alias(key))
-    run.execute(spark, results=each_batch(keyed, take_batch))
-    if run.finishes:
+    clock.run.execute(stream.sparkSession, results=each_batch(stream, take_batch))
+    if clock.run.finishes:
         last_batch = clock.handover.next_batch_id()
-        final.write(report(unexpired.before(last_batch)), last_batch)
-    return final.read()
+        publish(unexpired.before(last_batch), last_batch, None)
+    return final.log.read()

@@ -3,6 +3,10 @@
 ``applyInPandasWithState`` would pass all of a key's rows and state through one Python call, and has
 no way to fire what is pending when the input ends. Here the state is a stored table of rows and the
 logic is made of DataFrame steps, so a key can have any amount of either.
+
+The table is a log of additions and retractions, in folders by the date of the deadline. A batch
+merges only the keys that it touches and appends what changed. Dates that have fired are not read
+again, and may be expired.
 """
 
 from __future__ import annotations
@@ -13,10 +17,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.session import empty_frame
+from footfall.functions.time import utc_date
+from footfall.operators.joins import sharing_keys
+from footfall.session import cached, empty_frame
 from footfall.sinks.batch_log import BatchLog
-from footfall.streaming.handover import Handover, furthest
-from footfall.streaming.runner import Run, each_batch
+from footfall.sinks.tables import Partitioning, Table
+from footfall.streaming.delay import DelayGate
+from footfall.streaming.runner import Run
 
 
 @dataclass(frozen=True)
@@ -42,36 +49,56 @@ def process_keyed(events: DataFrame, run: Run, logic: KeyedLogic) -> DataFrame:
     """Run ``logic`` on a stream with ``time_ms``, append its output to ``final``, and return that.
 
     A deadline fires when event time has passed it by the run's maximum delay, or when the input
-    ends. Until then it is stored, and survives a stop.
+    ends. Until then it is stored, and survives a stop. Events that come later than the maximum
+    delay go to ``diverted``.
     """
-    spark = events.sparkSession
+    run.require_an_end()
+    spark, gate = events.sparkSession, DelayGate(events, run)
     no_state = logic.on_event(empty_frame(spark, events.schema))
     final = BatchLog(spark, run.path("final"), logic.on_deadline(no_state).schema)
-    handover = Handover(spark, run)
-
-    def unsettled(rows: DataFrame, time: str, batch_id: int) -> DataFrame:
-        settled = handover.note_before(batch_id).get("settled_before")
-        return rows if settled is None else rows.where(F.col(time) >= settled)
-
-    def state_before(batch_id: int) -> DataFrame:
-        stored = handover.rows_before(batch_id, "state", no_state.schema)
-        return unsettled(stored, "deadline_ms", batch_id)
-
-    def take_batch(rows: DataFrame, batch_id: int) -> None:
-        new = logic.on_event(unsettled(rows, "time_ms", batch_id))
-        merged = logic.merge(state_before(batch_id).unionByName(new), logic.keys)
-        state = handover.leave_rows(batch_id, "state", merged.to(no_state.schema.toNullable()))
-        settled = handover.note_before(batch_id).get("settled_before")
-        if run.max_delay_ms is not None:
-            settled = furthest(settled, rows.agg(F.max("time_ms") - run.max_delay_ms).first()[0])
-        if settled is None:
+    deadline = F.col("deadline_ms")
+    by_date = Partitioning("deadline_date", utc_date(deadline))
+    log = Table(spark, run.path("state"), _added(no_state).schema.toNullable(), by_date)
+
+    def unfired(settled: int | None, before_batch: int) -> DataFrame:
+        entries = log.scan_loads().where(F.col("load").cast("bigint") < before_batch)
+        if settled is not None:
+            later_dates = F.col(by_date.name) >= utc_date(F.lit(settled))
+            entries = entries.where(later_dates & (deadline >= settled))
+        return entries.drop(by_date.name, "load")
+
+    def take_batch(rows: DataFrame, batch_id: int, before: int | None, after: int | None) -> None:
+        with cached(logic.on_event(rows)) as new:
+            stored = unfired(before, batch_id)
+            touched = _balance(sharing_keys(stored, new, logic.keys) if batch_id else stored)
+            merged = logic.merge(_state(touched).unionByName(new), logic.keys)
+            retracted = touched.withColumn("_copies", -F.col("_copies"))
+            changes = _added(merged[no_state.columns]).unionByName(retracted)
+            log.add_load(_balance(changes), str(batch_id))
+        if after == before:
             final.write_nothing(batch_id)
         else:
-            final.write(logic.on_deadline(state.where(F.col("deadline_ms") < settled)), batch_id)
-        handover.leave_note(batch_id, settled_before=settled)
+            fire(unfired(before, batch_id + 1).where(deadline < after), batch_id)
+
+    def fire(due: DataFrame, batch_id: int) -> None:
+        final.write(logic.on_deadline(_state(_balance(due))), batch_id)
 
-    run.execute(spark, results=each_batch(events, take_batch))
+    run.execute(spark, results=gate.each_batch(take_batch))
     if run.finishes:
-        last_batch = handover.next_batch_id()
-        final.write(logic.on_deadline(state_before(last_batch)), last_batch)
+        last_batch = gate.handover.next_batch_id()
+        fire(unfired(gate.settled_before(last_batch), last_batch), last_batch)
     return final.read()
+
+
+def _added(state: DataFrame) -> DataFrame:
+    return state.withColumn("_copies", F.lit(1).cast("bigint"))
+
+
+def _balance(entries: DataFrame) -> DataFrame:
+    """Let equal additions and retractions cancel out."""
+    summed = entries.groupBy(*entries.drop("_copies").columns).agg(F.sum("_copies").alias("_copies"))
+    return summed.where(F.col("_copies") != 0)
+
+
+def _state(balanced: DataFrame) -> DataFrame:
+    return balanced.withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_copies")

@@ -2,23 +2,85 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from footfall.session import broadcast_if_small, cached
+from footfall.sinks.batch_log import BatchLog
 from footfall.sources.formats import LineFormat, malformed_rows, valid_rows
-from footfall.sources.text import TextFiles
+from footfall.sources.text import SPLIT, TextFiles, describe_splits, earlier_splits, with_index
+from footfall.streaming.arrival import ArrivalClock, ClockedBatch
+from footfall.streaming.handover import furthest
 from footfall.streaming.runner import Run, append_to_folder
 
-
-def quarantine_query(lines: DataFrame, line_format: LineFormat, run: Run) -> DataStreamWriter:
-    """The query that appends malformed lines, with their file and a reason, to ``quarantine``."""
-    malformed = malformed_rows(line_format.parse(lines)).select("source_file", "raw_line", "reason")
-    return append_to_folder(malformed, run.path("quarantine"))
+_QUARANTINE_SCHEMA = "source_file STRING, raw_line STRING, reason STRING"
 
 
 def typed_stream(
     spark: SparkSession, source: TextFiles, line_format: LineFormat, run: Run
 ) -> tuple[DataFrame, DataStreamWriter]:
-    """The valid lines as a stream of events, and the query that quarantines all others."""
-    lines = source.stream(spark)
-    return valid_rows(line_format.parse(lines)), quarantine_query(lines, line_format, run)
+    """The valid lines as a stream of events, and the query that puts all others in ``quarantine``."""
+    parsed = line_format.parse(source.stream(spark))
+    malformed = malformed_rows(parsed).select("source_file", "raw_line", "reason")
+    return valid_rows(parsed), append_to_folder(malformed, run.path("quarantine"))
+
+
+class LineClock(ArrivalClock):
+    """The arrival clock of a stream of text files. Each batch is read and parsed only once."""
+
+    def __init__(self, spark: SparkSession, run: Run, line_format: LineFormat) -> None:
+        super().__init__(spark, run)
+        self._format = line_format
+        self._quarantine = BatchLog(spark, run.path("quarantine"), _QUARANTINE_SCHEMA)
+
+    @contextmanager
+    def advance(self, events: DataFrame, batch_id: int) -> Iterator[ClockedBatch]:
+        """Number and clock the valid ones of a batch of lines, and quarantine the others.
+
+        A line from a wild clock is kept, but has no ``credible_ms`` and so does not move the clock.
+        """
+        before = self.handover.note_before(batch_id)
+        arrived, clock = before.get("arrival_no", 0), before.get("clock_ms")
+        time_ms = F.when(F.isnull("reason"), F.unix_millis("event_time"))
+        is_wild = self.run.is_far_ahead(time_ms, F.lit(int(time.time() * 1000)))
+        parsed = self._format.parse(with_index(events)).withColumns(
+            {
+                "time_ms": time_ms,
+                "credible_ms": F.when(~is_wild, time_ms),
+                "raw_line": F.when(F.isnotnull("reason"), F.col("raw_line")),
+            }
+        )
+        tick = F.col("credible_ms")
+        with cached(parsed):
+            at_start = F.greatest(F.max("newest").over(earlier_splits()), F.lit(clock))
+            splits = describe_splits(parsed, arrived, F.max(tick).alias("newest"))
+            splits = broadcast_if_small(splits.withColumn("clock_ms", at_start))
+            first_file, last_file, lines, newest = splits.agg(
+                F.min("source_file"), F.max("source_file"), F.sum("lines"), F.max("newest")
+            ).first()
+            if first_file is not None and first_file < before.get("last_file", ""):
+                raise ValueError(
+                    f"files are out of arrival order: {first_file} is newer than"
+                    f" {before['last_file']}; make their dates follow their names and start afresh"
+                )
+            self._quarantine.write(malformed_rows(parsed), batch_id)
+
+            in_split = Window.partitionBy(*SPLIT).orderBy("index")
+            earlier_lines = F.max(tick).over(in_split.rowsBetween(Window.unboundedPreceding, -1))
+            placed = {
+                "arrival_no": F.col("index") + F.col("shift"),
+                "clock_ms": F.greatest("clock_ms", earlier_lines),
+            }
+            rows = valid_rows(parsed).join(splits, SPLIT).withColumns(placed)
+            yield ClockedBatch.of(batch_id, rows, clock, furthest(clock, newest))
+        self.handover.leave_note(
+            batch_id,
+            arrival_no=arrived + (lines or 0),
+            clock_ms=furthest(clock, newest),
+            last_file=last_file or before.get("last_file", ""),
+        )

@@ -10,22 +10,18 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.functions.time import utc_date
 from footfall.session import cached
-from footfall.sinks.batch_log import BatchLog
 from footfall.sinks.tables import Combine, Table, by_window_date
 from footfall.sinks.text import print_rows
-from footfall.streaming.handover import Handover, furthest
-from footfall.streaming.runner import Run, each_batch
+from footfall.streaming.console import Announce, Publisher
+from footfall.streaming.delay import DelayGate
+from footfall.streaming.runner import Run
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
 def sum_by_window(increments: DataFrame) -> DataFrame:
-    """One row per ``window_end``, with the sum of every other column and the newest ``time_ms``."""
-    totals = [
-        (F.max(name) if name == "time_ms" else F.sum(name)).alias(name)
-        for name in increments.columns
-        if name != "window_end"
-    ]
+    """One row per ``window_end``, with the sum of every other column."""
+    totals = [F.sum(name).alias(name) for name in increments.columns if name != "window_end"]
     return increments.groupBy("window_end").agg(*totals)
 
 
@@ -45,8 +41,7 @@ class WindowResults:
     once: when event time has passed its end by the run's maximum delay, or at the end of input.
 
     Args:
-        schema: The columns of both tables, among them ``window_end``. Updates also carry
-            ``time_ms``, the newest event time behind them.
+        schema: The columns of both tables, among them ``window_end``.
         combine: Gives the new rows of the touched dates from their stored and updated rows.
         condense: Cuts a batch's updates down to what ``combine`` needs, before they are cached.
         finalize: Chooses what is published from a window's last current rows.
@@ -62,50 +57,47 @@ class WindowResults:
         *,
         condense: Transform = _unchanged,
         finalize: Transform = _unchanged,
-        announce: Callable[[DataFrame], None] = print_rows,
+        announce: Announce = print_rows,
     ) -> None:
         self.current = Table(spark, run.path("current"), schema, by_window_date())
-        self.final = BatchLog(spark, run.path("final"), schema)
+        self._final = Publisher(spark, run, schema, announce)
         self._spark = spark
         self._run = run
         self._combine = combine
         self._condense = condense
         self._finalize = finalize
-        self._announce = announce
-        self._handover = Handover(spark, run)
 
-    def consume(self, updates: DataFrame, **side_queries: DataStreamWriter) -> DataFrame:
-        """Run the stream of updates, along with any side queries, and return the final rows."""
-        results = each_batch(updates, self._take_batch, mode="update")
+    def consume(
+        self, updates: DataFrame, gate: DelayGate, **side_queries: DataStreamWriter
+    ) -> DataFrame:
+        """Run the updates made from the gate's rows, and any side queries. Returns the final rows."""
+        self._run.require_an_end()
+        results = gate.each_update(updates, self._take_batch)
         self._run.execute(self._spark, results=results, **side_queries)
         if self._run.finishes:
-            batch_id = self._handover.next_batch_id()
-            self._publish(batch_id, after=self._handover.note_before(batch_id).get("final_until"))
-        return self.final.read()
+            batch_id = gate.handover.next_batch_id()
+            self._publish(batch_id, after=gate.settled_before(batch_id), until=None)
+        return self._final.log.read()
 
-    def _take_batch(self, updates: DataFrame, batch_id: int) -> None:
-        final_before = final_until = self._handover.note_before(batch_id).get("final_until")
+    def _take_batch(
+        self, updates: DataFrame, batch_id: int, final_before: int | None, final_until: int | None
+    ) -> None:
         if final_before is not None:
             updates = updates.where(F.col("window_end") > final_before)
         with cached(self._condense(updates)) as changes:
             # This action also commits the state store when the merge is skipped as a replay.
-            reached = changes.agg(F.max("time_ms")).first()[0]
-            self.current.merge(changes.drop("time_ms"), self._combine, batch_id)
-        if reached is not None and self._run.max_delay_ms is not None:
-            final_until = furthest(final_before, reached - self._run.max_delay_ms)
+            changes.count()
+            self.current.merge(changes, self._combine, batch_id)
         if final_until == final_before:
-            self.final.write_nothing(batch_id)
+            self._final.log.write_nothing(batch_id)
         else:
             self._publish(batch_id, after=final_before, until=final_until)
-        self._handover.leave_note(batch_id, final_until=final_until)
 
-    def _publish(self, batch_id: int, after: int | None, until: int | None = None) -> None:
+    def _publish(self, batch_id: int, after: int | None, until: int | None) -> None:
         rows = self.current.scan()
         if after is not None:
             later_dates = F.col("window_date") >= utc_date(F.lit(after))
             rows = rows.where(later_dates & (F.col("window_end") > after))
         if until is not None:
             rows = rows.where(F.col("window_end") <= until)
-        self.final.write(self._finalize(rows), batch_id)
-        if self._run.console:
-            self._announce(self.final.read(batch_id))
+        self._final.publish(self._finalize(rows), batch_id, at_end_of_input=until is None)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.files import Files
-from footfall.functions.time import interval
+from footfall.functions.time import HOUR, interval
 from footfall.session import default_settings, empty_frame, fresh_folder
 
 # State goes to RocksDB, where it can outgrow the heap, unless the session says otherwise.
@@ -34,8 +35,10 @@ class Run:
         end_of_input: Whether no more input is expected, so that windows still open are emitted
             before the job returns. If more comes after all, the next run corrects them.
         max_delay_ms: For jobs that count late rows: how long after its end a window becomes final
-            and its state is freed. Rows that come later, or from before 1970, may be left out. By
-            default nothing is final before the end of input, so no row is ever too late.
+            and its state is freed. Rows that come later go to the output ``diverted``. By default
+            nothing is final before the end of input, so no row is ever too late.
+        max_ahead_ms: Under a maximum delay, a row whose time is further than this ahead of the
+            wall clock closes no window. With ``None``, every time is believed.
         console: Also print windowed totals and rankings as they are published.
     """
 
@@ -43,6 +46,7 @@ class Run:
     every_ms: int | None = None
     end_of_input: bool = True
     max_delay_ms: int | None = None
+    max_ahead_ms: int | None = HOUR
     console: bool = False
 
     @classmethod
@@ -55,6 +59,17 @@ class Run:
         """Whether the run ends by emitting what is still open."""
         return self.end_of_input and self.every_ms is None
 
+    def is_far_ahead(self, time_ms: Column, now_ms: Column) -> Column:
+        """Whether a time must come from a wild clock."""
+        if self.max_delay_ms is None or self.max_ahead_ms is None:
+            return F.lit(False)
+        return time_ms > now_ms + self.max_ahead_ms
+
+    def require_an_end(self) -> None:
+        """Refuse a run in which neither time nor the end of input would make anything final."""
+        if self.every_ms is not None and self.max_delay_ms is None:
+            raise ValueError("to publish while it keeps running, this job needs a maximum delay")
+
     def path(self, name: str) -> str:
         """The place of one of the job's outputs."""
         return f"{self.output}/{name}"
@@ -64,14 +79,13 @@ class Run:
         return f"{self.output}/checkpoints/{name}"
 
     def pin(self, spark: SparkSession, **settings: object) -> None:
-        """Refuse to resume if settings that shaped the stored state have changed."""
-        files, path = Files(spark), self.checkpoint("settings.json")
-        wanted = {name: repr(value) for name, value in settings.items()}
-        stored = files.read_note(path)
-        if stored is None:
-            files.write_note(path, wanted)
-        elif stored != wanted:
-            raise ValueError(f"{self.output} was written with {stored}, not with {wanted}")
+        """Refuse to resume if settings that shaped the stored state have changed.
+
+        A job that has a use for the maximum delay lists it among them; any other job refuses one.
+        """
+        if self.max_delay_ms is not None and "max_delay_ms" not in settings:
+            raise ValueError("this job takes no maximum delay")
+        Files(spark).pin(self.checkpoint("settings.json"), **settings)
 
     def execute(self, spark: SparkSession, **writers: DataStreamWriter) -> None:
         """Run the named queries side by side until all have ended, or one fails."""

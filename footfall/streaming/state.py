@@ -38,13 +38,8 @@ def window_end() -> Column:
     return F.unix_millis("window.end").alias("window_end")
 
 
-def newest_time() -> Column:
-    """An aggregate that shows how far event time has come in a group."""
-    return F.max("time_ms").alias("time_ms")
-
-
 def mark_first_seen(stream: DataFrame, *keys: Column | str) -> DataFrame:
-    """A micro-batch's distinct ``keys``, with their newest ``time_ms`` and the flag ``is_new``.
+    """A micro-batch's distinct ``keys``, with the flag ``is_new``.
 
     ``dropDuplicates`` would send all copies of a row to one task. An aggregate merges them before
     the shuffle. A key is new while the first and last batch that saw it are the same.
@@ -53,7 +48,7 @@ def mark_first_seen(stream: DataFrame, *keys: Column | str) -> DataFrame:
     return (
         stream.withColumn("batch_time", F.current_timestamp())
         .groupBy(*keys)
-        .agg(is_new.alias("is_new"), newest_time())
+        .agg(is_new.alias("is_new"))
     )
 
 
@@ -90,6 +85,6 @@ def sliding_counts(
     counted = (
         with_event_time(in_bundles, max_delay_ms, "window_end", bundles.size_ms)
         .groupBy("event_time", *keys)
-        .agg(F.array(*map(counts_of_window, starts)).alias("counts"), newest_time())
+        .agg(F.array(*map(counts_of_window, starts)).alias("counts"))
     )
-    return counted.select(*keys, "time_ms", F.inline("counts")).where(F.col(next(iter(parts))) > 0)
+    return counted.select(*keys, F.inline("counts")).where(F.col(next(iter(parts))) > 0)

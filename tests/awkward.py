@@ -72,6 +72,7 @@ def feeds(seed):
         "url_count_updates": _with_copies(rng, _numbered(rng, updates)),
         "visitor_sets": _with_copies(rng, _numbered(rng, [(T0_MS, 0, None), (0, 0, []), *sets])),
         "view_count_partials": _with_copies(rng, _numbered(rng, counts)),
+        "server_requests": _numbered(rng, _server_requests(rng)),
     }
 
 
@@ -107,6 +108,20 @@ def _web_requests(rng):
     return _with_copies(rng, rows)
 
 
+def _server_requests(rng):
+    """Servers join one by one, one of them far behind, and one is held back for a while."""
+    leads = {"fast": 5000, "edge": 1001, "level": 1000, "slow": -9000}
+    rows, now = [], T0_MS
+    for index in range(900):
+        now += rng.choices([0, 1, 1000], [8, 1, 1])[0]
+        server = _with_hot(rng, 0, range(2 + index // 250))
+        ip = _with_hot(rng, "home", [*leads, *[f"10.0.0.{host}" for host in range(16)]])
+        time = now + leads.get(ip, 0) - 20_000 * (server == 3 and index < 650)
+        if server != 1 or not 280 < index < 420:
+            rows.append(tuple(_sometimes_null(rng, v) for v in (server, ip, time, "GET", "/")))
+    return _with_copies(rng, rows)
+
+
 def _log_line(rng, ip, user, time_ms, method, url):
     time = datetime.datetime.fromtimestamp(time_ms // 1000, datetime.timezone.utc)
     return f"{ip} {user} - {time:%d/%m/%Y:%H:%M:%S} {rng.choice(ZONES)} {method} {url}"

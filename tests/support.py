@@ -30,6 +30,14 @@ FEED_COLUMNS = {
         "http_method": _TEXT,
         "url": _TEXT,
     },
+    "server_requests": {
+        "arrival_no": _LONG,
+        "server_id": _LONG,
+        "ip": _TEXT,
+        "ts_ms": _LONG,
+        "http_method": _TEXT,
+        "url": _TEXT,
+    },
     "behavior_lines": _LINES,
     "access_lines": _LINES,
     "url_count_updates": {

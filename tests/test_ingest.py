@@ -6,7 +6,9 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from footfall import session
-from footfall.plans.ingest.loading import load_lines, read_quarantine
+from footfall.plans.ingest import replay
+from footfall.plans.ingest.loading import event_table, load_lines, read_quarantine
+from footfall.plans.ingest.replay import replay_quarantine, tidy_shop_line
 from footfall.sources.formats import LOG_LINES, SHOP_LINES, valid_rows
 from footfall.sources.text import TextFiles
 from tests.support import T0, Inbox, frame, rows_of, settings
@@ -66,3 +68,39 @@ def test_log_times_are_utc_and_the_zone_is_applied_beside_them(spark):
         (1_431_857_103_000, 1_431_857_103_000 + 210 * 60_000),
         (1_431_857_103_000, None),
     ]
+
+
+def numbers_in(spark, output):
+    events = event_table(spark, SHOP_LINES, output).read()
+    tables = events, read_quarantine(spark, f"{output}/quarantine")
+    return [[number for (number,) in rows_of(table.select("arrival_no"))] for table in tables]
+
+
+def test_a_repaired_reload_leaves_nothing_stale_and_loads_share_no_number(spark, tmp_path):
+    def load(name, *lines):
+        (tmp_path / "lines.log").write_text("".join(f"{line}\n" for line in lines))
+        source, output = TextFiles(str(tmp_path / "lines.log")), str(tmp_path / "out")
+        load_lines(spark, source, SHOP_LINES, output, load=name, on_malformed="quarantine")
+        return numbers_in(spark, output)
+
+    today = f"1,2,3,pv,{T0}"
+    assert load("day: 1", today, "1,2,3,pv,0", "broken") == [[1, 2], [3]]
+    assert load("day: 2", today, "broken") == [[1, 2, 10**13 + 1], [3, 10**13 + 2]]
+    assert load("day: 1", today, today, today) == [[1, 2, 3, 10**13 + 1], [10**13 + 2]]
+
+
+def test_a_replay_can_be_stopped_and_repeated(spark, tmp_path, monkeypatch):
+    raw = [f"1,2,3,pv,{T0}", f' "1";2 ;3;pv;{T0}999;x', "1,2,3,pv,123456789012", "1;2"]
+    lines = frame(spark, list(enumerate(raw, 1)), "arrival_no BIGINT, raw_line STRING")
+    output = str(tmp_path)
+    load_lines(spark, lines, SHOP_LINES, output, load="a", on_malformed="quarantine")
+
+    def die(*_):
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(replay, "write_quarantine", die)
+        replay_quarantine(spark, output, SHOP_LINES, tidy_shop_line, load="a")
+    for _ in range(2):
+        replay_quarantine(spark, output, SHOP_LINES, tidy_shop_line, load="a")
+        assert numbers_in(spark, output) == [[1, 2], [3, 4]]

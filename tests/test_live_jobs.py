@@ -3,6 +3,11 @@
 The shop and log lines are made up for these tests.
 """
 
+import json
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
@@ -13,15 +18,16 @@ from footfall.plans.items.live import run_hot_items
 from footfall.plans.items.live_sql import run_hot_items_sql
 from footfall.plans.lateness.live import run_closed_item_rankings, run_too_late_requests
 from footfall.plans.shoppers.live import run_abandoned_carts, run_dedupe, run_view_purchase_pairs
-from footfall.plans.site.live import run_site_visits
-from footfall.plans.traffic.live import run_page_views, run_unique_visitors
+from footfall.plans.site.live import run_client_bursts, run_site_visits
+from footfall.plans.traffic.live import run_live_traffic, run_page_views, run_unique_visitors
 from footfall.plans.traffic.partials import run_merge_view_counts
 from footfall.plans.urls.live import run_hot_urls
+from footfall.plans.urls.revisions import run_url_revisions
 from footfall.plans.urls.spikes import run_url_spikes
 from footfall.sources.feeds import ACCESS_EVENTS, BEHAVIOR_EVENTS, VIEW_COUNT_PARTIALS
 from footfall.sources.text import TextFiles
 from footfall.streaming.runner import Run
-from tests.support import T0, T0_MS, Inbox, rows_of
+from tests.support import T0, T0_MS, Inbox, forget_last_commit, rows_of
 
 
 @pytest.fixture
@@ -64,8 +70,8 @@ def view(user, item, seconds):
     return f"{user},{item},1,pv,{T0 + seconds}"
 
 
-def get(time, url, method="GET"):
-    return f"10.0.0.1 - - 01/01/2024:{time} +0000 {method} {url}"
+def get(clock, url, method="GET"):
+    return f"10.0.0.1 - - 01/01/2024:{clock} +0000 {method} {url}"
 
 
 @pytest.mark.parametrize("job, first_hour", [(run_page_views, 3), (run_unique_visitors, 2)])
@@ -74,8 +80,8 @@ def test_an_hour_is_final_after_the_maximum_delay(on_lines, job, first_hour):
     assert rows_of(step([view(1, 1, 0), view(1, 1, 3600 + 599)])) == []
     assert rows_of(step([view(1, 1, 5), view(2, 1, 3599)])) == []
     assert rows_of(step([view(2, 1, 3600 + 600)])) == [(T0_MS + HOUR, first_hour)]
-    after_a_lost_view = step([view(3, 1, 10)], last=True)
-    assert rows_of(after_a_lost_view) == [(T0_MS + HOUR, first_hour), (T0_MS + 2 * HOUR, 2)]
+    after_a_diverted_view = step([view(3, 1, 10)], last=True)
+    assert rows_of(after_a_diverted_view) == [(T0_MS + HOUR, first_hour), (T0_MS + 2 * HOUR, 2)]
 
 
 def test_a_maximum_delay_frees_state(spark, tmp_path, on_lines):
@@ -83,8 +89,9 @@ def test_a_maximum_delay_frees_state(spark, tmp_path, on_lines):
     step([view(1, item, 0) for item in range(20)])
     ranking = step([view(1, 99, 6 * 3600)])
     assert ranking.count() == 12 * 5
-    state = spark.read.format("statestore").load(str(tmp_path / "output/checkpoints/results"))
-    assert rows_of(state.select("key.item_id").distinct()) == [(99,)]
+    step([view(1, 99, 6 * 3600)])
+    state = spark.read.parquet(str(tmp_path / "output/checkpoints/handover/0/spans"))
+    assert rows_of(state.select("item_id").distinct()) == [(99,)]
 
 
 def test_an_item_outside_the_ranking_can_rise_into_it(on_lines):
@@ -215,3 +222,116 @@ def test_a_job_does_not_resume_with_other_windows(spark, tmp_path):
     run_page_views(spark, source, run)
     with pytest.raises(ValueError, match="was written with"):
         run_page_views(spark, source, run, size_ms=MINUTE)
+
+
+def diverted(spark, tmp_path, *columns):
+    return rows_of(spark.read.parquet(str(tmp_path / "output/diverted")).select(*columns))
+
+
+def test_a_month_old_file_that_comes_after_a_restart_is_counted(spark, tmp_path):
+    inbox, run = Inbox(tmp_path, "lines"), Run(str(tmp_path / "output"))
+    inbox.drop_lines([view(1, 1, 0)])
+    run_page_views(spark, TextFiles(str(inbox.folder)), run)
+    inbox.drop_lines([view(2, 1, 1)])
+    os.utime(inbox.folder / "part-002.log", (0, T0 - 31 * 86_400))
+    assert rows_of(run_page_views(spark, TextFiles(str(inbox.folder)), run)) == [(T0_MS + HOUR, 2)]
+
+
+def test_log_files_dated_against_their_names_are_refused_rather_than_misjudged(spark, tmp_path):
+    inbox = Inbox(tmp_path, "lines")
+    inbox.drop_lines([get("10:00:00", "/a")])
+    inbox.drop_lines([get("11:00:00", "/b")])
+    os.utime(inbox.folder / "part-002.log", (0, T0 - 5))
+    together = run_hot_urls(spark, TextFiles(str(inbox.folder)), Run(str(tmp_path / "together")))
+    assert together.count() == 240
+    one_by_one = TextFiles(str(inbox.folder), files_per_batch=1)
+    with pytest.raises(StreamingQueryException, match="out of arrival order"):
+        run_hot_urls(spark, one_by_one, Run(str(tmp_path / "apart")))
+
+
+def test_a_wild_clock_closes_nothing_and_a_late_view_is_diverted(spark, tmp_path, on_lines):
+    step = on_lines(run_live_traffic, max_delay_ms=2 * HOUR)
+    assert step([view(1, 1, 0), "1,1,1,pv,9999999999", "broken"]).isEmpty()
+    closing, late = view(1, 1, 3 * 3600), view(7, 1, 5)
+    result = step([view(user % 10, 1, user) for user in range(100)] + [closing, late], last=True)
+    assert rows_of(result) == [
+        (T0_MS + HOUR, 101, 10, 104),
+        (T0_MS + 4 * HOUR, 1, 1, None),
+        (10_000_000_800_000, 1, 1, None),
+    ]
+    assert diverted(spark, tmp_path, "arrival_no", "user_id", "missed") == [(105, 7, 1)]
+
+
+def test_a_state_store_job_lists_every_row_that_it_refuses(spark, tmp_path, on_rows):
+    step = on_rows(run_merge_view_counts, VIEW_COUNT_PARTIALS, max_delay_ms=0)
+    assert step([(1, T0_MS, 0, 5), (2, 10**13, 0, 1)]) == []
+    assert step([(3, T0_MS, 0, 5), (4, T0_MS + HOUR, 0, 1)]) == [(T0_MS, 10, 2)]
+    assert step([(5, T0_MS, 0, 5)], last=True) == [(T0_MS, 10, 2), (T0_MS + HOUR, 1, 1)]
+    assert diverted(spark, tmp_path, "partial_no", "diverted_as") == [(2, "ahead"), (5, "late")]
+
+
+def test_a_running_job_prints_each_window_once_as_it_closes(spark, tmp_path, capsys):
+    inbox, output = Inbox(tmp_path, "lines"), str(tmp_path / "output")
+    source, run = TextFiles(str(inbox.folder)), Run(output, every_ms=200, console=True)
+
+    def printed_until(batch_id):
+        with ThreadPoolExecutor() as pool:
+            job = pool.submit(run_page_views, spark, source, run)
+            commit = tmp_path / f"output/checkpoints/results/commits/{batch_id}"
+            deadline = time.monotonic() + 180
+            while not (commit.exists() or job.done() or time.monotonic() > deadline):
+                time.sleep(0.1)
+            for query in spark.streams.active:
+                query.stop()
+            job.result()
+        return list(map(json.loads, capsys.readouterr().out.splitlines()))
+
+    inbox.drop_lines([view(1, 1, 0), view(1, 1, 9), view(1, 1, 3600)])
+    assert printed_until(0) == [{"window_end": T0_MS + HOUR, "pv": 2}]
+    forget_last_commit(output)
+    inbox.drop_lines([view(1, 1, 7200)])
+    assert printed_until(1) == [{"window_end": T0_MS + 2 * HOUR, "pv": 1}]
+
+
+def test_a_restart_prints_only_the_open_windows_that_changed(spark, tmp_path, capsys):
+    inbox, run = Inbox(tmp_path, "lines"), Run(str(tmp_path / "output"), console=True)
+    for lines in ([view(1, 1, 0), view(1, 1, 3600)], None, [view(1, 1, 3601)]):
+        if lines:
+            inbox.drop_lines(lines)
+        run_page_views(spark, TextFiles(str(inbox.folder)), run)
+    assert [json.loads(line)["pv"] for line in capsys.readouterr().out.splitlines()] == [1, 1, 2]
+
+
+def test_options_that_would_do_nothing_are_refused(spark, tmp_path, empty_dir):
+    requests, output = ACCESS_EVENTS.stream(spark, empty_dir), str(tmp_path)
+    with pytest.raises(ValueError, match="takes no maximum delay"):
+        run_client_bursts(requests, Run(output, max_delay_ms=0))
+    with pytest.raises(ValueError, match="needs a maximum delay"):
+        run_site_visits(requests, Run(output, every_ms=1000))
+
+
+def test_the_sql_view_holds_the_counts_of_unranked_items_too(spark, tmp_path, on_lines):
+    step = on_lines(run_hot_items_sql, max_delay_ms=0, windows=Windows.tumbling(HOUR), n=1)
+    step([view(1, 5, 0)] * 3 + [view(1, 6, 0)])
+    step([view(1, 6, 1), view(1, 7, 2), view(1, 8, 3600)])
+    forget_last_commit(tmp_path / "output")
+    step([view(1, 8, 3601), view(1, 9, 3601), view(1, 5, 4)])
+    counts = spark.sql("SELECT item_id, cnt FROM item_counts")
+    assert rows_of(counts) == [(5, 3), (6, 2), (7, 1), (8, 2), (9, 1)]
+    assert diverted(spark, tmp_path, "item_id", "diverted_as") == [(5, "late")]
+
+
+def test_each_version_of_a_url_ranking_stays_in_the_history(tmp_path, on_lines):
+    step = on_lines(run_url_revisions, windows=Windows.tumbling(5000))
+
+    def requests(urls):
+        return [get("10:05:01", f"/{url}") for url in urls]
+
+    assert step([*requests("a" * 8 + "b" * 5 + "c" * 4), get("10:05:06", "/", "POST")]).isEmpty()
+    assert step([get("10:05:07", "/", "POST"), *requests("ab")]).count() == 3
+    forget_last_commit(tmp_path / "output")
+    history = step([*requests("b"), get("10:05:08", "/", "POST")]).select("revision", "url", "cnt")
+    assert rows_of(history) == [
+        *[(0, "/a", 8), (0, "/b", 5), (0, "/c", 4)],
+        *[(1, "/a", 9), (1, "/b", 7), (1, "/c", 4)],
+    ]

@@ -13,6 +13,7 @@ from footfall import reports
 from footfall.functions.time import DAY
 from footfall.operators.changelog import fold
 from footfall.plans import plain_sql
+from footfall.plans.items.frequency import run_view_frequencies
 from footfall.plans.items.live import run_hot_items
 from footfall.plans.items.live_sql import run_hot_items_sql
 from footfall.plans.lateness.live import (
@@ -20,6 +21,7 @@ from footfall.plans.lateness.live import (
     run_too_late_requests,
     run_url_counts,
 )
+from footfall.plans.servers.merging import late_requests, run_merge_server_logs
 from footfall.plans.shoppers.live import run_abandoned_carts, run_dedupe, run_view_purchase_pairs
 from footfall.plans.site.live import run_client_bursts, run_site_visits
 from footfall.plans.traffic.estimates import run_visitor_estimates
@@ -27,11 +29,13 @@ from footfall.plans.traffic.live import run_page_views, run_unique_visitors
 from footfall.plans.traffic.maintained import run_daily_running_visitors
 from footfall.plans.traffic.partials import run_merge_view_counts, run_merge_visitor_sets
 from footfall.plans.urls.live import run_hot_urls
+from footfall.plans.urls.revisions import run_url_revisions
 from footfall.plans.urls.spikes import run_url_spikes
 from footfall.plans.urls.updates import run_latest_counts, run_ranking_revisions
 from footfall.sources.feeds import (
     ACCESS_EVENTS,
     BEHAVIOR_EVENTS,
+    SERVER_REQUESTS,
     URL_COUNT_UPDATES,
     VIEW_COUNT_PARTIALS,
     VISITOR_SETS,
@@ -40,12 +44,21 @@ from footfall.sources.text import TextFiles
 from footfall.streaming.runner import Run
 from tests.support import Inbox, assert_same, forget_last_commit, rows_of, run_sql
 
+
+def run_merge_with_late_rows(requests, run):
+    merged = run_merge_server_logs(requests, run)
+    late = late_requests(requests.sparkSession, run).read()
+    return merged.unionByName(late, allowMissingColumns=True).drop("ip", "http_method", "url")
+
+
 IN_ARRIVAL_ORDER = [
     (run_url_counts, ACCESS_EVENTS, reports.url_counts_allowed_lateness),
     (run_too_late_requests, ACCESS_EVENTS, reports.too_late_requests),
     (run_closed_item_rankings, BEHAVIOR_EVENTS, reports.hot_items_closed_windows),
+    (run_merge_with_late_rows, SERVER_REQUESTS, reports.stream_merge_server_logs),
 ]
 IN_ANY_ORDER = [
+    (run_view_frequencies, BEHAVIOR_EVENTS, reports.stream_custom_windows),
     (run_latest_counts, URL_COUNT_UPDATES, reports.latest_url_counts),
     (run_ranking_revisions, URL_COUNT_UPDATES, reports.url_ranking_revisions),
     (run_url_spikes, ACCESS_EVENTS, reports.stream_url_spikes),
@@ -69,8 +82,8 @@ def run_estimates_of_few_visitors(events, run):
     return run_visitor_estimates(events, run).withColumnRenamed("uv_estimate", "uv")
 
 
-def in_the_state_store(job):
-    """A maximum delay of a century keeps every row, but moves the job's memory out of its table."""
+def with_a_long_delay(job):
+    """A maximum delay of a century keeps every row, but sends all through the checks for it."""
     return lambda events, run: job(events, dataclasses.replace(run, max_delay_ms=36_500 * DAY))
 
 
@@ -90,9 +103,9 @@ def interrupted(job, drop, rows, output):
         *IN_ARRIVAL_ORDER,
         *IN_ANY_ORDER,
         (run_estimates_of_few_visitors, BEHAVIOR_EVENTS, reports.hourly_traffic_upsert),
-        (in_the_state_store(run_dedupe), BEHAVIOR_EVENTS, reports.stream_dedupe_behavior),
+        (with_a_long_delay(run_dedupe), BEHAVIOR_EVENTS, reports.stream_dedupe_behavior),
         (
-            in_the_state_store(run_view_purchase_pairs),
+            with_a_long_delay(run_view_purchase_pairs),
             BEHAVIOR_EVENTS,
             reports.stream_view_purchase_pairs,
         ),
@@ -118,6 +131,7 @@ def test_job_on_typed_rows(spark, tmp_path, awkward_feeds, awkward_dir, job, fee
         (run_hot_items, "behavior_lines", reports.hot_items),
         (run_folded_sql_ranking, "behavior_lines", reports.hot_items_sql),
         (run_hot_urls, "access_lines", reports.hot_urls),
+        (run_url_revisions, "access_lines", reports.hot_urls_revisions),
         (run_page_views, "behavior_lines", reports.page_views),
         (run_unique_visitors, "behavior_lines", reports.unique_visitors),
     ],

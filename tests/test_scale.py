@@ -6,7 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from footfall import reports
+from footfall import reports, session
+from footfall.operators import ranking
 from footfall.operators.joins import look_up
 from footfall.plans.items.history import rank_items
 from footfall.session import default_settings, fresh_folder, shared_folder
@@ -17,12 +18,21 @@ from tests.support import final_plan, settings
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-def test_a_ranking_prunes_its_scan_and_limits_before_the_shuffle(spark, awkward_dir):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+def test_a_ranking_prunes_its_scan_and_limits_before_the_shuffle(spark, awkward_dir, monkeypatch):
+    stored_plans = []
+
+    def store(rows):
+        stored_plans.append(final_plan(rows))
+        return session.materialize(rows)
+
+    monkeypatch.setattr(ranking, "materialize", store)
+    with settings(spark, {**NO_BROADCAST, "spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(rank_items(BEHAVIOR_EVENTS.read(spark, awkward_dir)))
-    assert plan.count("FileScan") == 1
-    assert "EqualTo(behavior,pv)" in plan
-    assert "ReadSchema: struct<item_id:bigint,behavior:string,ts:bigint>" in plan
+    [scan] = stored_plans
+    assert scan.count("FileScan") == 1 and scan.count("Window [") == 1
+    assert "EqualTo(behavior,pv)" in scan
+    assert "ReadSchema: struct<item_id:bigint,behavior:string,ts:bigint>" in scan
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["window_end"]
     assert re.search(r"WindowGroupLimit \[window_end.*Partial", plan)
 
 
@@ -37,7 +47,8 @@ def test_a_ranking_prunes_its_scan_and_limits_before_the_shuffle(spark, awkward_
         reports.sliding_unique_visitors,
     ],
 )
-def test_plans_force_no_broadcast_single_task_or_python(spark, awkward_dir, report):
+def test_plans_force_no_broadcast_single_task_or_python(spark, awkward_dir, monkeypatch, report):
+    monkeypatch.setattr(session, "MAX_BROADCAST_ROWS", -1)
     with settings(spark, NO_BROADCAST):
         plan = final_plan(report(spark, awkward_dir))
     assert not re.search("Broadcast|Cartesian|SinglePartition|Python|Pandas", plan)

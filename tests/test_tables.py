@@ -13,9 +13,10 @@ from footfall.plans.traffic.maintained import hourly_traffic_table
 from footfall.plans.urls.history import backfill_url_rankings
 from footfall.sinks import tables
 from footfall.sinks.tables import Table, by_window_date
+from footfall.sinks.upserts import UpsertTable
 from footfall.sources.feeds import ACCESS_EVENTS, BEHAVIOR_EVENTS
 from footfall.sources.loads import split_into_loads
-from footfall.streaming.results import add_up
+from footfall.streaming.results import add_up, sum_by_window
 from tests.support import T0, T0_MS, assert_same, frame, rows_of, run_sql
 
 SCHEMA = "window_end BIGINT, pv BIGINT"
@@ -48,12 +49,32 @@ def test_a_merge_that_died_after_writing_is_undone_by_the_next(spark, tmp_path,
         patch.setattr(tables, "overwrite_partitions", write_and_die)
         table.merge(second, add_up, "second")
 
+    assert files_in(tmp_path / "_merges")
     table.merge(frame(spark, [(0, 100)], SCHEMA), add_up, "third")
     assert rows_of(table.read()) == [(0, 101)]
     table.merge(second, add_up, "second")
     assert rows_of(table.read()) == [(0, 111), (DAY, 10)]
 
 
+def test_upserts_count_once_across_compactions(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, by_window_date(), sum_by_window, 2)
+    for load in (1, 1, 10, 1, 100, 10, 1000, 10_000, 100):
+        table.add(frame(spark, [(0, load)], SCHEMA), load)
+    assert rows_of(table.read()) == [(0, 11_111)]
+    assert rows_of(spark.read.parquet(str(tmp_path)).select("pv")) == [(1111,)]
+
+
+def test_a_load_that_died_half_way_hides_no_visitor_from_the_next(spark, tmp_path, monkeypatch):
+    table = hourly_traffic_table(spark, str(tmp_path))
+    one_view = frame(spark, [(1, 7, 1, 1, "pv", T0)], BEHAVIOR_EVENTS.schema)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(UpsertTable, "add", lambda *_: 1 / 0)
+        table.apply(one_view, "first")
+    for load in ("second", "first"):
+        table.apply(one_view, load)
+    assert rows_of(table.result.read()) == [(T0_MS + HOUR, 2, 1)]
+
+
 def test_loads_can_be_repeated_and_resumed(spark, tmp_path, awkward_dir):
     first, second = split_into_loads(BEHAVIOR_EVENTS.read(spark, awkward_dir), 2).items()
     for name, load in (second, first, second):
