@@ -26,7 +26,7 @@ any_events = st.lists(
     min_size=30,
     max_size=120,
 ).map(lambda rows: [(number, *row) for number, row in enumerate(rows)])
-few_examples = settings(max_examples=3, deadline=None, derandomize=True, database=None)
+examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
 
 
 def ends_of(windows, time):
@@ -35,7 +35,7 @@ def ends_of(windows, time):
 
 
 @pytest.mark.parametrize("windows", SHAPES, ids=str)
-@few_examples
+@examples
 @given(events=any_events, n=st.integers(1, 3))
 def test_counts_distinct_counts_and_rankings(spark, windows, events, n):
     counts, members = Counter(), defaultdict(set)
@@ -63,7 +63,7 @@ def test_counts_distinct_counts_and_rankings(spark, windows, events, n):
 
 
 @pytest.mark.parametrize("windows", SHAPES, ids=str)
-@few_examples
+@examples
 @given(events=any_events, disorder=st.integers(0, 4), allowed=st.integers(0, 15))
 def test_lateness_equals_taking_rows_one_at_a_time(spark, windows, events, disorder, allowed):
     counts, corrected, turned_away, watermark = Counter(), [], [], float("-inf")
