@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.llm.frames import small_side
 from footfall.llm.words import offsets_of, owners_of, shingle_hashes, split_at_spaces
 from footfall.llm.workers import map_texts, supply_code
 from footfall.operators.joins import look_up
@@ -163,7 +164,8 @@ def _tiles(classes: DataFrame, tables: BlockTables) -> DataFrame:
     """A ``table`` and two bounded lists of rows with the same key in it, ``own`` and ``other``."""
     keys = F.array(*[F.col("value").bitwiseAND(mask) for mask in tables.masks.tolist()])
     entries = classes.select("*", F.posexplode(keys).alias("table", "key"))
-    shared_keys = (
+    # Most keys belong to one fingerprint alone, and need no tile.
+    shared_keys = materialize(
         entries.groupBy("table", "key")
         .agg(F.count("*").alias("size"))
         .where("size > 1")
@@ -173,7 +175,7 @@ def _tiles(classes: DataFrame, tables: BlockTables) -> DataFrame:
     row = F.struct(*classes.columns)
     tile = F.when(is_own, F.array(part, "partner")).otherwise(F.array("partner", part))
     return (
-        look_up(entries, shared_keys, ["table", "key"])
+        look_up(entries, small_side(shared_keys), ["table", "key"])
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .withColumn("is_own", F.explode(F.lit([True, False])))
         .groupBy("table", "key", tile)
