@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from footfall.llm.bin_plan import Run, plan_packing, runs_of
 from footfall.llm.frames import number_rows, scratch_name, whole_text
-from footfall.llm.tokens import TOKEN_SLICE_BYTES, load_vocabulary, share_definition
+from footfall.llm.tokens import load_vocabulary, share_definition
 from footfall.llm.words import offsets_of, owners_of
 from footfall.llm.workers import slices, supply_code
 from footfall.session import materialize
@@ -46,8 +46,7 @@ def tokenize_into_pieces(
     schema = StructType([texts.schema["id"], *StructType.fromDDL(_PIECE_COLUMNS)])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch[part] for batch in batches for part in slices(batch[1], TOKEN_SLICE_BYTES))
-        for part in parts:
+        for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
             ids, offsets = load_vocabulary(definition.value).encode(part["text"])
             ids = np.insert(ids, offsets[1:], end_token).astype("<u4", copy=False)
             sizes = np.diff(offsets) + 1

@@ -17,18 +17,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from footfall.llm.words import offsets_of
+from footfall.llm.words import hash_strings, offsets_of
 from footfall.llm.workers import map_texts
 
-TOKEN_SLICE_BYTES = 8 << 20
 _MEMO_BYTES = 64 << 20
-_REMEMBERED_WORDS = 2**18
+_REMEMBERED_WORDS = 2**17
 # In UTF-8, every white-space character beyond ASCII has one of these as its last byte but one.
 _BEFORE_WIDE_SPACE_END = [0x80, 0x81, 0x9A, 0xC2]
+_ID_LISTS = pa.list_(pa.uint32())
 _PROBE = "It's 1 2,  (x).\nNext\t line:\r\n\n é   ! "
 
 
@@ -85,25 +86,35 @@ def cut_into_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class _Memo:
-    """A function of strings whose results are kept in Arrow arrays of bounded size."""
+    """A function of strings that keeps its results in Arrow arrays, and starts afresh when full."""
 
-    def __init__(self, compute: Callable[[str], object], result_type: pa.DataType) -> None:
+    def __init__(self, compute: Callable[[list[str]], pa.Array]) -> None:
         self._compute = compute
-        self._keys, self._values = pa.array([], pa.large_string()), pa.array([], result_type)
-
-    def __call__(self, keys: pa.Array) -> pa.Array:
-        known = len(self._keys)
-        # A dictionary lists strings as they first appear, so the unknown ones come last.
-        encoded = pa.concat_arrays([self._keys, keys]).dictionary_encode()
-        unknown = encoded.dictionary[known:].to_numpy(zero_copy_only=False)
-        computed = pa.array(map(self._compute, unknown), self._values.type)
-        values = pa.concat_arrays([self._values, computed])
-        self._keys, self._values = encoded.dictionary, values
-        while self._keys.nbytes + self._values.nbytes > _MEMO_BYTES:
-            # Frequent strings turn up early, so the older half is the one to keep.
-            half = len(self._keys) // 2
-            self._keys, self._values = self._keys[:half], self._values[:half]
-        return values.take(encoded.indices[known:])
+        self._forget()
+
+    def _forget(self) -> None:
+        self._keys, self._values = pa.array([""], pa.large_string()), self._compute([""])
+        # The keys' sorted hashes and their places. The last one is where every search can end.
+        self._hashes, self._places = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+    def __call__(self, strings: pa.Array) -> pa.Array:
+        if self._keys.nbytes + self._values.nbytes > _MEMO_BYTES:
+            self._forget()
+        encoded = strings.dictionary_encode()
+        hashes = hash_strings(encoded.dictionary)
+        order = np.argsort(hashes)
+        keys, hashes = encoded.dictionary.take(order), hashes[order]
+        slots = np.searchsorted(self._hashes, hashes)
+        places = self._places[slots]
+        unknown = pc.indices_nonzero(pc.not_equal(self._keys.take(places), keys)).to_numpy()
+
+        places[unknown] = len(self._keys) + np.arange(len(unknown))
+        computed = self._compute(keys.take(unknown).to_numpy(zero_copy_only=False).tolist())
+        self._keys = pa.concat_arrays([self._keys, keys.take(unknown)])
+        self._values = pa.concat_arrays([self._values, computed])
+        self._hashes = np.insert(self._hashes, slots[unknown], hashes[unknown])
+        self._places = np.insert(self._places, slots[unknown], places[unknown])
+        return self._values.take(places[np.argsort(order)]).take(encoded.indices)
 
 
 class Vocabulary:
@@ -121,8 +132,8 @@ class Vocabulary:
         self._special = re.compile("|".join(map(re.escape, reversed(specials))) or "(?!)")
         self._word_end = self._settings["model"].get("end_of_word_suffix") or ""
         self._count_word = lru_cache(_REMEMBERED_WORDS)(self._merge_word)
-        self._counts = _Memo(self._count_chunk, pa.int32())
-        self._ids = _Memo(self._encode_chunk, pa.list_(pa.uint32()))
+        self._counts = _Memo(lambda chunks: pa.array(map(self._count_chunk, chunks), pa.int32()))
+        self._ids = _Memo(lambda chunks: pa.array(map(self._encode_chunk, chunks), _ID_LISTS))
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
@@ -207,5 +218,4 @@ def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFra
     def counts(texts: pa.Array) -> pa.Array:
         return pa.array(load_vocabulary(definition.value).count(texts))
 
-    column = map_texts(docs.sparkSession, text, counts, "bigint", TOKEN_SLICE_BYTES)
-    return docs.withColumn("n_tokens", column)
+    return docs.withColumn("n_tokens", map_texts(docs.sparkSession, text, counts, "bigint"))

@@ -25,8 +25,13 @@ class Words(NamedTuple):
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash for each of ``codes``, the same in every batch."""
-        spelled = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64)[self.codes]
+        return hash_strings(self.vocabulary)[self.codes]
+
+
+def hash_strings(strings: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash of each string."""
+    spelled = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -43,10 +43,10 @@ def supply_code(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
-def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut a batch between texts, into parts of at most ``max_bytes`` plus one text."""
+def slices(texts: pa.Array) -> Iterator[slice]:
+    """Cut a batch between texts, into parts of at most SLICE_BYTES plus one text."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy())
-    cuts = np.flatnonzero(np.diff(ends // max_bytes)) + 1
+    cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
@@ -55,13 +55,12 @@ def map_texts(
     text: Column | str,
     compute: Callable[[pa.Array], pa.Array],
     result_type: str,
-    max_bytes: int = SLICE_BYTES,
 ) -> Column:
     """A column with one value per text. ``compute`` gets non-null texts, a bounded slice a time."""
     supply_code(spark)
 
     @F.arrow_udf(result_type)
     def per_text(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in slices(texts, max_bytes)])
+        return pa.concat_arrays([compute(texts[part]) for part in slices(texts)])
 
     return per_text(whole_text(text))
