@@ -112,13 +112,14 @@ def near_fingerprints(
     values = fingerprinted.select(F.col(fingerprint).alias("value"))
     classes = materialize(values.distinct()).dropna()
     distance = F.bit_count(F.col("low").bitwiseXOR(F.col("high")))
-    return _search(classes, tables, pairs, "low BIGINT, high BIGINT").withColumn("distance", distance)
+    found = _search(classes, tables, pairs, "low BIGINT, high BIGINT")
+    return found.withColumn("distance", distance)
 
 
 def count_near_documents(
     fingerprinted: DataFrame, tables: BlockTables = BlockTables(), fingerprint: str = "fingerprint"
 ) -> DataFrame:
-    """A row per distinct fingerprint: it, its ``n_equal`` rows, and ``n_near`` rows with a near one.
+    """Each distinct fingerprint, its ``n_equal`` rows, and the ``n_near`` rows with a near one.
 
     Pairs are counted where they are found and never listed, so a dense family of near copies costs
     no more output than unrelated texts. Null fingerprints are ignored.
@@ -151,7 +152,7 @@ def _search(
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own, other = batch["own"].flatten(), batch["other"].flatten()
-            own_values, other_values = own.field("value").to_numpy(), other.field("value").to_numpy()
+            own_values, other_values = (side.field("value").to_numpy() for side in (own, other))
             for tiles, left, right in _comparisons(batch["own"], batch["other"]):
                 differences = own_values[left] ^ other_values[right]
                 found = tables.reports(batch["table"].to_numpy()[tiles], differences)

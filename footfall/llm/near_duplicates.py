@@ -166,7 +166,7 @@ def _seat_in_blocks(stars: DataFrame, hashes: int, block_shingles: int) -> DataF
 
 
 def _connect_blocks(texts: DataFrame, seats: DataFrame, minhash: MinHash) -> DataFrame:
-    """Make the candidates' sets, and connect up each block. A byte per minimum serves as signature."""
+    """Make the candidates' sets and connect up each block. Signatures keep a byte per minimum."""
 
     def full_set(batch: pa.Array) -> pa.Array:
         sets = minhash.shingle_sets(batch)
@@ -188,9 +188,10 @@ def _connect_blocks(texts: DataFrame, seats: DataFrame, minhash: MinHash) -> Dat
 
 
 def _connect_across_blocks(blocks: DataFrame, minhash: MinHash, block_shingles: int) -> DataFrame:
-    """Links between the members that are apart from their hub and the other blocks of their star."""
+    """Links from the members that are apart from their hub to the other blocks of their star."""
     members = blocks.where("blocks > 1 AND id != hub")
     strays = materialize(_hopeful_strays(members, minhash.percent))
+    # The strays of a star form parties as large as a block, and each party visits every block.
     n_parties = _blocks_needed(minhash.hashes, block_shingles).alias("parties")
     parties = broadcast_if_small(strays.groupBy("hub").agg(n_parties))
     visitors = (

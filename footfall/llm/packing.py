@@ -1,7 +1,7 @@
 """Packing tokenized documents into training sequences, with no needless cuts and little padding.
 
 The steps are ``tokenize_into_pieces``, ``place_pieces`` and, for the sequences themselves,
-``assemble_sequences``. Token ids travel as little-endian unsigned 32-bit integers in a binary value.
+``assemble_sequences``. Token ids travel in binary, as little-endian unsigned 32-bit integers.
 """
 
 from __future__ import annotations

@@ -261,7 +261,7 @@ def _running(values: Column, merge: Callable[[Column, Column], Column]) -> Colum
 
 
 def _substrings(text: Column, ranges: Column) -> Column:
-    """The given ranges of ``text``. In UTF-32 each is found at once, not by a walk from the start."""
+    """The given ranges of ``text``. In UTF-32 each is found without a walk from the start."""
 
     def cut(wide: Column, part: Column) -> Column:
         content = F.substring(wide, 4 * part.start + 1, 4 * (part.end - part.start))

@@ -87,8 +87,8 @@ class MinHash:
         """Merge the ``groups`` of linked documents. A merged group keeps the smallest number.
 
         The first ``n_first`` documents are compared with the others, or with each other if there
-        are no others. Pairs that are in one group already are skipped. A pair is judged first by its
-        signatures and then, if they are close, by its full sets.
+        are no others. Pairs that are in one group already are skipped. A pair is judged first by
+        its signatures and then, if they are close, by its full sets.
         """
         groups, sizes = groups.copy(), np.array([len(members) for members in sets])
         for one in range(n_first):

@@ -114,6 +114,8 @@ class _Memo:
         self._values = pa.concat_arrays([self._values, computed])
         self._hashes = np.insert(self._hashes, slots[unknown], hashes[unknown])
         self._places = np.insert(self._places, slots[unknown], places[unknown])
+        # Arrow would keep the outgrown arrays' memory, which no later and larger array fits into.
+        pa.default_memory_pool().release_unused()
         return self._values.take(places[np.argsort(order)]).take(encoded.indices)
 
 

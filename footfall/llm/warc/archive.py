@@ -45,7 +45,7 @@ def read_warc(
     schema = ", ".join(f"`{column}` {COLUMN_TYPES.get(column, 'STRING')}" for column in columns)
     partition_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     reader = spark.read.format("warc").options(partitionBytes=partition_bytes, pushFilters=True)
-    # Filters do not pass a generator, so every use of the result pushes this predicate and no other.
+    # Filters do not pass a generator, so every use of the result pushes just this predicate.
     return reader.schema(schema).load(path).where(where).select(F.inline(F.array(F.struct("*"))))
 
 
@@ -102,10 +102,10 @@ def write_pages(
 def read_pages(
     spark: SparkSession, path: str, extract: Callable[[Column], Column] = lambda payload: payload
 ) -> DataFrame:
-    """A row per response or revisit: ``page_id``, ``url``, ``record_type``, ``refers_to``, ``content``.
+    """Each page's ``page_id``, ``url``, ``record_type``, ``refers_to`` and ``content``.
 
-    ``content`` is what ``extract`` makes of the full payload. A revisit gets that of the response it
-    refers to, whose page id is ``refers_to``; both are null if the archives lack it. Ids are text.
+    ``content`` is what ``extract`` makes of the full payload. A revisit gets that of its response,
+    whose page id is ``refers_to``; both are null if the archives lack it. Ids come back as text.
     Each payload is decoded once, and revisits are read from their headers alone.
     """
     page = ["page_id", F.col("target_uri").alias("url"), "record_type"]

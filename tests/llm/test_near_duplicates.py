@@ -77,7 +77,8 @@ def test_signatures_estimate_the_jaccard_similarity():
         assert np.intersect1d(*minhash.band_keys(np.array([one, other]))).size
     assert np.mean(agreements) == pytest.approx(0.8, abs=0.01)
     assert np.std(agreements) == pytest.approx(0.025, abs=0.005)
-    assert minhash.miss_chance(minhash.band_rows) <= 1e-5 < minhash.miss_chance(minhash.band_rows + 1)
+    rows = minhash.band_rows
+    assert minhash.miss_chance(rows) <= 1e-5 < minhash.miss_chance(rows + 1)
 
 
 def test_stars_find_the_components_of_a_chain_a_hub_and_odd_links(spark):

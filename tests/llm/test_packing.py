@@ -28,11 +28,14 @@ def n_sequences(patterns):
 def fewest_sequences(lengths, room=0):
     if not lengths:
         return 0
-    return min(
-        (size > room)
-        + fewest_sequences(lengths[:n] + lengths[n + 1 :], (CAPACITY if size > room else room) - size)
-        for n, size in enumerate(lengths)
-    )
+
+    def going_on_with(n):
+        size, rest = lengths[n], lengths[:n] + lengths[n + 1 :]
+        if size <= room:
+            return fewest_sequences(rest, room - size)
+        return 1 + fewest_sequences(rest, CAPACITY - size)
+
+    return min(map(going_on_with, range(len(lengths))))
 
 
 def assert_gapless(placed, capacity):

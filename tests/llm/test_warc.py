@@ -51,7 +51,7 @@ def test_pages_come_back_whole_and_repeated_payloads_are_stored_once(spark, tmp_
     write_pages(frame(spark, rows, PAGES), str(tmp_path))
     (tmp_path / f"part-{'0' * 32}.warc.gz").write_bytes(b"left by a lost executor")
 
-    pages = read_pages(spark, str(tmp_path)).select("page_id", "record_type", "refers_to", "content")
+    pages = read_pages(spark, str(tmp_path)).drop("url")
     assert rows_of(pages) == ordered(
         (
             page_id and str(page_id),
