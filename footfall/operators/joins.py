@@ -26,5 +26,5 @@ def look_up(
 
 
 def sharing_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``stored`` rows whose keys occur in ``batch``. For a small batch, no others are shuffled."""
+    """The ``stored`` rows whose keys occur in ``batch``. If it is small, no others are shuffled."""
     return look_up(stored, broadcast_if_small(batch.select(*keys).distinct()), keys, "left_semi")

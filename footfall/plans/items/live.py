@@ -38,8 +38,8 @@ def run_hot_items(
 
     If the run has a maximum delay or keeps running, each ranking is published as soon as a line has
     passed its window, and views that come after that go to ``diverted``. Otherwise all views count.
-    Counts only grow, so a window's new leaders are then among its old leaders and the items that the
-    batch updated, and no batch has to look at the rest of the window.
+    Counts only grow, so a window's new leaders are then among its old leaders and the items that
+    the batch updated, and no batch has to look at the rest of the window.
     """
     run.pin(spark, windows=windows, n=n, max_delay_ms=run.max_delay_ms, closes=closes_windows(run))
     if closes_windows(run):

@@ -30,9 +30,9 @@ def run_merge_server_logs(requests: DataFrame, run: Run, disorder_ms: int = SECO
 
     A server's clock is the largest time that it has logged. The watermark follows ``disorder_ms``
     behind the slowest server seen so far and never goes back, so a log that is held back only makes
-    the others wait. ``released_by`` is the row that took the watermark to a request's time, and null
-    at the end of input. A request at or below the watermark goes to ``late``, and a row without a
-    server or a time to ``quarantine``. Files must come in the order of ``arrival_no``.
+    the others wait. ``released_by`` is the row that took the watermark to a request's time, and
+    null at the end of input. A request at or below the watermark goes to ``late``, and a row
+    without a server or a time to ``quarantine``. Files must come in the order of ``arrival_no``.
     """
     spark = requests.sparkSession
     run.pin(spark, disorder_ms=disorder_ms)

@@ -121,7 +121,7 @@ def unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hour's views and visitors as published when time passes its end, and the closing line."""
+    """Each hour's views and visitors when time passes its end, and the line that closed it."""
     run = replace(Run.once(spark, "live-traffic"), max_ahead_ms=None)
     lines = BEHAVIOR_LINES.read(spark, data_dir)
     source = restore_text_files(lines, run.path("input"), keep_order=True)

@@ -82,7 +82,8 @@ def run_url_revisions(
                 .groupBy("url", "wave", "first_end", "last_end")
                 .agg(F.sum("cnt").alias("cnt"))
             )
-            publish(clock.handover.leave_rows(batch_id, "spans", spans), batch_id, batch.clock_after)
+            spans = clock.handover.leave_rows(batch_id, "spans", spans)
+            publish(spans, batch_id, batch.clock_after)
 
     run.execute(spark, results=each_batch(source.stream(spark), take_batch))
     if run.finishes:

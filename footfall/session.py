@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+import weakref
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from footfall.files import Files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 100_000
 
@@ -22,6 +25,7 @@ _SESSION_DEFAULTS = {
     # One micro-batch can need more generated classes than the 100 that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
+_step_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 def build_session(
@@ -62,15 +66,22 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/footfall/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, supersedes: DataFrame | None = None) -> DataFrame:
     """Compute ``rows`` now and cut their lineage, with a shared copy that outlives any executor.
 
     A written table is planned by its real size. ``checkpoint()`` would hand on the old estimate,
     which repeated self-joins multiply until merely computing it takes minutes.
+
+    In an iteration, ``supersedes`` is an earlier result of this function that will not be read
+    again. Its copy is removed.
     """
-    path = fresh_folder(rows.sparkSession, "step")
+    spark, path = rows.sparkSession, fresh_folder(rows.sparkSession, "step")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    if supersedes is not None:
+        Files(spark).remove(_step_folders.pop(supersedes))
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _step_folders[stored] = path
+    return stored
 
 
 def freeze_partitions(rows: DataFrame) -> DataFrame:

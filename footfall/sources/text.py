@@ -92,7 +92,7 @@ def restore_text_files(lines: DataFrame, path: str, keep_order: bool = False) ->
 
 
 def as_archived(rows: DataFrame, column: str, lines: DataFrame) -> DataFrame:
-    """Turn a ``column`` of line numbers in restored files back into the archive's ``arrival_no``."""
+    """Turn a ``column`` of line numbers in restored files into the archive's ``arrival_no``."""
     archived = lines.select(F.col("arrival_no").alias("archived_as"))
     numbers = with_running(archived, [], ["archived_as"], F.sum, {column: F.lit(1)})
     found = look_up(rows, numbers, [column], "left")

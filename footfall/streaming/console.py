@@ -37,11 +37,11 @@ class Console:
         printed = self._files.read_note(path)
         if printed is not None and step <= printed["step"]:
             return
-        shown_early = BatchLog(rows.sparkSession, self._run.checkpoint("console/early"), rows.schema)
-        changed = rows.subtract(shown_early.read()).select("window_end")
+        early = BatchLog(rows.sparkSession, self._run.checkpoint("console/early"), rows.schema)
+        changed = rows.subtract(early.read()).select("window_end")
         self._announce(rows.join(changed, "window_end", "left_semi").select(*rows.columns))
         if at_end_of_input:
-            shown_early.write(rows, 0)
+            early.write(rows, 0)
         self._files.write_note(path, {"step": step})
 
 

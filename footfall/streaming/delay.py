@@ -26,7 +26,7 @@ class DelayGate:
 
     Args:
         rows: A stream with ``time_ms``.
-        last_chance_ms: A row is late once the settled time is beyond this; by default, its own time.
+        last_chance_ms: A row is late once the settled time is beyond this, by default its time.
     """
 
     def __init__(self, rows: DataFrame, run: Run, last_chance_ms: Column | None = None) -> None:

@@ -96,9 +96,10 @@ def _added(state: DataFrame) -> DataFrame:
 
 def _balance(entries: DataFrame) -> DataFrame:
     """Let equal additions and retractions cancel out."""
-    summed = entries.groupBy(*entries.drop("_copies").columns).agg(F.sum("_copies").alias("_copies"))
+    summed = entries.groupBy(entries.drop("_copies").columns).agg(F.sum("_copies").alias("_copies"))
     return summed.where(F.col("_copies") != 0)
 
 
 def _state(balanced: DataFrame) -> DataFrame:
-    return balanced.withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_copies")
+    each_copy = F.explode(F.sequence(F.lit(1), "_copies"))
+    return balanced.withColumn("_copies", each_copy).drop("_copies")

@@ -70,7 +70,7 @@ class WindowResults:
     def consume(
         self, updates: DataFrame, gate: DelayGate, **side_queries: DataStreamWriter
     ) -> DataFrame:
-        """Run the updates made from the gate's rows, and any side queries. Returns the final rows."""
+        """Run the updates made from the gate's rows and any side queries; return the final rows."""
         self._run.require_an_end()
         results = gate.each_update(updates, self._take_batch)
         self._run.execute(self._spark, results=results, **side_queries)
