@@ -22,7 +22,7 @@ def star_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     edges = materialize(edges.where(F.col("high") != F.col("low")))
     while True:
-        edges = materialize(_large_star(_small_star(edges)).distinct())
+        edges = materialize(_large_star(_small_star(edges)).distinct(), supersedes=edges)
         if _is_stars(edges):
             return edges.toDF("node", "root")
 
