@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -16,7 +17,6 @@ from footfall.operators.graphs import (
     shortest_hops,
 )
 from footfall.operators.neighbours import nearest_neighbours
-from footfall.session import materialize
 from tests.support import frame, rows_of
 
 EDGES = "source BIGINT, target BIGINT, weight BIGINT"
@@ -66,13 +66,12 @@ def test_hops_through_long_corridors_junctions_and_circles(spark):
 
 
 def test_a_two_way_chain_takes_a_logarithmic_number_of_steps(spark, monkeypatch):
-    steps = []
-    monkeypatch.setattr(graphs, "materialize", lambda rows: steps.append(1) or materialize(rows))
+    monkeypatch.setattr(graphs, "materialize", Mock(wraps=graphs.materialize))
     links = [(page, page + 1, 1) for page in range(1000)]
     edges = both_directions(frame(spark, links, EDGES)).union(frame(spark, [(700, 0, 1)], EDGES))
     hops = shortest_hops(edges, frame(spark, [(0,)], "node BIGINT"))
     assert rows_of(hops) == [(page, page) for page in range(1001)]
-    assert len(steps) < 35
+    assert graphs.materialize.call_count < 35
 
 
 def test_communities_have_converged(spark):
