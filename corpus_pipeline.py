@@ -36,8 +36,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its secrets masked and ``n_chars`` counted anew."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Keep every document, with its secrets masked and ``n_chars`` changed to match."""
+    n_chars, length = F.col("n_chars"), F.zeroifnull(F.length("text"))
+    masked = redact_secrets(docs.withColumn("n_chars", n_chars - length))
+    return masked.withColumn("n_chars", n_chars + length)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
