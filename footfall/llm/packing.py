@@ -48,7 +48,7 @@ def tokenize_into_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
             ids, offsets = load_vocabulary(definition.value).encode(part["text"])
-            ids = np.insert(ids, offsets[1:], end_token).astype("<u4", copy=False)
+            ids = np.insert(ids.astype("<u4"), offsets[1:], end_token)
             sizes = np.diff(offsets) + 1
             first_pieces = offsets_of(-(-sizes // capacity))
             owners = owners_of(first_pieces)

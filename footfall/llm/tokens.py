@@ -25,11 +25,14 @@ from tokenizers import Tokenizer
 from footfall.llm.words import hash_strings, offsets_of
 from footfall.llm.workers import map_texts
 
-_MEMO_BYTES = 64 << 20
+_MEMO_BYTES = 48 << 20
 _REMEMBERED_WORDS = 2**17
 # In UTF-8, every white-space character beyond ASCII has one of these as its last byte but one.
 _BEFORE_WIDE_SPACE_END = [0x80, 0x81, 0x9A, 0xC2]
-_ID_LISTS = pa.list_(pa.uint32())
+# Options of the model and of its added tokens that would change how chunks tokenize.
+_UNSUPPORTED = (
+    "dropout continuing_subword_prefix ignore_merges single_word lstrip rstrip normalized".split()
+)
 _PROBE = "It's 1 2,  (x).\nNext\t line:\r\n\n é   ! "
 
 
@@ -70,9 +73,9 @@ def cut_into_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     A chunk starts at a space or line break after other text, and at a comma or full stop after a
     small ASCII letter.
     """
-    texts = texts.cast(pa.large_string())
+    texts = texts.cast(pa.string())
     _, bounds, content = texts.buffers()
-    bounds = np.frombuffer(bounds, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    bounds = np.frombuffer(bounds, np.int32)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]]
     before, here = data[1:-1], data[2:]
     at_space = ((here == ord(" ")) | (here == ord("\n"))) & (before > ord(" "))
@@ -80,8 +83,8 @@ def cut_into_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     cuts = np.flatnonzero(at_space | at_mark)
     cuts = cuts[~np.isin(data[cuts], _BEFORE_WIDE_SPACE_END)] + 2 + bounds[0]
     places = np.searchsorted(cuts, bounds)
-    starts = np.insert(cuts, places, bounds)
-    chunks = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), content)
+    starts = np.insert(cuts, places, bounds).astype(np.int32)
+    chunks = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), content)
     return chunks, places + np.arange(len(bounds))
 
 
@@ -93,15 +96,15 @@ class _Memo:
         self._forget()
 
     def _forget(self) -> None:
-        self._keys, self._values = pa.array([""], pa.large_string()), self._compute([""])
+        self._keys, self._values = pa.array([""]), self._compute([""])
         # The keys' sorted hashes and their places. The last one is where every search can end.
-        self._hashes, self._places = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+        self._hashes, self._places = np.array([2**32 - 1], np.uint32), np.zeros(1, np.int32)
 
     def __call__(self, strings: pa.Array) -> pa.Array:
         if self._keys.nbytes + self._values.nbytes > _MEMO_BYTES:
             self._forget()
         encoded = strings.dictionary_encode()
-        hashes = hash_strings(encoded.dictionary)
+        hashes = hash_strings(encoded.dictionary).astype(np.uint32)
         order = np.argsort(hashes)
         keys, hashes = encoded.dictionary.take(order), hashes[order]
         slots = np.searchsorted(self._hashes, hashes)
@@ -123,19 +126,21 @@ class Vocabulary:
     """A tokenizer definition, without truncation, padding or tokens added around a text."""
 
     def __init__(self, definition: str) -> None:
-        self._settings = json.loads(definition)
+        self._definition, settings = definition, json.loads(definition)
         self._library = Tokenizer.from_str(definition)
         self._library.no_truncation()
         self._library.no_padding()
         self._normalizer, self._splitter = self._library.normalizer, self._library.pre_tokenizer
-        self._require_support()
+        self._require_support(settings)
 
-        specials = sorted((token["content"] for token in self._settings["added_tokens"]), key=len)
+        specials = sorted((token["content"] for token in settings["added_tokens"]), key=len)
         self._special = re.compile("|".join(map(re.escape, reversed(specials))) or "(?!)")
-        self._word_end = self._settings["model"].get("end_of_word_suffix") or ""
+        self._word_end = settings["model"].get("end_of_word_suffix") or ""
         self._count_word = lru_cache(_REMEMBERED_WORDS)(self._merge_word)
         self._counts = _Memo(lambda chunks: pa.array(map(self._count_chunk, chunks), pa.int32()))
-        self._ids = _Memo(lambda chunks: pa.array(map(self._encode_chunk, chunks), _ID_LISTS))
+        token_ids = self._library.get_vocab().values()
+        id_lists = pa.list_(pa.from_numpy_dtype(np.min_scalar_type(max(token_ids))))
+        self._ids = _Memo(lambda chunks: pa.array(map(self._encode_chunk, chunks), id_lists))
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
@@ -151,7 +156,7 @@ class Vocabulary:
     @cached_property
     def _ranks(self) -> dict[tuple[str, str], int]:
         """The rank of each mergeable pair, from 1."""
-        merges = self._settings["model"]["merges"]
+        merges = json.loads(self._definition)["model"]["merges"]
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in merges)
         return {(left, right): rank for rank, (left, right) in enumerate(pairs, 1)}
 
@@ -173,22 +178,17 @@ class Vocabulary:
     def _encode_chunk(self, chunk: str) -> list[int]:
         return self._library.encode(chunk, add_special_tokens=False).ids
 
-    def _require_support(self) -> None:
-        model = self._settings["model"]
-        if model["type"] != "BPE" or "ByteLevel" not in json.dumps(self._settings["pre_tokenizer"]):
+    def _require_support(self, settings: dict) -> None:
+        model = settings["model"]
+        if model["type"] != "BPE" or "ByteLevel" not in json.dumps(settings["pre_tokenizer"]):
             raise ValueError("only byte-level BPE vocabularies are supported")
-        unsupported = [
-            name
-            for settings in (model, *self._settings["added_tokens"])
-            for name in ("dropout", "continuing_subword_prefix", "ignore_merges")
-            + ("single_word", "lstrip", "rstrip", "normalized")
-            if settings.get(name)
-        ]
+        parts = (model, *settings["added_tokens"])
+        unsupported = [name for name in _UNSUPPORTED if any(part.get(name) for part in parts)]
         if unsupported:
             raise ValueError(f"the tokenizer setting {unsupported[0]} is not supported")
         chunks = cut_into_chunks(pa.array([_PROBE]))[0].to_pylist()
         in_chunks = [word for chunk in chunks for word in self._words(chunk)]
-        specials = ["", *(token["content"] for token in self._settings["added_tokens"])]
+        specials = ["", *(token["content"] for token in settings["added_tokens"])]
         cut_specials = cut_into_chunks(pa.array(specials))[0].to_pylist()
         if in_chunks != self._words(_PROBE) or cut_specials != specials:
             raise ValueError("tokens must not reach from a word into the space or mark after it")

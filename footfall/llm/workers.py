@@ -22,7 +22,7 @@ from footfall.files import Files
 from footfall.llm.frames import whole_text
 from footfall.session import fresh_folder
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
@@ -47,7 +47,10 @@ def slices(texts: pa.Array) -> Iterator[slice]:
     """Cut a batch between texts, into parts of at most SLICE_BYTES plus one text."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy())
     cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
-    return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
+    for start, end in pairwise([0, *cuts.tolist(), len(texts)]):
+        yield slice(start, end)
+    # A worker lives on between tasks, and Arrow would keep all the memory that it ever used.
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(

@@ -42,7 +42,7 @@ def model(spark):
 
 def test_unseen_insults_and_phrases_are_caught_despite_many_copies_in_training(spark, model):
     unseen = documents(spark, [(n, example(n)[0]) for n in range(1000, 1200)])
-    scores = rows_of(score_toxicity(unseen, model).select("score", "doc_id"))
+    scores = sorted(rows_of(score_toxicity(unseen, model).select("score", "doc_id")))
     ordinary, toxic = scores[:160], scores[160:]
     assert sorted(doc_id for _, doc_id in toxic) == list(range(1000, 1200, 5))
     assert ordinary[-1][0] < 0.7 and np.mean([score >= 0.7 for score, _ in toxic]) >= 0.9
