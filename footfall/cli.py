@@ -135,7 +135,10 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
 def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge one load of typed shop events into a maintained table."""
     events = spark.read.schema(feeds.BEHAVIOR_EVENTS.schema).parquet(args.input)
-    _MAINTAINED_TABLES[args.name](spark, args.output).apply(events, args.load)
+    table = _MAINTAINED_TABLES[args.name](spark, args.output)
+    table.apply(events, args.load)
+    if not args.more_to_come:
+        table.compact()
 
 
 def _backfill_items(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -221,6 +224,7 @@ def _parser() -> argparse.ArgumentParser:
     upsert = command(_upsert, "--input", "--output")
     _add_name(upsert, _MAINTAINED_TABLES)
     upsert.add_argument("--load", required=True, help="name of this input; a rerun is skipped")
+    upsert.add_argument("--more-to-come", action="store_true", help="leave the changes pending")
 
     item_history = command(_backfill_items, "--data", "--output")
     item_history.add_argument("--date", type=datetime.date.fromisoformat, help="only this date")

@@ -76,7 +76,7 @@ def run_ranking_revisions(updates: DataFrame, run: Run, n: int = DEFAULT_TOP) ->
     )
     run.execute(spark, results=each_batch(_usable(updates), revisions.apply))
     if run.finishes:
-        revisions.result.compact()
+        revisions.compact()
     return revisions.result.read().drop("version")
 
 

@@ -44,3 +44,7 @@ class DerivedTable:
             self.summaries.add_load(new, str(load))
             stored = self.summaries.read_other_loads(self.summaries.partitions_of(new), *unfinished)
             self.result.add(self.changes(sharing_keys(stored, new, self.keys), new), load)
+
+    def compact(self) -> None:
+        """Bring the result's files up to date, for readers that go straight to them."""
+        self.result.compact()
