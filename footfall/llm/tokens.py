@@ -26,7 +26,7 @@ from footfall.llm.words import hash_strings, offsets_of
 from footfall.llm.workers import map_texts
 
 _MEMO_BYTES = 48 << 20
-_REMEMBERED_WORDS = 2**17
+_REMEMBERED_WORDS, _LONGEST_REMEMBERED_WORD = 2**17, 64
 # In UTF-8, every white-space character beyond ASCII has one of these as its last byte but one.
 _BEFORE_WIDE_SPACE_END = [0x80, 0x81, 0x9A, 0xC2]
 # Options of the model and of its added tokens that would change how chunks tokenize.
@@ -136,7 +136,7 @@ class Vocabulary:
         specials = sorted((token["content"] for token in settings["added_tokens"]), key=len)
         self._special = re.compile("|".join(map(re.escape, reversed(specials))) or "(?!)")
         self._word_end = settings["model"].get("end_of_word_suffix") or ""
-        self._count_word = lru_cache(_REMEMBERED_WORDS)(self._merge_word)
+        self._merge_short_word = lru_cache(_REMEMBERED_WORDS)(self._merge_word)
         self._counts = _Memo(lambda chunks: pa.array(map(self._count_chunk, chunks), pa.int32()))
         token_ids = self._library.get_vocab().values()
         id_lists = pa.list_(pa.from_numpy_dtype(np.min_scalar_type(max(token_ids))))
@@ -170,6 +170,10 @@ class Vocabulary:
         symbols[-1] += self._word_end
         return count_after_merging(symbols, self._ranks)
 
+    def _count_word(self, word: str) -> int:
+        is_short = len(word) <= _LONGEST_REMEMBERED_WORD
+        return self._merge_short_word(word) if is_short else self._merge_word(word)
+
     def _count_chunk(self, chunk: str) -> int:
         parts = self._special.split(chunk)
         words = [word for part in parts for word in self._words(part)]

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.fitting import minimize, sigmoid
-from footfall.llm.frames import small_side, whole_text
+from footfall.llm.frames import MAX_BROADCAST_KEYS, small_side, whole_text
 from footfall.llm.kneser_ney import WORD_BITS, WORD_MASK, ClassModels, Counts, bigram_keys, estimate
 from footfall.llm.workers import map_texts, slices, supply_code
 from footfall.session import materialize
@@ -64,6 +64,9 @@ def fit_toxicity_model(
     )
     docs = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     examples = docs.join(small_side(known), "id")
+    if known.count() > MAX_BROADCAST_KEYS:
+        # The examples are read twice, which must not mean shuffling the corpus twice.
+        examples = materialize(examples)
 
     counts = materialize(_count_expressions(examples))
     word_counts = counts.where("is_word")
