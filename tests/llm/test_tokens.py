@@ -10,11 +10,12 @@ from tokenizers import Tokenizer, models
 
 from footfall.llm import tokens
 from footfall.llm.tokens import Vocabulary, count_after_merging, count_tokens
+from footfall.llm.words import hash_strings
 from tests.llm.corpus import assert_keeps_columns, documents, odd_documents, prose
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 AWKWARD = [
-    *" \n\t\r\x1c\x85\xa0    　.,'!7aéΣİ́😀漢",
+    *" \n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000.,'!7aéΣİ\u0301😀漢",
     *["'s", "'LL", "aaa", " the", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"],
 ]
 
@@ -55,6 +56,12 @@ def test_a_full_memory_changes_no_count(monkeypatch):
         assert vocabulary(FILES[0]).count(pa.array([text])).tolist() == [len(library_ids(text))]
 
 
+def test_chunks_with_equal_hashes_are_not_confused(monkeypatch):
+    monkeypatch.setattr(tokens, "hash_strings", lambda chunks: hash_strings(chunks) % 7)
+    for text in map(prose, [4, 5, 4, 6]):
+        assert vocabulary(FILES[0]).encode(pa.array([text]))[0].tolist() == library_ids(text)
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level BPE"):
         Vocabulary(Tokenizer(models.WordLevel({"a": 0}, unk_token="a")).to_str())
