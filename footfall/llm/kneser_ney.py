@@ -90,8 +90,8 @@ def estimate(
     The mass of bigrams that are not listed goes to the backoff weights. Words that are not listed
     become one unknown word, whose continuation count is ``unlisted_contexts``.
     """
-    word_trust = _trust(words.contexts, _class_shares(words.contexts))
-    contexts = _blend(words.contexts, _class_shares(words.contexts), word_trust)
+    trust_in_words = word_trust(words, words)
+    contexts = _blend(words.contexts, _class_shares(words.contexts), trust_in_words)
     contexts = np.vstack([contexts, np.full(2, max(unlisted_contexts, 1))])
     continuation = np.maximum(contexts - discount, 0) / contexts.sum(axis=0)
     continuation += (1 - continuation.sum(axis=0)) / len(continuation)
@@ -106,9 +106,8 @@ def estimate(
     def per_first_word(values: np.ndarray) -> np.ndarray:
         return np.column_stack([np.bincount(firsts, column, len(index)) for column in values.T])
 
-    shares = _class_shares(words.occurrences)
-    trust = np.minimum(_trust(bigrams.contexts, shares), _trust(bigrams.occurrences, shares))
-    counts = _blend(bigrams.occurrences, shares, np.maximum(trust, word_trust[seconds]))
+    trust = np.maximum(bigram_trust(bigrams, words), trust_in_words[seconds])
+    counts = _blend(bigrams.occurrences, _class_shares(words.occurrences), trust)
     # Every word starts as many bigrams as it ends. One more keeps a class that never saw it sound.
     totals = _pooled(words.occurrences) + per_first_word(counts - _pooled(bigrams.occurrences)) + 1
     direct = np.maximum(counts - discount, 0) / totals[firsts]
@@ -121,6 +120,17 @@ def estimate(
     )
 
 
+def word_trust(words: Counts, vocabulary: Counts) -> np.ndarray:
+    """From 0 to 1, how surely each word sets apart the classes, whose sizes ``vocabulary`` has."""
+    return _trust(words.contexts, _class_shares(vocabulary.contexts))
+
+
+def bigram_trust(bigrams: Counts, vocabulary: Counts) -> np.ndarray:
+    """Like ``word_trust``. A bigram must differ both in its contexts and in its occurrences."""
+    shares = _class_shares(vocabulary.occurrences)
+    return np.minimum(_trust(bigrams.contexts, shares), _trust(bigrams.occurrences, shares))
+
+
 def _pooled(counts: np.ndarray) -> np.ndarray:
     return counts.sum(axis=1, keepdims=True)
 

@@ -1,7 +1,9 @@
 """Toxicity, from how much better a toxic language model explains a text than an ordinary one.
 
-Spark counts the bigrams of all labelled documents. Only the finished models are bounded: they list
-the most frequent words and bigrams, and reach the others by backing off. They can therefore be
+Spark counts the bigrams of all labelled documents, and tests every word and bigram for a difference
+between the classes. Only the finished models are bounded. They list first the expressions that set
+the classes apart, however rare, and then the most frequent others. What is left out is about as
+likely in one class as in the other, and is reached by backing off. The models can therefore be
 broadcast, and scoring a corpus needs no shuffle.
 """
 
@@ -18,15 +20,27 @@ from pyspark.sql import functions as F
 
 from footfall.llm.fitting import minimize, sigmoid
 from footfall.llm.frames import MAX_BROADCAST_KEYS, small_side, whole_text
-from footfall.llm.kneser_ney import WORD_BITS, WORD_MASK, ClassModels, Counts, bigram_keys, estimate
+from footfall.llm.kneser_ney import (
+    WORD_BITS,
+    WORD_MASK,
+    ClassModels,
+    Counts,
+    bigram_keys,
+    bigram_trust,
+    estimate,
+    word_trust,
+)
 from footfall.llm.workers import map_texts, slices, supply_code
 from footfall.session import materialize
 
 _CLASSES = ("ordinary", "toxic")
+_CONTEXTS = ("ordinary_contexts", "toxic_contexts")
 # A bigram's predecessors are hashed into this many bits per class, which is enough to tell a few
 # from many and spares a shuffle of all trigrams.
 _CONTEXT_BITS = 31
 _MIN_COUNT = 2
+# An expression with this much trust is distinctive, and gets a lead that no count can make up.
+_DISTINCTIVE_TRUST, _DISTINCTIVE_LEAD = 0.5, 2**62
 _CALIBRATION_DECIMALS = 3
 
 
@@ -69,12 +83,13 @@ def fit_toxicity_model(
         examples = materialize(examples)
 
     counts = materialize(_count_expressions(examples))
-    word_counts = counts.where("is_word")
-    words = _most_frequent(word_counts, max_words)
-    bigrams = _most_frequent(counts.where("NOT is_word"), max_bigrams)
-    contexts = word_counts.agg(F.expr("sum(ordinary_contexts + toxic_contexts)")).first()[0] or 0
+    vocabulary = _summed(counts.where("is_word"))
+    ranked = _with_priority(counts, vocabulary)
+    words = _foremost(ranked.where("is_word"), max_words)
+    bigrams = _foremost(ranked.where("NOT is_word"), max_bigrams)
+    unlisted_contexts = int(vocabulary.contexts.sum() - words.contexts.sum())
     languages = docs.sparkSession.sparkContext.broadcast(
-        estimate(words, bigrams, contexts - int(words.contexts.sum()), discount)
+        estimate(words, bigrams, unlisted_contexts, discount)
     )
     return ToxicityModel(languages, *_calibrate(examples, languages))
 
@@ -146,21 +161,48 @@ def _count_expressions(examples: DataFrame) -> DataFrame:
     )
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> Counts:
-    """Fetch the expressions above the lowest count that leaves at most ``limit`` of them."""
-    total = (F.col("ordinary") + F.col("toxic")).alias("total")
-    # n occurrences in all make at most sqrt(2 n) different counts.
-    histogram = counts.groupBy(total).count().toArrow().sort_by([("total", "descending")])
-    too_many = np.cumsum(histogram["count"].to_numpy()) > limit
-    cut_off = histogram["total"].to_numpy()[too_many].max(initial=_MIN_COUNT - 1)
-    kept = counts.where(total > int(cut_off)).toArrow().sort_by("key")
+def _as_counts(rows: pa.Table | pa.RecordBatch) -> Counts:
     return Counts(
-        kept["key"].to_numpy(),
-        np.column_stack([kept[name].to_numpy() for name in _CLASSES]),
-        np.column_stack([kept[f"{name}_contexts"].to_numpy() for name in _CLASSES]),
+        rows["key"].to_numpy(),
+        np.column_stack([rows[name].to_numpy() for name in _CLASSES]),
+        np.column_stack([rows[name].to_numpy() for name in _CONTEXTS]),
     )
 
 
+def _summed(counts: DataFrame) -> Counts:
+    """All of ``counts`` as one expression."""
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in (*_CLASSES, *_CONTEXTS)]
+    return _as_counts(counts.agg(*sums).withColumn("key", F.lit(0)).toArrow())
+
+
+def _with_priority(counts: DataFrame, vocabulary: Counts) -> DataFrame:
+    """Add ``priority``: distinctive expressions and their words lead, and frequency comes next."""
+
+    def distinctive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, is_word = _as_counts(batch), batch["is_word"].to_numpy(zero_copy_only=False)
+            trust = np.where(is_word, word_trust(rows, vocabulary), bigram_trust(rows, vocabulary))
+            yield batch.select(["is_word", "key"]).filter(trust >= _DISTINCTIVE_TRUST)
+
+    found = materialize(counts.mapInArrow(distinctive, "is_word BOOLEAN, key BIGINT"))
+    halves = F.array(F.shiftright("key", WORD_BITS), F.col("key").bitwiseAND(WORD_MASK))
+    their_words = found.where("NOT is_word").select(F.lit(True), F.explode(halves))
+    leaders = found.union(their_words).distinct().withColumn("lead", F.lit(_DISTINCTIVE_LEAD))
+    marked = counts.join(small_side(materialize(leaders)), ["is_word", "key"], "left")
+    priority = F.zeroifnull("lead") + F.col("ordinary") + F.col("toxic")
+    return marked.withColumn("priority", priority)
+
+
+def _foremost(ranked: DataFrame, limit: int) -> Counts:
+    """Fetch the expressions above the lowest priority that leaves at most ``limit`` of them."""
+    # n occurrences in all make at most sqrt(2 n) different counts.
+    histogram = ranked.groupBy("priority").count().toArrow().sort_by([("priority", "descending")])
+    too_many = np.cumsum(histogram["count"].to_numpy()) > limit
+    cut_off = histogram["priority"].to_numpy()[too_many].max(initial=_MIN_COUNT - 1)
+    kept = ranked.where(F.col("priority") > int(cut_off)).select("key", *_CLASSES, *_CONTEXTS)
+    return _as_counts(kept.toArrow().sort_by("key"))
+
+
 def _calibrate(examples: DataFrame, languages: Broadcast[ClassModels]) -> tuple[float, float]:
     """Platt scaling over a histogram of all examples' log ratios: the slope and the intercept."""
     ratio = F.round(_log_ratio(examples, languages, "text"), _CALIBRATION_DECIMALS)

@@ -48,6 +48,14 @@ def test_unseen_insults_and_phrases_are_caught_despite_many_copies_in_training(s
     assert ordinary[-1][0] < 0.7 and np.mean([score >= 0.7 for score, _ in toxic]) >= 0.9
 
 
+def test_frequent_harmless_words_do_not_crowd_rare_insults_out_of_a_small_model(spark):
+    small = fit(spark, [*map(example, range(600))], max_words=40, max_bigrams=20)
+    assert len(small.languages.value.words) <= 40 and len(small.languages.value.bigrams) <= 20
+    unseen = documents(spark, [(n, example(n)[0]) for n in range(1000, 1200)])
+    flagged = {row.doc_id for row in score_toxicity(unseen, small).where("score >= 0.7").collect()}
+    assert set(range(1005, 1200, 10)) <= flagged <= set(range(1000, 1200, 5))
+
+
 def test_pruned_models_keep_their_bounds_and_still_sum_to_one(model):
     languages = model.languages.value
     assert 0 < len(languages.words) <= 1500 and 0 < len(languages.bigrams) <= 2000
