@@ -58,21 +58,20 @@ def find_near_duplicates(
     nothing. Rows with the same id and any words share their component. A row with a null id
     is linked with nothing, has a null component and is kept. ``block_shingles`` only divides work.
     """
-    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    # The search tells an id's different texts apart, or they would all share every block of it.
+    version = F.struct(F.col(doc_id).alias("doc"), F.xxhash64(text).alias("digest"))
+    texts = docs.select(version.alias("id"), F.col(text).alias("text"))
     sketches = materialize(_sketches(texts, minhash))
-    linkable = sketches.where(F.isnotnull("set_key"))
     representatives = materialize(
-        linkable.groupBy("set_key", "size").agg(
-            F.min("id").alias("id"), F.first("bands").alias("bands")
-        )
-    )
-    seats = materialize(_seat_in_blocks(_stars(representatives), minhash.hashes, block_shingles))
-    blocks = materialize(_connect_blocks(texts, seats, minhash))
-    links = (
-        blocks.select("id", "root")
-        .union(_connect_across_blocks(blocks, minhash, block_shingles))
-        .union(_links_by_id(linkable, representatives))
+        sketches.where(F.isnotnull("set_key"))
+        .groupBy("set_key", "size")
+        .agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
     )
+    similar = _links_by_text(texts, representatives, minhash, block_shingles)
+
+    sketches = sketches.withColumn("id", F.col("id.doc"))
+    representatives = representatives.withColumn("id", F.col("id.doc"))
+    links = similar.union(_links_by_id(sketches.where(F.isnotnull("set_key")), representatives))
     classes = representatives.join(star_components(links), F.col("id") == F.col("node"), "left")
     classes = classes.select("set_key", F.coalesce("root", "id").alias("root"))
     component = F.coalesce("root", "id")
@@ -124,10 +123,20 @@ def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
     kind = "struct<size: bigint, set_key: binary, bands: array<bigint>>"
     sketched = map_texts(texts.sparkSession, "text", sketch, kind)
     sketches = texts.select("id", sketched.alias("sketch")).select("id", "sketch.*")
-    can_link = F.isnotnull("id") & (F.col("size") > 0)
+    can_link = F.isnotnull("id.doc") & (F.col("size") > 0)
     return sketches.withColumn("set_key", F.when(can_link, F.col("set_key")))
 
 
+def _links_by_text(
+    texts: DataFrame, representatives: DataFrame, minhash: MinHash, block_shingles: int
+) -> DataFrame:
+    """Enough confirmed links between document ids to connect all similar representatives."""
+    seats = materialize(_seat_in_blocks(_stars(representatives), minhash.hashes, block_shingles))
+    blocks = materialize(_connect_blocks(texts, seats, minhash))
+    across = _connect_across_blocks(blocks, minhash, block_shingles)
+    return blocks.select("id", "root").union(across).select("id.doc", "root.doc").toDF("id", "root")
+
+
 def _links_by_id(sketches: DataFrame, representatives: DataFrame) -> DataFrame:
     """Tie an id that comes with several different sets to the representatives of all of them."""
     fingerprint = F.xxhash64("set_key")
@@ -210,14 +219,14 @@ def _connect_across_blocks(blocks: DataFrame, minhash: MinHash, block_shingles:
 
 def _hopeful_strays(members: DataFrame, percent: int) -> DataFrame:
     """The unlinked members that share enough with their whole star to match someone in it."""
-    # An id can come with several texts, so a member is told from others by its set as well.
-    members = members.withColumn("member", F.xxhash64("id", "shingles"))
+    # Every shingle is shuffled with these two, so they are kept to a number each.
+    members = members.withColumns({"star": F.xxhash64("hub"), "member": F.xxhash64("id")})
     private = (
-        members.select("hub", "member", F.explode("shingles").alias("shingle"))
-        .groupBy("hub", "shingle")
+        members.select("star", "member", F.explode("shingles").alias("shingle"))
+        .groupBy("star", "shingle")
         .agg(F.count("*").alias("holders"), F.min("member").alias("member"))
         .where("holders = 1")
-        .groupBy("hub", "member")
+        .groupBy("star", "member")
         .agg(F.count("*").alias("private"))
     )
     shared = F.col("size") - F.zeroifnull("private")
@@ -225,7 +234,7 @@ def _hopeful_strays(members: DataFrame, percent: int) -> DataFrame:
     return (
         members.where("NOT linked")
         .withColumn("size", F.size("shingles"))
-        .join(private, ["hub", "member"], "left")
+        .join(private, ["star", "member"], "left")
         .where(100 * shared >= percent * smallest_union)
     )
 

@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from footfall.llm import near_duplicates
 from footfall.llm.components import star_components
 from footfall.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from footfall.llm.signatures import MinHash
@@ -56,6 +57,21 @@ def test_groups_equal_those_from_comparing_all_pairs(spark):
     assert rows_of(found) == by_comparing_all_pairs(rows, 3, 85)
 
 
+def test_the_many_texts_of_one_id_are_not_gathered_in_one_tile(spark, monkeypatch):
+    connect_tiles, tile_sizes = near_duplicates._connect_tiles, []
+
+    def measured(members, tile, minhash):
+        tile_sizes.extend(row["count"] for row in members.groupBy(*tile).count().collect())
+        return connect_tiles(members, tile, minhash)
+
+    monkeypatch.setattr(near_duplicates, "_connect_tiles", measured)
+    rows = [(50, prose(n, 100)) for n in range(200)]
+    rows += [(10, prose(3, 100) + " More."), (90, prose(4, 100) + " More."), (70, prose(999))]
+    found = find_near_duplicates(documents(spark, rows))
+    assert rows_of(found) == by_comparing_all_pairs(rows, 5, 80)
+    assert tile_sizes == [2, 2]
+
+
 def test_one_document_of_each_group_stays(spark):
     original = prose(9, 200)
     copies = [(30, original), (20, original + " More."), (40, original), (4, "two")]
