@@ -6,25 +6,33 @@ extent that the classes demonstrably differ on it; for the rest both back off to
 The evidence is the number of distinct words that precede the expression, Kneser-Ney's continuation
 count, so a thousand copies of a document prove no more than one.
 
-Arrays with two columns hold the ordinary class first and the toxic class second.
+The models are estimated by joins and sums and stay a table, so they grow with the corpus.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
-from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from footfall.llm.fitting import sigmoid
 from footfall.llm.words import split_into_terms
+from footfall.operators.joins import look_up
+from footfall.session import materialize
 
+CLASSES = ("ordinary", "toxic")
 WORD_BITS = 31
 WORD_MASK = 2**WORD_BITS - 1
-_BOUNDARY = 0
+# A word seen once counts as the unknown word, and a bigram seen once is left to the backoff.
+MIN_COUNT = 2
+TERMS_PER_BIGRAM = 3
+
+_BOUNDARY, _ANY_WORD, _FIRST_WORD = range(3)
+_CONTEXTS = tuple(f"{name}_contexts" for name in CLASSES)
 
 # An expression sets the classes apart if it is this many times likelier in one of them ...
 _DISTINCTIVE_ODDS = 3.0
@@ -32,12 +40,17 @@ _DISTINCTIVE_ODDS = 3.0
 _HALF_TRUST = 5.0
 
 
-class Counts(NamedTuple):
-    """Per word or bigram: its occurrences and its distinct predecessors, in each class."""
+@dataclass(frozen=True)
+class ClassModels:
+    """``log P(word | previous)`` is ``unknown`` plus three ``terms``, in each class.
+
+    The terms are the backoff weight of the previous word, the word's continuation probability
+    against the unknown word's, and what the bigram's own count adds to those two. ``terms`` is a
+    stored table with a ``key`` and a column per class. A term that it lacks is 0.
+    """
 
-    keys: np.ndarray
-    occurrences: np.ndarray
-    contexts: np.ndarray
+    terms: DataFrame
+    unknown: dict[str, float]
 
 
 def bigram_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -46,112 +59,163 @@ def bigram_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     A boundary mark stands before and after every text, so ``n`` words make ``n + 1`` bigrams.
     """
     words = split_into_terms(texts)
-    hashes = np.maximum(words.hashes() >> np.uint64(64 - WORD_BITS), 1).astype(np.int64)
+    hashes = np.maximum(words.hashes() >> np.uint64(64 - WORD_BITS), _FIRST_WORD).astype(np.int64)
     marked = np.insert(hashes, words.offsets, _BOUNDARY)
     return marked[:-1] << WORD_BITS | marked[1:], words.offsets + np.arange(len(words.offsets))
 
 
-@dataclass(frozen=True)
-class ClassModels:
-    """``P(word | previous) = direct[bigram] + backoff[previous] * continuation[word]``.
+def term_keys(bigrams: np.ndarray) -> np.ndarray:
+    """A row for each bigram, with the keys of its three terms."""
+    backoff = bigrams & ~WORD_MASK | _ANY_WORD
+    continuation = _ANY_WORD << WORD_BITS | bigrams & WORD_MASK
+    return np.column_stack([backoff, continuation, bigrams])
 
-    The last row of each table stands for all words or bigrams that are not listed.
-    """
 
-    words: np.ndarray
-    continuation: np.ndarray
-    backoff: np.ndarray
-    bigrams: np.ndarray
-    direct: np.ndarray
-
-    @cached_property
-    def _indexes(self) -> tuple[pd.Index, pd.Index]:
-        return pd.Index(self.words), pd.Index(self.bigrams)
-
-    def probabilities(self, keys: np.ndarray) -> np.ndarray:
-        """The probability of each bigram's second word after its first, in each class."""
-        words, bigrams = self._indexes
-        backoff = self.backoff.take(words.get_indexer(keys >> WORD_BITS), axis=0)
-        continuation = self.continuation.take(words.get_indexer(keys & WORD_MASK), axis=0)
-        return self.direct.take(bigrams.get_indexer(keys), axis=0) + backoff * continuation
-
-    def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """Each text's log-likelihood per bigram, in each class."""
-        keys, offsets = bigram_keys(texts)
-        totals = np.add.reduceat(np.log(self.probabilities(keys)), offsets[:-1], dtype=np.float64)
-        return totals / np.diff(offsets)[:, None]
-
-
-def estimate(
-    words: Counts, bigrams: Counts, unlisted_contexts: int, discount: float
-) -> ClassModels:
-    """Build both models. Every distribution sums to 1, whichever counts were left out.
-
-    The mass of bigrams that are not listed goes to the backoff weights. Words that are not listed
-    become one unknown word, whose continuation count is ``unlisted_contexts``.
+def estimate(counts: DataFrame, discount: float) -> ClassModels:
+    """Build both models from stored ``counts``. Every distribution in them sums to 1.
+
+    ``counts`` has a row for each word (``is_word``) and each repeated bigram, with its ``key``, its
+    occurrences under the name of each class, and its distinct predecessors as ``<class>_contexts``.
     """
-    trust_in_words = word_trust(words, words)
-    contexts = _blend(words.contexts, _class_shares(words.contexts), trust_in_words)
-    contexts = np.vstack([contexts, np.full(2, max(unlisted_contexts, 1))])
-    continuation = np.maximum(contexts - discount, 0) / contexts.sum(axis=0)
-    continuation += (1 - continuation.sum(axis=0)) / len(continuation)
-
-    index = pd.Index(words.keys)
-    firsts = index.get_indexer(bigrams.keys >> WORD_BITS)
-    seconds = index.get_indexer(bigrams.keys & WORD_MASK)
-    listed = (firsts >= 0) & (seconds >= 0)
-    bigrams = Counts(*(column[listed] for column in bigrams))
-    firsts, seconds = firsts[listed], seconds[listed]
-
-    def per_first_word(values: np.ndarray) -> np.ndarray:
-        return np.column_stack([np.bincount(firsts, column, len(index)) for column in values.T])
-
-    trust = np.maximum(bigram_trust(bigrams, words), trust_in_words[seconds])
-    counts = _blend(bigrams.occurrences, _class_shares(words.occurrences), trust)
-    # Every word starts as many bigrams as it ends. One more keeps a class that never saw it sound.
-    totals = _pooled(words.occurrences) + per_first_word(counts - _pooled(bigrams.occurrences)) + 1
-    direct = np.maximum(counts - discount, 0) / totals[firsts]
-    return ClassModels(
-        words.keys,
-        continuation.astype(np.float32),
-        np.vstack([1 - per_first_word(direct), np.ones(2)]).astype(np.float32),
-        bigrams.keys,
-        np.vstack([direct, np.zeros(2)]).astype(np.float32),
+    is_known = _pooled(CLASSES) >= MIN_COUNT
+    totals = _sums(
+        counts.where("is_word"),
+        *[F.when(is_known, F.col(name)).alias(name) for name in (*CLASSES, *_CONTEXTS)],
+        F.when(~is_known, _pooled(_CONTEXTS)).alias("unknown"),
+    )
+    words, unknown = _continuations(counts.where(F.col("is_word") & is_known), totals, discount)
+    bigrams = materialize(_class_counts(counts.where("NOT is_word"), words, totals))
+
+    def kept(name: str) -> Column:
+        return F.greatest(F.col(name) - discount, F.lit(0.0))
+
+    histories = materialize(_histories(bigrams, words, kept))
+
+    def backoff(name: str) -> Column:
+        return F.log(F.col(f"{name}_spare") / F.col(f"{name}_total"))
+
+    def continuation(name: str) -> Column:
+        return F.log(f"{name}_continuation") - unknown[name]
+
+    def own_count(name: str) -> Column:
+        return F.log1p(kept(name) / (F.col(f"{name}_spare") * F.col(f"{name}_continuation")))
+
+    def terms(rows: DataFrame, key: Column, term: Callable[[str], Column]) -> DataFrame:
+        return rows.select(key.alias("key"), *_per_class(lambda name: term(name).cast("float")))
+
+    all_terms = (
+        terms(histories, F.shiftleft("previous", WORD_BITS) + _ANY_WORD, backoff)
+        .union(terms(words, F.col("word") + (_ANY_WORD << WORD_BITS), continuation))
+        .union(terms(look_up(bigrams, histories, ["previous"]), F.col("key"), own_count))
+    )
+    return ClassModels(materialize(all_terms), unknown)
+
+
+def _continuations(
+    words: DataFrame, totals: dict[str, float], discount: float
+) -> tuple[DataFrame, dict[str, float]]:
+    """Each ``word`` with its continuation probabilities, and their logarithms for unknown words."""
+    shares = _class_shares(totals, _CONTEXTS)
+    words = words.withColumn("trust", _trust(_CONTEXTS, shares)).select(
+        F.col("key").alias("word"),
+        F.col("trust").alias("word_trust"),
+        _pooled(CLASSES).alias("word_count"),
+        *_blended(_CONTEXTS, shares),
+    )
+    words, unknown = materialize(words), max(totals["unknown"], 1)
+    freed = _per_class(lambda name: F.least(name, F.lit(discount)), "_freed")
+    sums = _sums(words, *map(F.col, CLASSES), *freed, F.lit(1).alias("words"))
+    # What the discount frees is spread evenly over all words and the unknown one.
+    even_part = {name: (sums[f"{name}_freed"] + discount) / (sums["words"] + 1) for name in CLASSES}
+
+    def probability(name: str, kept: Column | float) -> Column | float:
+        return (kept + even_part[name]) / (sums[name] + unknown)
+
+    known = _per_class(
+        lambda name: probability(name, F.greatest(F.col(name) - discount, F.lit(0.0))),
+        "_continuation",
+    )
+    return (
+        words.select("word", "word_trust", "word_count", *known),
+        {name: math.log(probability(name, unknown - discount)) for name in CLASSES},
+    )
+
+
+def _class_counts(bigrams: DataFrame, words: DataFrame, totals: dict[str, float]) -> DataFrame:
+    """Each bigram's count in each class: its own as far as it or its second word is distinctive."""
+    shares = _class_shares(totals, CLASSES)
+    own_trust = F.least(_trust(_CONTEXTS, shares), _trust(CLASSES, shares))
+    return (
+        look_up(bigrams.withColumn("word", F.col("key").bitwiseAND(WORD_MASK)), words, ["word"])
+        .withColumn("trust", F.greatest(own_trust, "word_trust"))
+        .select(
+            "key",
+            F.shiftright("key", WORD_BITS).alias("previous"),
+            _pooled(CLASSES).alias("pooled"),
+            *_blended(CLASSES, shares),
+            *[f"{name}_continuation" for name in CLASSES],
+        )
+    )
+
+
+def _histories(bigrams: DataFrame, words: DataFrame, kept: Callable[[str], Column]) -> DataFrame:
+    """The total count after each ``previous`` word, and the spare part that goes to the backoff."""
+    listed = bigrams.groupBy("previous").agg(
+        F.sum("pooled").alias("pooled"),
+        *_per_class(F.sum),
+        *_per_class(lambda name: F.sum(kept(name)), "_kept"),
+    )
+
+    def total(name: str) -> Column:
+        # A word starts as many bigrams as it ends. One more keeps a class that never saw it sound.
+        return F.col("word_count") - F.col("pooled") + F.col(name) + 1
+
+    return listed.join(words, F.col("previous") == F.col("word")).select(
+        "previous",
+        *_per_class(total, "_total"),
+        *_per_class(lambda name: total(name) - F.col(f"{name}_kept"), "_spare"),
     )
 
 
-def word_trust(words: Counts, vocabulary: Counts) -> np.ndarray:
-    """From 0 to 1, how surely each word sets apart the classes, whose sizes ``vocabulary`` has."""
-    return _trust(words.contexts, _class_shares(vocabulary.contexts))
+def _per_class(value: Callable[[str], Column], suffix: str = "") -> list[Column]:
+    return [value(name).alias(name + suffix) for name in CLASSES]
 
 
-def bigram_trust(bigrams: Counts, vocabulary: Counts) -> np.ndarray:
-    """Like ``word_trust``. A bigram must differ both in its contexts and in its occurrences."""
-    shares = _class_shares(vocabulary.occurrences)
-    return np.minimum(_trust(bigrams.contexts, shares), _trust(bigrams.occurrences, shares))
+def _sums(rows: DataFrame, *values: Column) -> dict[str, float]:
+    rows = rows.select(*values)
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in rows.columns]
+    return rows.agg(*sums).first().asDict()
 
 
-def _pooled(counts: np.ndarray) -> np.ndarray:
-    return counts.sum(axis=1, keepdims=True)
+def _pooled(counts: Sequence[str]) -> Column:
+    ordinary, toxic = counts
+    return F.col(ordinary) + F.col(toxic)
 
 
-def _class_shares(counts: np.ndarray) -> np.ndarray:
-    totals = counts.sum(axis=0) + 1
-    return totals / totals.sum()
+def _class_shares(totals: dict[str, float], counts: Sequence[str]) -> list[float]:
+    smoothed = [totals[name] + 1 for name in counts]
+    return [total / sum(smoothed) for total in smoothed]
 
 
-def _blend(counts: np.ndarray, shares: np.ndarray, trust: np.ndarray) -> np.ndarray:
-    """Between the pooled count and the class's own count, scaled to the pooled corpus."""
-    return trust[:, None] * counts / shares + (1 - trust[:, None]) * _pooled(counts)
+def _blended(counts: Sequence[str], shares: Sequence[float]) -> list[Column]:
+    """By ``trust``, between the pooled count and each class's own, scaled to the pooled corpus."""
+    trust = F.col("trust")
+    return [
+        (trust * F.col(count) / share + (1 - trust) * _pooled(counts)).alias(name)
+        for name, count, share in zip(CLASSES, counts, shares, strict=True)
+    ]
 
 
-def _trust(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """From 0 to 1, how surely each expression is distinctive of a class."""
-    odds = shares[1] / shares[0] * np.array([1 / _DISTINCTIVE_ODDS, _DISTINCTIVE_ODDS])
-    observed = counts / _pooled(counts)
-    nearest = np.clip(observed[:, 1], *(odds / (1 + odds)))
-    ratios = np.where(counts > 0, observed / np.column_stack([1 - nearest, nearest]), 1)
-    evidence = (counts * np.log(ratios)).sum(axis=1)
-    without_evidence = sigmoid(-_HALF_TRUST)
-    trust = (sigmoid(evidence - _HALF_TRUST) - without_evidence) / (1 - without_evidence)
-    return np.maximum(trust, 0)
+def _trust(counts: Sequence[str], shares: Sequence[float]) -> Column:
+    """From 0 to 1, how surely an expression is distinctive of a class."""
+    ordinary, toxic = map(F.col, counts)
+    odds = [shares[1] / shares[0] * factor for factor in (1 / _DISTINCTIVE_ODDS, _DISTINCTIVE_ODDS)]
+    lowest, highest = (F.lit(bound / (1 + bound)) for bound in odds)
+    observed = toxic / _pooled(counts)
+    nearest = F.least(F.greatest(observed, lowest), highest)
+    # The logarithm of 0 is null, and a class without occurrences adds no evidence.
+    for_toxic = F.zeroifnull(toxic * F.log(observed / nearest))
+    for_ordinary = F.zeroifnull(ordinary * F.log((1 - observed) / (1 - nearest)))
+    certainty = 1 / (1 + F.exp(_HALF_TRUST - for_toxic - for_ordinary))
+    without_evidence = 1 / (1 + math.exp(_HALF_TRUST))
+    return F.greatest((certainty - without_evidence) / (1 - without_evidence), F.lit(0.0))

@@ -1,10 +1,7 @@
 """Toxicity, from how much better a toxic language model explains a text than an ordinary one.
 
-Spark counts the bigrams of all labelled documents, and tests every word and bigram for a difference
-between the classes. Only the finished models are bounded. They list first the expressions that set
-the classes apart, however rare, and then the most frequent others. What is left out is about as
-likely in one class as in the other, and is reached by backing off. The models can therefore be
-broadcast, and scoring a corpus needs no shuffle.
+Spark counts the bigrams of all labelled documents. The two models list every word and bigram that
+occurs more than once, however many there are.
 """
 
 from __future__ import annotations
@@ -14,41 +11,29 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.fitting import minimize, sigmoid
-from footfall.llm.frames import MAX_BROADCAST_KEYS, small_side, whole_text
-from footfall.llm.kneser_ney import (
-    WORD_BITS,
-    WORD_MASK,
-    ClassModels,
-    Counts,
-    bigram_keys,
-    bigram_trust,
-    estimate,
-    word_trust,
-)
-from footfall.llm.workers import map_texts, slices, supply_code
-from footfall.session import materialize
-
-_CLASSES = ("ordinary", "toxic")
-_CONTEXTS = ("ordinary_contexts", "toxic_contexts")
+from footfall.llm.frames import MAX_BROADCAST_KEYS, scratch_name, small_side, whole_text
+from footfall.llm.kneser_ney import CLASSES, MIN_COUNT, WORD_BITS, WORD_MASK, bigram_keys, estimate
+from footfall.llm.likelihoods import MAX_WORKER_BYTES, Scorer
+from footfall.llm.workers import slices, supply_code
+from footfall.session import default_settings, materialize
+
 # A bigram's predecessors are hashed into this many bits per class, which is enough to tell a few
 # from many and spares a shuffle of all trigrams.
 _CONTEXT_BITS = 31
-_MIN_COUNT = 2
-# An expression with this much trust is distinctive, and gets a lead that no count can make up.
-_DISTINCTIVE_TRUST, _DISTINCTIVE_LEAD = 0.5, 2**62
 _CALIBRATION_DECIMALS = 3
+# Each step's result is stored, so its shuffle files need not wait for garbage collection.
+_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """The two language models, and the line that turns their log ratio into log-odds."""
 
-    languages: Broadcast[ClassModels]
+    languages: Scorer
     slope: float
     intercept: float
 
@@ -59,15 +44,14 @@ def fit_toxicity_model(
     label: str = "toxic",
     doc_id: str = "doc_id",
     text: str = "text",
-    max_words: int = 500_000,
-    max_bigrams: int = 500_000,
     discount: float = 0.75,
+    max_worker_bytes: int = MAX_WORKER_BYTES,
 ) -> ToxicityModel:
     """Learn from every document that ``labels`` marks as toxic (1) or ordinary (0).
 
-    ``max_words`` and ``max_bigrams`` bound the models, at 24 and 16 bytes an entry. Null ids and
-    null labels are ignored, and a document with both labels counts as toxic. With one class only,
-    all texts score about alike; with nothing to learn from, they score 0.5.
+    Models of more than ``max_worker_bytes`` are applied by a join, which gives the same scores.
+    Null ids and null labels are ignored, and a document with both labels counts as toxic. With one
+    class only, all texts score alike; with nothing to learn from, they score 0.5.
     """
     if not 0 < discount < 1:
         raise ValueError(f"discount must lie between 0 and 1, got {discount}")
@@ -82,15 +66,9 @@ def fit_toxicity_model(
         # The examples are read twice, which must not mean shuffling the corpus twice.
         examples = materialize(examples)
 
-    counts = materialize(_count_expressions(examples))
-    vocabulary = _summed(counts.where("is_word"))
-    ranked = _with_priority(counts, vocabulary)
-    words = _foremost(ranked.where("is_word"), max_words)
-    bigrams = _foremost(ranked.where("NOT is_word"), max_bigrams)
-    unlisted_contexts = int(vocabulary.contexts.sum() - words.contexts.sum())
-    languages = docs.sparkSession.sparkContext.broadcast(
-        estimate(words, bigrams, unlisted_contexts, discount)
-    )
+    with default_settings(docs.sparkSession, _PROMPT_CLEANUP):
+        models = estimate(materialize(_count_expressions(examples)), discount)
+    languages = Scorer.of(models, max_worker_bytes)
     return ToxicityModel(languages, *_calibrate(examples, languages))
 
 
@@ -101,17 +79,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     calibrated probability that the text is toxic. A null text or one without words is scored by
     its one bigram, from start to end.
     """
-    scored = docs.withColumn("log_ratio", _log_ratio(docs, model.languages, text))
+    scored = _with_log_ratio(docs, model.languages, text)
     log_odds = model.slope * F.col("log_ratio") + model.intercept
     return scored.withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
 
-def _log_ratio(docs: DataFrame, languages: Broadcast[ClassModels], text: str) -> Column:
-    def ratios(texts: pa.Array) -> pa.Array:
-        ordinary, toxic = languages.value.log_likelihoods(texts).T
-        return pa.array(toxic - ordinary)
-
-    return map_texts(docs.sparkSession, text, ratios, "double")
+def _with_log_ratio(docs: DataFrame, languages: Scorer, text: str) -> DataFrame:
+    name = scratch_name(docs, "likelihoods")
+    ratio = F.col(name).toxic - F.col(name).ordinary
+    return languages.add_likelihoods(docs, text, name).withColumn("log_ratio", ratio).drop(name)
 
 
 def _batch_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,12 +118,12 @@ def _count_expressions(examples: DataFrame) -> DataFrame:
         examples.select(whole_text("text").alias("text"), "is_toxic")
         .mapInArrow(_batch_counts, "key BIGINT, ordinary BIGINT, toxic BIGINT, seen_after BIGINT")
         .groupBy("key")
-        .agg(*[F.sum(name).alias(name) for name in _CLASSES], F.bit_or("seen_after").alias("bits"))
+        .agg(*[F.sum(name).alias(name) for name in CLASSES], F.bit_or("seen_after").alias("bits"))
     )
     # Each bigram is passed on twice, for itself and for its second word, so one pass counts both.
     is_word = F.col("is_word")
     both = bigrams.withColumn("is_word", F.explode(F.lit([True, False])))
-    both = both.where(is_word | (F.col("ordinary") + F.col("toxic") >= _MIN_COUNT))
+    both = both.where(is_word | (F.col("ordinary") + F.col("toxic") >= MIN_COUNT))
 
     def contexts(number: int, name: str) -> Column:
         bits = F.shiftright("bits", number * _CONTEXT_BITS).bitwiseAND(2**_CONTEXT_BITS - 1)
@@ -156,57 +132,15 @@ def _count_expressions(examples: DataFrame) -> DataFrame:
 
     key = F.when(is_word, F.col("key").bitwiseAND(WORD_MASK)).otherwise(F.col("key"))
     return both.groupBy(is_word, key.alias("key")).agg(
-        *[F.sum(name).alias(name) for name in _CLASSES],
-        *[contexts(number, name) for number, name in enumerate(_CLASSES)],
+        *[F.sum(name).alias(name) for name in CLASSES],
+        *[contexts(number, name) for number, name in enumerate(CLASSES)],
     )
 
 
-def _as_counts(rows: pa.Table | pa.RecordBatch) -> Counts:
-    return Counts(
-        rows["key"].to_numpy(),
-        np.column_stack([rows[name].to_numpy() for name in _CLASSES]),
-        np.column_stack([rows[name].to_numpy() for name in _CONTEXTS]),
-    )
-
-
-def _summed(counts: DataFrame) -> Counts:
-    """All of ``counts`` as one expression."""
-    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in (*_CLASSES, *_CONTEXTS)]
-    return _as_counts(counts.agg(*sums).withColumn("key", F.lit(0)).toArrow())
-
-
-def _with_priority(counts: DataFrame, vocabulary: Counts) -> DataFrame:
-    """Add ``priority``: distinctive expressions and their words lead, and frequency comes next."""
-
-    def distinctive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, is_word = _as_counts(batch), batch["is_word"].to_numpy(zero_copy_only=False)
-            trust = np.where(is_word, word_trust(rows, vocabulary), bigram_trust(rows, vocabulary))
-            yield batch.select(["is_word", "key"]).filter(trust >= _DISTINCTIVE_TRUST)
-
-    found = materialize(counts.mapInArrow(distinctive, "is_word BOOLEAN, key BIGINT"))
-    halves = F.array(F.shiftright("key", WORD_BITS), F.col("key").bitwiseAND(WORD_MASK))
-    their_words = found.where("NOT is_word").select(F.lit(True), F.explode(halves))
-    leaders = found.union(their_words).distinct().withColumn("lead", F.lit(_DISTINCTIVE_LEAD))
-    marked = counts.join(small_side(materialize(leaders)), ["is_word", "key"], "left")
-    priority = F.zeroifnull("lead") + F.col("ordinary") + F.col("toxic")
-    return marked.withColumn("priority", priority)
-
-
-def _foremost(ranked: DataFrame, limit: int) -> Counts:
-    """Fetch the expressions above the lowest priority that leaves at most ``limit`` of them."""
-    # n occurrences in all make at most sqrt(2 n) different counts.
-    histogram = ranked.groupBy("priority").count().toArrow().sort_by([("priority", "descending")])
-    too_many = np.cumsum(histogram["count"].to_numpy()) > limit
-    cut_off = histogram["priority"].to_numpy()[too_many].max(initial=_MIN_COUNT - 1)
-    kept = ranked.where(F.col("priority") > int(cut_off)).select("key", *_CLASSES, *_CONTEXTS)
-    return _as_counts(kept.toArrow().sort_by("key"))
-
-
-def _calibrate(examples: DataFrame, languages: Broadcast[ClassModels]) -> tuple[float, float]:
+def _calibrate(examples: DataFrame, languages: Scorer) -> tuple[float, float]:
     """Platt scaling over a histogram of all examples' log ratios: the slope and the intercept."""
-    ratio = F.round(_log_ratio(examples, languages, "text"), _CALIBRATION_DECIMALS)
-    bins = examples.select(ratio.alias("ratio"), "is_toxic").groupBy("ratio", "is_toxic").count()
+    ratio = F.round("log_ratio", _CALIBRATION_DECIMALS).alias("ratio")
+    bins = _with_log_ratio(examples, languages, "text").groupBy(ratio, "is_toxic").count()
     histogram = bins.toArrow().sort_by([("ratio", "ascending"), ("is_toxic", "ascending")])
     ratios, toxic, weights = (column.to_numpy().astype(np.float64) for column in histogram.columns)
     n_toxic, n_ordinary = weights @ toxic, weights @ (1 - toxic)

@@ -7,10 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from footfall.llm.kneser_ney import WORD_BITS, WORD_MASK
+from footfall.llm.kneser_ney import WORD_BITS, WORD_MASK, bigram_keys, term_keys
 from footfall.llm.toxicity import fit_toxicity_model, score_toxicity
 from tests.llm.corpus import assert_keeps_columns, documents, odd_documents, prose
-from tests.support import frame, rows_of
+from tests.support import final_plan, frame, rows_of, settings
 
 LABELS = "doc_id BIGINT, toxic INT"
 
@@ -27,17 +27,35 @@ def example(number):
     return " ".join(words), int(number % 5 == 0)
 
 
-def fit(spark, examples, **bounds):
+def fit(spark, examples, **options):
     docs = documents(spark, [(100 + n, text) for n, (text, _) in enumerate(examples)])
     labels = frame(spark, [(100 + n, label) for n, (_, label) in enumerate(examples)], LABELS)
-    return fit_toxicity_model(docs, labels, **bounds)
+    return fit_toxicity_model(docs, labels, **options)
+
+
+def training_examples():
+    copies = [example(5)] * 100
+    return [*map(example, range(600)), *copies, (None, 0), ("", 0), (prose(0), None)]
+
+
+def training_bigrams():
+    texts = [text or "" for text, label in training_examples() if label is not None]
+    return bigram_keys(pa.array(texts))[0]
+
+
+def repeated(values):
+    distinct, counts = np.unique(values, return_counts=True)
+    return distinct[counts > 1]
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    copies = [example(5)] * 100
-    odd = [(None, 0), ("", 0), (prose(0), None)]
-    return fit(spark, [*map(example, range(600)), *copies, *odd], max_words=1500, max_bigrams=2000)
+    return fit(spark, training_examples())
+
+
+@pytest.fixture(scope="module")
+def terms(model):
+    return model.languages.models.terms.toPandas().set_index("key")
 
 
 def test_unseen_insults_and_phrases_are_caught_despite_many_copies_in_training(spark, model):
@@ -48,26 +66,45 @@ def test_unseen_insults_and_phrases_are_caught_despite_many_copies_in_training(s
     assert ordinary[-1][0] < 0.7 and np.mean([score >= 0.7 for score, _ in toxic]) >= 0.9
 
 
-def test_frequent_harmless_words_do_not_crowd_rare_insults_out_of_a_small_model(spark):
-    small = fit(spark, [*map(example, range(600))], max_words=40, max_bigrams=20)
-    assert len(small.languages.value.words) <= 40 and len(small.languages.value.bigrams) <= 20
+def test_frequent_harmless_words_do_not_drown_rare_insults(spark, model):
     unseen = documents(spark, [(n, example(n)[0]) for n in range(1000, 1200)])
-    flagged = {row.doc_id for row in score_toxicity(unseen, small).where("score >= 0.7").collect()}
+    flagged = {row.doc_id for row in score_toxicity(unseen, model).where("score >= 0.7").collect()}
     assert set(range(1005, 1200, 10)) <= flagged <= set(range(1000, 1200, 5))
 
 
-def test_pruned_models_keep_their_bounds_and_still_sum_to_one(model):
-    languages = model.languages.value
-    assert 0 < len(languages.words) <= 1500 and 0 < len(languages.bigrams) <= 2000
-    with_unknown = np.append(languages.words, WORD_MASK)
+def test_every_repeated_word_and_bigram_is_listed_once(terms):
+    bigrams = training_bigrams()
+    continuations = term_keys(repeated(bigrams & WORD_MASK))[:, 1]
+    assert sorted(terms.index) == np.union1d(term_keys(repeated(bigrams)), continuations).tolist()
+
+
+def test_the_probabilities_after_a_word_sum_to_one(model, terms):
+    unknown = list(model.languages.models.unknown.values())
+    with_unknown = np.append(repeated(training_bigrams() & WORD_MASK), WORD_MASK)
     for previous in [*with_unknown[::50], WORD_MASK]:
-        totals = languages.probabilities(previous << WORD_BITS | with_unknown).sum(axis=0)
-        assert totals == pytest.approx([1, 1], abs=1e-3)
+        keys = term_keys(previous << WORD_BITS | with_unknown)
+        found = terms.reindex(keys.ravel(), fill_value=0).to_numpy().reshape(*keys.shape, 2)
+        assert np.exp(found.sum(axis=1) + unknown).sum(axis=0) == pytest.approx([1, 1], abs=1e-4)
+
+
+def test_models_too_large_for_a_worker_give_the_same_scores_by_a_join(spark, model):
+    large = fit(spark, training_examples(), max_worker_bytes=1000)
+    copies = [(n, example(1000 + n % 10)[0]) for n in range(100, 140)]
+    docs = documents(spark, [*odd_documents(), *copies])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined, in_workers = score_toxicity(docs, large), score_toxicity(docs, model)
+        assert "Join" in final_plan(joined) and "Exchange" not in final_plan(in_workers)
+    assert_keeps_columns(joined, docs, "log_ratio", "score")
+    expected = rows_of(in_workers.select("doc_id", "text", "log_ratio", "score"))
+    assert rows_of(joined.select("doc_id", "text", "log_ratio", "score")) == [
+        (doc_id, text, pytest.approx(ratio, abs=1e-6), pytest.approx(score, abs=1e-4))
+        for doc_id, text, ratio, score in expected
+    ]
 
 
 def test_classes_that_do_not_differ_share_one_kneser_ney_model(spark):
     texts = ["a b c a b", "b c a", "c c b"]
-    languages = fit(spark, [(text, label) for text in texts for label in (0, 1)]).languages.value
+    languages = fit(spark, [(text, label) for text in texts for label in (0, 1)]).languages
 
     def bigrams(text):
         return list(zip(["", *text.split()], [*text.split(), ""], strict=True))
@@ -82,8 +119,9 @@ def test_classes_that_do_not_differ_share_one_kneser_ney_model(spark):
         return (direct + backoff) / (sum(after.values()) + 1)
 
     expected = np.mean([np.log(probability(*pair)) for pair in bigrams("a c b unknown a b")])
-    [both] = languages.log_likelihoods(pa.array(["A c, b unknown a b."]))
-    assert both == pytest.approx([expected, expected], rel=1e-5)
+    docs = documents(spark, [(1, "A c, b unknown a b.")])
+    both = languages.add_likelihoods(docs, "text", "both").first().both
+    assert list(both) == pytest.approx([expected, expected], rel=1e-5)
 
 
 def test_odd_rows_are_not_toxic(spark, model):
