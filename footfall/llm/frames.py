@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.session import shuffle_partitions
+from footfall.session import materialize, shuffle_partitions
 
 MAX_BROADCAST_KEYS = 500_000
 
+# A Bloom filter's block has eight 64-bit words, so the largest filter holds 32 MB of bits.
+_BLOCK_WORDS, _MAX_BLOCKS = 8, 500_000
+# With so many keys in a block, about 0.1% and 30% of all other keys pass.
+_KEYS_PER_BLOCK, _MAX_KEYS_PER_BLOCK = 32, 128
+
 
 def whole_text(text: Column | str) -> Column:
     """``text`` as valid UTF-8, with an empty string for null."""
@@ -31,14 +38,52 @@ def small_side(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_KEYS else stored
 
 
+def screen(
+    rows: DataFrame, keys: Sequence[Column], stored: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Divide ``rows`` into those whose ``keys`` may be a row of ``stored``, and those that are not.
+
+    This keeps long texts out of the shuffle of a join with more keys than can be broadcast: a Bloom
+    filter of bounded size is broadcast in their place. If the keys need no filter, or are so many
+    that it would let most rows pass, all rows are in the first part. A null matches a null.
+    """
+    n_keys = stored.count()
+    if not MAX_BROADCAST_KEYS < n_keys <= _MAX_BLOCKS * _MAX_KEYS_PER_BLOCK:
+        return rows, rows.limit(0)
+    blocks = min(n_keys // _KEYS_PER_BLOCK + 1, _MAX_BLOCKS)
+    # Equal values hash alike only if they have the same type.
+    types = [field.dataType for field in rows.select(*keys).union(stored).schema]
+
+    def block_and_bits(values: Sequence[Column]) -> tuple[Column, list[Column]]:
+        hashed = F.xxhash64(*[value.cast(kind) for value, kind in zip(values, types, strict=True)])
+        places = [F.shiftright(F.xxhash64(hashed), 6 * n) for n in range(_BLOCK_WORDS)]
+        one = F.lit(1).cast("long")
+        bits = [F.call_function("shiftleft", one, at.bitwiseAND(63).cast("int")) for at in places]
+        return F.pmod(hashed, F.lit(blocks)), bits
+
+    block_name, words_name = scratch_name(rows, "block"), scratch_name(rows, "words")
+    block, bits = block_and_bits([stored[name] for name in stored.columns])
+    words = F.array(*map(F.bit_or, bits)).alias(words_name)
+    bloom = materialize(stored.groupBy(block.alias(block_name)).agg(words))
+
+    block, bits = block_and_bits(keys)
+    are_set = [F.col(words_name)[n].bitwiseAND(bit) != 0 for n, bit in enumerate(bits)]
+    passes = reduce(and_, are_set, block == F.col(block_name))
+    bloom = F.broadcast(bloom)
+    return rows.join(bloom, passes, "semi"), rows.join(bloom, passes, "anti")
+
+
 def match_keys(rows: DataFrame, keys: Sequence[Column], stored: DataFrame, how: str) -> DataFrame:
     """The rows whose ``keys`` are (``"semi"``) or are not (``"anti"``) a row of ``stored``.
 
-    A null matches a null. The rows are only shuffled if ``stored`` is too large to broadcast.
+    A null matches a null. Rows are only shuffled if ``stored`` is too large to broadcast, and then
+    only those that pass ``screen``.
     """
     names = [scratch_name(rows, f"key{number}") for number in range(len(keys))]
     same = [key.eqNullSafe(F.col(name)) for key, name in zip(keys, names, strict=True)]
-    return rows.join(small_side(stored.toDF(*names)), same, how)
+    possible, others = screen(rows, keys, stored)
+    decided = possible.join(small_side(stored.toDF(*names)), same, how)
+    return decided.union(others) if how == "anti" else decided
 
 
 def number_rows(rows: DataFrame, group: str, identity: Sequence[str], name: str) -> DataFrame:

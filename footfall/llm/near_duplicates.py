@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.components import star_components
-from footfall.llm.frames import match_keys, small_side
+from footfall.llm.frames import match_keys, screen, small_side
 from footfall.llm.signatures import MinHash
 from footfall.llm.words import offsets_of
 from footfall.llm.workers import map_texts
@@ -186,8 +186,9 @@ def _connect_blocks(texts: DataFrame, seats: DataFrame, minhash: MinHash) -> Dat
         return pa.StructArray.from_arrays(columns, ["shingles", "signature"])
 
     kind = "struct<shingles: array<bigint>, signature: binary>"
+    candidates, _ = screen(texts, [F.col("id.doc")], seats.select("id.doc"))
     seated = (
-        texts.where(F.col("text").rlike(r"\S"))
+        candidates.where(F.col("text").rlike(r"\S"))
         .join(small_side(seats), "id")
         .withColumn("set", map_texts(texts.sparkSession, "text", full_set, kind))
         .select("*", "set.*")

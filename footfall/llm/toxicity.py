@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.fitting import minimize, sigmoid
-from footfall.llm.frames import MAX_BROADCAST_KEYS, scratch_name, small_side, whole_text
+from footfall.llm.frames import MAX_BROADCAST_KEYS, scratch_name, screen, small_side, whole_text
 from footfall.llm.kneser_ney import CLASSES, MIN_COUNT, WORD_BITS, WORD_MASK, bigram_keys, estimate
 from footfall.llm.likelihoods import MAX_WORKER_BYTES, Scorer
 from footfall.llm.workers import slices, supply_code
@@ -61,9 +61,10 @@ def fit_toxicity_model(
         .dropna()
     )
     docs = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    docs, _ = screen(docs, [F.col("id")], known.select("id"))
     examples = docs.join(small_side(known), "id")
     if known.count() > MAX_BROADCAST_KEYS:
-        # The examples are read twice, which must not mean shuffling the corpus twice.
+        # The examples are read twice, which must not mean shuffling them twice.
         examples = materialize(examples)
 
     with default_settings(docs.sparkSession, _PROMPT_CLEANUP):

@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.frames import small_side, whole_text
+from footfall.llm.frames import screen, small_side, whole_text
 from footfall.llm.warc.source import COLUMN_TYPES, WarcSource
 from footfall.llm.workers import supply_code
 from footfall.operators.joins import look_up
@@ -83,7 +83,9 @@ def write_pages(
         return F.format_string("<urn:uuid:%s>", as_uuid)
 
     is_revisit = F.col("original") < F.col("page_id")
-    records = look_up(pages, small_side(originals), ["digest"], "left").select(
+    repeated, single = screen(pages, [F.col("digest")], originals.select("digest"))
+    repeated = look_up(repeated, small_side(originals), ["digest"], "left")
+    records = repeated.unionByName(single, allowMissingColumns=True).select(
         F.when(is_revisit, "revisit").otherwise("response").alias("record_type"),
         record_id("page_id").alias("record_id"),
         date.alias("date"),

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.llm import frames
-from footfall.llm.frames import match_keys
+from footfall.llm.frames import match_keys, screen
 from footfall.session import materialize
 from tests.llm.corpus import assert_keeps_columns, documents
 from tests.support import final_plan, frame, rows_of, settings
@@ -15,6 +15,27 @@ def test_keys_are_broadcast_only_up_to_their_limit(spark, monkeypatch, limit, is
     stored = materialize(frame(spark, [(1,), (None,)], "id BIGINT"))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         others = match_keys(docs, [F.col("doc_id")], stored, "anti")
-        assert ("Broadcast" in final_plan(others)) == is_broadcast
+        steps = final_plan(others).splitlines()
+    [key_join] = [step for step in steps if "Join" in step and "_key0" in step]
+    assert ("Broadcast" in key_join) == is_broadcast
     assert_keeps_columns(others, docs)
     assert rows_of(others.select("doc_id")) == [(2,), (2,)]
+
+
+def test_screening_loses_no_match_and_spares_nearly_all_other_rows_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_KEYS", 100)
+    rows = spark.range(20_000).select(F.nullif("id", F.lit(0)).alias("_block"))
+    wanted = {None, *range(10, 20_000, 10)}
+    stored = materialize(frame(spark, [(key,) for key in wanted], "id INT"))
+    possible, others = screen(rows, [F.col("_block")], stored)
+    assert "hashpartitioning" not in final_plan(possible) + final_plan(others)
+    passed = {key for (key,) in rows_of(possible)}
+    assert wanted <= passed and len(passed - wanted) < 100
+    assert rows_of(possible.union(others)) == rows_of(rows)
+
+
+def test_all_rows_pass_when_the_keys_would_fill_the_filter(spark, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_KEYS", 1)
+    monkeypatch.setattr(frames, "_MAX_BLOCKS", 1)
+    possible, others = screen(spark.range(1000), [F.col("id")], spark.range(200))
+    assert (possible.count(), others.count()) == (1000, 0)
