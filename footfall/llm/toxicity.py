@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.fitting import minimize, sigmoid
@@ -21,9 +21,6 @@ from footfall.llm.likelihoods import MAX_WORKER_BYTES, Scorer
 from footfall.llm.workers import slices, supply_code
 from footfall.session import default_settings, materialize
 
-# A bigram's predecessors are hashed into this many bits per class, which is enough to tell a few
-# from many and spares a shuffle of all trigrams.
-_CONTEXT_BITS = 31
 _CALIBRATION_DECIMALS = 3
 # Each step's result is stored, so its shuffle files need not wait for garbage collection.
 _PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -64,11 +61,11 @@ def fit_toxicity_model(
     docs, _ = screen(docs, [F.col("id")], known.select("id"))
     examples = docs.join(small_side(known), "id")
     if known.count() > MAX_BROADCAST_KEYS:
-        # The examples are read twice, which must not mean shuffling them twice.
+        # The examples are read three times, which must not mean shuffling them each time.
         examples = materialize(examples)
 
     with default_settings(docs.sparkSession, _PROMPT_CLEANUP):
-        models = estimate(materialize(_count_expressions(examples)), discount)
+        models = estimate(_count_expressions(examples), discount)
     languages = Scorer.of(models, max_worker_bytes)
     return ToxicityModel(languages, *_calibrate(examples, languages))
 
@@ -91,50 +88,81 @@ def _with_log_ratio(docs: DataFrame, languages: Scorer, text: str) -> DataFrame:
     return languages.add_likelihoods(docs, text, name).withColumn("log_ratio", ratio).drop(name)
 
 
-def _batch_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bigrams of each slice of texts, already counted, with a bit for each predecessor."""
+def _labelled_bigrams(
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The ``bigram_keys`` of each slice of texts, and a 1 for each bigram of a toxic text."""
     for batch in batches:
         for part in slices(batch["text"]):
             keys, offsets = bigram_keys(batch["text"][part])
             toxic = np.repeat(batch["is_toxic"][part].cast(pa.int64()).to_numpy(), np.diff(offsets))
-            predecessors = np.roll(keys, 1) >> WORD_BITS
-            predecessors[offsets[:-1]] = 0
-            seen_after = 1 << (predecessors % _CONTEXT_BITS + _CONTEXT_BITS * toxic)
-            order = np.argsort(keys)
-            starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
-            yield pa.record_batch(
-                {
-                    "key": keys[order[starts]],
-                    "ordinary": np.add.reduceat(1 - toxic[order], starts),
-                    "toxic": np.add.reduceat(toxic[order], starts),
-                    "seen_after": np.bitwise_or.reduceat(seen_after[order], starts),
-                }
-            )
+            yield keys, offsets, toxic
+
+
+def _batch_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bigrams of each slice of texts, already counted."""
+    for keys, _, toxic in _labelled_bigrams(batches):
+        order = np.argsort(keys)
+        starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+        yield pa.record_batch(
+            {
+                "key": keys[order[starts]],
+                "ordinary": np.add.reduceat(1 - toxic[order], starts),
+                "toxic": np.add.reduceat(toxic[order], starts),
+            }
+        )
+
+
+def _batch_predecessors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct rows of bigram, preceding word and class, in each slice of texts."""
+    for keys, offsets, toxic in _labelled_bigrams(batches):
+        predecessors = (np.roll(keys, 1) >> WORD_BITS).astype(np.int32)
+        predecessors[offsets[:-1]] = 0
+        rows = pa.table({"key": keys, "predecessor": predecessors, "is_toxic": toxic == 1})
+        yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
 
 
 def _count_expressions(examples: DataFrame) -> DataFrame:
-    """Occurrences and distinct predecessors per class, of all words and all repeated bigrams."""
+    """Stored occurrences and distinct predecessors per class, of all words and repeated bigrams."""
     supply_code(examples.sparkSession)
+    texts = examples.select(whole_text("text").alias("text"), "is_toxic")
+    counts = materialize(_count_occurrences(texts))
+    bigrams = counts.where("NOT is_word").select("is_word", "key", *CLASSES)
+    bigrams = bigrams.join(_count_predecessors(texts, bigrams.select("key")), "key")
+    return materialize(counts.where("is_word").unionByName(bigrams), supersedes=counts)
+
+
+def _count_occurrences(texts: DataFrame) -> DataFrame:
+    """Occurrences per class of all words and repeated bigrams, and the contexts of the words."""
     bigrams = (
-        examples.select(whole_text("text").alias("text"), "is_toxic")
-        .mapInArrow(_batch_counts, "key BIGINT, ordinary BIGINT, toxic BIGINT, seen_after BIGINT")
+        texts.mapInArrow(_batch_counts, "key BIGINT, ordinary BIGINT, toxic BIGINT")
         .groupBy("key")
-        .agg(*[F.sum(name).alias(name) for name in CLASSES], F.bit_or("seen_after").alias("bits"))
+        .agg(*[F.sum(name).alias(name) for name in CLASSES])
     )
     # Each bigram is passed on twice, for itself and for its second word, so one pass counts both.
     is_word = F.col("is_word")
     both = bigrams.withColumn("is_word", F.explode(F.lit([True, False])))
     both = both.where(is_word | (F.col("ordinary") + F.col("toxic") >= MIN_COUNT))
-
-    def contexts(number: int, name: str) -> Column:
-        bits = F.shiftright("bits", number * _CONTEXT_BITS).bitwiseAND(2**_CONTEXT_BITS - 1)
-        each = F.when(is_word, F.least(name, F.lit(1))).otherwise(F.bit_count(bits))
-        return F.sum(each).alias(f"{name}_contexts")
-
     key = F.when(is_word, F.col("key").bitwiseAND(WORD_MASK)).otherwise(F.col("key"))
     return both.groupBy(is_word, key.alias("key")).agg(
         *[F.sum(name).alias(name) for name in CLASSES],
-        *[contexts(number, name) for number, name in enumerate(CLASSES)],
+        *[F.count_if(is_word & (F.col(name) > 0)).alias(f"{name}_contexts") for name in CLASSES],
+    )
+
+
+def _count_predecessors(texts: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Distinct predecessors per class, of at least the bigrams whose ``key`` is in ``repeated``."""
+    rows = texts.mapInArrow(_batch_predecessors, "key BIGINT, predecessor INT, is_toxic BOOLEAN")
+    # The models do not list a bigram seen once, so its predecessor need not be shuffled.
+    rows, _ = screen(rows, [F.col("key")], repeated)
+    is_toxic = F.col("is_toxic")
+    return (
+        rows.distinct()
+        .groupBy("key")
+        .agg(
+            F.count_if(~is_toxic).alias("ordinary_contexts"),
+            F.count_if(is_toxic).alias("toxic_contexts"),
+        )
     )
 
 

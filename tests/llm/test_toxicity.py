@@ -2,13 +2,15 @@
 
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from footfall.llm import frames
 from footfall.llm.kneser_ney import WORD_BITS, WORD_MASK, bigram_keys, term_keys
-from footfall.llm.toxicity import fit_toxicity_model, score_toxicity
+from footfall.llm.toxicity import _count_expressions, fit_toxicity_model, score_toxicity
 from tests.llm.corpus import assert_keeps_columns, documents, odd_documents, prose
 from tests.support import final_plan, frame, rows_of, settings
 
@@ -78,6 +80,39 @@ def test_every_repeated_word_and_bigram_is_listed_once(terms):
     assert sorted(terms.index) == np.union1d(term_keys(repeated(bigrams)), continuations).tolist()
 
 
+@pytest.mark.parametrize("max_keys", [frames.MAX_BROADCAST_KEYS, 10])
+def test_the_predecessors_of_repeated_bigrams_are_counted_exactly(spark, monkeypatch, max_keys):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_KEYS", max_keys)
+    phrases = [(f"w{n} damp boot", 0) for n in range(300)]
+    phrases += [(f"w{n} damp boot", 1) for n in range(200, 900)]
+    examples = [*phrases, *map(example, range(50)), ("", 0), ("", 1), *phrases]
+    occurrences, trigrams = Counter(), set()
+    for text, label in examples:
+        keys = bigram_keys(pa.array([text]))[0].tolist()
+        occurrences.update(keys)
+        trigrams.update((before, key, label) for before, key in pairwise([None, *keys]))
+    contexts = Counter((key, label) for _, key, label in trigrams)
+
+    rows = [(text, bool(label)) for text, label in examples]
+    counts = _count_expressions(frame(spark, rows, "text STRING, is_toxic BOOLEAN").repartition(3))
+    found = rows_of(counts.where("NOT is_word")["key", "ordinary_contexts", "toxic_contexts"])
+    assert (bigram_keys(pa.array(["damp boot"]))[0][1], 300, 700) in found
+    assert found == sorted(
+        (key, contexts[key, 0], contexts[key, 1]) for key, n in occurrences.items() if n > 1
+    )
+
+
+def test_a_phrase_with_hundreds_of_predecessors_in_both_classes_keeps_its_own_counts(spark):
+    toxic = [(f"w{n} wet sock", 1) for n in range(2000)]
+    quoted = [(f"w{n} wet sock", 0) for n in range(200)]
+    apart = [(f"w{n} {words}", 0) for n in range(4000) for words in ("wet hat", "dry sock")]
+    models = fit(spark, [*toxic, *quoted, *apart]).languages.models
+    keys = term_keys(bigram_keys(pa.array(["wet sock"]))[0])[1]
+    found = models.terms.toPandas().set_index("key").loc[keys].to_numpy()
+    sock_after_wet = np.exp(found.sum(axis=0) + list(models.unknown.values()))
+    assert sock_after_wet == pytest.approx([200 / 4200, 1], abs=0.005)
+
+
 def test_the_probabilities_after_a_word_sum_to_one(model, terms):
     unknown = list(model.languages.models.unknown.values())
     with_unknown = np.append(repeated(training_bigrams() & WORD_MASK), WORD_MASK)
