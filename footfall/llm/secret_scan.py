@@ -59,6 +59,7 @@ RULES = (
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, 24, 3.1),
     CharacterClass("entropy_upper", string.ascii_uppercase + string.digits, 20, 3.5),
+    CharacterClass("entropy_lower", string.ascii_lowercase + string.digits, 20, 3.5),
     CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 24, 4.0),
 )
 
