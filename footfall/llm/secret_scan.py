@@ -78,11 +78,16 @@ ALLOW_LIST = (
 
 @dataclass(frozen=True)
 class Scanner:
-    """What to look for. ``allow_list`` suppresses entropy findings only, never those of a rule."""
+    """What to look for. ``allow_list`` suppresses entropy findings only, never those of a rule.
+
+    A rule's span is the secret alone, which is what has to be masked. With ``whole_matches`` it is
+    all that the pattern matched, so that an assignment is reported from its name on.
+    """
 
     rules: Sequence[Rule] = RULES
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES
     allow_list: Sequence[str] = ALLOW_LIST
+    whole_matches: bool = False
 
     def spans(self, text: Column | str) -> Column:
         """The secrets of ``text``, as an array of ``kind``, ``start`` and exclusive ``end``.
@@ -93,7 +98,10 @@ class Scanner:
         kinds = F.lit([finder.kind for finder in (*self.rules, *self.classes)])
 
         def found_in(whole: Column) -> Column:
-            found = [_ranked(_by_rule(whole, rule), n) for n, rule in enumerate(self.rules)]
+            found = [
+                _ranked(_by_rule(whole, rule, self.whole_matches), rank)
+                for rank, rule in enumerate(self.rules)
+            ]
             return F.concat(*found, *([self._by_entropy(whole)] if self.classes else []))
 
         return F.transform(
@@ -145,13 +153,16 @@ def redact_secrets(
     return docs.withColumn(text, _let(scanner.spans(text), redacted))
 
 
-def _by_rule(text: Column, rule: Rule) -> Column:
+def _by_rule(text: Column, rule: Rule, whole_matches: bool) -> Column:
     def length(match: Column) -> Column:
         return F.length(F.regexp_extract(match, rule.pattern, rule.group) if rule.group else match)
 
+    def start(match: Column) -> Column:
+        return match.start if whole_matches else match.end - length(match.text)
+
     return F.transform(
         _matches(text, rule.pattern, lambda match: length(match) >= rule.min_length),
-        lambda match: _record(start=match.end - length(match.text), end=match.end),
+        lambda match: _record(start=start(match), end=match.end),
     )
 
 
