@@ -17,7 +17,8 @@ from footfall.operators.graphs import (
     shortest_hops,
 )
 from footfall.operators.neighbours import nearest_neighbours
-from tests.support import frame, rows_of
+from footfall.session import materialize
+from tests.support import final_plan, frame, rows_of
 
 EDGES = "source BIGINT, target BIGINT, weight BIGINT"
 
@@ -100,6 +101,20 @@ def test_a_hub_does_not_merge_communities(cliques):
     assert communities == [[*range(8)], [*range(8, 16)], [*range(16, 24)], [50, 51]]
 
 
+def test_the_sweeps_over_a_large_graph_broadcast_nothing(cliques, monkeypatch):
+    expected, plans = rows_of(find_communities(cliques)), []
+
+    def store(rows, **options):
+        if "community" in rows.columns:
+            plans.append(final_plan(rows))
+        return materialize(rows, **options)
+
+    monkeypatch.setattr(graphs, "materialize", store)
+    monkeypatch.setattr(graphs, "MAX_BROADCAST_ROWS", 10)
+    assert rows_of(find_communities(cliques)) == expected
+    assert plans and not any("Broadcast" in plan for plan in plans)
+
+
 def test_nodes_are_embedded_next_to_their_own_group(cliques):
     vectors = embed_nodes(cliques).where("node != 99").withColumnRenamed("node", "id")
     nearest = rows_of(nearest_neighbours(vectors, k=1))
