@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.custom import RowRules, WindowRule
-from footfall.operators.windows import Windows, list_windows, with_span
+from footfall.operators.windows import Windows, clip, list_windows, with_span
+from footfall.session import shuffle_partitions
 from footfall.streaming.keyed import KeyedLogic, process_keyed
 from footfall.streaming.runner import Run
 
@@ -38,28 +39,40 @@ def run_custom_windows(
 ) -> DataFrame:
     """Append what ``rule`` makes of each finished window and key to ``final``, and return that.
 
-    Only the accumulators are kept, not the events. The rule gets them in a row per window and key,
-    or with ``split_by`` per value of those columns too, so that a large map needs no single task.
+    Only the accumulators are kept, not the events, and only once for a span of overlapping windows.
+    The rule gets them in a row per window and key, or with ``split_by`` per value of those columns
+    too, so that a large map needs no single task.
     """
-    group = ["window_end", *rules.keys]
+    group, owner = ["window_end", *rules.keys], [*rules.keys, *split_by]
+    span_keys = [*owner, "first_end", "last_end"]
     run.pin(
         rows.sparkSession,
         max_delay_ms=run.max_delay_ms,
         windows=windows,
-        columns=[*group, *split_by, *accumulators],
+        columns=[*span_keys, *accumulators],
     )
+    partial = [value.partial.alias(name) for name, value in accumulators.items()]
+    merged = [value.merge(name).alias(name) for name, value in accumulators.items()]
 
-    def merge(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
-        merged = [value.merge(name).alias(name) for name, value in accumulators.items()]
-        totals = partials.groupBy(*keys).agg(*merged)
-        return totals.withColumn("deadline_ms", F.col("window_end") - 1)
+    def per_span(spans: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
+        totals = spans.groupBy(*span_keys).agg(*aggregates)
+        return totals.withColumn("deadline_ms", F.col("last_end") - 1)
 
-    def on_event(events: DataFrame) -> DataFrame:
-        spans = with_span(events, windows).groupBy(*rules.keys, *split_by, "first_end", "last_end")
-        partials = spans.agg(*[value.partial.alias(name) for name, value in accumulators.items()])
-        return merge(list_windows(partials, windows), [*group, *split_by])
+    def due(spans: DataFrame, *settled: int | None) -> DataFrame:
+        return clip(spans, windows, *[F.lit(time).cast("bigint") for time in settled])
+
+    def on_deadline(spans: DataFrame) -> DataFrame:
+        # Spans meet before they are listed window by window, so the listed rows need no shuffle.
+        # Ranges keep a key's rows close together, which lets the rule combine them early as well.
+        if owner:
+            spans = spans.repartitionByRange(shuffle_partitions(spans.sparkSession), *owner)
+        return rule(list_windows(spans, windows).groupBy(*group, *split_by).agg(*merged), group)
 
     logic = KeyedLogic(
-        [*group, *split_by], on_event, merge, lambda due: rule(due.drop("deadline_ms"), group)
+        span_keys,
+        on_event=lambda events: per_span(with_span(events, windows), partial),
+        merge=lambda spans, _: per_span(spans, merged),
+        on_deadline=on_deadline,
+        due=due,
     )
     return process_keyed(rules.apply(rows), run, logic)

@@ -26,6 +26,10 @@ from footfall.streaming.delay import DelayGate
 from footfall.streaming.runner import Run
 
 
+def _past_deadline(state: DataFrame, before: int | None, after: int | None) -> DataFrame:
+    return state if after is None else state.where(F.col("deadline_ms") < after)
+
+
 @dataclass(frozen=True)
 class KeyedLogic:
     """What to remember about events, and what to emit when a deadline passes.
@@ -37,12 +41,16 @@ class KeyedLogic:
             and may combine or cancel a key's rows or move their deadlines.
         on_deadline: Turns the state rows whose deadline has passed into any number of output rows.
             Those state rows are then forgotten.
+        due: Picks, row by row, what ``on_deadline`` gets when the settled time moves from one value
+            to another; ``None`` is the start or the end of input. With it, one row can serve
+            several deadlines, of which ``deadline_ms`` is the last.
     """
 
     keys: Sequence[str]
     on_event: Callable[[DataFrame], DataFrame]
     merge: Callable[[DataFrame, Sequence[str]], DataFrame]
     on_deadline: Callable[[DataFrame], DataFrame]
+    due: Callable[[DataFrame, int | None, int | None], DataFrame] = _past_deadline
 
 
 def process_keyed(events: DataFrame, run: Run, logic: KeyedLogic) -> DataFrame:
@@ -78,7 +86,7 @@ def process_keyed(events: DataFrame, run: Run, logic: KeyedLogic) -> DataFrame:
         if after == before:
             final.write_nothing(batch_id)
         else:
-            fire(unfired(before, batch_id + 1).where(deadline < after), batch_id)
+            fire(logic.due(unfired(before, batch_id + 1), before, after), batch_id)
 
     def fire(due: DataFrame, batch_id: int) -> None:
         final.write(logic.on_deadline(_state(_balance(due))), batch_id)
@@ -86,7 +94,8 @@ def process_keyed(events: DataFrame, run: Run, logic: KeyedLogic) -> DataFrame:
     run.execute(spark, results=gate.each_batch(take_batch))
     if run.finishes:
         last_batch = gate.handover.next_batch_id()
-        fire(unfired(gate.settled_before(last_batch), last_batch), last_batch)
+        settled = gate.settled_before(last_batch)
+        fire(logic.due(unfired(settled, last_batch), settled, None), last_batch)
     return final.read()
 
 

@@ -1,5 +1,7 @@
 """Caller-defined logic other than that of the ready-made jobs."""
 
+from collections import Counter
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +16,8 @@ from footfall.operators.custom import (
 from footfall.operators.events import web_requests
 from footfall.operators.ranking import top_n
 from footfall.operators.windows import Windows
-from footfall.sources.feeds import ACCESS_EVENTS, URL_COUNT_UPDATES
+from footfall.plans.items.frequency import run_view_frequencies
+from footfall.sources.feeds import ACCESS_EVENTS, BEHAVIOR_EVENTS, URL_COUNT_UPDATES
 from footfall.streaming.keyed import KeyedLogic, process_keyed
 from footfall.streaming.runner import Run
 from footfall.streaming.timeouts import timeouts
@@ -102,3 +105,25 @@ def test_keyed_logic_can_gather_a_window_and_rank_it_at_its_deadline(spark, tmp_
     assert step([(1, "/a", 5, 9, 0), (2, "/b", 5, 4, 0)]) == []
     assert step([(3, "/a", 5, 3, 1), (4, "/c", 10, 1, 0)]) == [(5, "/b")]
     assert step([(5, "/a", 5, 99, 2)], last=True) == [(5, "/b"), (10, "/c")]
+
+
+def test_overlapping_windows_share_their_state_and_each_fires_once_on_time(spark, tmp_path):
+    inbox, viewed = Inbox(tmp_path, BEHAVIOR_EVENTS.name), []
+
+    def step(views, last=False):
+        numbered = enumerate(views, len(viewed))
+        inbox.drop_rows([(number, user, 1, 7, "pv", ts) for number, (user, ts) in numbered])
+        viewed.extend(views)
+        run = Run(str(tmp_path / "out"), end_of_input=last, max_delay_ms=0)
+        return rows_of(run_view_frequencies(BEHAVIOR_EVENTS.stream(spark, str(tmp_path)), run))
+
+    def windows_until(last_end):
+        for end in range(300, last_end + 1, 300):
+            users = Counter(user for user, ts in viewed if end - 3600 <= ts < end)
+            for n_views, visitors in sorted(Counter(users.values()).items()):
+                yield end * 1000, 7, n_views, visitors, visitors / len(users)
+
+    assert step([(1, 0), (1, 300), (2, 310), (1, 900)]) == list(windows_until(900))
+    assert spark.read.parquet(str(tmp_path / "out" / "state")).count() == 4
+    assert step([(1, 901), (2, 1799)]) == list(windows_until(1500))
+    assert step([(2, 4000)], last=True) == list(windows_until(7500))
