@@ -5,13 +5,14 @@ Distinct users are always counted by grouping on the user first, so no task hold
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.time import DAY, HOUR, MINUTE, SECOND, floor_div, floor_to, format_utc
 from footfall.operators.events import views
 from footfall.operators.ranking import top_n
 from footfall.operators.sessions import fragments
+from footfall.operators.sizing import spread
 from footfall.operators.windows import (
     HOURS,
     ITEM_WINDOWS,
@@ -62,16 +63,21 @@ def sliding_visitors(events: DataFrame, windows: Windows = ITEM_WINDOWS) -> Data
 
 def roll_up(events: DataFrame) -> DataFrame:
     """Views and visitors per ``span`` (hour, day, all) and ``category`` (each, unknown, all)."""
-    by_user = (
-        window_counts(views(events), HOURS, ["category_id", "user_id"])
-        .withColumn("hour", F.col("window_end") - HOUR)
-        .withColumn("day", floor_to(F.col("hour"), DAY))
-    )
     levels = [span + by for span in (["hour"], ["day"], []) for by in (["category_id"], [])]
-    totals = by_user.groupingSets(levels, "hour", "day", "category_id").agg(
-        (F.grouping("category_id") == 1).alias("all_categories"),
-        F.sum("cnt").alias("pv"),
-        F.count_distinct("user_id").alias("uv"),
+    all_categories = F.grouping("category_id") == 1
+
+    def visitors(place: str) -> Column:
+        return (
+            F.when(F.grouping("hour") == 0, F.sum(f"new_to_{place}_hour"))
+            .when(F.grouping("day") == 0, F.sum(f"new_to_{place}_day"))
+            .otherwise(F.sum(f"new_to_{place}"))
+        )
+
+    uv = F.when(all_categories, visitors("shop")).otherwise(visitors("category"))
+    totals = (
+        _first_visits(events)
+        .groupingSets(levels, "hour", "day", "category_id")
+        .agg(all_categories.alias("all_categories"), F.sum("cnt").alias("pv"), uv.alias("uv"))
     )
     hour, day = format_utc(F.col("hour"), "yyyy-MM-dd HH"), format_utc(F.col("day"), "yyyy-MM-dd")
     category = F.coalesce(F.col("category_id").cast("string"), F.lit("unknown"))
@@ -83,6 +89,32 @@ def roll_up(events: DataFrame) -> DataFrame:
     )
 
 
+def _first_visits(events: DataFrame) -> DataFrame:
+    """Per hour and category: the views ``cnt``, and the users new to the shop or the category.
+
+    A user is new once in an hour, once in a day and once in all. Unlike distinct counts, these
+    counts add up. A user's window has at most one row per hour and category, however busy they are.
+    """
+    viewed, hour, day = views(events), F.col("hour"), F.col("day")
+    by_user = (
+        spread(window_counts(viewed, HOURS, ["category_id", "user_id"]), viewed.count(), "user_id")
+        .withColumn("hour", F.col("window_end") - HOUR)
+        .withColumn("day", floor_to(hour, DAY))
+    )
+    is_new = {}
+    for place, keys in {"shop": ["user_id"], "category": ["user_id", "category_id"]}.items():
+        in_order = Window.partitionBy(*keys).orderBy("hour")
+        by_user = by_user.withColumn(f"last_in_{place}", F.lag("hour").over(in_order))
+        last = F.col(f"last_in_{place}")
+        is_new[f"new_to_{place}_hour"] = last.isNull() | (last < hour)
+        is_new[f"new_to_{place}_day"] = last.isNull() | (last < day)
+        is_new[f"new_to_{place}"] = last.isNull()
+    return by_user.groupBy("hour", "day", "category_id").agg(
+        F.sum("cnt").alias("cnt"),
+        *[F.count_if(F.isnotnull("user_id") & new).alias(name) for name, new in is_new.items()],
+    )
+
+
 def hourly_peaks(events: DataFrame, online_ms: int = 5 * MINUTE) -> DataFrame:
     """The most users online at once in each hour, and the first second with that many.
 

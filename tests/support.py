@@ -8,6 +8,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -173,3 +174,20 @@ def final_plan(rows):
     """The physical plan as it was run."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def recorded_stages(spark):
+    """A list that afterwards holds Spark's own record of each stage that the block has run."""
+    context, stages = spark.sparkContext._jsc.sc(), []
+
+    def mark():
+        job = spark.sparkContext.parallelize([0], 1)
+        return job.map(lambda _: TaskContext.get().stageId()).collect()[0]
+
+    first = mark()
+    yield stages
+    last = mark()
+    context.listenerBus().waitUntilEmpty()
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, range(first + 1, last))
+    stages.extend(map(context.statusStore().lastStageAttempt, known))

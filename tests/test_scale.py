@@ -10,10 +10,11 @@ from footfall import reports, session
 from footfall.operators import ranking
 from footfall.operators.joins import look_up
 from footfall.plans.items.history import rank_items
+from footfall.plans.traffic.audience import roll_up
 from footfall.session import default_settings, fresh_folder, shared_folder
 from footfall.sources.feeds import BEHAVIOR_EVENTS, BEHAVIOR_LINES
 from footfall.sources.formats import SHOP_LINES, valid_rows
-from tests.support import final_plan, settings
+from tests.support import final_plan, recorded_stages, rows_of, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -73,6 +74,16 @@ def test_a_look_up_in_a_fresh_aggregate_splits_its_hot_key(spark):
         assert "skew=true" in final_plan(look_up(rows, totals, ["key"], "left"))
 
 
+def test_a_roll_up_does_not_copy_its_visitors_for_every_level(spark):
+    events = spark.range(6000).selectExpr(
+        "id DIV 2 AS user_id", "INT(id % 2) AS category_id", "'pv' AS behavior", "id % 2 * 3600 ts"
+    )
+    with recorded_stages(spark) as stages:
+        totals = rows_of(roll_up(events))
+    assert totals[-1] == ("all", "all", 6000, 3000) and [row[3] for row in totals] == [3000] * 10
+    assert max(stage.shuffleWriteRecords() for stage in stages) <= 6000
+
+
 def test_working_folders_lie_in_the_shared_folder(spark):
     assert fresh_folder(spark, "job").startswith(shared_folder(spark))
     assert fresh_folder(spark, "job") != fresh_folder(spark, "job")
