@@ -11,13 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.events import views
-from footfall.operators.joins import look_up
+from footfall.operators.joins import look_up, sharing_keys
 from footfall.operators.ordered import with_running
 from footfall.operators.ranking import rank_all, top_n
+from footfall.operators.sizing import spread
 from footfall.plans.models import DEFAULT_CUT_TS
-from footfall.session import materialize
+from footfall.session import default_settings, materialize
 from footfall.sources.feeds import BEHAVIOR_EVENTS
 
+# Rows of a few ids take about ten times their shuffled size once they are sorted or grouped.
+_SMALL_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
+
 
 def recommend_items(
     events: DataFrame, cut_ts: int, n: int = 10, shop_weight: float = 10.0
@@ -32,6 +36,26 @@ def recommend_items(
         shop_weight: How many viewed items the taste of the whole shop counts for.
     """
     past = views(events.where(F.col("ts") < cut_ts), "user_id", "item_id")
+    with default_settings(events.sparkSession, _SMALL_TASKS):
+        places, tastes = _learn_tastes(past, n, shop_weight)
+        wanted = tastes.select("user_id", "shelf", "weight", F.explode("unseen").alias("rk"))
+        # Most users want the same few places at the front of a shelf.
+        places = materialize(sharing_keys(places, wanted, ["shelf", "rk"]), supersedes=places)
+    offers = look_up(wanted, places, ["shelf", "rk"]).select(
+        "user_id", "item_id", (F.col("weight") * F.col("viewers")).alias("score")
+    )
+    # A user has at most n offers from each shelf, however many items they have seen.
+    scores = (
+        spread(offers, n * tastes.count(), "user_id")
+        .groupBy("user_id", "item_id")
+        .agg(F.max("score").alias("score"))
+    )
+    best = top_n(scores, ["user_id"], "item_id", n, score="score")
+    return best.select("user_id", "rk", "item_id")
+
+
+def _learn_tastes(past: DataFrame, n: int, shop_weight: float) -> tuple[DataFrame, DataFrame]:
+    """Two stored tables: the items' places, and each user's ``weight`` and ``unseen`` per shelf."""
     seen = materialize(
         past.groupBy("user_id", "item_id").agg(F.min("category_id").alias("category_id"))
     )
@@ -44,16 +68,8 @@ def recommend_items(
     seen_places = look_up(seen, places, ["item_id"]).select("user_id", "shelf", "rk")
     tastes = look_up(_first_unseen_places(seen_places, n), shelves, ["shelf"])
     own_term = F.when(F.isnull("shelf"), 0.0).otherwise(F.col("seen") / F.col("shelf_viewers"))
-    wanted = tastes.select(
-        "user_id", "shelf", (own_term + shop_term).alias("weight"), F.explode("unseen").alias("rk")
-    )
-    scores = (
-        look_up(wanted, places, ["shelf", "rk"])
-        .groupBy("user_id", "item_id")
-        .agg(F.max(F.col("weight") * F.col("viewers")).alias("score"))
-    )
-    best = top_n(scores, ["user_id"], "item_id", n, score="score")
-    return best.select("user_id", "rk", "item_id")
+    weight = (own_term + shop_term).alias("weight")
+    return places, materialize(tastes.select("user_id", "shelf", weight, "unseen"))
 
 
 def _first_unseen_places(seen_places: DataFrame, n: int) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from footfall import reports
+from footfall.operators import sizing
 from footfall.plans import plain_sql
 from footfall.plans.models import DEFAULT_CUT_TS as CUT
 from footfall.plans.models.forecast import forecast_categories
@@ -14,7 +15,7 @@ from footfall.plans.models.propensity import score_shoppers
 from footfall.plans.models.recommendations import recommend_items
 from footfall.plans.models.segments import segment_users
 from footfall.sources.feeds import BEHAVIOR_EVENTS
-from tests.support import T0_MS, assert_same, frame, rows_of, run_sql, write_feeds
+from tests.support import T0_MS, assert_same, frame, recorded_stages, rows_of, run_sql, write_feeds
 
 
 @pytest.fixture(scope="module")
@@ -84,6 +85,15 @@ def test_recommendations_equal_scoring_every_item_for_every_user(spark):
     ]
 
 
+def test_more_suggestions_are_ranked_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 200)
+    suggested = recommend_items(shop(spark, [(n, n % 50, 1, "pv", 0) for n in range(300)]), 1)
+    with recorded_stages(spark) as stages:
+        assert len(rows_of(suggested)) == 3000
+    ranking = stages[-1]
+    assert 0 < ranking.shuffleReadRecords() <= 200 * ranking.numTasks()
+
+
 def test_buyers_outscore_other_shoppers(spark, sample_dir):
     _, scores, bought = map(np.array, zip(*rows_of(reports.purchase_propensity(spark, sample_dir))))
     known = f"SELECT count(DISTINCT user_id) FROM behavior_events WHERE ts < {CUT}"
