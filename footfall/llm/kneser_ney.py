@@ -45,13 +45,19 @@ class ClassModels:
     """``log P(word | previous)`` is ``unknown`` plus three ``terms``, in each class.
 
     The terms are the backoff weight of the previous word, the word's continuation probability
-    against the unknown word's, and what the bigram's own count adds to those two. ``terms`` is a
-    stored table with a ``key`` and a column per class. A term that it lacks is 0.
+    against the unknown word's, and what the bigram's own count adds to those two. ``counted`` is a
+    stored table with a ``key``, a column per class, and how often the term's word or bigram was
+    ``seen``. A term that it lacks is 0.
     """
 
-    terms: DataFrame
+    counted: DataFrame
     unknown: dict[str, float]
 
+    @property
+    def terms(self) -> DataFrame:
+        """Each term's ``key`` and its value in each class."""
+        return self.counted.drop("seen")
+
 
 def bigram_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bigrams, each as two word hashes in one integer, and where each text's bigrams start.
@@ -100,15 +106,16 @@ def estimate(counts: DataFrame, discount: float) -> ClassModels:
     def own_count(name: str) -> Column:
         return F.log1p(kept(name) / (F.col(f"{name}_spare") * F.col(f"{name}_continuation")))
 
-    def terms(rows: DataFrame, key: Column, term: Callable[[str], Column]) -> DataFrame:
-        return rows.select(key.alias("key"), *_per_class(lambda name: term(name).cast("float")))
+    def terms(rows: DataFrame, key: Column, term: Callable[[str], Column], seen: str) -> DataFrame:
+        values = _per_class(lambda name: term(name).cast("float"))
+        return rows.select(key.alias("key"), *values, F.col(seen).alias("seen"))
 
     all_terms = (
-        terms(histories, F.shiftleft("previous", WORD_BITS) + _ANY_WORD, backoff)
-        .union(terms(words, F.col("word") + (_ANY_WORD << WORD_BITS), continuation))
-        .union(terms(look_up(bigrams, histories, ["previous"]), F.col("key"), own_count))
+        terms(histories, F.shiftleft("previous", WORD_BITS) + _ANY_WORD, backoff, "word_count")
+        .union(terms(words, F.col("word") + (_ANY_WORD << WORD_BITS), continuation, "word_count"))
+        .union(terms(look_up(bigrams, histories, ["previous"]), F.col("key"), own_count, "pooled"))
     )
-    return ClassModels(materialize(all_terms), unknown)
+    return ClassModels(materialize(all_terms, supersedes=bigrams), unknown)
 
 
 def _continuations(
@@ -172,6 +179,7 @@ def _histories(bigrams: DataFrame, words: DataFrame, kept: Callable[[str], Colum
 
     return listed.join(words, F.col("previous") == F.col("word")).select(
         "previous",
+        "word_count",
         *_per_class(total, "_total"),
         *_per_class(lambda name: total(name) - F.col(f"{name}_kept"), "_spare"),
     )

@@ -1,15 +1,15 @@
 """The likelihood of texts under stored language models of any size.
 
-A text's log-likelihood is a sum of table entries, and there are two ways to the same sum. A table
-that fits in a worker is handed to the executors as files, and the corpus is not shuffled. A larger
-one is joined with the texts' terms.
+A text's log-likelihood is a sum of table entries. As many of the most frequent ones as fit in a
+worker are handed to the executors as files, and are summed without a shuffle. If others remain,
+they are added by a join, to which a text brings only those few of its terms that may be among them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,103 +18,169 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.frames import scratch_name, whole_text
+from footfall.llm.frames import PROMPT_CLEANUP, scratch_name, screen_each, small_side, whole_text
 from footfall.llm.kneser_ney import CLASSES, TERMS_PER_BIGRAM, ClassModels, bigram_keys, term_keys
-from footfall.llm.words import owners_of
 from footfall.llm.workers import map_texts, slices, supply_code
 from footfall.operators.joins import look_up
+from footfall.session import default_settings, materialize
 
 MAX_WORKER_BYTES = 128 << 20
 
 _TERM_BYTES = 16
+_JOINED_TERMS_PER_PASS, _MAX_PASSES = 2_000_000, 4
 
 
 @dataclass(frozen=True)
 class Scorer:
-    """Language ``models``, and the names of their ``files`` if the executors have those."""
+    """Language ``models``, as ``files`` that the executors have and a table of any ``rest``."""
 
     models: ClassModels
-    files: tuple[str, ...] = ()
+    files: tuple[str, ...]
+    rest: DataFrame | None
 
     @classmethod
     def of(cls, models: ClassModels, max_worker_bytes: int = MAX_WORKER_BYTES) -> Scorer:
-        """Have the executors fetch the models, unless they take more than ``max_worker_bytes``."""
-        if not 0 < models.terms.count() * _TERM_BYTES <= max_worker_bytes:
-            return cls(models)
-        paths = models.terms.inputFiles()
+        """Have the executors fetch the most frequent terms, up to ``max_worker_bytes`` of them."""
+        held, rest = _divide(models, max_worker_bytes // _TERM_BYTES)
+        paths = held.inputFiles()
         for path in paths:
-            models.terms.sparkSession.sparkContext.addFile(path)
-        return cls(models, tuple(path.rpartition("/")[2] for path in paths))
+            held.sparkSession.sparkContext.addFile(path)
+        return cls(models, tuple(path.rpartition("/")[2] for path in paths), rest)
 
     def add_likelihoods(self, docs: DataFrame, text: str, output: str) -> DataFrame:
         """Add ``output``: a record of the text's log-likelihood per bigram, in each class."""
-        if self.files:
+        if self.rest is None:
             summed = docs.withColumn(output, _terms_in_workers(docs, text, self.files))
         else:
-            summed = _terms_by_join(docs, text, self.models.terms, output)
+            summed = _terms_by_join(docs, text, self.files, self.rest, output)
         terms, unknown = F.col(output), self.models.unknown
         return summed.withColumn(
             output, F.struct(*[(terms[name] + unknown[name]).alias(name) for name in CLASSES])
         )
 
 
+def _divide(models: ClassModels, room: int) -> tuple[DataFrame, DataFrame | None]:
+    """At most ``room`` of the most frequent terms, and the others if there are any, both stored."""
+    # n occurrences make at most sqrt(2 n) different counts, so this histogram stays small.
+    for seen, n_terms in sorted(models.counted.groupBy("seen").count().collect(), reverse=True):
+        room -= n_terms
+        if room < 0:
+            is_frequent = F.col("seen") > seen
+            held, rest = models.counted.where(is_frequent), models.counted.where(~is_frequent)
+            return materialize(held.drop("seen")), materialize(rest.drop("seen"))
+    return models.terms, None
+
+
 @lru_cache(maxsize=1)
 def _load_terms(files: tuple[str, ...]) -> list[np.ndarray]:
     """The sorted keys and each class's terms, kept from task to task in a Python worker."""
-    parts = (pq.ParquetFile(SparkFiles.get(name)).read(use_threads=False) for name in files)
-    terms = pa.concat_tables(parts).combine_chunks().sort_by("key")
+
+    def column(name: str, filler: np.generic) -> np.ndarray:
+        parts = (pq.ParquetFile(SparkFiles.get(file)) for file in files)
+        values = [part.read([name], use_threads=False)[name].to_numpy() for part in parts]
+        return np.concatenate([[filler], *values])
+
+    # One entry that no text asks for lets an empty table be searched like any other.
+    keys = column("key", np.int64(-1))
+    order = np.argsort(keys)
+    terms = [keys[order], *[column(name, np.float32(0))[order] for name in CLASSES]]
     pa.default_memory_pool().release_unused()
-    return [terms[name].to_numpy() for name in ("key", *CLASSES)]
+    return terms
+
+
+def _sum_held_terms(
+    keys: np.ndarray, offsets: np.ndarray, files: tuple[str, ...]
+) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each text's sum per class from the worker's table, and which of the ``keys`` that holds."""
+    listed, *classes = _load_terms(files)
+    encoded = pa.array(keys).dictionary_encode()
+    wanted, codes = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+    # Searching in ascending order keeps the search inside the processor's cache.
+    order, places = np.argsort(wanted), np.empty(len(wanted), np.intp)
+    places[order] = np.searchsorted(listed[:-1], wanted[order])
+    is_listed, starts = listed[places] == wanted, TERMS_PER_BIGRAM * offsets[:-1]
+    sums = [
+        np.add.reduceat(np.where(is_listed, terms[places], 0)[codes], starts, dtype=np.float64)
+        for terms in classes
+    ]
+    return sums, is_listed[codes]
 
 
 def _terms_in_workers(docs: DataFrame, text: str, files: tuple[str, ...]) -> Column:
     """The sum of each text's terms per bigram, from the worker's copy of the table."""
 
     def per_bigram(texts: pa.Array) -> pa.Array:
-        listed, *classes = _load_terms(files)
         bigrams, offsets = bigram_keys(texts)
-        encoded = pa.array(term_keys(bigrams).ravel()).dictionary_encode()
-        wanted, codes = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-        # Searching in ascending order keeps the search inside the processor's cache.
-        order, places = np.argsort(wanted), np.empty(len(wanted), np.intp)
-        places[order] = np.searchsorted(listed[:-1], wanted[order])
-        is_listed, starts = listed[places] == wanted, TERMS_PER_BIGRAM * offsets[:-1]
-        sums = [
-            np.add.reduceat(np.where(is_listed, terms[places], 0)[codes], starts, dtype=np.float64)
-            for terms in classes
-        ]
+        sums, _ = _sum_held_terms(term_keys(bigrams).ravel(), offsets, files)
         return pa.StructArray.from_arrays([total / np.diff(offsets) for total in sums], CLASSES)
 
     return map_texts(docs.sparkSession, text, per_bigram, "struct<ordinary: double, toxic: double>")
 
 
-def _terms_by_join(docs: DataFrame, text: str, terms: DataFrame, output: str) -> DataFrame:
-    """Add ``output``: the sum of each text's terms per bigram, from a join with the table."""
-    supply_code(docs.sparkSession)
-    digest, whole = scratch_name(docs, "digest"), whole_text(text)
+def _terms_by_join(
+    docs: DataFrame, text: str, files: tuple[str, ...], rest: DataFrame, output: str
+) -> DataFrame:
+    """Add ``output``: the sum of each text's terms per bigram, from ``files`` and ``rest``.
+
+    A large ``rest`` meets the texts one share after another, so that only that share's shuffle is
+    on disk. The sums are computed now and stored.
+    """
+    spark, digest, whole = docs.sparkSession, scratch_name(docs, "digest"), whole_text(text)
+    supply_code(spark)
     docs = docs.withColumn(digest, F.unhex(F.md5(whole)))
-    wanted = docs.select(F.col(digest).alias("digest"), whole.alias("text")).mapInArrow(
-        _count_terms, "digest BINARY, key BIGINT, count BIGINT"
-    )
+    texts = docs.select(F.col(digest).alias("digest"), whole.alias("text"))
+    passes = min(rest.count() // _JOINED_TERMS_PER_PASS + 1, _MAX_PASSES)
+    shares = [
+        texts.where(F.crc32("text") % passes == number).mapInArrow(
+            partial(_sums_and_missing_terms, files),
+            "digest BINARY, key BIGINT, count BIGINT, held STRUCT<ordinary: DOUBLE, toxic: DOUBLE>",
+        )
+        for number in range(passes)
+    ]
+    # The rows with sums have negative keys, and all pass the screen as -1.
+    passing = rest.select("key").union(spark.range(-1, 0, numPartitions=1))
+    with default_settings(spark, PROMPT_CLEANUP):
+        screened = screen_each(shares, [F.greatest("key", F.lit(-1))], passing)
+        rest = small_side(rest)
+        sums = [materialize(_add_up(parts, rest)) for parts, _ in screened]
+    sums = reduce(DataFrame.union, sums).toDF(digest, output)
+    return look_up(docs, sums, [digest], "left").drop(digest)
+
+
+def _add_up(parts: DataFrame, rest: DataFrame) -> DataFrame:
+    """Each ``digest`` with its ``sums`` per bigram, from rows of ``_sums_and_missing_terms``."""
+    count, held = F.col("count"), F.col("held")
     # Copies of a text multiply both sums alike, so they need not be removed first.
+    n_bigrams = F.sum(F.when(held.isNotNull(), count))
     per_bigram = [
-        (TERMS_PER_BIGRAM * F.sum(F.col("count") * F.zeroifnull(name)) / F.sum("count")).alias(name)
+        (F.sum(F.coalesce(held[name], count * F.col(name).cast("double"))) / n_bigrams).alias(name)
         for name in CLASSES
     ]
-    sums = (
-        look_up(wanted, terms, ["key"], "left")
-        .groupBy(F.col("digest").alias(digest))
-        .agg(F.struct(*per_bigram).alias(output))
-    )
-    return look_up(docs, sums, [digest], "left").drop(digest)
+    joined = look_up(parts, rest, ["key"], "left")
+    return joined.groupBy("digest").agg(F.struct(*per_bigram).alias("sums"))
+
 
+def _sums_and_missing_terms(
+    files: tuple[str, ...], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Two kinds of rows for each text, which is known by its ``digest``.
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each text, known by its ``digest``, needs each term."""
+    One row has the ``count`` of its bigrams and the sums of the terms ``held`` by the worker. The
+    others have the ``key`` of a term that the worker lacks, and the ``count`` of its uses.
+    """
+    names = ["digest", "key", "count", "held"]
     for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
         bigrams, offsets = bigram_keys(part["text"])
-        digests = part["digest"].take(owners_of(TERMS_PER_BIGRAM * offsets))
-        wanted = pa.table({"digest": digests, "key": term_keys(bigrams).ravel()})
-        groups = wanted.group_by(["digest", "key"], use_threads=False)
-        counted = groups.aggregate([([], "count_all")])
-        yield from counted.rename_columns({"count_all": "count"}).to_batches()
+        keys = term_keys(bigrams).ravel()
+        sums, is_held = _sum_held_terms(keys, offsets, files)
+        held = pa.StructArray.from_arrays(sums, CLASSES)
+        # These keys match no term, and differ so that their rows do not meet in one task.
+        unmatched = -1 - np.arange(len(part))
+        yield pa.record_batch([part["digest"], unmatched, np.diff(offsets), held], names)
+
+        places = np.flatnonzero(~is_held)
+        owners = np.searchsorted(TERMS_PER_BIGRAM * offsets, places, side="right") - 1
+        missing = pa.table({"owner": owners, "key": keys[places]})
+        uses = missing.group_by(["owner", "key"], use_threads=False).aggregate([([], "count_all")])
+        columns = [part["digest"].take(uses["owner"].to_numpy()), uses["key"], uses["count_all"]]
+        yield from pa.table([*columns, pa.nulls(len(uses), held.type)], names).to_batches()

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,15 +16,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.fitting import minimize, sigmoid
-from footfall.llm.frames import MAX_BROADCAST_KEYS, scratch_name, screen, small_side, whole_text
+from footfall.llm.frames import (
+    MAX_BROADCAST_KEYS,
+    PROMPT_CLEANUP,
+    scratch_name,
+    screen,
+    small_side,
+    whole_text,
+)
 from footfall.llm.kneser_ney import CLASSES, MIN_COUNT, WORD_BITS, WORD_MASK, bigram_keys, estimate
 from footfall.llm.likelihoods import MAX_WORKER_BYTES, Scorer
 from footfall.llm.workers import slices, supply_code
-from footfall.session import default_settings, materialize
+from footfall.session import default_settings, discard, materialize
 
 _CALIBRATION_DECIMALS = 3
-# Each step's result is stored, so its shuffle files need not wait for garbage collection.
-_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_TEXT_BYTES_PER_PASS, _MAX_PASSES = 128 << 20, 4
 
 
 @dataclass(frozen=True)
@@ -35,6 +42,17 @@ class ToxicityModel:
     intercept: float
 
 
+@dataclass(frozen=True)
+class _Share:
+    """One of ``total`` parts of the vocabulary, with the bigrams that end in its words."""
+
+    number: int
+    total: int
+
+    def holds(self, bigrams: np.ndarray) -> np.ndarray:
+        return (bigrams & WORD_MASK) % self.total == self.number
+
+
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -46,7 +64,7 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from every document that ``labels`` marks as toxic (1) or ordinary (0).
 
-    Models of more than ``max_worker_bytes`` are applied by a join, which gives the same scores.
+    What exceeds ``max_worker_bytes`` of the models is applied by a join, with the same scores.
     Null ids and null labels are ignored, and a document with both labels counts as toxic. With one
     class only, all texts score alike; with nothing to learn from, they score 0.5.
     """
@@ -60,14 +78,17 @@ def fit_toxicity_model(
     docs = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     docs, _ = screen(docs, [F.col("id")], known.select("id"))
     examples = docs.join(small_side(known), "id")
-    if known.count() > MAX_BROADCAST_KEYS:
-        # The examples are read three times, which must not mean shuffling them each time.
-        examples = materialize(examples)
+    # The examples are read several times, which must not mean shuffling them each time.
+    is_shuffled = known.count() > MAX_BROADCAST_KEYS
 
-    with default_settings(docs.sparkSession, _PROMPT_CLEANUP):
-        models = estimate(_count_expressions(examples), discount)
-    languages = Scorer.of(models, max_worker_bytes)
-    return ToxicityModel(languages, *_calibrate(examples, languages))
+    with default_settings(docs.sparkSession, PROMPT_CLEANUP):
+        if is_shuffled:
+            examples = materialize(examples)
+        languages = Scorer.of(estimate(_count_expressions(examples), discount), max_worker_bytes)
+        slope, intercept = _calibrate(examples, languages)
+    if is_shuffled:
+        discard(examples)
+    return ToxicityModel(languages, slope, intercept)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -99,9 +120,11 @@ def _labelled_bigrams(
             yield keys, offsets, toxic
 
 
-def _batch_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bigrams of each slice of texts, already counted."""
+def _batch_counts(share: _Share, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The share's bigrams in each slice of texts, already counted."""
     for keys, _, toxic in _labelled_bigrams(batches):
+        chosen = share.holds(keys)
+        keys, toxic = keys[chosen], toxic[chosen]
         order = np.argsort(keys)
         starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
         yield pa.record_batch(
@@ -113,29 +136,42 @@ def _batch_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def _batch_predecessors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct rows of bigram, preceding word and class, in each slice of texts."""
+def _batch_predecessors(
+    share: _Share, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The share's distinct rows of bigram, preceding word and class, in each slice of texts."""
     for keys, offsets, toxic in _labelled_bigrams(batches):
         predecessors = (np.roll(keys, 1) >> WORD_BITS).astype(np.int32)
         predecessors[offsets[:-1]] = 0
         rows = pa.table({"key": keys, "predecessor": predecessors, "is_toxic": toxic == 1})
+        rows = rows.filter(share.holds(keys))
         yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
 
 
 def _count_expressions(examples: DataFrame) -> DataFrame:
-    """Stored occurrences and distinct predecessors per class, of all words and repeated bigrams."""
+    """Stored occurrences and distinct predecessors per class, of all words and repeated bigrams.
+
+    The shuffles take several times the space of the texts. A large corpus is therefore counted in
+    passes, each for a share of the vocabulary, and only one share's shuffle is on disk at a time.
+    """
     supply_code(examples.sparkSession)
     texts = examples.select(whole_text("text").alias("text"), "is_toxic")
-    counts = materialize(_count_occurrences(texts))
+    n_bytes = examples.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    passes = min(n_bytes // _TEXT_BYTES_PER_PASS + 1, _MAX_PASSES)
+    return reduce(DataFrame.union, [_count_share(texts, _Share(n, passes)) for n in range(passes)])
+
+
+def _count_share(texts: DataFrame, share: _Share) -> DataFrame:
+    counts = materialize(_count_occurrences(texts, share))
     bigrams = counts.where("NOT is_word").select("is_word", "key", *CLASSES)
-    bigrams = bigrams.join(_count_predecessors(texts, bigrams.select("key")), "key")
+    bigrams = bigrams.join(_count_predecessors(texts, share, bigrams.select("key")), "key")
     return materialize(counts.where("is_word").unionByName(bigrams), supersedes=counts)
 
 
-def _count_occurrences(texts: DataFrame) -> DataFrame:
-    """Occurrences per class of all words and repeated bigrams, and the contexts of the words."""
+def _count_occurrences(texts: DataFrame, share: _Share) -> DataFrame:
+    """Occurrences per class of the share's words and repeated bigrams, and the words' contexts."""
     bigrams = (
-        texts.mapInArrow(_batch_counts, "key BIGINT, ordinary BIGINT, toxic BIGINT")
+        texts.mapInArrow(partial(_batch_counts, share), "key BIGINT, ordinary BIGINT, toxic BIGINT")
         .groupBy("key")
         .agg(*[F.sum(name).alias(name) for name in CLASSES])
     )
@@ -150,9 +186,11 @@ def _count_occurrences(texts: DataFrame) -> DataFrame:
     )
 
 
-def _count_predecessors(texts: DataFrame, repeated: DataFrame) -> DataFrame:
+def _count_predecessors(texts: DataFrame, share: _Share, repeated: DataFrame) -> DataFrame:
     """Distinct predecessors per class, of at least the bigrams whose ``key`` is in ``repeated``."""
-    rows = texts.mapInArrow(_batch_predecessors, "key BIGINT, predecessor INT, is_toxic BOOLEAN")
+    rows = texts.mapInArrow(
+        partial(_batch_predecessors, share), "key BIGINT, predecessor INT, is_toxic BOOLEAN"
+    )
     # The models do not list a bigram seen once, so its predecessor need not be shuffled.
     rows, _ = screen(rows, [F.col("key")], repeated)
     is_toxic = F.col("is_toxic")

@@ -3,16 +3,20 @@
 import random
 from collections import Counter
 from itertools import pairwise
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from footfall.llm import frames
+from footfall.llm import frames, likelihoods, toxicity
 from footfall.llm.kneser_ney import WORD_BITS, WORD_MASK, bigram_keys, term_keys
+from footfall.llm.likelihoods import Scorer
 from footfall.llm.toxicity import _count_expressions, fit_toxicity_model, score_toxicity
+from footfall.session import materialize
 from tests.llm.corpus import assert_keeps_columns, documents, odd_documents, prose
-from tests.support import final_plan, frame, rows_of, settings
+from tests.support import final_plan, frame, recorded_stages, rows_of, settings
 
 LABELS = "doc_id BIGINT, toxic INT"
 
@@ -137,6 +141,55 @@ def test_models_too_large_for_a_worker_give_the_same_scores_by_a_join(spark, mod
     ]
 
 
+def test_a_model_slightly_too_large_shuffles_only_its_rare_terms(spark, monkeypatch, model, terms):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_KEYS", 10)
+    monkeypatch.setattr(likelihoods, "_JOINED_TERMS_PER_PASS", 10)
+    texts = [example(n)[0] for n in range(1000, 3000)]
+    docs = documents(spark, list(enumerate(texts)))
+
+    def under(languages):
+        return rows_of(languages.add_likelihoods(docs, "text", "both").select("doc_id", "both.*"))
+
+    divided = Scorer.of(model.languages.models, max_worker_bytes=16 * (len(terms) - 1))
+    no_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, no_broadcast), recorded_stages(spark) as stages:
+        found = under(divided)
+    assert np.allclose(found, under(model.languages), rtol=0, atol=1e-12)
+    n_bigrams = len(bigram_keys(pa.array(texts))[0])
+    assert max(stage.shuffleWriteRecords() for stage in stages) < n_bigrams / 10
+
+
+def test_a_large_corpus_is_counted_in_smaller_shuffles_with_the_same_counts(spark, monkeypatch):
+    rows = [(text, bool(label)) for text, label in map(example, range(100))]
+    examples = frame(spark, rows, "text STRING, is_toxic BOOLEAN")
+    examples = examples.union(frame(spark, [(None, True)], "text STRING, is_toxic BOOLEAN"))
+
+    def counts_and_largest_shuffle():
+        with recorded_stages(spark) as stages:
+            counts = rows_of(_count_expressions(examples))
+        return counts, max(stage.shuffleWriteRecords() for stage in stages)
+
+    at_once, whole = counts_and_largest_shuffle()
+    monkeypatch.setattr(toxicity, "_TEXT_BYTES_PER_PASS", 1000)
+    in_passes, largest = counts_and_largest_shuffle()
+    assert in_passes == at_once and largest < whole / 2
+
+
+def test_no_copy_of_the_labelled_texts_outlives_the_fit(spark, monkeypatch):
+    copies = []
+
+    def store(rows, **options):
+        stored = materialize(rows, **options)
+        if "text" in stored.columns:
+            copies.extend(stored.inputFiles())
+        return stored
+
+    monkeypatch.setattr(toxicity, "materialize", store)
+    monkeypatch.setattr(toxicity, "MAX_BROADCAST_KEYS", 1)
+    fit(spark, [example(n) for n in range(10)])
+    assert copies and not any(Path(urlparse(copy).path).exists() for copy in copies)
+
+
 def test_classes_that_do_not_differ_share_one_kneser_ney_model(spark):
     texts = ["a b c a b", "b c a", "c c b"]
     languages = fit(spark, [(text, label) for text in texts for label in (0, 1)]).languages
