@@ -2,46 +2,20 @@
 
 from __future__ import annotations
 
-import io
-import uuid
-import weakref
-import zipfile
 from collections.abc import Callable, Iterator
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-import footfall
-from footfall.files import Files
 from footfall.llm.frames import whole_text
-from footfall.session import fresh_folder
+from footfall.session import supply_code
 
 SLICE_BYTES = 2 << 20
 
-_supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
-
-
-def supply_code(spark: SparkSession) -> None:
-    """Make footfall importable in the session's Python workers, installed there or not."""
-    package = Path(footfall.__file__).parent
-    # A package that is no folder came as an archive through --py-files, which workers get too.
-    if spark.sparkContext in _supplied or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{fresh_folder(spark, 'code')}/footfall-{uuid.uuid4().hex}.zip"
-    Files(spark).write_bytes(path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _supplied.add(spark.sparkContext)
-
 
 def slices(texts: pa.Array) -> Iterator[slice]:
     """Cut a batch between texts, into parts of at most SLICE_BYTES plus one text."""

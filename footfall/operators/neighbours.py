@@ -4,11 +4,15 @@ Space is divided around random pivots, and each cell that is still too large is
 the work grows as ``n log n``. This is done several times over with different pivots, and a vector
 is compared with all that share one of its cells. Its neighbours' neighbours are then tried too. The
 result is approximate: a true neighbour is missed if none of this brings the two together.
+
+Vectors are the bulk of what is shuffled, so they move seldom. The first pivots go to the vectors,
+and a cell that fits into a task is divided further and searched right there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Iterator
 from functools import reduce
 from itertools import count
 
@@ -18,18 +22,30 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.hashes import xxhash64
+from footfall.operators.bundles import Part, as_lists, held_back, part_of, per_part
 from footfall.operators.joins import look_up
 from footfall.operators.ranking import DEFAULT_TOP, top_n
-from footfall.session import materialize, shuffle_partitions
+from footfall.session import (
+    broadcast_if_small,
+    cached,
+    materialize,
+    shuffle_partitions,
+    supply_code,
+)
 
 # Similarities are rounded to this many digits, so that ties do not depend on how work is divided.
 DIGITS = 6
 
 _PIVOTS_PER_SPLIT = 256
-_VECTORS_PER_TASK = 16_384
+# Subcells get a quarter of the limit on average, so that few of them need another level.
+_SUBCELLS_PER_LIMIT = 4
+_VECTORS_PER_TASK = 200_000
+_ROWS_PER_PRODUCT = 16_384
 # More than rounding and single precision can move a similarity.
 _SLACK = 1e-5
-_PAIR_SCHEMA = "id BIGINT, other_id BIGINT, similarity DOUBLE"
+# A score is a similarity in units of its last digit.
+_PAIR_SCHEMA = "id BIGINT, home INT, other_id BIGINT, other_home INT, score BIGINT"
 
 
 def nearest_neighbours(
@@ -46,52 +62,121 @@ def nearest_neighbours(
         cell_size: A cell with more vectors than this is divided again.
         refinements: How often the neighbours of neighbours are tried.
     """
+    if k < 1:
+        raise ValueError(f"a ranking needs at least one place, got {k}")
     if cell_size <= k:
         raise ValueError(f"a cell must hold more than {k} vectors, got {cell_size}")
-    vectors = materialize(vectors.select("id", "vector"))
-    roots = vectors.withColumn("cell", F.explode(F.lit(list(range(divisions))).cast("array<long>")))
-    nearest = _best(_best_in_cells(_divide(roots, cell_size), k), k)
+    supply_code(vectors.sparkSession)
+    with cached(vectors.select("id", "vector").where(F.isnotnull("id"))) as given:
+        size = given.count()
+        vectors = materialize(_with_first_cells(given, size, divisions, cell_size))
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    parts = max(cores, math.ceil(size * divisions / _VECTORS_PER_TASK))
+    vectors = _with_homes(vectors, parts)
+    members = vectors.select("id", "home", "vector", F.explode("cells").alias("cell"))
+    nearest = _best(_best_in_cells(_divide(members, cell_size), k, cell_size, parts), k, parts)
     for _ in range(refinements):
         nearest = materialize(nearest)
-        nearest = _best(nearest.drop("rk").union(_second_neighbours(nearest, vectors)), k)
-    return nearest.select("id", "rk", "other_id", "similarity")
+        better = _second_neighbours(nearest, vectors, k, parts)
+        nearest = _best(nearest.drop("rk").union(better), k, parts)
+    return nearest.select("id", "rk", "other_id", (F.col("score") / 10**DIGITS).alias("similarity"))
 
 
-def _best(pairs: DataFrame, k: int) -> DataFrame:
-    once = pairs.groupBy("id", "other_id").agg(F.max("similarity").alias("similarity"))
-    return top_n(once, ["id"], "other_id", k, score="similarity")
+def _best(pairs: DataFrame, k: int, parts: int) -> DataFrame:
+    def rank(part: Part) -> Iterator[pa.Table]:
+        merges = [("home", "min"), ("other_home", "min"), ("score", "max")]
+        once = part.whole().group_by(["id", "other_id"], use_threads=False).aggregate(merges)
+        once = once.select(["id", "home_min", "other_id", "other_home_min", "score_max"])
+        once = once.rename_columns(["id", "home", "other_id", "other_home", "score"])
+        order = [("id", "ascending"), ("score", "descending"), ("other_id", "ascending")]
+        ranked = once.combine_chunks().sort_by(order)
+        ranks = _places_in_runs(ranked["id"].to_numpy()) + 1
+        yield ranked.append_column("rk", [ranks]).filter(ranks <= k)
 
+    return per_part(pairs, part_of(parts, "id"), parts, rank, f"{_PAIR_SCHEMA}, rk BIGINT")
+
+
+def _with_homes(vectors: DataFrame, parts: int) -> DataFrame:
+    """Add ``home``, a part that close vectors tend to share. It only decides where work is done."""
+    vectors = vectors.withColumn("cell", F.get("cells", 0))
+    shares = vectors.groupBy("cell").agg(F.ceil(F.count("*") / _VECTORS_PER_TASK).alias("shares"))
+    home = part_of(parts, "cell", F.pmod(F.hash("id"), "shares")).alias("home")
+    return vectors.join(broadcast_if_small(shares), "cell").select("id", home, "vector", "cells")
+
+
+def _second_neighbours(nearest: DataFrame, vectors: DataFrame, k: int, parts: int) -> DataFrame:
+    """Score each vector against its neighbours and theirs, as a pair in both directions.
+
+    The three meet in the home of the one in the middle. Pairs that cannot rank are left out.
+    """
+
+    def compare(part: Part) -> Iterator[pa.Table]:
+        rows = part.whole().sort_by("id")
+        ids, points, bars = rows["id"].to_numpy(), _points(rows), rows["bar"].to_numpy()
+        at_home = rows["home"].to_numpy() == part.number
+        # The rows of each row's neighbours, with -1 for those that are not needed in this part.
+        listed = np.full((len(rows), k), -1)
+        owner = pc.list_parent_indices(rows["others"]).to_numpy()
+        found = pc.index_in(pc.list_flatten(rows["others"]), rows["id"]).fill_null(-1)
+        listed[owner, _places_in_runs(owner)] = found.to_numpy()
+        for links in _in_batches(np.argwhere((listed >= 0) & at_home[listed])):
+            middle = listed[links[:, 0], links[:, 1]]
+            first, last = np.repeat(links[:, 0], k + 1), np.c_[middle, listed[middle]].ravel()
+            real = (last >= 0) & (ids[first] != ids[last])
+            first, last = first[real], last[real]
+            scores = _scores(points, first, last)
+            for one, other in [(first, last), (last, first)]:
+                known = (listed[one] == other[:, None]).any(axis=1)
+                new = ~(known | (scores < bars[one]))
+                yield _pairs(rows, one[new], other[new], scores[new])
+
+    bar = F.min(F.when(F.col("rk") == k, F.col("score"))).alias("bar")
+    lists = nearest.groupBy("id").agg(F.collect_list("other_id").alias("others"), bar)
+    apart = nearest.where("home != other_home")
+    visits = apart.select("id", "other_home").union(apart.select("other_id", "home"))
+    visits = visits.groupBy("id").agg(F.collect_set("other_home").alias("visits"))
+    homes = F.array_union(F.array("home"), F.coalesce("visits", F.array()))
+    sent = vectors.join(lists.hint("merge"), "id").join(visits.hint("merge"), "id", "left")
+    sent = sent.withColumn("part", F.explode(homes)).drop("cells", "visits")
+    return per_part(sent, F.col("part"), parts, compare, _PAIR_SCHEMA)
 
-def _second_neighbours(nearest: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Score each vector against its neighbours and theirs, as a pair in both directions."""
-    onward = nearest.groupBy("id").agg(F.collect_list("other_id")).toDF("other_id", "onward")
-    pairs = (
-        look_up(nearest, onward, ["other_id"])
-        .select("id", F.explode(F.array_append("onward", F.col("other_id"))).alias("other_id"))
-        .where("id != other_id")
-        .distinct()
-        .join(vectors, "id")
-    )
-    products = F.zip_with("vector", "other", lambda x, y: x.cast("double") * y)
-    similarity = F.round(F.aggregate(products, F.lit(0.0), lambda total, x: total + x), DIGITS)
-    scored = look_up(pairs, vectors.toDF("other_id", "other"), ["other_id"]).select(
-        F.array("id", "other_id").alias("ends"), similarity.alias("similarity")
-    )
-    both = scored.withColumn("ends", F.explode(F.array("ends", F.reverse("ends"))))
-    return both.select(F.col("ends")[0], F.col("ends")[1], "similarity")
+
+def _with_first_cells(vectors: DataFrame, size: int, divisions: int, cell_size: int) -> DataFrame:
+    """Add ``cells``: where the first split of each division puts the vector."""
+    roots = F.lit(list(range(divisions))).cast("array<long>")
+    if size <= cell_size:
+        return vectors.withColumn("cells", roots)
+    drawn = vectors.select("id", F.explode(roots).alias("cell"))
+    drawn = drawn.withColumn("lot", F.xxhash64(F.lit(0), "cell", "id"))
+    wanted = _pivot_count(size, cell_size, _PIVOTS_PER_SPLIT)
+    winners = top_n(drawn, ["cell"], "id", wanted, score="lot").drop("rk").distinct()
+    found = vectors.join(F.broadcast(winners), "id").toArrow().sort_by("lot")
+    pivots = [found.filter(pc.field("cell") == root)[-wanted:] for root in range(divisions)]
+
+    def assign(batch: pa.RecordBatch) -> pa.Table:
+        ids, points = batch["id"].to_numpy(), _points(batch)
+        cells = [
+            _subcells(points, _lots(0, root, ids), _points(own), own["lot"].to_numpy())
+            for root, own in enumerate(pivots)
+        ]
+        return pa.table(batch).append_column("cells", as_lists(np.column_stack(cells)))
+
+    schema = vectors.withColumn("cells", roots).schema.toNullable()
+    return vectors.mapInArrow(lambda batches: held_back(map(assign, batches)), schema)
 
 
 def _divide(members: DataFrame, cell_size: int) -> DataFrame:
-    """Split the members' cells, level by level, until none has more than ``cell_size``."""
+    """Split the members' cells until each fits into a task, and add the ``level`` reached."""
     finished = []
-    for level in count():
-        sizes = materialize(members.groupBy("cell").agg(F.count("*").alias("size")))
-        crowded = sizes.where(F.col("size") > cell_size)
-        finished.append(look_up(members, crowded, ["cell"], "left_anti"))
+    for level in count(1):
+        sizes = members.groupBy("cell").agg(F.count("*").alias("size"))
+        crowded = materialize(sizes.where(F.col("size") > max(cell_size, _VECTORS_PER_TASK)))
+        reached = members.withColumn("level", F.lit(level))
         if crowded.isEmpty():
             break
+        finished.append(look_up(reached, crowded, ["cell"], "left_anti"))
         members = materialize(_split(look_up(members, crowded, ["cell"]), cell_size, level))
-    return reduce(DataFrame.union, finished)
+    return reduce(DataFrame.union, finished, reached)
 
 
 def _split(members: DataFrame, cell_size: int, level: int) -> DataFrame:
@@ -100,54 +185,111 @@ def _split(members: DataFrame, cell_size: int, level: int) -> DataFrame:
     def assign(rows: pa.Table) -> pa.Table:
         pivots = rows.filter(rows["is_pivot"]).sort_by("lot")
         moving = rows.filter(pc.invert(rows["is_pivot"]))
-        centres = pc.list_flatten(pivots["vector"]).to_numpy().reshape(len(pivots), -1)
-        points = pc.list_flatten(moving["vector"]).to_numpy().reshape(-1, centres.shape[1])
-        closeness = points @ centres.T
-        # Equal vectors are dealt out among their equal pivots, or their cell would never shrink.
-        tied = np.cumsum(closeness >= closeness.max(axis=1, keepdims=True) - _SLACK, axis=1)
-        chosen = (tied > (moving["lot"].to_numpy() % tied[:, -1])[:, None]).argmax(axis=1)
-        return moving.select(["id", "vector"]).append_column("cell", pivots["lot"].take(chosen))
+        lots = cells = moving["lot"].to_numpy()
+        if len(moving):
+            cells = _subcells(_points(moving), lots, _points(pivots), pivots["lot"].to_numpy())
+        return moving.select(["id", "home", "vector"]).append_column("cell", [cells])
 
     tasks = F.ceil(F.col("size") / _VECTORS_PER_TASK)
     drawn = members.withColumn("lot", F.xxhash64(F.lit(level), "cell", "id"))
-    # Subcells get a quarter of the limit on average, so that few of them need another level.
     pivots = (
         top_n(drawn, ["cell"], "id", _PIVOTS_PER_SPLIT, score="lot")
-        .where(F.col("rk") <= 4 * F.col("size") / cell_size)
+        .where(F.col("rk") <= _SUBCELLS_PER_LIMIT * F.col("size") / cell_size)
         .withColumn("task", F.explode(F.sequence(F.lit(0), tasks - 1)))
     )
     both = drawn.withColumn("task", F.pmod(F.hash("id"), tasks)).unionByName(pivots, True)
     both = both.withColumn("is_pivot", F.isnotnull("rk"))
-    return _per_group(both, ["cell", "task"], assign, "id BIGINT, vector ARRAY<FLOAT>, cell BIGINT")
-
-
-def _best_in_cells(members: DataFrame, k: int) -> DataFrame:
-    """For each vector of each cell, the ``k`` most similar other ones there."""
-
-    def compare(cell: pa.Table) -> pa.Table:
-        """Single precision finds the few pairs that matter, and double precision scores them."""
-        cell = cell.sort_by("id")
-        points = pc.list_flatten(cell["vector"]).to_numpy().reshape(len(cell), -1)
-        # A vector also finds itself, so one more is kept.
-        rough, keep = points @ points.T, min(k + 1, len(cell))
-        # Each of that many groups has a vector at least this good, which is cheaper than sorting.
-        bars = np.min([group.max(axis=1) for group in np.array_split(rough, keep, axis=1)], axis=0)
-        row, column = np.divmod(np.flatnonzero(rough >= bars[:, None] - _SLACK), len(cell))
-        parts = np.array_split(np.arange(len(row)), len(row) // 100_000 + 1)
-        exact = np.concatenate(
-            [np.einsum("ij,ij->i", points[row[p]], points[column[p]], dtype=float) for p in parts]
-        ).round(DIGITS)
-        order = np.lexsort((column, -exact, row))
-        best = order[np.arange(len(row)) - np.searchsorted(row, row) < keep]
-        ids = [cell["id"].take(row[best]), cell["id"].take(column[best])]
-        return pa.table([*ids, exact[best]], ["id", "other_id", "similarity"])
-
-    return _per_group(members, ["cell"], compare, _PAIR_SCHEMA).where("id != other_id")
-
-
-def _per_group(
-    rows: DataFrame, key: list[str], function: Callable[[pa.Table], pa.Table], schema: str
-) -> DataFrame:
-    """Groups are small in bytes but heavy in arithmetic, so their partitions must not be merged."""
-    spread = rows.repartition(shuffle_partitions(rows.sparkSession), *key)
-    return spread.groupBy(*key).applyInArrow(function, schema)
+    # Groups are small in bytes but heavy in arithmetic, so their partitions must not be merged.
+    spread = both.repartition(shuffle_partitions(both.sparkSession), "cell", "task")
+    schema = members.drop("size").schema.toNullable()
+    return spread.groupBy("cell", "task").applyInArrow(assign, schema)
+
+
+def _best_in_cells(members: DataFrame, k: int, cell_size: int, parts: int) -> DataFrame:
+    """Split cells down to ``cell_size``, and give each vector the ``k`` most similar ones there."""
+    most_pivots = _PIVOTS_PER_SPLIT
+
+    def search(part: Part) -> Iterator[pa.Table]:
+        rows = part.whole().sort_by("id")
+        ids, points, levels = rows["id"].to_numpy(), _points(rows), rows["level"].to_numpy()
+        waiting = [(cell, at, levels[at[0]]) for cell, at in _groups(rows["cell"].to_numpy())]
+        while waiting:
+            cell, inside, level = waiting.pop()
+            if len(inside) <= cell_size:
+                one, other, scores = _closest(points[inside], k)
+                yield _pairs(rows, inside[one], inside[other], scores)
+                continue
+            lots = _lots(level, cell, ids[inside])
+            drawn = np.argsort(lots)[-_pivot_count(len(inside), cell_size, most_pivots) :]
+            cells = _subcells(points[inside], lots, points[inside[drawn]], lots[drawn])
+            waiting += [(subcell, inside[at], level + 1) for subcell, at in _groups(cells)]
+
+    pairs = per_part(members, part_of(parts, "cell"), parts, search, _PAIR_SCHEMA)
+    return pairs.where("id != other_id")
+
+
+def _closest(points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Single precision finds the few pairs that matter, and double precision scores them."""
+    # A vector also finds itself, so one more is kept.
+    rough, keep = points @ points.T, min(k + 1, len(points))
+    # Each of that many groups has a vector at least this good, which is cheaper than sorting.
+    bars = np.min([group.max(axis=1) for group in np.array_split(rough, keep, axis=1)], axis=0)
+    row, column = np.divmod(np.flatnonzero(rough >= bars[:, None] - _SLACK), len(points))
+    scores = _scores(points, row, column)
+    best = np.lexsort((column, -scores, row))[_places_in_runs(row) < keep]
+    return row[best], column[best], scores[best]
+
+
+def _subcells(
+    points: np.ndarray, lots: np.ndarray, pivots: np.ndarray, pivot_lots: np.ndarray
+) -> np.ndarray:
+    """For each point the lot of its nearest pivot, which names the subcell."""
+    chosen = []
+    for at in _in_batches(np.arange(len(points))):
+        closeness = points[at] @ pivots.T
+        # Equal vectors are dealt out among their equal pivots, or their cell would never shrink.
+        tied = ~(closeness < closeness.max(axis=1, keepdims=True) - _SLACK)
+        ties = tied.sum(axis=1)
+        chosen.append(np.flatnonzero(tied)[ties.cumsum() - ties + lots[at] % ties] % len(pivots))
+    return pivot_lots[np.concatenate(chosen)]
+
+
+def _pivot_count(size: int, cell_size: int, most: int) -> int:
+    return min(most, _SUBCELLS_PER_LIMIT * size // cell_size)
+
+
+def _lots(level: int, cell: int, ids: np.ndarray) -> np.ndarray:
+    """The same lots as Spark draws, so that it does not matter where a cell is split."""
+    return xxhash64(np.int32([level]), np.int64([cell]), ids)
+
+
+def _scores(points: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    products = [
+        np.einsum("ij,ij->i", points[one[at]], points[other[at]], dtype=float)
+        for at in _in_batches(np.arange(len(one)))
+    ]
+    return np.rint(np.concatenate(products) * 10**DIGITS).astype(np.int64)
+
+
+def _pairs(rows: pa.Table, one: np.ndarray, other: np.ndarray, scores: np.ndarray) -> pa.Table:
+    ends = [rows[name].take(end) for end in (one, other) for name in ("id", "home")]
+    return pa.table([*ends, scores], ["id", "home", "other_id", "other_home", "score"])
+
+
+def _points(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
+
+
+def _groups(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each key with its positions, in ascending order."""
+    order = np.argsort(keys, kind="stable")
+    distinct, starts = np.unique(keys[order], return_index=True)
+    return zip(distinct, np.split(order, starts[1:]))
+
+
+def _places_in_runs(ascending: np.ndarray) -> np.ndarray:
+    return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)
+
+
+def _in_batches(rows: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(rows, len(rows) // _ROWS_PER_PRODUCT + 1)

@@ -6,8 +6,10 @@ from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from footfall.operators import graphs, neighbours
+from footfall.functions.hashes import xxhash64
+from footfall.operators import graphs, neighbours, smoothing
 from footfall.operators.graphs import (
     both_directions,
     connected_components,
@@ -18,7 +20,7 @@ from footfall.operators.graphs import (
 )
 from footfall.operators.neighbours import nearest_neighbours
 from footfall.session import materialize
-from tests.support import final_plan, frame, rows_of
+from tests.support import final_plan, frame, recorded_stages, rows_of, settings
 
 EDGES = "source BIGINT, target BIGINT, weight BIGINT"
 
@@ -122,6 +124,70 @@ def test_nodes_are_embedded_next_to_their_own_group(cliques):
     assert all(node // 8 == other // 8 for node, _, other, _ in nearest)
 
 
+@pytest.mark.parametrize("slab_bytes, node_type", [(2**20, "BIGINT"), (200, "STRING")])
+def test_an_embedding_equals_the_matrix_product(spark, monkeypatch, slab_bytes, node_type):
+    """The graph has a hub, loops, repeated edges and a null node. A small slab is half an axis."""
+    monkeypatch.setattr(smoothing, "BYTES_PER_SLAB", slab_bytes)
+    names = [None, *map(str if node_type == "STRING" else int, range(1, 40))]
+    links = np.random.default_rng(0).integers([0, 0, 1], [40, 40, 5], size=(150, 3)).tolist()
+    links += [(7, leaf, 1) for leaf in range(40)] + links[:5]
+    links += [(b, a, weight) for a, b, weight in links if a != b]
+    weights, squares, strongest = np.zeros((3, 40, 40))
+    for a, b, weight in links:
+        weights[a, b] += weight
+        squares[a, b] += weight**2
+        strongest[a, b] = max(strongest[a, b], weight**2)
+    scale = np.sqrt(np.outer(weights.sum(1), weights.sum(1)))
+    pulls = squares / scale + np.diag((strongest / scale).max(axis=1))
+    start = [F.xxhash64(F.lit(f"x{axis}"), "node") / 2.0**63 for axis in range(5)]
+    nodes = frame(spark, list(enumerate(names)), f"place INT, node {node_type}")
+    expected = np.array(rows_of(nodes.select("place", *start)))[:, 1:]
+    for _ in range(3):
+        expected = pulls @ expected
+        expected /= np.linalg.norm(expected, axis=1, keepdims=True)
+
+    schema = f"source {node_type}, target {node_type}, weight BIGINT"
+    edges = frame(spark, [(names[a], names[b], weight) for a, b, weight in links], schema)
+    found = embed_nodes(edges, dimensions=5, steps=3).collect()
+    assert len(found) == 40
+    np.testing.assert_allclose([dict(found)[name] for name in names], expected, atol=1e-7)
+
+
+def bytes_written(spark, job):
+    """What a job shuffles and stores if, as on large input, it has many tasks and no broadcast."""
+    large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, large), recorded_stages(spark) as stages:
+        job().write.format("noop").mode("append").save()
+    return sum(stage.shuffleWriteBytes() + stage.outputBytes() for stage in stages)
+
+
+def test_an_embedding_does_not_copy_its_vectors_for_every_task(spark):
+    links = spark.range(100_000).selectExpr("id % 5000", "pmod(hash(id), 5000L)", "1L")
+    edges = both_directions(links.toDF("source", "target", "weight"))
+    one_copy = 5000 * 32 * 8
+    assert bytes_written(spark, lambda: embed_nodes(edges)) < 15 * one_copy
+
+
+def test_a_search_does_not_move_its_vectors_for_every_level_and_pair(spark):
+    angles = [F.rand(axis) for axis in range(16)]
+    drawn = spark.range(10_000).select("id", F.array(*angles).alias("angles"))
+    vector = F.flatten(F.transform("angles", lambda x: F.array(F.sin(x) / 4, F.cos(x) / 4)))
+    vectors = drawn.select("id", vector.cast("array<float>").alias("vector"))
+    one_copy = 10_000 * 32 * 4
+    assert bytes_written(spark, lambda: nearest_neighbours(vectors, cell_size=50)) < 35 * one_copy
+
+
+def test_tasks_draw_the_same_lots_as_spark(spark):
+    ids = [-(2**63), -1, 0, 12345, 2**63 - 1]
+    rows = frame(spark, [(number,) for number in ids], "id BIGINT")
+    lots = xxhash64(np.int32([-3]), np.int64([2**40]), np.int64(ids)).tolist()
+    assert rows_of(rows.selectExpr("id", f"xxhash64(-3, {2**40}, id)")) == list(zip(ids, lots))
+
+
 def neighbours_and_truth(spark, count, **options):
     """Search clustered vectors, of which a third are copies of one."""
     rng = np.random.default_rng(0)
@@ -156,3 +222,11 @@ def test_neighbours_across_cells_are_nearly_all_found(spark, monkeypatch, count)
     fifth_best = {own: similarity for own, _, _, similarity in truth}
     missed = [row for row in found if row[3] < fifth_best[row[0]]]
     assert len(missed) < 0.02 * len(truth)
+
+
+def test_neighbours_do_not_depend_on_where_cells_are_split(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_PIVOTS_PER_SPLIT", 4)
+    within_tasks, _ = neighbours_and_truth(spark, 1000, divisions=2, cell_size=30)
+    monkeypatch.setattr(neighbours, "_VECTORS_PER_TASK", 200)
+    across_tasks, _ = neighbours_and_truth(spark, 1000, divisions=2, cell_size=30)
+    assert across_tasks == within_tasks
