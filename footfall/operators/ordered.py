stream_merge_server_logs: read the requests far fewer times

Symptom: Merging 1,000,000 requests read 36,555,336 rows and shuffled every request, with all its columns, six times.
Evidence: 39 of 77 stages were scans. Each of six running totals counted, sampled, summed and shuffled all requests, and four of them served only to find the watermark.
Fix: Work out the watermark from just the rows that move a server's clock, tell late requests by the row that would release them, and give each running total the row count that is already known.
Effect: at 1 GB of input CPU 1563 -> 712 s, shuffle 3.12 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 2.04 GB, longest task 15 -> 5 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 3850 -> 1676 s, shuffle 19.24 -> 7.65 GB, spill 0.00 -> 0.00 GB, read 21.87 -> 12.13 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 235 -> 403 MB; with hot keys, at 1 GB of input CPU 987 -> 646 s, shuffle 3.01 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 1.99 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -6,7 +6,8 @@ partition, and a few extra rows bring in what it has to know about the slices be
 only decides how the work is divided; results are exact and do not depend on it.
 
 ``order`` always names ascending, non-null columns that tell a key's rows apart. The input is read
-several times, so pass a scan, or something cached or materialized.
+several times, so pass a scan, or something cached or materialized. A caller that knows the
+``row_count`` saves one of these reads by passing it; it only sets the size of the sample.
 """
 
 from __future__ import annotations
@@ -34,13 +35,14 @@ def with_running(
     aggregate: Callable[[str], Column],
     values: Mapping[str, Column],
     include_own: bool = True,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add, for each of ``values``, its ``aggregate`` over the key's rows so far.
 
     The aggregate must also merge its own results, as ``F.sum``, ``F.min`` and ``F.max`` do.
     Without keys, the whole input is one sequence.
     """
-    sliced, any_cut = _slice(rows, keys, order)
+    sliced, any_cut = _slice(rows, keys, order, row_count)
     sliced = sliced.withColumns(dict(values))
     if any_cut:
         # There is one total per cut, so this window holds at most MAX_SLICES rows.
@@ -82,26 +84,34 @@ def with_previous(
 
 
 def with_first_reaching(
-    rows: DataFrame, marks: DataFrame, level: str, mark: str, *tie_break: str
+    rows: DataFrame,
+    marks: DataFrame,
+    level: str,
+    mark: str,
+    *tie_break: str,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add the smallest ``mark`` among the ``marks`` whose ``level`` is at least the row's.
 
     ``marks`` has just these two columns. ``tie_break`` tells rows of one level apart.
+    ``row_count`` is the number of rows and marks together.
     """
     tied = marks.withColumns({"_is_row": F.lit(0), **{name: F.col(mark) for name in tie_break}})
     both = rows.withColumn("_is_row", F.lit(1)).unionByName(tied, allowMissingColumns=True)
     downwards = both.withColumn("_depth", F.bitwise_not(level))
     order = ["_depth", "_is_row", *tie_break]
-    found = with_running(downwards, [], order, F.min, {mark: F.col(mark)})
+    found = with_running(downwards, [], order, F.min, {mark: F.col(mark)}, row_count=row_count)
     return found.where(F.col("_is_row") == 1).drop("_is_row", "_depth")
 
 
-def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, bool]:
+def _slice(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None
+) -> tuple[DataFrame, bool]:
     """Add each row's ``_slice``, and ``_continued_key`` if its key goes on in the next slice."""
     key = F.struct(*keys) if keys else F.lit(0)
     place = F.struct(key.alias("_key"), *order)
     places = rows.select(place.alias("place"))
-    cuts = _choose_cuts(places)
+    cuts = _choose_cuts(places, places.count() if row_count is None else row_count)
     sliced = rows.withColumns({"_carried": F.lit(False), "_slice": F.lit(0)})
     if not cuts:
         return sliced, False
@@ -122,10 +132,10 @@ def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[
     return sliced.withColumn("_continued_key", F.when(next_key == key, next_key)), True
 
 
-def _choose_cuts(places: DataFrame) -> list[dict]:
+def _choose_cuts(places: DataFrame, row_count: int) -> list[dict]:
     """The places at which large keys are cut, in order: about MAX_SLICES of them at most."""
     slices = min(shuffle_partitions(places.sparkSession) * SLICES_PER_PARTITION, MAX_SLICES)
-    fraction = min(1.0, slices * SAMPLES_PER_SLICE / max(places.count(), 1))
+    fraction = min(1.0, slices * SAMPLES_PER_SLICE / max(row_count, 1))
     sample = places.sample(fraction, seed=0).agg(F.sort_array(F.collect_list("place")).alias("all"))
 
     def follows_full_slice(place: Column, index: Column) -> Column:

@@ -43,41 +43,52 @@ def run_merge_server_logs(requests: DataFrame, run: Run, disorder_ms: int = SECO
     def waiting_before(batch_id: int) -> DataFrame:
         return handover.rows_before(batch_id, "waiting", SERVER_REQUESTS.schema)
 
-    def release(rows: DataFrame, batch_id: int) -> int:
-        """Number and append stored rows. Returns how many requests have been released in all."""
+    def release(rows: DataFrame, count: int, batch_id: int) -> int:
+        """Number and append ``count`` stored rows. Returns how many have been released in all."""
         before = handover.note_before(batch_id).get("released", 0)
-        numbered = with_running(rows, [], ["ts_ms", "arrival_no"], F.sum, {"seq_no": F.lit(1)})
+        order, one = ["ts_ms", "arrival_no"], {"seq_no": F.lit(1)}
+        numbered = with_running(rows, [], order, F.sum, one, row_count=count)
         merged.write(numbered.withColumn("seq_no", F.col("seq_no") + before), batch_id)
-        return before + rows.count()
+        return before + count
 
     def take_batch(rows: DataFrame, batch_id: int) -> None:
         note, keep = handover.note_before(batch_id), partial(handover.leave_rows, batch_id)
         arrived, watermark = note.get("arrival_no"), note.get("watermark_ms")
-        first, last = rows.agg(F.min("arrival_no"), F.max("arrival_no")).first()
+        is_unusable = F.isnull("server_id") | F.isnull("ts_ms")
+        first, last, n_usable = rows.agg(
+            F.min("arrival_no"), F.max("arrival_no"), F.count_if(~is_unusable)
+        ).first()
         if first is not None and arrived is not None and first <= arrived:
             raise ValueError(f"files are out of arrival order: row {first} follows {arrived}")
-        quarantine.write(rows.where(F.isnull("server_id") | F.isnull("ts_ms")), batch_id)
+        quarantine.write(rows.where(is_unusable), batch_id)
 
         usable = filled(rows, "server_id", "ts_ms")
         clocks = handover.rows_before(batch_id, "clocks", _CLOCK_SCHEMA)
-        offered = _with_slowest_clock(usable, clocks, keep)
-        offered = keep("offered", offered.withColumn("offer_ms", F.col("slowest_ms") - disorder_ms))
-        so_far = {"reached_ms": F.col("offer_ms")}
-        judged = with_running(offered, [], ["arrival_no"], F.max, so_far, include_own=False)
+        ticks = keep("ticks", _ticks(usable, n_usable, clocks))
+        # A tick can only raise the watermark if its server is new, or was the slowest until then.
+        was_slowest = F.isnull("own_ms") | (F.col("own_ms") < F.col("slowest_ms"))
+        rises = _with_slowest_clock(ticks, clocks, keep).where(was_slowest)
+        offers = rises.select(F.col("slowest_ms") - disorder_ms, "arrival_no")
+        marks = keep("marks", offers.toDF("ts_ms", "released_by"))
+        highest, n_marks = marks.agg(F.max("ts_ms"), F.count("*")).first()
+        new_watermark = furthest(watermark, highest)
+
+        waited = waiting_before(batch_id)
+        held, n_held = waited.unionByName(usable), waited.count() + n_usable
+        judged = with_first_reaching(
+            held, marks, "ts_ms", "released_by", "arrival_no", row_count=n_held + n_marks
+        )
         judged = keep("judged", judged)
-        is_late = (F.col("ts_ms") <= F.greatest("reached_ms", F.lit(watermark))).eqNullSafe(True)
-        late.write(judged.where(is_late), batch_id)
-
-        new_watermark = furthest(watermark, offered.agg(F.max("offer_ms")).first()[0])
-        held = waiting_before(batch_id).unionByName(judged.where(~is_late)[rows.columns])
+        # A request is late if an earlier row or an earlier batch took the watermark to its time.
+        was_passed = F.col("released_by") < F.col("arrival_no")
+        is_late = (was_passed | (F.col("ts_ms") <= F.lit(watermark))).eqNullSafe(True)
         is_due = F.col("ts_ms") <= F.lit(new_watermark)
-        rises = judged.where(~(F.col("offer_ms") <= F.col("reached_ms")).eqNullSafe(True))
-        marks = rises["offer_ms", "arrival_no"].toDF("ts_ms", "released_by")
-        due = with_first_reaching(held.where(is_due), marks, "ts_ms", "released_by", "arrival_no")
-        released = release(keep("due", due), batch_id)
+        late.write(judged.where(is_late), batch_id)
+        waiting = handover.leave_rows(batch_id, "waiting", judged.where(~is_due)[rows.columns])
+        n_due = n_held - late.read(batch_id).count() - waiting.count()
+        released = release(judged.where(is_due & ~is_late), n_due, batch_id)
 
-        handover.leave_rows(batch_id, "waiting", held.where(~is_due))
-        newest = clocks.union(usable["server_id", "ts_ms"]).groupBy("server_id")
+        newest = clocks.union(ticks["server_id", "ts_ms"]).groupBy("server_id")
         handover.leave_rows(batch_id, "clocks", newest.agg(F.max("clock_ms").alias("clock_ms")))
         handover.leave_note(
             batch_id,
@@ -89,7 +100,8 @@ def run_merge_server_logs(requests: DataFrame, run: Run, disorder_ms: int = SECO
     run.execute(spark, results=each_batch(requests, take_batch))
     if run.finishes:
         last_batch = handover.next_batch_id()
-        release(waiting_before(last_batch).withColumn("released_by", F.lit(None)), last_batch)
+        rest = waiting_before(last_batch)
+        release(rest.withColumn("released_by", F.lit(None)), rest.count(), last_batch)
     return merged.read()
 
 
@@ -98,24 +110,32 @@ def late_requests(spark: SparkSession, run: Run) -> BatchLog:
     return BatchLog(spark, run.path("late"), SERVER_REQUESTS.schema)
 
 
-def _with_slowest_clock(rows: DataFrame, clocks: DataFrame, keep: Keep) -> DataFrame:
-    """Add ``slowest_ms``: the smallest clock after each row, among the servers seen until then.
+def _ticks(rows: DataFrame, row_count: int, clocks: DataFrame) -> DataFrame:
+    """The rows that move their server's clock, from ``own_ms`` (null at first) to ``ts_ms``."""
+    times, own = rows["arrival_no", "server_id", "ts_ms"], {"own_ms": F.col("ts_ms")}
+    clocked = with_running(
+        times, ["server_id"], ["arrival_no"], F.max, own, include_own=False, row_count=row_count
+    )
+    clocked = look_up(clocked, broadcast_if_small(clocks), ["server_id"], "left")
+    clocked = clocked.select(*times.columns, F.greatest("own_ms", "clock_ms").alias("own_ms"))
+    return clocked.where(F.isnull("own_ms") | (F.col("own_ms") < F.col("ts_ms")))
+
+
+def _with_slowest_clock(ticks: DataFrame, clocks: DataFrame, keep: Keep) -> DataFrame:
+    """Add ``slowest_ms``: the smallest clock after each tick, among the servers seen until then.
 
     An *epoch* lasts until another server appears. A server's clock at a row is the one that its
     next row in the epoch finds, or else the one it ends the epoch with; and clocks only rise. So
     the minimum over servers is a running minimum backwards, and no row has to list all servers.
     """
-    own = {"own_ms": F.col("ts_ms")}
-    clocked = with_running(rows, ["server_id"], ["arrival_no"], F.max, own, include_own=False)
-    clocked = look_up(clocked, broadcast_if_small(clocks), ["server_id"], "left")
-    clocked = keep("clocked", clocked.withColumn("own_ms", F.greatest("own_ms", "clock_ms")))
+    n_ticks, last_epoch = ticks.agg(F.count("*"), F.count_if(F.isnull("own_ms"))).first()
     appears = {"epoch": F.isnull("own_ms").cast("bigint")}
-    in_epochs = keep("epochs", with_running(clocked, [], ["arrival_no"], F.sum, appears))
+    in_epochs = with_running(ticks, [], ["arrival_no"], F.sum, appears, row_count=n_ticks)
+    in_epochs = keep("epochs", in_epochs)
 
     # There is at most one row for each server and epoch, and at most one epoch for each server.
-    last_epoch = F.lit(in_epochs.agg(F.max("epoch")).first()[0])
     history = Window.partitionBy("server_id").orderBy("epoch")
-    held_until = F.coalesce(F.lead("epoch").over(history) - 1, last_epoch)
+    held_until = F.coalesce(F.lead("epoch").over(history) - 1, F.lit(last_epoch))
     at_epoch_ends = (
         clocks.withColumn("epoch", F.lit(0))
         .union(in_epochs["server_id", "ts_ms", "epoch"])
@@ -128,9 +148,11 @@ def _with_slowest_clock(rows: DataFrame, clocks: DataFrame, keep: Keep) -> DataF
     )
     turned = in_epochs.withColumn("backwards", F.bitwise_not("arrival_no"))
     found_later = {"later_ms": F.col("own_ms")}
-    ahead = with_running(turned, ["epoch"], ["backwards"], F.min, found_later, include_own=False)
+    ahead = with_running(
+        turned, ["epoch"], ["backwards"], F.min, found_later, include_own=False, row_count=n_ticks
+    )
     return look_up(ahead, broadcast_if_small(at_epoch_ends), ["epoch"]).select(
-        *rows.columns, F.least("later_ms", "final_ms").alias("slowest_ms")
+        *ticks.columns, F.least("later_ms", "final_ms").alias("slowest_ms")
     )
 
 

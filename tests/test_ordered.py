@@ -30,6 +30,14 @@ def test_running_totals(rows, keys, aggregate, include_own):
     assert rows_of(result) == rows_of(rows.withColumn("total", aggregate("value").over(so_far)))
 
 
+@pytest.mark.parametrize("row_count", [600, 6000, 10**9])
+def test_a_given_row_count_does_not_change_the_totals(rows, row_count):
+    so_far = Window.partitionBy("key").orderBy(*ORDER)
+    total = {"total": F.col("value")}
+    result = with_running(rows, ["key"], ORDER, F.sum, total, row_count=row_count)
+    assert rows_of(result) == rows_of(rows.withColumn("total", F.sum("value").over(so_far)))
+
+
 @pytest.mark.parametrize("reach", [1, 3])
 def test_previous_rows(rows, reach):
     history = Window.partitionBy("key").orderBy(*ORDER)
