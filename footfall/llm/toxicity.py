@@ -12,7 +12,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.fitting import minimize, sigmoid
@@ -27,10 +27,16 @@ from footfall.llm.frames import (
 from footfall.llm.kneser_ney import CLASSES, MIN_COUNT, WORD_BITS, WORD_MASK, bigram_keys, estimate
 from footfall.llm.likelihoods import MAX_WORKER_BYTES, Scorer
 from footfall.llm.workers import slices, supply_code
-from footfall.session import default_settings, discard, materialize
+from footfall.session import default_settings, discard, materialize, shuffle_partitions
 
 _CALIBRATION_DECIMALS = 3
 _TEXT_BYTES_PER_PASS, _MAX_PASSES = 128 << 20, 4
+# Some 100,000 words, whose rows a task can sort in a few megabytes.
+_TEXT_BYTES_PER_TASK = 768 << 10
+# An expression is busy if it would fill this share of a task, going by a rough length of words.
+_BUSY_SHARE, _WORD_BYTES = 0.25, 8
+_LAYOUT_SAMPLE, _MAX_BUSY = 0.01, 50_000
+_COUNTS = (*CLASSES, *[f"{name}_contexts" for name in CLASSES])
 
 
 @dataclass(frozen=True)
@@ -53,6 +59,28 @@ class _Share:
         return (bigrams & WORD_MASK) % self.total == self.number
 
 
+@dataclass(frozen=True)
+class _Layout:
+    """How the bigrams are dealt to the ``tasks`` that count them.
+
+    The bigrams that end in one word go to one task. Those of a busy word are divided into parts by
+    their first word, and a busy bigram is itself split, by its predecessors.
+    """
+
+    tasks: int
+    busy_words: tuple[int, ...]
+    busy_bigrams: tuple[int, ...]
+
+    def parts_of(self, bigrams: np.ndarray, predecessors: np.ndarray) -> np.ndarray:
+        has_busy_word = np.isin(bigrams & WORD_MASK, self.busy_words)
+        of_word = np.where(has_busy_word, (bigrams >> WORD_BITS) % self.tasks, 0)
+        of_bigram = self.tasks + predecessors % self.tasks
+        return np.where(np.isin(bigrams, self.busy_bigrams), of_bigram, of_word)
+
+    def is_split(self, part: Column) -> Column:
+        return part >= self.tasks
+
+
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -120,90 +148,125 @@ def _labelled_bigrams(
             yield keys, offsets, toxic
 
 
-def _batch_counts(share: _Share, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The share's bigrams in each slice of texts, already counted."""
-    for keys, _, toxic in _labelled_bigrams(batches):
-        chosen = share.holds(keys)
-        keys, toxic = keys[chosen], toxic[chosen]
-        order = np.argsort(keys)
-        starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
-        yield pa.record_batch(
-            {
-                "key": keys[order[starts]],
-                "ordinary": np.add.reduceat(1 - toxic[order], starts),
-                "toxic": np.add.reduceat(toxic[order], starts),
-            }
-        )
+def _batch_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bigrams in each slice of texts, already counted."""
+    for keys, _, _ in _labelled_bigrams(batches):
+        yield pa.record_batch(list(np.unique(keys, return_counts=True)), ["key", "count"])
 
 
 def _batch_predecessors(
-    share: _Share, batches: Iterator[pa.RecordBatch]
+    share: _Share, layout: _Layout, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The share's distinct rows of bigram, preceding word and class, in each slice of texts."""
+    """How often each ``word`` of the share follows the bigram ``before``, per class and slice."""
     for keys, offsets, toxic in _labelled_bigrams(batches):
-        predecessors = (np.roll(keys, 1) >> WORD_BITS).astype(np.int32)
-        predecessors[offsets[:-1]] = 0
-        rows = pa.table({"key": keys, "predecessor": predecessors, "is_toxic": toxic == 1})
-        rows = rows.filter(share.holds(keys))
-        yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+        before = np.roll(keys, 1)
+        before[offsets[:-1]] = 0
+        rows = pa.table(
+            {
+                "before": before,
+                "word": keys & WORD_MASK,
+                "part": layout.parts_of(keys, predecessors=before >> WORD_BITS),
+                "is_toxic": toxic == 1,
+            }
+        ).filter(share.holds(keys))
+        rows = rows.group_by(rows.column_names, use_threads=False).aggregate([([], "count_all")])
+        # Rows that repeat most of the row above compress well in the shuffle.
+        yield from rows.sort_by([("word", "ascending"), ("is_toxic", "ascending")]).to_batches()
 
 
 def _count_expressions(examples: DataFrame) -> DataFrame:
     """Stored occurrences and distinct predecessors per class, of all words and repeated bigrams.
 
-    The shuffles take several times the space of the texts. A large corpus is therefore counted in
-    passes, each for a share of the vocabulary, and only one share's shuffle is on disk at a time.
+    The shuffle takes more space than the texts. A large corpus is therefore counted in passes, each
+    for a share of the vocabulary, and only one share's shuffle is on disk at a time.
     """
     supply_code(examples.sparkSession)
     texts = examples.select(whole_text("text").alias("text"), "is_toxic")
     n_bytes = examples.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = min(n_bytes // _TEXT_BYTES_PER_PASS + 1, _MAX_PASSES)
-    return reduce(DataFrame.union, [_count_share(texts, _Share(n, passes)) for n in range(passes)])
-
-
-def _count_share(texts: DataFrame, share: _Share) -> DataFrame:
-    counts = materialize(_count_occurrences(texts, share))
-    bigrams = counts.where("NOT is_word").select("is_word", "key", *CLASSES)
-    bigrams = bigrams.join(_count_predecessors(texts, share, bigrams.select("key")), "key")
-    return materialize(counts.where("is_word").unionByName(bigrams), supersedes=counts)
+    layout = _choose_layout(texts, n_bytes, passes)
+    shares = [_count_share(texts, _Share(n, passes), layout) for n in range(passes)]
+    return reduce(DataFrame.union, shares)
+
+
+def _choose_layout(texts: DataFrame, n_bytes: int, passes: int) -> _Layout:
+    """Size the tasks, and find the busy expressions in a sample. No count depends on either."""
+    partitions = shuffle_partitions(texts.sparkSession)
+    tasks = max(n_bytes // (passes * _TEXT_BYTES_PER_TASK) + 1, partitions)
+    words_per_task = n_bytes / (passes * tasks) / _WORD_BYTES
+    counts = _count_occurrences(texts.sample(_LAYOUT_SAMPLE, seed=0))
+    frequent = counts.where(F.col("count") > _BUSY_SHARE * words_per_task * _LAYOUT_SAMPLE)
+    busy = frequent.orderBy(F.desc("count")).limit(_MAX_BUSY).collect()
+    return _Layout(
+        tasks,
+        busy_words=tuple(row.key for row in busy if row.is_word),
+        busy_bigrams=tuple(row.key for row in busy if not row.is_word),
+    )
 
 
-def _count_occurrences(texts: DataFrame, share: _Share) -> DataFrame:
-    """Occurrences per class of the share's words and repeated bigrams, and the words' contexts."""
-    bigrams = (
-        texts.mapInArrow(partial(_batch_counts, share), "key BIGINT, ordinary BIGINT, toxic BIGINT")
-        .groupBy("key")
-        .agg(*[F.sum(name).alias(name) for name in CLASSES])
-    )
+def _count_occurrences(texts: DataFrame) -> DataFrame:
+    """The ``count`` of each word and bigram."""
+    bigrams = texts.mapInArrow(_batch_counts, "key BIGINT, count BIGINT")
     # Each bigram is passed on twice, for itself and for its second word, so one pass counts both.
-    is_word = F.col("is_word")
     both = bigrams.withColumn("is_word", F.explode(F.lit([True, False])))
-    both = both.where(is_word | (F.col("ordinary") + F.col("toxic") >= MIN_COUNT))
-    key = F.when(is_word, F.col("key").bitwiseAND(WORD_MASK)).otherwise(F.col("key"))
-    return both.groupBy(is_word, key.alias("key")).agg(
-        *[F.sum(name).alias(name) for name in CLASSES],
-        *[F.count_if(is_word & (F.col(name) > 0)).alias(f"{name}_contexts") for name in CLASSES],
-    )
+    return both.groupBy("is_word", _word_or_bigram()).agg(F.sum("count").alias("count"))
 
 
-def _count_predecessors(texts: DataFrame, share: _Share, repeated: DataFrame) -> DataFrame:
-    """Distinct predecessors per class, of at least the bigrams whose ``key`` is in ``repeated``."""
+def _count_share(texts: DataFrame, share: _Share, layout: _Layout) -> DataFrame:
+    parts = materialize(_count_predecessors(texts, share, layout))
+    sums = [F.sum(name).alias(name) for name in _COUNTS]
+    busy = parts.where("is_split").groupBy("is_word", "key").agg(*sums)
+    counts = parts.where("NOT is_split").drop("is_split").unionByName(busy)
+
+    is_word = F.col("is_word")
+    # A bigram is one context of its second word, in each class that has it.
+    contexts = {
+        f"{name}_contexts": F.when(is_word, F.col(name)).otherwise(F.least(name, F.lit(1)))
+        for name in CLASSES
+    }
+    words = counts.withColumns(contexts).withColumn("is_word", F.lit(True))
+    words = words.groupBy(is_word, _word_or_bigram()).agg(*sums)
+    bigrams = counts.where(~is_word & (F.col("ordinary") + F.col("toxic") >= MIN_COUNT))
+    return materialize(words.unionByName(bigrams), supersedes=parts)
+
+
+def _count_predecessors(texts: DataFrame, share: _Share, layout: _Layout) -> DataFrame:
+    """Occurrences and distinct predecessors per class of the share's bigrams, in one shuffle.
+
+    A bigram that ``is_split`` has several rows, which add up. The bigrams seen only once are summed
+    under their second word (``is_word``).
+    """
     rows = texts.mapInArrow(
-        partial(_batch_predecessors, share), "key BIGINT, predecessor INT, is_toxic BOOLEAN"
+        partial(_batch_predecessors, share, layout),
+        "before BIGINT, word BIGINT, part BIGINT, is_toxic BOOLEAN, count BIGINT",
     )
-    # The models do not list a bigram seen once, so its predecessor need not be shuffled.
-    rows, _ = screen(rows, [F.col("key")], repeated)
-    is_toxic = F.col("is_toxic")
+    key = F.shiftleft(F.col("before").bitwiseAND(WORD_MASK), WORD_BITS) + F.col("word")
+    rows = rows.repartition(layout.tasks, "word", "part").withColumn("key", key)
+
+    # The window and the sums both name the word and the part, and so need no shuffle of their own.
+    in_bigram = Window.partitionBy("key", "word", "part").orderBy("before", "is_toxic")
+    whole_bigram = in_bigram.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_new = F.row_number().over(in_bigram) == F.rank().over(in_bigram)
+    rows = rows.withColumns({"is_new": is_new, "total": F.sum("count").over(whole_bigram)})
+
+    in_class = {"ordinary": ~F.col("is_toxic"), "toxic": F.col("is_toxic")}
+    occurrences = [F.sum(F.when(in_class[name], F.col("count")).otherwise(0)) for name in CLASSES]
+    contexts = [F.count_if(in_class[name] & F.col("is_new")) for name in CLASSES]
     return (
-        rows.distinct()
-        .groupBy("key")
-        .agg(
-            F.count_if(~is_toxic).alias("ordinary_contexts"),
-            F.count_if(is_toxic).alias("toxic_contexts"),
-        )
+        rows.withColumn("is_split", layout.is_split(F.col("part")))
+        .withColumn("is_word", ~F.col("is_split") & (F.col("total") == 1))
+        .groupBy("word", "part", "is_split", "is_word", _word_or_bigram())
+        .agg(*[n.alias(name) for n, name in zip(occurrences + contexts, _COUNTS, strict=True)])
+        .drop("word", "part")
     )
 
 
+def _word_or_bigram() -> Column:
+    """A bigram's ``key``, or that of its second word in a row that ``is_word``."""
+    key = F.col("key")
+    return F.when(F.col("is_word"), key.bitwiseAND(WORD_MASK)).otherwise(key).alias("key")
+
+
 def _calibrate(examples: DataFrame, languages: Scorer) -> tuple[float, float]:
     """Platt scaling over a histogram of all examples' log ratios: the slope and the intercept."""
     ratio = F.round("log_ratio", _CALIBRATION_DECIMALS).alias("ratio")

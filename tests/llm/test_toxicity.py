@@ -9,6 +9,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from footfall.llm import frames, likelihoods, toxicity
 from footfall.llm.kneser_ney import WORD_BITS, WORD_MASK, bigram_keys, term_keys
@@ -106,6 +107,54 @@ def test_the_predecessors_of_repeated_bigrams_are_counted_exactly(spark, monkeyp
     )
 
 
+@pytest.mark.parametrize("sample, busy_share", [(0.0, 0.25), (1.0, 0.25), (0.5, 0.0)])
+def test_counts_do_not_depend_on_what_is_taken_for_busy(spark, monkeypatch, sample, busy_share):
+    monkeypatch.setattr(toxicity, "_LAYOUT_SAMPLE", sample)
+    monkeypatch.setattr(toxicity, "_BUSY_SHARE", busy_share)
+    phrases = [(f"w{n % 150} damp boot", n % 7 == 0) for n in range(400)]
+    odd = [(None, True), (None, False), ("", False), ("?!", True), ("boot", False)]
+    rows = [*phrases, *odd, *[(example(n)[0], n % 5 == 0) for n in range(20)], *odd]
+    trigrams = Counter()
+    for text, label in rows:
+        keys = bigram_keys(pa.array([text or ""]))[0].tolist()
+        trigrams.update((before, key, label) for before, key in pairwise([None, *keys]))
+    occurrences, predecessors = Counter(), set()
+    for (before, key, label), n in trigrams.items():
+        occurrences.update({(False, key, label): n, (True, key & WORD_MASK, label): n})
+        predecessors.update([(False, key, label, before), (True, key & WORD_MASK, label, key)])
+    contexts = Counter(row[:3] for row in predecessors)
+    expected = [
+        (*name, *[counts[(*name, label)] for counts in (occurrences, contexts) for label in (0, 1)])
+        for name in sorted({row[:2] for row in occurrences})
+    ]
+
+    counts = _count_expressions(frame(spark, rows, "text STRING, is_toxic BOOLEAN").repartition(3))
+    found = counts["is_word", "key", "ordinary", "toxic", "ordinary_contexts", "toxic_contexts"]
+    assert rows_of(found) == [row for row in expected if row[0] or row[2] + row[3] > 1]
+
+
+def test_counting_shuffles_each_bigram_once(spark):
+    draw = random.Random(0)
+    rows = [(" ".join(f"w{draw.randrange(80)}" for _ in range(99)), n < 50) for n in range(200)]
+    examples = materialize(frame(spark, rows, "text STRING, is_toxic BOOLEAN").repartition(4))
+    with recorded_stages(spark) as stages:
+        _count_expressions(examples)
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 1.1 * 200 * 100
+
+
+@pytest.mark.parametrize("phrase", ["boot", "damp boot"])
+def test_a_busy_word_or_bigram_is_counted_by_many_tasks(spark, phrase):
+    text = F.concat(F.col("id").cast("string"), F.lit(f" {phrase}"))
+    texts = spark.range(20_000).select(text.alias("text"), F.lit(False).alias("is_toxic"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        layout = toxicity._choose_layout(texts, n_bytes=300_000, passes=1)
+    batches = toxicity._batch_predecessors(
+        toxicity._Share(0, 1), layout, texts.toArrow().to_batches()
+    )
+    rows = pa.Table.from_batches(batches).to_pandas()
+    assert rows.groupby(["word", "part"]).size().max() < len(rows) / 64
+
+
 def test_a_phrase_with_hundreds_of_predecessors_in_both_classes_keeps_its_own_counts(spark):
     toxic = [(f"w{n} wet sock", 1) for n in range(2000)]
     quoted = [(f"w{n} wet sock", 0) for n in range(200)]
