@@ -61,14 +61,18 @@ ASCENDING = Lateness(disorder_ms=1)
 WEB_LOG_LATENESS = Lateness(disorder_ms=SECOND, allowed_ms=MINUTE)
 
 
-def with_clock(events: DataFrame, clock_before: int | None = None) -> DataFrame:
+def with_clock(
+    events: DataFrame, clock_before: int | None = None, row_count: int | None = None
+) -> DataFrame:
     """Add ``clock_ms``: the largest ``time_ms`` among rows with a smaller ``arrival_no``.
 
     Every row moves the clock, so call this before any filter. ``clock_before`` is where earlier
-    input left it; without one, the first row has no clock.
+    input left it; without one, the first row has no clock. A known ``row_count`` saves a read.
     """
     clock = {"clock_ms": F.col("time_ms")}
-    clocked = with_running(events, [], ["arrival_no"], F.max, clock, include_own=False)
+    clocked = with_running(
+        events, [], ["arrival_no"], F.max, clock, include_own=False, row_count=row_count
+    )
     if clock_before is None:
         return clocked
     return clocked.withColumn("clock_ms", F.greatest("clock_ms", F.lit(clock_before)))

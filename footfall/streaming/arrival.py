@@ -65,13 +65,13 @@ class ArrivalClock:
         before = self.handover.note_before(batch_id)
         arrived, clock = before.get("arrival_no"), before.get("clock_ms")
         with cached(events):
-            first, last, newest = events.agg(
-                F.min("arrival_no"), F.max("arrival_no"), F.max("time_ms")
+            first, last, newest, count = events.agg(
+                F.min("arrival_no"), F.max("arrival_no"), F.max("time_ms"), F.count("*")
             ).first()
             if first is not None and arrived is not None and first <= arrived:
                 raise ValueError(f"files are out of arrival order: row {first} follows {arrived}")
             new_clock = furthest(clock, newest)
-            yield ClockedBatch.of(batch_id, with_clock(events, clock), clock, new_clock)
+            yield ClockedBatch.of(batch_id, with_clock(events, clock, count), clock, new_clock)
         self.handover.leave_note(batch_id, arrival_no=furthest(arrived, last), clock_ms=new_clock)
 
 
@@ -140,9 +140,12 @@ def append_on_expiry(
         with clock.advance(rows, batch_id) as batch, cached(batch.rows):
             counted = batch.rows.where(is_counted)
             diverted.write(missed_windows(counted, windows, lateness), batch_id)
-            spans = unexpired.add(batch, counted)
-            expired = clip(spans, windows, until=lateness.expired_until(batch.clock_after))
-            publish(expired, batch_id, batch.rows)
+            expired = lateness.expired_until(batch.clock_after)
+            # Later batches have no use for rows whose windows all expire now, so these go unstored.
+            is_recent = F.col("time_ms") > expired - windows.size_ms
+            stored = unexpired.add(batch, counted.where(is_recent)).drop("is_new")
+            passed = accepted_spans(counted.where(~is_recent), windows, lateness, [unexpired.key])
+            publish(clip(stored.unionByName(passed), windows, until=expired), batch_id, batch.rows)
 
     clock.run.execute(stream.sparkSession, results=each_batch(stream, take_batch))
     if clock.run.finishes:
